@@ -6,6 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def number_text(name: str) -> Column:
+    """The double in column ``name`` in its shortest form: ``85.0``, ``0.0005`` or ``4e-08``."""
+    text = F.replace(F.col(name).cast("string"), F.lit(".0E"), F.lit("E"))
+    text = F.regexp_replace(text, r"(\d)\.?(\d*)E-4\z", "0.000$1$2")
+    return F.lower(F.regexp_replace(text, r"E-(\d)\z", "E-0$1"))
+
+
 def fill(template: str, **values: Column | str | float) -> Column:
     """``template`` with each ``{name}`` replaced by ``values[name]`` or else by column ``name``.
 

@@ -26,7 +26,7 @@ def screen(change: Transaction, messages: DataFrame) -> DataFrame:
     """Screen messages against the store's vessels and quarantine those that fail."""
     screened = validation.screen_messages(messages, change.before.read(VESSELS))
     screened = change.scratch.keep(screened)
-    change.append(QUARANTINE, validation.rejected_messages(screened))
+    change.append(QUARANTINE, validation.rejected_messages(screened).hint("rebalance", "reject_reason"))
     return screened
 
 

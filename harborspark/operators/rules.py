@@ -5,6 +5,7 @@ Rules see unrounded values. A missing value never breaks a rule, nor does one eq
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from harborspark.functions.fields import derived_uuid
 from harborspark.functions.geo import inside
 from harborspark.functions.logic import any_of
-from harborspark.functions.text import fill
+from harborspark.functions.text import fill, number_text
 from harborspark.functions.time import utc_month
 from harborspark.operators.movement import with_displacement
 from harborspark.settings import Limits
@@ -52,7 +53,11 @@ def high_temperature(limits: Limits) -> Rule:
         "HIGH_TEMPERATURE",
         "CRITICAL",
         fires=F.col("temperature") > limit,
-        description=fill("Temperature {temperature}°C exceeds threshold {limit}°C", limit=limit),
+        description=fill(
+            "Temperature {celsius}°C exceeds threshold {limit}°C",
+            celsius=number_text("temperature"),
+            limit=limit,
+        ),
         value=F.col("temperature"),
         threshold=limit,
     )
@@ -82,7 +87,9 @@ def speed_violation(limits: Limits) -> Rule:
         "HIGH",
         fires=(F.col("speed_kmh") > limit) & F.col("zone").isin(list(limits.speed_limited_zones)),
         description=fill(
-            "Speed {speed_kmh} km/h exceeds limit {limit} km/h in {zone}", limit=limit
+            "Speed {speed} km/h exceeds limit {limit} km/h in {zone}",
+            speed=number_text("speed_kmh"),
+            limit=limit,
         ),
         value=F.col("speed_kmh"),
         threshold=limit,
@@ -105,7 +112,11 @@ def invalid_gps(limits: Limits) -> Rule:
         "INVALID_GPS",
         "HIGH",
         fires=F.isnotnull("latitude") & F.isnotnull("longitude") & ~inside(limits.bounds),
-        description=fill("GPS ({latitude}, {longitude}) outside port bounds."),
+        description=fill(
+            "GPS ({lat}, {lon}) outside port bounds.",
+            lat=number_text("latitude"),
+            lon=number_text("longitude"),
+        ),
         value=F.col("latitude"),
     )
 
@@ -126,16 +137,17 @@ def unexpected_movement(limits: Limits) -> Rule:
     )
 
 
-def event_rules(limits: Limits = Limits()) -> list[Rule]:
+@cache
+def event_rules(limits: Limits = Limits()) -> tuple[Rule, ...]:
     """All six rules under ``limits``."""
-    return [
+    return (
         high_temperature(limits),
         low_battery(limits),
         speed_violation(limits),
         equipment_error(),
         invalid_gps(limits),
         unexpected_movement(limits),
-    ]
+    )
 
 
 def judge_readings(

@@ -4,6 +4,8 @@ A message passes three gates in turn: it must be JSON, it must fit the message s
 meet the constraints of the tables. Each payload is parsed once, in the JVM.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,27 +54,30 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``timestamp`` becomes ``event_timestamp``. Ranges and vocabularies are not checked here.
     """
     shape = ", ".join(f"{name}: variant" for name in MESSAGE_FIELDS)
-    sent = {name: F.col(f"document.{name}") for name in MESSAGE_FIELDS}
+    texts, measures, required = (
+        F.array(*(f"document.{name}" for name in names))
+        for names in (TEXT_FIELDS, MEASURES, REQUIRED_FIELDS)
+    )
+    # Converting arrays, not 17 columns, keeps the generated code small enough for the JVM's JIT.
     typed = evaluate_once(
         with_json(messages, f"struct<{shape}>"),
-        **{name: json_values.as_text(sent[name]) for name in TEXT_FIELDS},
-        **{name: json_values.as_measure(sent[name]) for name in MEASURES},
-        timestamp=json_values.as_epoch_micros(sent["timestamp"]),
+        texts=F.transform(texts, json_values.as_text),
+        measures=F.transform(measures, json_values.as_measure),
+        micros=json_values.as_epoch_micros(F.col("document.timestamp")),
     )
-    unreadable = [F.isnull(name) & ~json_values.is_absent(sent[name]) for name in MESSAGE_FIELDS]
-    infinite = [F.abs(name) == float("inf") for name in MEASURES]
-    in_calendar = json_values.in_calendar(F.col("timestamp"))
+    is_time = any_of([json_values.in_calendar(F.col("micros"))])
+    infinite = F.arrays_overlap("measures", F.lit([-math.inf, math.inf]))
     failures = {
         NOT_JSON: ~F.col("is_json"),
         "not_object": F.isnull("document"),
-        "missing_field": any_of(json_values.is_absent(sent[name]) for name in REQUIRED_FIELDS),
-        "wrong_type": any_of([*unreadable, *infinite, ~in_calendar]),
+        "missing_field": F.exists(required, json_values.is_absent),
+        "wrong_type": _lost(texts, "texts") | _lost(measures, "measures") | infinite | ~is_time,
     }
     return evaluate_once(typed, reject_reason=first_that_holds(failures)).select(
         *messages.columns,
-        *TEXT_FIELDS,
-        F.timestamp_micros(F.when(in_calendar, F.col("timestamp"))).alias("event_timestamp"),
-        *MEASURES,
+        *(F.get("texts", i).alias(name) for i, name in enumerate(TEXT_FIELDS)),
+        F.timestamp_micros(F.when(is_time, F.col("micros"))).alias("event_timestamp"),
+        *(F.get("measures", i).alias(name) for i, name in enumerate(MEASURES)),
         "reject_reason",
     )
 
@@ -130,5 +135,11 @@ def rejected_messages(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("reject_reason"))
 
 
+def _lost(sent: Column, converted: str) -> Column:
+    """Whether a value that was sent could not be converted."""
+    lost = F.zip_with(sent, converted, lambda raw, value: value.isNull() & ~json_values.is_absent(raw))
+    return F.array_contains(lost, True)
+
+
 def _reject(parsed: DataFrame, reason: Column) -> DataFrame:
     return parsed.withColumn("reject_reason", F.coalesce("reject_reason", reason))

@@ -36,14 +36,14 @@ from harborspark.tables import (
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every message that is JSON in daily files, so that anything can be rebuilt later."""
     store = new_store(spark)
-    loading.load_bronze(store, Dataset(spark, folder).messages)
+    loading.load_bronze(store, Dataset(spark, folder).messages_to_parse)
     return store.read(BRONZE).select("seq", "ingest_date", "received_at", "payload")
 
 
 def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each message whether it fits the message schema, and if not, why."""
     valid = validation.is_valid()
-    return validation.parse_messages(Dataset(spark, folder).messages).select(
+    return validation.parse_messages(Dataset(spark, folder).messages_to_parse).select(
         "seq",
         F.coalesce("reject_reason", F.lit("valid")).alias("verdict"),
         *(F.when(valid, F.col(name)).alias(name) for name in ("sensor_id", "event_timestamp")),
@@ -53,7 +53,7 @@ def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def silver_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the valid messages, unchanged, in daily files, and read them back as typed rows."""
     store = new_store(spark)
-    loading.load_silver(store, Dataset(spark, folder).messages)
+    loading.load_silver(store, Dataset(spark, folder).messages_to_parse)
     fields = [name for name in SENSOR_READINGS.columns if name not in RAW_MESSAGES.columns]
     return validation.parse_messages(store.read(SILVER)).select("seq", "ingest_date", *fields)
 
@@ -61,7 +61,7 @@ def silver_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each valid message whether the tables can hold it, and quarantine it if not."""
     data, store = Dataset(spark, folder), new_store(spark)
-    screened = materialize(validation.screen_messages(data.messages, data.vessels))
+    screened = materialize(validation.screen_messages(data.messages_to_parse, data.vessels))
     with store.transaction("screen") as change:
         change.append(QUARANTINE, validation.rejected_messages(screened))
     verdict = F.coalesce("reject_reason", F.lit("accepted")).alias("verdict")
@@ -82,7 +82,7 @@ def replay_quarantined_messages(
     data = Dataset(spark, folder)
     store = new_store(spark, vessels=data.vessels)
     with store.transaction("screen") as change:
-        steps.screen(change, data.messages)
+        steps.screen(change, data.messages_to_parse)
     setup.register(store, VESSEL_REGISTRY, data.vessel_registrations, period.start)
     loading.replay_quarantine(store)
 
@@ -101,7 +101,7 @@ def replay_quarantined_messages(
 def backfill_from_lake(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Rebuild the tables from bronze alone, as after an outage, and return the new anomalies."""
     data, source, target = Dataset(spark, folder), new_store(spark), new_store(spark)
-    loading.load_bronze(source, data.messages)
+    loading.load_bronze(source, data.messages_to_parse)
     start = replace(exported_port(data), anomalies=ANOMALIES.empty(spark))
     loading.backfill(source.snapshot(), start, target, limits=limits)
     return target.read(ANOMALIES).select(*HIT_COLUMNS, utc_date("created_at").alias("ingest_date"))
@@ -109,7 +109,7 @@ def backfill_from_lake(spark: SparkSession, folder: str, limits: Limits = Limits
 
 def lake_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Copy each day of the lake to a second root, the latest twice, and take stock of the copy."""
-    messages, source, replica = Dataset(spark, folder).messages, new_store(spark), new_store(spark)
+    messages, source, replica = Dataset(spark, folder).messages_to_parse, new_store(spark), new_store(spark)
     with source.transaction("load") as change:
         parsed = validation.with_ingest_date(validation.parse_messages(messages))
         steps.file_in_lake(change, change.scratch.keep(QUARANTINE.conform(parsed)))

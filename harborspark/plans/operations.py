@@ -15,12 +15,12 @@ from harborspark.sources.scratch import materialize
 def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count per sender and day the messages that fail or are resent, to find faulty devices."""
     data = Dataset(spark, folder)
-    return feed_quality.ingest_quality(screen_messages(data.messages, data.vessels))
+    return feed_quality.ingest_quality(screen_messages(data.messages_to_parse, data.vessels))
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the keys and value types that devices really send, to spot firmware changes."""
-    return feed_quality.schema_drift(Dataset(spark, folder).messages)
+    return feed_quality.schema_drift(Dataset(spark, folder).messages_to_parse)
 
 
 def arrival_lateness_report(spark: SparkSession, folder: str) -> DataFrame:

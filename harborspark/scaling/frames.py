@@ -17,6 +17,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan among all cores, ahead of costly work per row, if it would leave most idle.
+
+    Only a small input is shuffled. A large one has enough partitions as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores // 2 else scan
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are computed once per row, however often they are used later.
 

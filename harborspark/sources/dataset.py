@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from harborspark import tables
+from harborspark.scaling.frames import spread
 from harborspark.tables import Table
 
 
@@ -30,6 +31,11 @@ class Dataset:
     vessels = _declared(tables.VESSELS)
     anomalies = _declared(tables.ANOMALY_EXPORT)
 
+    @cached_property
+    def messages_to_parse(self) -> DataFrame:
+        """The raw messages, shared among the cores."""
+        return spread(self.messages)
+
     def path(self, table: Table) -> str:
         """Where ``table`` lies."""
         return f"{self.folder.rstrip('/')}/{table.name}.parquet"

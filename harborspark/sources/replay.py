@@ -13,25 +13,35 @@ from harborspark.sources.scratch import fresh_location
 
 MIN_BATCHES_SETTING = "spark.harborspark.minReplayBatches"
 MIN_BATCHES = 2
+MAX_BATCHES = 1000
 ROWS_PER_TASK = 1_000_000
 
+# With more segments than this, a shuffle is cheaper than a file from every task in each.
+UNSHUFFLED_SEGMENTS = 8
+
 
 class Replay:
     """``rows``, cut into consecutive segments of the number or time in column ``order``.
 
     The segments are written once, in parallel, and then moved one at a time into a folder that
-    :attr:`stream` watches. If ``clock`` names a second column, segments that overlap in it are
+    :attr:`stream` watches. If ``clock`` names a time column, segments that overlap in it are
     delivered together, so that batches follow both orders.
     """
 
     def __init__(self, rows: DataFrame, order: str, clock: str | None = None):
         spark = rows.sparkSession
         self._root = Folder(spark, fresh_location(spark, "replay"))
-        segmented = rows.withColumn("segment", _segment(rows, order))
-        segmented.hint("rebalance", "segment").write.partitionBy("segment").parquet(
-            self._root / "waiting"
-        )
-        self._batches = _batches(segmented, clock or order)
+        cuts = _cuts(rows, order)
+        passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < _place(order))
+        segmented = rows.withColumn("segment", F.size(passed))
+        if len(cuts) >= UNSHUFFLED_SEGMENTS:
+            segmented = segmented.hint("rebalance", "segment")
+        segmented.write.partitionBy("segment").parquet(self._root / "waiting")
+        if clock:
+            self._batches = _merge_overlaps(segmented, clock) or [[]]
+        else:
+            names = (name for name in self._root.names("waiting") if name.startswith("segment="))
+            self._batches = sorted([int(name.removeprefix("segment="))] for name in names) or [[]]
         self._root.create("inbox")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(self._root / "inbox")
@@ -50,21 +60,28 @@ class Replay:
             start(self.stream).awaitTermination()
 
 
-def _segment(rows: DataFrame, order: str) -> Column:
+def _place(order: str) -> Column:
+    return F.col(order).cast("double")
+
+
+def _cuts(rows: DataFrame, order: str) -> list[float]:
+    """The places at which ``rows`` divide into segments of about equal size."""
     spark = rows.sparkSession
-    segments = max(
-        int(spark.conf.get(MIN_BATCHES_SETTING, str(MIN_BATCHES))),
-        math.ceil(rows.count() / (ROWS_PER_TASK * shuffle_partitions(spark))),
+    shares = ", ".join(f"{step / MAX_BATCHES}D" for step in range(MAX_BATCHES))
+    total, quantiles = (
+        rows.select(_place(order).alias("place"))
+        .selectExpr("count(*)", f"approx_percentile(place, array({shares}))")
+        .first()
     )
-    place = F.col(order).cast("double")
-    shares = [number / segments for number in range(1, segments)]
-    cuts = rows.select(place.alias("place")).approxQuantile("place", shares, 0.1 / segments)
-    return F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < place))
+    fewest = int(spark.conf.get(MIN_BATCHES_SETTING, str(MIN_BATCHES)))
+    needed = math.ceil(total / (ROWS_PER_TASK * shuffle_partitions(spark)))
+    segments = min(max(fewest, needed), MAX_BATCHES, total)
+    return [quantiles[number * MAX_BATCHES // segments] for number in range(1, segments)]
 
 
-def _batches(segmented: DataFrame, clock: str) -> list[list[int]]:
+def _merge_overlaps(segmented: DataFrame, clock: str) -> list[list[int]]:
     """Group consecutive segments so that ``clock`` never runs backwards between groups."""
-    time = F.col(clock).cast("decimal(38,6)")
+    time = F.unix_micros(clock)
     spans = sorted(segmented.groupBy("segment").agg(F.min(time), F.max(time)).collect())
     batches: list[tuple[list[int], int]] = []
     for segment, earliest, latest in spans:
@@ -73,4 +90,4 @@ def _batches(segmented: DataFrame, clock: str) -> list[list[int]]:
             overlapping, reached = batches.pop()
             members, latest = overlapping + members, max(latest, reached)
         batches.append((members, latest))
-    return [members for members, _ in batches] or [[]]
+    return [members for members, _ in batches]

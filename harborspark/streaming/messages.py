@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from harborspark.jobs import steps
 from harborspark.operators.validation import accepted_readings
+from harborspark.scaling.frames import spread
 from harborspark.settings import Limits
 from harborspark.sources import topic
 from harborspark.sources.store import Store, Transaction
@@ -49,5 +50,5 @@ def screen_batch(change: Transaction, batch: DataFrame) -> DataFrame:
         records = change.scratch.keep(batch)
         last_seq = change.before.notes.get(LAST_SEQ, 0)
         change.notes[LAST_SEQ] = last_seq + records.count()
-        batch = topic.number(records, last_seq)
-    return steps.screen(change, batch)
+        return steps.screen(change, topic.number(records, last_seq))
+    return steps.screen(change, spread(batch))
