@@ -47,15 +47,11 @@ def resolve(store: Store, requests: DataFrame) -> None:
 
 
 def dispatch_alerts(store: Store, channel: AlertChannel, outbox: Table = ALERT_OUTBOX) -> None:
-    """Try once to send each alert queued since the last dispatch, and log every outcome.
+    """Try once to send each queued alert, and move it to the delivery log with its outcome.
 
     Without a configured channel nothing is sent, and the alerts stay queued.
     """
-    if not channel.is_configured:
-        return
-    note = f"dispatched/{outbox.name}"
     with store.transaction("dispatch") as change:
-        done = change.before.notes.get(note, 0)
-        if change.before.folders(outbox, after=done):
-            change.append(DELIVERY_LOG, send_alerts(change.before.read(outbox, after=done), channel))
-            change.notes[note] = change.before.version
+        if channel.is_configured and change.before.folders(outbox):
+            change.append(DELIVERY_LOG, send_alerts(change.before.read(outbox), channel))
+            change.clear(outbox)

@@ -20,12 +20,15 @@ def compact(
     drop_copies: bool = False,
     file_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
-    """Rewrite partitions of a sorted table, by default all, as few files that do not overlap.
+    """Rewrite partitions of a table, by default all, as few files that do not overlap.
 
     With ``drop_copies``, rows that differ only in ``ARRIVAL_COLUMNS`` are reduced to the first.
     Each partition is its own commit, and one that is already compact is skipped, so a rerun after
     a stop does only what is left. Rows appended in the meantime are kept.
     """
+    if not table.partition:
+        raise ValueError(f"{table.name} has no partitions")
+    order = [name for name in (*table.sort_by, "seq") if name in table.columns]
     label = "deduplicated" if drop_copies else "compacted"
     for value in store.snapshot().partitions(table) if partitions is None else partitions:
         with store.transaction(label) as change:
@@ -38,5 +41,4 @@ def compact(
             if drop_copies:
                 content = [name for name in table.columns if name not in ARRIVAL_COLUMNS]
                 rows = first_copies(rows, content)
-            arranged = rows.repartitionByRange(files, *table.sort_by, "seq")
-            change.replace(table, arranged, among(value))
+            change.replace(table, rows.repartitionByRange(files, *order), among(value))

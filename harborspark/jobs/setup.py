@@ -20,7 +20,7 @@ def create_tables(store: Store, **contents: DataFrame) -> None:
         for table in MONITORING_TABLES:
             if table.name in change.before.tables:
                 continue
-            change.create(table)
+            change.clear(table)
             if (rows := contents.get(table.name)) is not None:
                 change.append(table, as_anomaly_table(rows) if table is ANOMALIES else rows)
 

@@ -1,12 +1,12 @@
 """The streaming jobs, each fed a table of the dataset as a stream and restarted at every batch."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborspark.functions.time import from_micros, instant
+from harborspark.functions.time import from_micros, instant, round_down
 from harborspark.operators import kpis
 from harborspark.operators.liveness import EPISODE_COLUMNS
 from harborspark.operators.rules import HIT_COLUMNS
@@ -18,6 +18,7 @@ from harborspark.sources.catalog import read_port
 from harborspark.sources.dataset import Dataset
 from harborspark.sources.replay import Replay
 from harborspark.sources.store import Snapshot
+from harborspark.sources.topic import Topic
 from harborspark.streaming import deadlines, messages, readings, throttle, zone_windows
 from harborspark.streaming.gold import GoldRefresher
 from harborspark.streaming.liveness import SensorWatch, start_liveness
@@ -53,6 +54,34 @@ def run_monitoring_service(
     return service_totals(store.snapshot())
 
 
+def consume_live_topic(
+    spark: SparkSession, folder: str, topic: Topic | None = None, limits: Limits = Limits()
+) -> DataFrame:
+    """Run the service live until it has swept up to the present, and count what its tables hold.
+
+    It reads ``topic``. Without one, the dataset's messages stand in as the backlog of a feed that
+    has fallen silent, and it is the wall clock that finds the last sensors offline.
+    """
+    data = Dataset(spark, folder)
+    store = new_store(spark, sensors=data.sensors, containers=data.containers, vessels=data.vessels)
+    settings = ServiceSettings(store.root.uri, limits=limits, batch_interval=timedelta(seconds=1))
+    if topic:
+        service = MonitoringService(topic.stream(spark), settings)
+    else:
+        backlog = Replay(data.messages, "seq", clock="received_at")
+        service = MonitoringService(backlog.stream, settings)
+        for _ in backlog.deliveries():
+            service.consume_available()
+
+    present = round_down(datetime.now(UTC) - settings.arrival_grace, limits.sweep_period)
+    service.start()
+    try:
+        service.wait(until=present)
+    finally:
+        service.stop()
+    return service_totals(store.snapshot())
+
+
 def service_totals(snapshot: Snapshot) -> DataFrame:
     """One row that accounts for every message the service consumed and for the state it keeps."""
     port = read_port(snapshot)

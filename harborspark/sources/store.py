@@ -95,12 +95,12 @@ class Snapshot:
         if not folders:
             return table.empty(self.store.spark)
         if not table.key or len(folders) == 1:
-            return self._scan(table, folders).select(*table.columns)
+            return self._scan(table, folders).selectExpr(*table.columns)
         changes = self._scan(table, folders[1:])
         if len(folders) > 2:
             age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("batch")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return _overlay(table, self._scan(table, folders[:1]), changes)
+            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return _overlay(table, self._scan(table, folders[:1]), changes).selectExpr(*table.columns)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         root = self.store.root
@@ -130,9 +130,9 @@ class Transaction:
         self._label = label
         self._pool = pool
 
-    def create(self, table: Table) -> None:
-        """Record that the table exists, even if it gets no rows."""
-        self.writes.append(_Write(table, replaced=[], added=self._pool.submit(list)))
+    def clear(self, table: Table) -> None:
+        """Leave the table in existence, but without the rows that it had when this began."""
+        self.writes.append(_Write(table, self.before.folders(table), added=self._pool.submit(list)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows."""
@@ -264,5 +264,4 @@ def _partition_of(folder: str) -> str:
 
 
 def _overlay(table: Table, base: DataFrame, changes: DataFrame) -> DataFrame:
-    untouched = without_keys_of(base, changes, table.key)
-    return untouched.select(*table.columns).unionByName(changes.select(*table.columns))
+    return without_keys_of(base, changes, table.key).unionByName(changes)

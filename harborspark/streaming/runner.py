@@ -3,16 +3,18 @@
 import logging
 import threading
 from collections.abc import Callable
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, nullcontext, suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from harborspark.sources.scratch import fresh_location
-from harborspark.sources.store import Store, Transaction
+from harborspark.sources.store import ConcurrentChange, Store, Transaction
 from harborspark.tables import Table
 
+CONFLICT_RETRIES = 3
+
 log = logging.getLogger(__name__)
 
 
@@ -27,12 +29,13 @@ def commit_batches(
     """Start a query that calls ``apply`` for each micro-batch, in a transaction of its own.
 
     The batch's number is committed with its effects. Spark delivers a batch again if it stopped
-    before recording it as done, and such a batch is then recognised and skipped. ``name`` must be
-    unique within the store. ``guard`` is held while a batch is applied.
+    before recording it as done, and such a batch is then recognised and skipped. A batch that
+    collides with another job is redone on top of that job's result. ``name`` must be unique within
+    the store. ``guard`` is held while a batch is applied.
     """
     note = f"last_batch/{name}"
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
+    def commit_once(batch: DataFrame, batch_id: int) -> None:
         with guard, store.transaction(name) as change:
             if batch_id > change.before.notes.get(note, -1):
                 apply(change, batch)
@@ -41,6 +44,12 @@ def commit_batches(
                 # A stateful query saves its state only when its batch is computed.
                 batch.write.format("noop").mode("append").save()
 
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        for _ in range(CONFLICT_RETRIES):
+            with suppress(ConcurrentChange):
+                return commit_once(batch, batch_id)
+        return commit_once(batch, batch_id)
+
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return _start(writer, store.root / f"_checkpoints/{name}", interval)
 

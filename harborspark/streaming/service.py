@@ -18,6 +18,8 @@ from harborspark.streaming.liveness import SensorWatch, swept_until
 from harborspark.streaming.messages import screen_batch
 from harborspark.streaming.runner import Timer, commit_batches
 
+POLL_SECONDS = 0.5
+
 
 @dataclass(frozen=True)
 class ServiceSettings:
@@ -63,12 +65,16 @@ class MonitoringService:
         self._consumer: StreamingQuery | None = None
         self._timers: list[Timer] = []
 
+    def consume_available(self) -> None:
+        """Consume the messages that have arrived, and return."""
+        self._consume(interval=None).awaitTermination()
+
     def catch_up(self, complete_until: datetime | None = None) -> None:
         """Consume what has arrived, refresh gold, send the alerts and return.
 
         Pass ``complete_until`` if nothing more can arrive up to that time, to sweep that far.
         """
-        self._consume(interval=None).awaitTermination()
+        self.consume_available()
         if complete_until:
             self._watch.sweep_through(self.store, complete_until)
         self._gold.refresh(clock=swept_until)
@@ -85,9 +91,11 @@ class MonitoringService:
         if settings.alerts:
             self._timers.append(Timer(spark, settings.batch_interval, self._send_alerts))
 
-    def wait(self, seconds: float | None = None) -> None:
-        """Block while the consumer runs, at most ``seconds``, and raise if it failed."""
-        self._consumer.awaitTermination(seconds)
+    def wait(self, until: datetime | None = None) -> None:
+        """Block until the consumer ends or has swept up to ``until``, and raise if it failed."""
+        while not self._consumer.awaitTermination(POLL_SECONDS):
+            if until and (swept := swept_until(self.store.snapshot())) and swept >= until:
+                return
 
     def stop(self) -> None:
         """Stop the timers and the consumer. An unfinished batch is redone at the next start."""

@@ -108,6 +108,7 @@ GOLD = Table(
     snapshot_date date""",
     "json",
     partition="snapshot_date",
+    sort_by=("timestamp",),
 )
 
 LAKE_TIERS = (BRONZE, SILVER, GOLD)

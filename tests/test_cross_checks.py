@@ -1,29 +1,49 @@
-"""Every plan that plain SQL can state gives the same rows as that SQL."""
+"""Every plan that plain SQL can state gives the same rows as that SQL.
 
+The awkward dataset is run with keys split after a few rows, and in a time zone far from UTC.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from harborspark.plans.cross_checks import cross_check_sql, has_cross_check
 from harborspark.plans.index import all_plans
+from harborspark.scaling.hot_keys import MIN_SLICE_ROWS_SETTING
 from tests.support import assert_same_rows, configured, run_duckdb
 
 PLANS = all_plans()
-CHECKED = [name for name in PLANS if has_cross_check(name)]
-
-
-def check(spark, name: str, folder: str) -> None:
-    expected = run_duckdb(folder, cross_check_sql(name))
+SETTINGS = {
+    "sample_data": {},
+    "awkward_data": {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.session.timeZone": "Asia/Kathmandu"},
+}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[str, Future]]:
+    """The result of each selected test's plan. Small jobs mostly wait, so several run at once."""
+
+    def run(plan: str, folder: str, settings: dict[str, str]) -> pa.Table:
+        session = spark.newSession()
+        with configured(session, settings):
+            return PLANS[plan](session, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        futures = {}
+        for test in request.session.items:
+            if test.module is request.module:
+                plan, dataset = test.callspec.params["plan"], test.callspec.params["dataset"]
+                folder = request.getfixturevalue(dataset)
+                futures[test.nodeid] = pool.submit(run, plan, folder, SETTINGS[dataset])
+        yield futures
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("plan", [name for name in PLANS if has_cross_check(name)])
+@pytest.mark.parametrize("dataset", SETTINGS)
+def test_plan_matches_plain_sql(request, results, dataset, plan):
+    expected = run_duckdb(request.getfixturevalue(dataset), cross_check_sql(plan))
     assert expected.num_rows, "the data should give the plan something to find"
-    assert_same_rows(PLANS[name](spark, folder), expected)
-
-
-@pytest.mark.parametrize("name", CHECKED)
-def test_on_realistic_data(spark, sample_data, name):
-    check(spark, name, sample_data)
-
-
-@pytest.mark.parametrize("name", CHECKED)
-def test_on_awkward_data_with_split_keys_in_another_time_zone(
-    spark, awkward_data, tiny_slices, name
-):
-    with configured(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        check(spark, name, awkward_data)
+    assert_same_rows(results[request.node.nodeid].result(), expected)
