@@ -1,9 +1,11 @@
 """Load messages and readings in batch: into the lake, the event table or a rebuilt store."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from harborspark.functions.time import MICROSECOND, as_utc, instant
 from harborspark.jobs import steps
 from harborspark.operators import validation
 from harborspark.operators.events import project_events
@@ -43,6 +45,14 @@ def load_events(
     append_unseen(store, SENSOR_EVENTS, project_events(judge_readings(readings, containers, limits)))
 
 
+def events_between(snapshot: Snapshot, start: datetime, end: datetime) -> DataFrame:
+    """The stored events from ``start`` to just before ``end``. Only their months are opened."""
+    first, last = (as_utc(moment).isoformat()[:7] for moment in (start, end - MICROSECOND))
+    time = F.col("event_timestamp")
+    months = snapshot.read(SENSOR_EVENTS, lambda month: first <= month <= last)
+    return months.where((time >= instant(start)) & (time < instant(end)))
+
+
 def append_unseen(store: Store, table: Table, rows: DataFrame) -> None:
     """Append the rows whose ``seq`` the table lacks, looking only in the partitions they go to."""
     with store.transaction("load") as change:
