@@ -120,9 +120,11 @@ def backtest_limits(
     counts = (
         displaced.select("sensor_id", "container_id", F.explode(fired).alias("trial"))
         .where(F.isnotnull("trial"))
+        .groupBy("trial", "sensor_id", "container_id")
+        .count()
         .groupBy("trial")
         .agg(
-            F.count("*").alias("anomaly_count"),
+            F.sum("count").alias("anomaly_count"),
             F.count_distinct("sensor_id").alias("sensor_count"),
             F.count_distinct(non_empty("container_id")).alias("container_count"),
         )

@@ -36,19 +36,34 @@ GOLD_TOTALS = (
 
 
 def zone_hours(judged: DataFrame) -> DataFrame:
-    """Statistics per event hour and the reading's own zone, with subtotals named by ``grain``."""
-    hourly = judged.withColumn("hour_start", floor_to("event_timestamp", HOUR))
-    cube = hourly.cube("hour_start", "zone").agg(
-        F.get(F.lit(list(GRAINS)), F.grouping_id().cast("int")).alias("grain"),
+    """Statistics per event hour and the reading's own zone, with subtotals named by ``grain``.
+
+    Subtotals and distinct counts multiply their input, so it is first reduced to one row per hour,
+    zone, sensor and container.
+    """
+    hour, container = floor_to("event_timestamp", HOUR), non_empty("container_id")
+    reduced = judged.groupBy(
+        hour.alias("hour_start"), "zone", "sensor_id", container.alias("container")
+    ).agg(
         F.count("*").alias("readings"),
+        F.sum("temperature").alias("temperature_sum"),
+        F.count("temperature").alias("temperatures"),
+        F.max("temperature").alias("hottest"),
+        F.sum("battery_level").alias("battery_sum"),
+        F.count("battery_level").alias("batteries"),
+        F.count_if("is_anomaly").alias("anomalous"),
+    )
+    cube = reduced.cube("hour_start", "zone").agg(
+        F.get(F.lit(list(GRAINS)), F.grouping_id().cast("int")).alias("grain"),
+        F.sum("readings").alias("readings"),
         F.count_distinct("sensor_id").alias("sensor_count"),
-        F.count_distinct(non_empty("container_id")).alias("container_count"),
-        F.avg("temperature").alias("avg_temperature"),
-        F.max("temperature").alias("max_temperature"),
-        F.avg("battery_level").alias("avg_battery_level"),
-        F.count_if("is_anomaly").alias("anomalous_readings"),
+        F.count_distinct("container").alias("container_count"),
+        F.try_divide(F.sum("temperature_sum"), F.sum("temperatures")).alias("avg_temperature"),
+        F.max("hottest").alias("max_temperature"),
+        F.try_divide(F.sum("battery_sum"), F.sum("batteries")).alias("avg_battery_level"),
+        F.sum("anomalous").alias("anomalous_readings"),
     )
-    return cube.select("grain", *(name for name in cube.columns if name != "grain"))
+    return cube.selectExpr("grain", "* EXCEPT (grain)")
 
 
 def vessel_calls(vessels: DataFrame, judged: DataFrame) -> DataFrame:
@@ -57,20 +72,24 @@ def vessel_calls(vessels: DataFrame, judged: DataFrame) -> DataFrame:
     too_early = F.col("event_timestamp") < F.col("arrival_time")
     too_late = F.col("event_timestamp") >= F.col("departure_time")
     in_call = ~any_of([too_early, too_late])
-    anomalous = in_call & F.col("is_anomaly")
-    container = non_empty("container_id")
-    totals = (
+    per_container = (
         join_small_table(judged.where(F.isnotnull("vessel_id")), calls, "vessel_id", "seq")
-        .groupBy("vessel_id")
+        .groupBy("vessel_id", "container_id")
         .agg(
-            F.count_if(in_call).alias("readings"),
-            F.count_distinct(F.when(in_call, container)).alias("container_count"),
-            F.count_if(anomalous).alias("anomalous_readings"),
-            F.count_distinct(F.when(anomalous, container)).alias("affected_containers"),
-            F.max(F.when(in_call, F.col("temperature"))).alias("max_temperature"),
-            F.count_if(~in_call).alias("readings_outside"),
+            F.count_if(in_call).alias("inside"),
+            F.count_if(~in_call).alias("outside"),
+            F.count_if(in_call & F.col("is_anomaly")).alias("anomalous"),
+            F.max(F.when(in_call, F.col("temperature"))).alias("hottest"),
         )
     )
+    totals = per_container.groupBy("vessel_id").agg(
+        F.sum("inside").alias("readings"),
+        F.count_if(has_container() & (F.col("inside") > 0)).alias("container_count"),
+        F.sum("anomalous").alias("anomalous_readings"),
+        F.count_if(has_container() & (F.col("anomalous") > 0)).alias("affected_containers"),
+        F.max("hottest").alias("max_temperature"),
+        F.sum("outside").alias("readings_outside"),
+    )
     counts = [name for name, kind in totals.dtypes if kind == "bigint"]
     named = vessels.select("vessel_id", "vessel_name")
     return named.join(totals, "vessel_id", "left").fillna(0, counts)

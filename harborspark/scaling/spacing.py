@@ -1,21 +1,21 @@
 """Thin out the ordered rows of each key: keep a row only if it is far enough from the last kept.
 
 No window function expresses this, since each decision depends on the one before. A Python task
-walks the sorted rows and remembers a single point. The slices of a hot key are walked in parallel
-from a guess at the point that enters each, and those whose guess proves wrong are walked again.
-Walks from different guesses soon agree, so a few passes usually do. Every pass settles at least one
-more slice of each key, so the result is always that of one sequential walk.
+walks the sorted rows and remembers a single point. The slices of a hot key are walked in parallel,
+once the point that enters each has been worked out. The result is that of one sequential walk.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harborspark.scaling.hot_keys import SLICE
-from harborspark.scaling.ordered import Ordered
+from harborspark.functions.time import to_micros
+from harborspark.scaling.hot_keys import SLICE, salted_join
+from harborspark.scaling.ordered import Ordered, latest
 from harborspark.sources.scratch import Scratch
 
 Point = list[float]
@@ -27,26 +27,43 @@ def mark_spaced(
 ) -> DataFrame:
     """Add ``is_kept``: true for a key's first row, and if ``far_enough(last kept, this one)``.
 
-    ``point`` is an array of numbers, which ``far_enough`` receives as lists.
+    ``point`` is an array of numbers, which ``far_enough`` receives as lists. This suits noisy
+    points, such as positions. For times, use :func:`mark_paused`.
     """
     ordered = Ordered.by(rows.withColumn("_point", point), keys, order)
-    entering = _settle(ordered, far_enough) if ordered.slices else {}
+    entering = _settle_by_guessing(ordered, far_enough) if ordered.slices else {}
     return _walk(ordered, entering, far_enough).select(*rows.columns, "is_kept")
 
 
-def _settle(ordered: Ordered, far_enough: FarEnough) -> dict[int, Point]:
-    """The last point kept before each slice; one small entry per slice, whose number is capped."""
+def mark_paused(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], time: str, pause: timedelta
+) -> DataFrame:
+    """Add ``is_kept``: true for a key's first row, and ``pause`` or more after the last kept."""
+    gap = to_micros(pause)
+    if gap <= 0:
+        raise ValueError("the pause must be positive")
+    ordered = Ordered.by(rows.withColumn("_point", F.array(F.unix_micros(time))), keys, order)
+    entering = _settle_by_jumping(ordered, gap) if ordered.slices else {}
+    walked = _walk(ordered, entering, lambda kept, now: now[0] - kept[0] >= gap)
+    return walked.select(*rows.columns, "is_kept")
+
+
+def _settle_by_guessing(ordered: Ordered, far_enough: FarEnough) -> dict[int, Point]:
+    """The last point kept before each slice; one small entry per slice, whose number is capped.
+
+    Slices are walked from a guess, and again if that proves wrong. Walks over noisy points soon
+    agree wherever they start, so a few passes do. At worst a pass settles one slice of each key.
+    """
     entering: dict[int, Point] = {}
     last_kept: dict[int, Point | None] = {}
     unsettled = [number for slices in ordered.slices for number in slices]
+    kept_last = F.max_by("_point", F.when(F.col("is_kept"), F.struct(*ordered.order)))
     with Scratch(ordered.frame.sparkSession) as scratch:
         hot = ordered.frame.where(F.isnotnull(SLICE))
         hot = scratch.keep(hot.select(*ordered.partitioning, *ordered.order, "_point"))
         while unsettled:
-            walked = _walk(
-                replace(ordered, frame=hot.where(F.col(SLICE).isin(unsettled))), entering, far_enough
-            )
-            kept_last = F.max_by("_point", F.when(F.col("is_kept"), F.struct(*ordered.order)))
+            pending = hot.where(f"{SLICE} IN ({', '.join(map(str, unsettled))})")
+            walked = _walk(replace(ordered, frame=pending), entering, far_enough)
             last_kept.update(walked.groupBy(SLICE).agg(kept_last).collect())
             revised = _handed_on(ordered.slices, last_kept)
             unsettled = [number for number in revised if revised[number] != entering.get(number)]
@@ -54,6 +71,45 @@ def _settle(ordered: Ordered, far_enough: FarEnough) -> dict[int, Point]:
     return entering
 
 
+def _settle_by_jumping(ordered: Ordered, gap: int) -> dict[int, Point]:
+    """The last time kept before each slice, by pointer jumping.
+
+    In a steady flood, walks from different guesses never agree. But each time determines the next
+    one to be kept, and doubling those jumps finds a chain of n times in log2(n) passes.
+    """
+    keys = list(ordered.keys)
+    with Scratch(ordered.frame.sparkSession) as scratch:
+        times = scratch.keep(
+            ordered.frame.where(F.isnotnull(SLICE))
+            .groupBy(*keys, F.get("_point", 0).alias("at"))
+            .agg(F.min(F.struct(SLICE, *ordered.order)).alias("first_row"))
+        )
+        kept = scratch.keep(times.groupBy(*keys).agg(F.min_by("at", "first_row").alias("at")))
+        jumps = scratch.keep(_first_jumps(times, keys, gap))
+        while True:
+            reached = jumps.join(kept, [*keys, "at"], "left_semi").selectExpr(*keys, "lands AS at")
+            reached = scratch.keep(reached)
+            if reached.isEmpty():
+                break
+            kept = kept.unionByName(reached)
+            onward = jumps.selectExpr(*keys, "at AS lands", "lands AS then_lands")
+            doubled = salted_join(jumps, onward, [*keys, "lands"])
+            jumps = scratch.keep(doubled.selectExpr(*keys, "at", "then_lands AS lands"))
+        per_slice = times.join(kept, [*keys, "at"], "left_semi").groupBy(f"first_row.{SLICE}")
+        return _handed_on(ordered.slices, dict(per_slice.agg(F.array(F.max("at"))).collect()))
+
+
+def _first_jumps(times: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Each time ``at`` with ``lands``, the first time of its key that is ``gap`` or more later."""
+    asks = F.col("asks")
+    timeline = times.select(*keys, "at", F.explode(F.lit([0, 1])).alias("asks"))
+    timeline = timeline.withColumn("backwards", -(F.col("at") + asks * gap))
+    answered = Ordered.by(timeline, keys, ["backwards", "asks"]).with_columns(
+        lands=latest(F.when(asks == 0, F.col("at")))
+    )
+    return answered.rows.where((asks == 1) & F.isnotnull("lands")).select(*keys, "at", "lands")
+
+
 def _handed_on(keys: Sequence[range], last_kept: dict[int, Point | None]) -> dict[int, Point]:
     entering = {}
     for slices in keys:

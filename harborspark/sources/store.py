@@ -127,6 +127,7 @@ class Transaction:
         self.scratch = scratch
         self.notes: dict = {}
         self.writes: list[_Write] = []
+        self.batches: list[str] = []
         self._label = label
         self._pool = pool
 
@@ -162,6 +163,7 @@ class Transaction:
         root = self.before.store.root
         name = f"{self.before.version + 1:010d}-{self._label}-{uuid.uuid4().hex[:8]}"
         batch = f"{table.name}/batch={name}"
+        self.batches.append(batch)
         partitioning = [table.partition] if table.partition else []
         rows = table.conform(rows)
         if table.sort_by:
@@ -176,8 +178,8 @@ class Transaction:
 class Store:
     """The tables under ``location``.
 
-    Files that this object wrote and that a later commit superseded are removed once ``retention``
-    has given running readers time to finish. It never removes anything else.
+    This object removes only files that it wrote itself: those of a block that failed, and those
+    that a later commit superseded, once ``retention`` has given running readers time to finish.
     """
 
     def __init__(
@@ -209,7 +211,15 @@ class Store:
         """
         with Scratch(self.spark) as scratch, ThreadPoolExecutor(PARALLEL_WRITES) as pool:
             transaction = Transaction(self.snapshot(), label, scratch, pool)
-            yield transaction
+            try:
+                yield transaction
+                for write in transaction.writes:
+                    write.added.result()
+            except Exception:
+                pool.shutdown(cancel_futures=True)
+                for batch in transaction.batches:
+                    self.root.discard(batch)
+                raise
         if transaction.writes or transaction.notes:
             with _COMMIT_LOCK:
                 self._commit(transaction)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from harborspark.functions.time import to_micros
 from harborspark.operators.alerts import AlertWording, render_alerts
 from harborspark.scaling.frames import stack
 from harborspark.scaling.ordered import Ordered, latest
-from harborspark.scaling.spacing import mark_spaced
+from harborspark.scaling.spacing import mark_paused
 from harborspark.settings import Limits
 from harborspark.sources.scratch import Scratch
 from harborspark.sources.store import Store, Transaction
@@ -29,7 +28,9 @@ PAUSES = Table(
 )
 
 
-def throttle(anomalies: DataFrame, pauses: DataFrame, pause: timedelta, scratch: Scratch) -> DataFrame:
+def throttle(
+    anomalies: DataFrame, pauses: DataFrame, pause: timedelta, scratch: Scratch
+) -> DataFrame:
     """The alerts that get through, with how many anomalies were suppressed before and since each.
 
     ``pauses`` holds each key's last alert from earlier batches. It leads its key's anomalies, and
@@ -42,14 +43,8 @@ def throttle(anomalies: DataFrame, pauses: DataFrame, pause: timedelta, scratch:
         F.col("created_at").alias("alerted_at"),
         F.col("id").alias("anomaly_id"),
     )
-    order, pause_micros = ["is_new", "alerted_at", "anomaly_id"], to_micros(pause)
-    marked = mark_spaced(
-        scratch.keep(stack([arrivals, running])),
-        KEY,
-        order,
-        point=F.array(F.unix_micros("alerted_at")),
-        far_enough=lambda alerted, now: now[0] - alerted[0] >= pause_micros,
-    )
+    order = ["is_new", "alerted_at", "anomaly_id"]
+    marked = mark_paused(scratch.keep(stack([arrivals, running])), KEY, order, "alerted_at", pause)
     alert = F.when(F.col("is_kept"), F.struct("alerted_at", "anomaly_id"))
     covered = Ordered.by(scratch.keep(marked), KEY, order).with_columns(alert=latest(alert))
     suppressed = F.count_if(~F.col("is_kept")) + F.zeroifnull(F.sum("suppressed_since"))

@@ -1,6 +1,7 @@
 """Splitting hot keys balances the work and changes no result."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from harborspark.scaling import hot_keys, ordered
 from harborspark.scaling.components import connected_components
 from harborspark.scaling.ordered import Ordered
-from harborspark.scaling.spacing import mark_spaced
+from harborspark.scaling.spacing import mark_paused, mark_spaced
 from harborspark.sources.scratch import Scratch
 from tests.support import assert_same_rows, column, configured
 
@@ -107,6 +108,13 @@ def test_spacing_equals_one_sequential_walk(spark, step):
         assert column(marked, "is_kept") == expected
 
 
+def test_pauses_in_a_steady_flood_with_repeated_times(spark):
+    flood = spark.range(3000).selectExpr("'A' AS key", "id", "timestamp_seconds(id DIV 2 * 7) AS at")
+    with configured(spark, {hot_keys.MIN_SLICE_ROWS_SETTING: "40"}):
+        marked = mark_paused(flood, ["key"], ["at", "id"], "at", timedelta(seconds=700))
+        assert column(marked.where("is_kept"), "id", "id") == list(range(0, 3000, 200))
+
+
 @pytest.mark.parametrize("finishing_edges", [0, 1000])
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, finishing_edges):
     chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")

@@ -39,6 +39,7 @@ def test_a_failed_write_hides_the_writes_that_succeeded(spark, store):
         change.append(LEVELS, spark.range(1).select(F.raise_error("broken").alias("name")))
     assert store.read(LOG).isEmpty()
     assert store.snapshot().version == 0
+    assert store.root.names(LOG.name) == []
 
 
 def test_a_snapshot_does_not_move(spark, store):
