@@ -57,6 +57,18 @@ ANOMALY_COLUMNS = (
     "resolved_by",
     "resolved_at",
 )
+VESSEL_COLUMNS = (
+    "vessel_id",
+    "vessel_name",
+    "flag_country",
+    "vessel_type",
+    "berth_location",
+    "status",
+    "arrival_time",
+    "departure_time",
+    "captain_name",
+    "gross_tonnage",
+)
 
 
 def list_sensors(
@@ -125,7 +137,7 @@ def list_anomalies(
 
 def list_vessels(vessels: DataFrame, status: str | None = None) -> DataFrame:
     """Vessels in order of arrival, with those that have no arrival time last."""
-    matching = _matching(vessels, status=status).drop("imo_number", "created_at", "updated_at")
+    matching = _matching(vessels, status=status).select(*VESSEL_COLUMNS)
     order = [F.isnull("arrival_time"), F.col("arrival_time"), F.col("vessel_id")]
     return _ranked(matching, order, limit=None)
 

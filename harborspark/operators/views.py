@@ -84,7 +84,8 @@ WITH cargo AS (
     FROM {containers}
     GROUP BY vessel_id
 )
-SELECT * EXCEPT (imo_number, created_at, updated_at, aboard, flagged),
+SELECT vessel_id, vessel_name, flag_country, vessel_type, berth_location, status,
+       arrival_time, departure_time, captain_name, gross_tonnage,
        coalesce(aboard, 0) AS container_count,
        coalesce(flagged, 0) AS flagged_containers
 FROM {vessels} LEFT JOIN cargo USING (vessel_id)
