@@ -45,7 +45,7 @@ def _shared_observations(readings: DataFrame, slot: timedelta, scratch: Scratch)
     )
     cells = means.groupBy("cell").agg(F.count("*").alias("probes"), F.avg("mean").alias("level"))
     shared = salted_join(means, cells.where("probes > 1"), ["cell"])
-    return scratch.keep(shared.selectExpr("cell", "sensor_id", "probes", "mean - level AS deviation"))
+    return scratch.keep(shared.withColumn("deviation", F.expr("mean - level")))
 
 
 def _conjugate_gradients(observations: DataFrame, tolerance: float, scratch: Scratch) -> DataFrame:

@@ -85,8 +85,8 @@ class _Search:
             spots = spots.withColumn("patch", F.struct("near_container_id", "slot", cell))
             candidates = self.scratch.keep(self._candidates(alarms, spots))
             small = candidates.where(F.col("spots") <= OPEN_PATCH_SPOTS)
-            opened = salted_join(small.select("patch", "hot_container_id", "alarm"), spots, ["patch"])
-            yield self._contacts(opened)
+            to_open = small.select("patch", "hot_container_id", "alarm")
+            yield self._contacts(salted_join(to_open, spots, ["patch"]))
 
             crowded = candidates.where(F.col("spots") > OPEN_PATCH_SPOTS)
             if crowded.isEmpty():

@@ -33,7 +33,8 @@ def equipment_utilisation(readings: DataFrame, limits: Limits = Limits()) -> Dat
     A status holds until the next one, but not beyond the time after which a sensor is offline.
     """
     status = F.col("equipment_status")
-    spells = Ordered.by(readings.where(status.isNotNull()), ["sensor_id"], EVENT_ORDER).with_columns(
+    reports = readings.where(status.isNotNull())
+    spells = Ordered.by(reports, ["sensor_id"], EVENT_ORDER).with_columns(
         next_at=following("event_timestamp"), next_status=following(status)
     )
     held = F.least(
@@ -81,7 +82,10 @@ def sensor_availability(
     stretches = (
         times.withColumn("at", near_period)
         .groupBy("sensor_id", floor_to("at", cover).alias("slot"))
-        .agg(clipped(F.min("at")).alias("since"), clipped(shifted(F.max("at"), cover)).alias("until"))
+        .agg(
+            clipped(F.min("at")).alias("since"),
+            clipped(shifted(F.max("at"), cover)).alias("until"),
+        )
     )
     covered_until = F.lag("until").over(Window.partitionBy("sensor_id").orderBy("slot"))
     gap = F.greatest(micros_between(F.coalesce(covered_until, instant(start)), "since"), F.lit(0))

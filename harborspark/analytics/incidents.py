@@ -1,4 +1,4 @@
-"""The operators' workload: incidents, time to resolution, backlog and the effect of other limits."""
+"""The operators' workload: incidents, waits, backlog and the effect of other limits."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace

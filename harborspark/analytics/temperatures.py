@@ -103,13 +103,14 @@ def temperature_spikes(
     centred = squares - (centre * (total + residue)).cast("decimal(37,18)")
     scatter = centred.cast("double") - F.try_divide(F.pow(residue, 2), count)
     deviation = F.sqrt(F.try_divide(F.greatest(scatter, F.lit(0.0)), count - 1))
+    mean = centre.cast("double") + F.try_divide(residue.cast("double"), count)
     judged = sums.where(count >= min_readings).select(
         "seq",
         "container_id",
         "event_timestamp",
         "temperature",
         count,
-        (centre.cast("double") + F.try_divide(residue.cast("double"), count)).alias("baseline_mean"),
+        mean.alias("baseline_mean"),
         (margin_celsius + deviations * deviation).alias("allowed_deviation"),
     )
     return judged.where("abs(temperature - baseline_mean) > allowed_deviation")
@@ -160,7 +161,7 @@ def resample_temperatures(
     every: timedelta = timedelta(minutes=5),
     max_gap: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
-    """Each container's temperature on a regular grid, interpolated across gaps up to ``max_gap``."""
+    """Each container's temperature on a regular grid, interpolated in gaps up to ``max_gap``."""
     points = (
         container_temperatures(readings)
         .groupBy("container_id", F.col("event_timestamp").alias("at"))
@@ -182,7 +183,9 @@ def resample_temperatures(
     )
 
 
-def climate_outliers(readings: DataFrame, containers: DataFrame, min_readings: int = 30) -> DataFrame:
+def climate_outliers(
+    readings: DataFrame, containers: DataFrame, min_readings: int = 30
+) -> DataFrame:
     """How unusual each mix of temperature and humidity is for the container's type.
 
     The ``score`` is the squared Mahalanobis distance from the type's plausible readings. A type

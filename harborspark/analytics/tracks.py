@@ -46,7 +46,9 @@ def inactive_containers(
     return long_enough.withColumn("idle_hours", idle / to_micros(HOUR))
 
 
-def thin_tracks(readings: DataFrame, jitter_m: float = 25.0, limits: Limits = Limits()) -> DataFrame:
+def thin_tracks(
+    readings: DataFrame, jitter_m: float = 25.0, limits: Limits = Limits()
+) -> DataFrame:
     """Each container's route: the fixes over ``jitter_m`` from the last kept, with distances."""
     fixes = container_fixes(readings, limits).select("container_id", *EVENT_ORDER, "position")
     marked = mark_spaced(

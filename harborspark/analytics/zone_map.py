@@ -32,7 +32,10 @@ def learn_zone_map(training: DataFrame, bounds: PortBounds = PortBounds()) -> Da
 def predict_zones(
     readings: DataFrame, zone_map: DataFrame, bounds: PortBounds = PortBounds()
 ) -> DataFrame:
-    """Add ``predicted_zone`` to readings inside ``bounds``. It is null only if the map is empty."""
+    """Add ``predicted_zone`` to readings inside ``bounds``. It is null only if the map is empty.
+
+    The pyramid is searched once per cell, whose number the port's area bounds, not per reading.
+    """
     placed = _with_cell(readings, bounds)
     per_cell = (
         _with_tiles(placed.select("cell").distinct(), bounds)

@@ -167,8 +167,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
-        about = _summary(command)
-        added = commands.add_parser(command.__name__, parents=parents, help=about, description=about)
+        name, about = command.__name__, _summary(command)
+        added = commands.add_parser(name, parents=parents, help=about, description=about)
         added.set_defaults(command=command)
         return added
 

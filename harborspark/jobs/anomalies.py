@@ -24,7 +24,8 @@ from harborspark.tables import (
 def sweep(store: Store, at: datetime, limits: Limits = Limits()) -> None:
     """Deactivate each sensor that is silent at ``at``, record its anomaly and queue its alert."""
     with store.transaction("sweep") as change:
-        silent = change.scratch.keep(liveness.silent_sensors(change.before.read(SENSORS), at, limits))
+        sensors = change.before.read(SENSORS)
+        silent = change.scratch.keep(liveness.silent_sensors(sensors, at, limits))
         if not silent.isEmpty():
             change.upsert(SENSORS, liveness.deactivate_sensors(silent, at, limits))
             steps.raise_anomalies(change, liveness.offline_anomalies(silent, limits), limits)
@@ -39,7 +40,8 @@ def resolve(store: Store, requests: DataFrame) -> None:
         anomalies = change.before.read(ANOMALIES)
         refused = resolutions.refused_requests(anomalies, requests)
         logged = change.before.read(REFUSED_REQUESTS)
-        change.append(REFUSED_REQUESTS, without_keys_of(refused, logged, RESOLUTION_REQUESTS.columns))
+        newly_refused = without_keys_of(refused, logged, RESOLUTION_REQUESTS.columns)
+        change.append(REFUSED_REQUESTS, newly_refused)
 
         months = partitions_of(ANOMALIES, resolutions.anomalies_changed_by(anomalies, requests))
         resolved = resolutions.resolve_anomalies(change.before.read(ANOMALIES, months), requests)

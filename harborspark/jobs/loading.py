@@ -42,7 +42,8 @@ def load_events(
     store: Store, readings: DataFrame, containers: DataFrame, limits: Limits = Limits()
 ) -> None:
     """Store readings in the monthly event table, each marked if it broke a rule."""
-    append_unseen(store, SENSOR_EVENTS, project_events(judge_readings(readings, containers, limits)))
+    judged = judge_readings(readings, containers, limits)
+    append_unseen(store, SENSOR_EVENTS, project_events(judged))
 
 
 def events_between(snapshot: Snapshot, start: datetime, end: datetime) -> DataFrame:
@@ -72,7 +73,8 @@ def replay_quarantine(store: Store, apply_under: Limits | None = None) -> None:
     for_unknown_vessel = among(validation.UNKNOWN_VESSEL)
     with store.transaction("replay") as change:
         held = RAW_MESSAGES.conform(change.before.read(QUARANTINE, for_unknown_vessel))
-        screened = change.scratch.keep(validation.screen_messages(held, change.before.read(VESSELS)))
+        vessels = change.before.read(VESSELS)
+        screened = change.scratch.keep(validation.screen_messages(held, vessels))
         released = validation.accepted_readings(screened)
         change.replace(QUARANTINE, validation.rejected_messages(screened), for_unknown_vessel)
         change.append(ACCEPTED, released)

@@ -33,7 +33,9 @@ def register(store: Store, registry: Registry, lines: DataFrame, at: datetime) -
             change.upsert(registry.table, rows)
 
 
-def init_store(store: Store, sensor_lines: DataFrame, vessel_lines: DataFrame, at: datetime) -> None:
+def init_store(
+    store: Store, sensor_lines: DataFrame, vessel_lines: DataFrame, at: datetime
+) -> None:
     """Create the tables, load both registries and publish the tables and views."""
     create_tables(store)
     register(store, SENSOR_REGISTRY, sensor_lines, at)

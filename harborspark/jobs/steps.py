@@ -26,7 +26,8 @@ def screen(change: Transaction, messages: DataFrame) -> DataFrame:
     """Screen messages against the store's vessels and quarantine those that fail."""
     screened = validation.screen_messages(messages, change.before.read(VESSELS))
     screened = change.scratch.keep(screened)
-    change.append(QUARANTINE, validation.rejected_messages(screened).hint("rebalance", "reject_reason"))
+    rejected = validation.rejected_messages(screened)
+    change.append(QUARANTINE, rejected.hint("rebalance", "reject_reason"))
     return screened
 
 
@@ -38,7 +39,7 @@ def file_in_lake(change: Transaction, screened: DataFrame) -> None:
 
 def judge(change: Transaction, readings: DataFrame, limits: Limits) -> DataFrame:
     """Judge readings against the stored container positions, and move the containers on."""
-    containers = change.before.read(CONTAINERS)
+    containers = change.scratch.keep(change.before.lookup(CONTAINERS, readings))
     judged = change.scratch.keep(judge_readings(readings, containers, limits))
     change.upsert(CONTAINERS, upsert_containers(containers, judged, changed_only=True))
     return judged
@@ -64,5 +65,6 @@ def raise_anomalies(
 
 def apply_readings(change: Transaction, readings: DataFrame, limits: Limits) -> None:
     """Give readings all their effects: events, anomalies, alerts, containers and sensors."""
-    change.upsert(SENSORS, upsert_sensors(change.before.read(SENSORS), readings, changed_only=True))
+    sensors = change.before.lookup(SENSORS, readings)
+    change.upsert(SENSORS, upsert_sensors(sensors, readings, changed_only=True))
     raise_anomalies(change, record_events(change, readings, limits), limits)

@@ -174,8 +174,9 @@ def apply_rules(readings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         matches = (F.when(F.col("anomaly_type") == rule.anomaly_type, part(rule)) for rule in rules)
         return F.coalesce(*matches)
 
-    fired = F.array(*(F.when(rule.fires, rule.anomaly_type) for rule in rules))
-    hits = readings.withColumn("anomaly_type", F.explode(fired)).where(F.isnotnull("anomaly_type"))
+    fired = F.array_compact(F.array(*(F.when(rule.fires, rule.anomaly_type) for rule in rules)))
+    anomalous = readings.where(any_of(rule.fires for rule in rules))
+    hits = anomalous.withColumn("anomaly_type", F.explode(fired))
     details = {
         "id": derived_uuid("event_id", "seq", "anomaly_type"),
         "severity": of_rule(lambda rule: rule.severity),

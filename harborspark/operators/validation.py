@@ -137,8 +137,11 @@ def rejected_messages(screened: DataFrame) -> DataFrame:
 
 def _lost(sent: Column, converted: str) -> Column:
     """Whether a value that was sent could not be converted."""
-    lost = F.zip_with(sent, converted, lambda raw, value: value.isNull() & ~json_values.is_absent(raw))
-    return F.array_contains(lost, True)
+
+    def is_lost(raw: Column, value: Column) -> Column:
+        return value.isNull() & ~json_values.is_absent(raw)
+
+    return F.array_contains(F.zip_with(sent, converted, is_lost), True)
 
 
 def _reject(parsed: DataFrame, reason: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from harborspark.scaling.frames import stack
 from harborspark.scaling.hot_keys import join_small_table
 from harborspark.settings import Limits
 from harborspark.sources.dataset import Dataset
-from harborspark.sources.replay import Replay
+from harborspark.sources.replay import replay
 from harborspark.sources.scratch import materialize
 from harborspark.sources.store import Snapshot, among
 from harborspark.streaming.readings import start_archiving
@@ -109,9 +109,9 @@ def backfill_from_lake(spark: SparkSession, folder: str, limits: Limits = Limits
 
 def lake_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Copy each day of the lake to a second root, the latest twice, and take stock of the copy."""
-    messages, source, replica = Dataset(spark, folder).messages_to_parse, new_store(spark), new_store(spark)
+    data, source, replica = Dataset(spark, folder), new_store(spark), new_store(spark)
     with source.transaction("load") as change:
-        parsed = validation.with_ingest_date(validation.parse_messages(messages))
+        parsed = validation.with_ingest_date(validation.parse_messages(data.messages_to_parse))
         steps.file_in_lake(change, change.scratch.keep(QUARANTINE.conform(parsed)))
 
     filed = source.snapshot()
@@ -134,7 +134,7 @@ def lake_replicate(spark: SparkSession, folder: str) -> DataFrame:
 def compact_event_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the readings into monthly files, compact them, and compare before with after."""
     store = new_store(spark)
-    Replay(Dataset(spark, folder).readings, "seq").run(lambda feed: start_archiving(feed, store))
+    replay(Dataset(spark, folder).readings, "seq", lambda feed: start_archiving(feed, store))
     before = store.snapshot()
     compaction.compact(store, READING_ARCHIVE, drop_copies=True)
 
@@ -151,4 +151,4 @@ def compact_event_store(spark: SparkSession, folder: str) -> DataFrame:
         F.max("seq").alias("max_seq"),
     )
     compared = months(before, "before").join(after, "event_month")
-    return compared.selectExpr("* EXCEPT (files_before, files_after)", "files_before", "files_after")
+    return compared.select(sorted(compared.columns, key=lambda name: name.startswith("files_")))

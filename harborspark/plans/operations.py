@@ -84,7 +84,7 @@ def gold_history_backfill(
 
 
 def approx_distinct_reporters(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch per zone and hour, and estimate distinct reporters for any period from them."""
+    """Store a sketch per zone and hour, and estimate distinct reporters over longer periods."""
     store = new_store(spark)
     with store.transaction("sketch") as change:
         hourly = sketches.reporter_sketches(Dataset(spark, folder).readings)

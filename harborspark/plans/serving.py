@@ -1,4 +1,4 @@
-"""The state after all readings, delivered to its consumers: gold, SQL, a database, the dashboard."""
+"""The state after all readings, delivered to gold, SQL clients, a database and the dashboard."""
 
 from dataclasses import replace
 from urllib.parse import urlparse

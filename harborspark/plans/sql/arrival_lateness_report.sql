@@ -1,5 +1,6 @@
 SELECT sensor_id, count(*) AS readings, readings - count(DISTINCT event_id) AS repeated_ids,
-       count(*) FILTER (delay > 300) AS late_readings, count(*) FILTER (delay < 0) AS future_readings,
+       count(*) FILTER (delay > 300) AS late_readings,
+       count(*) FILTER (delay < 0) AS future_readings,
        count(*) FILTER (event_timestamp < newest) AS out_of_order,
        list(delay ORDER BY delay)[(readings * 50 + 99) // 100] AS median_delay_seconds,
        list(delay ORDER BY delay)[(readings * 99 + 99) // 100] AS p99_delay_seconds,

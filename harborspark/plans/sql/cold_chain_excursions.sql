@@ -12,7 +12,8 @@ WITH sides AS (
 )
 SELECT first(seq ORDER BY event_timestamp, seq) AS first_seq, container_id, side,
        min(event_timestamp) AS started_at, last(next_at ORDER BY event_timestamp, seq) AS ended_at,
-       count(*) AS readings, if(side = 'warm', max(temperature), min(temperature)) AS peak_temperature
+       count(*) AS readings,
+       if(side = 'warm', max(temperature), min(temperature)) AS peak_temperature
 FROM runs
 WHERE side IS NOT NULL
 GROUP BY container_id, side, run

@@ -7,8 +7,8 @@ WITH states AS (
     SELECT *, lead(since) OVER (PARTITION BY sensor_id ORDER BY since NULLS FIRST, seq) AS ended
     FROM states
 ), sweeps AS (
-    SELECT unnest(generate_series(TIMESTAMPTZ '2026-05-31 22:01:00Z', TIMESTAMPTZ '2026-06-01 06:00:00Z',
-                                  INTERVAL 1 MINUTE)) AS sweep
+    SELECT unnest(generate_series(TIMESTAMPTZ '2026-05-31 22:01:00Z',
+                                  TIMESTAMPTZ '2026-06-01 06:00:00Z', INTERVAL 1 MINUTE)) AS sweep
 )
 SELECT spells.*, min(sweep) AS detected_at
 FROM spells

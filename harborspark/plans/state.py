@@ -70,7 +70,9 @@ def deactivate_silent_sensors(
     return _sensor_state(new_store(spark, sensors=swept))
 
 
-def upsert_container_state(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
+def upsert_container_state(
+    spark: SparkSession, folder: str, limits: Limits = Limits()
+) -> DataFrame:
     """Merge the readings into the container table: position, vessel, status and lasting flag."""
     data = Dataset(spark, folder)
     judged = judge_readings(data.readings, data.containers, limits)

@@ -1,12 +1,12 @@
 """The streaming jobs, each fed a table of the dataset as a stream and restarted at every batch."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harborspark.functions.time import from_micros, instant, round_down
+from harborspark.functions.time import from_micros, instant
 from harborspark.operators import kpis
 from harborspark.operators.liveness import EPISODE_COLUMNS
 from harborspark.operators.rules import HIT_COLUMNS
@@ -16,22 +16,25 @@ from harborspark.scaling.frames import stack
 from harborspark.settings import Limits
 from harborspark.sources.catalog import read_port
 from harborspark.sources.dataset import Dataset
-from harborspark.sources.replay import Replay
+from harborspark.sources.replay import Replay, replay
 from harborspark.sources.store import Snapshot
 from harborspark.sources.topic import Topic
-from harborspark.streaming import deadlines, messages, readings, throttle, zone_windows
+from harborspark.streaming.deadlines import DEADLINES, start_deadline_tracking, with_outcome
 from harborspark.streaming.gold import GoldRefresher
 from harborspark.streaming.liveness import SensorWatch, start_liveness
-from harborspark.streaming.service import MonitoringService, ServiceSettings
-from harborspark.tables import (
-    ACCEPTED,
-    ANOMALIES,
-    BRONZE,
-    GOLD,
-    QUARANTINE,
-    SENSOR_EVENTS,
-    SILVER,
+from harborspark.streaming.messages import start_lake_ingest, start_message_processing
+from harborspark.streaming.readings import (
+    MEASUREMENT_KEY,
+    MEASUREMENTS,
+    start_anomaly_detection,
+    start_container_tracking,
+    start_deduplication,
+    start_reading_processing,
 )
+from harborspark.streaming.service import MonitoringService, ServiceSettings
+from harborspark.streaming.throttle import THROTTLED_OUTBOX, start_alert_throttle
+from harborspark.streaming.zone_windows import ZONE_WINDOWS, start_zone_windows
+from harborspark.tables import ACCEPTED, ANOMALIES, BRONZE, GOLD, QUARANTINE, SENSOR_EVENTS, SILVER
 from harborspark.vocabulary import SENSOR_OFFLINE
 
 
@@ -48,9 +51,10 @@ def run_monitoring_service(
         sweeps_after=period.start,
         sweeps_until=period.messages_end,
     )
-    feed = Replay(data.messages, "seq", clock="received_at")
-    for is_last in feed.deliveries():
-        MonitoringService(feed.stream, settings).catch_up(period.messages_end if is_last else None)
+    with Replay(data.messages, "seq", clock="received_at") as feed:
+        for is_last in feed.deliveries():
+            service = MonitoringService(feed.stream, settings)
+            service.catch_up(complete_until=period.messages_end if is_last else None)
     return service_totals(store.snapshot())
 
 
@@ -66,19 +70,14 @@ def consume_live_topic(
     store = new_store(spark, sensors=data.sensors, containers=data.containers, vessels=data.vessels)
     settings = ServiceSettings(store.root.uri, limits=limits, batch_interval=timedelta(seconds=1))
     if topic:
-        service = MonitoringService(topic.stream(spark), settings)
+        MonitoringService(topic.stream(spark), settings).run_to_present()
     else:
-        backlog = Replay(data.messages, "seq", clock="received_at")
-        service = MonitoringService(backlog.stream, settings)
-        for _ in backlog.deliveries():
-            service.consume_available()
-
-    present = round_down(datetime.now(UTC) - settings.arrival_grace, limits.sweep_period)
-    service.start()
-    try:
-        service.wait(until=present)
-    finally:
-        service.stop()
+        with Replay(data.messages, "seq", clock="received_at") as backlog:
+            service = MonitoringService(backlog.stream, settings)
+            for is_last in backlog.deliveries():
+                if not is_last:
+                    service.consume_available()
+            service.run_to_present()
     return service_totals(store.snapshot())
 
 
@@ -113,7 +112,7 @@ def stream_lake_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Route the raw messages through the lake, and show how far each got and what stopped it."""
     data = Dataset(spark, folder)
     store = new_store(spark, vessels=data.vessels)
-    Replay(data.messages, "seq").run(lambda feed: messages.start_lake_ingest(feed, store))
+    replay(data.messages, "seq", lambda feed: start_lake_ingest(feed, store))
 
     final = store.snapshot()
     tiers = {"none": QUARANTINE, "bronze": BRONZE, "silver": SILVER, "accepted": ACCEPTED}
@@ -133,9 +132,7 @@ def stream_process_messages(
     """Consume the raw messages into all tables, and show each stored event with its anomalies."""
     data = Dataset(spark, folder)
     store = new_store(spark, sensors=data.sensors, containers=data.containers, vessels=data.vessels)
-    Replay(data.messages, "seq").run(
-        lambda feed: messages.start_message_processing(feed, store, limits)
-    )
+    replay(data.messages, "seq", lambda feed: start_message_processing(feed, store, limits))
 
     port = read_port(store.snapshot())
     types = F.array_join(F.sort_array(F.collect_list("anomaly_type")), ",")
@@ -158,19 +155,17 @@ def stream_detect_anomalies(
     """Raise anomalies as the readings arrive, carrying container positions between batches."""
     data = Dataset(spark, folder)
     store = new_store(spark, containers=data.containers)
-    Replay(data.readings, "seq").run(
-        lambda feed: readings.start_anomaly_detection(feed, store, limits)
-    )
+    replay(data.readings, "seq", lambda feed: start_anomaly_detection(feed, store, limits))
     return store.read(ANOMALIES).select(*HIT_COLUMNS)
 
 
-def stream_container_state(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
+def stream_container_state(
+    spark: SparkSession, folder: str, limits: Limits = Limits()
+) -> DataFrame:
     """Keep the container table current as the readings arrive."""
     data = Dataset(spark, folder)
     store = new_store(spark, containers=data.containers)
-    Replay(data.readings, "seq").run(
-        lambda feed: readings.start_container_tracking(feed, store, limits)
-    )
+    replay(data.readings, "seq", lambda feed: start_container_tracking(feed, store, limits))
     return container_state(store)
 
 
@@ -181,7 +176,7 @@ def stream_sensor_liveness(
     data = Dataset(spark, folder)
     store = new_store(spark, sensors=data.sensors)
     watch = SensorWatch(limits, period.start, period.end)
-    Replay(data.readings, "received_at").run(lambda feed: start_liveness(feed, store, watch))
+    replay(data.readings, "received_at", lambda feed: start_liveness(feed, store, watch))
     watch.sweep_through(store, period.end)
     return store.read(ANOMALIES).select(*EPISODE_COLUMNS)
 
@@ -201,9 +196,7 @@ def stream_gold_refresh(
     gold = GoldRefresher(store, replica)
     timer = gold.start(clock=replayed_time)
     try:
-        Replay(data.readings, "seq").run(
-            lambda feed: readings.start_reading_processing(feed, store, limits)
-        )
+        replay(data.readings, "seq", lambda feed: start_reading_processing(feed, store, limits))
     finally:
         timer.stop()
     gold.refresh(clock=lambda _: period.end)
@@ -212,29 +205,23 @@ def stream_gold_refresh(
 
 def stream_zone_windows(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Maintain one-hour statistics per zone that slide every quarter hour."""
-    store = new_store(spark)
-    Replay(Dataset(spark, folder).readings, "seq").run(
-        lambda feed: zone_windows.start_zone_windows(feed, store, limits)
-    )
-    return store.read(zone_windows.ZONE_WINDOWS)
+    data, store = Dataset(spark, folder), new_store(spark)
+    replay(data.readings, "seq", lambda feed: start_zone_windows(feed, store, limits))
+    return store.read(ZONE_WINDOWS)
 
 
 def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the resent copies from the stream, so that each measurement counts once."""
-    store = new_store(spark)
-    Replay(Dataset(spark, folder).readings, "seq").run(
-        lambda feed: readings.start_deduplication(feed, store)
-    )
-    return store.read(readings.MEASUREMENTS).select("seq", *readings.MEASUREMENT_KEY, "received_at")
+    data, store = Dataset(spark, folder), new_store(spark)
+    replay(data.readings, "seq", lambda feed: start_deduplication(feed, store))
+    return store.read(MEASUREMENTS).select("seq", *MEASUREMENT_KEY, "received_at")
 
 
 def stream_alert_throttle(spark: SparkSession, folder: str) -> DataFrame:
     """Let through one alert per sensor and anomaly type every 15 minutes, and count the rest."""
-    store = new_store(spark)
-    Replay(Dataset(spark, folder).anomalies, "created_at").run(
-        lambda feed: throttle.start_alert_throttle(feed, store)
-    )
-    return store.read(throttle.THROTTLED_OUTBOX).drop("message")
+    data, store = Dataset(spark, folder), new_store(spark)
+    replay(data.anomalies, "created_at", lambda feed: start_alert_throttle(feed, store))
+    return store.read(THROTTLED_OUTBOX).drop("message")
 
 
 def stream_resolution_deadlines(
@@ -242,9 +229,10 @@ def stream_resolution_deadlines(
 ) -> DataFrame:
     """Match open anomalies with resolve requests, and show which miss a 24-hour deadline."""
     data, store = Dataset(spark, folder), new_store(spark)
-    anomalies = Replay(data.anomalies, "created_at")
-    requests = Replay(data.resolution_requests, "requested_at")
-    for _ in zip_longest(anomalies.deliveries(), requests.deliveries()):
-        query = deadlines.start_deadline_tracking(anomalies.stream, requests.stream, store)
-        query.awaitTermination()
-    return deadlines.with_outcome(store.read(deadlines.DEADLINES), period.end)
+    with (
+        Replay(data.anomalies, "created_at") as anomalies,
+        Replay(data.resolution_requests, "requested_at") as requests,
+    ):
+        for _ in zip_longest(anomalies.deliveries(), requests.deliveries()):
+            start_deadline_tracking(anomalies.stream, requests.stream, store).awaitTermination()
+    return with_outcome(store.read(DEADLINES), period.end)

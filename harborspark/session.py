@@ -10,6 +10,14 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default encoding, this one has Parquet statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets every micro-batch reuse the classes generated for the last, also across restarts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Streaming state outgrows the heap, since nothing is ever dropped for being late.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression dominates planning in a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -7,11 +8,10 @@ class Folder:
     """A folder named by a path or URI. Names passed to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        root = self._jvm.org.apache.hadoop.fs.Path
-        self._new_path = root
-        self._system = root(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri = self._system.makeQualified(root(location)).toString()
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        root = self._hadoop_path(location)
+        self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri = self._system.makeQualified(root).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
@@ -23,6 +23,11 @@ class Folder:
         entries = self._system.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the file that sorts last among those that match a glob pattern."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def size(self, name: str) -> int:
         """The bytes in a subfolder."""
         return self._system.getContentSummary(self._path(name)).getLength()
@@ -58,5 +63,5 @@ class Folder:
             raise ValueError("only something inside the folder can be discarded")
         self._system.delete(self._path(name), True)
 
-    def _path(self, name: str):
-        return self._new_path(self / name)
+    def _path(self, name: str) -> JavaObject:
+        return self._hadoop_path(self / name)

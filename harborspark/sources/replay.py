@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from harborspark.scaling.frames import shuffle_partitions
 from harborspark.sources.files import Folder
-from harborspark.sources.scratch import fresh_location
+from harborspark.sources.scratch import Scratch
 
 MIN_BATCHES_SETTING = "spark.harborspark.minReplayBatches"
 MIN_BATCHES = 2
@@ -20,17 +21,18 @@ ROWS_PER_TASK = 1_000_000
 UNSHUFFLED_SEGMENTS = 8
 
 
-class Replay:
+class Replay(AbstractContextManager):
     """``rows``, cut into consecutive segments of the number or time in column ``order``.
 
     The segments are written once, in parallel, and then moved one at a time into a folder that
     :attr:`stream` watches. If ``clock`` names a time column, segments that overlap in it are
-    delivered together, so that batches follow both orders.
+    delivered together, so that batches follow both orders. Leaving the context removes the copy.
     """
 
     def __init__(self, rows: DataFrame, order: str, clock: str | None = None):
         spark = rows.sparkSession
-        self._root = Folder(spark, fresh_location(spark, "replay"))
+        self._scratch = Scratch(spark)
+        self._root = Folder(spark, self._scratch.new_location())
         cuts = _cuts(rows, order)
         passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < _place(order))
         segmented = rows.withColumn("segment", F.size(passed))
@@ -54,10 +56,20 @@ class Replay:
                     raise OSError(f"cannot deliver segment {segment} in {self._root.uri}")
             yield batch is self._batches[-1]
 
-    def run(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
-        """Deliver every batch, each time restarting the query and waiting until it has caught up."""
-        for _ in self.deliveries():
-            start(self.stream).awaitTermination()
+    def __exit__(self, *_) -> None:
+        self._scratch.close()
+
+
+def replay(
+    rows: DataFrame,
+    order: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    clock: str | None = None,
+) -> None:
+    """Feed all ``rows`` to a query that ends when it has caught up, restarting it at each batch."""
+    with Replay(rows, order, clock) as feed:
+        for _ in feed.deliveries():
+            start(feed.stream).awaitTermination()
 
 
 def _place(order: str) -> Column:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +35,7 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{_fresh_name(purpose)}"
 
 
-class Scratch:
+class Scratch(AbstractContextManager):
     """Holds intermediate tables. As a context manager it removes them at the end of the block."""
 
     def __init__(self, spark: SparkSession):
@@ -42,17 +43,22 @@ class Scratch:
         self._shared = Folder(spark, shared_folder(spark))
         self._name = _fresh_name("scratch")
 
+    def new_location(self) -> str:
+        """A place for one more intermediate result."""
+        return self._shared / f"{self._name}/{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once. The result has no lineage, a known size and prunable columns."""
-        location = self._shared / f"{self._name}/{uuid.uuid4().hex}"
+        location = self.new_location()
         rows.write.parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
-    def __enter__(self) -> "Scratch":
-        return self
+    def close(self) -> None:
+        """Remove everything that was kept."""
+        self._shared.discard(self._name)
 
     def __exit__(self, *_) -> None:
-        self._shared.discard(self._name)
+        self.close()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

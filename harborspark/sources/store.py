@@ -98,10 +98,21 @@ class Snapshot:
             return self._scan(table, folders).selectExpr(*table.columns)
         changes = self._scan(table, folders[1:])
         if len(folders) > 2:
-            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("batch")))
-            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            changes = _newest(table, changes)
         return _overlay(table, self._scan(table, folders[:1]), changes).selectExpr(*table.columns)
 
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of a keyed table whose key occurs in ``keys``.
+
+        The keys are matched before upserts are merged, so a small batch shuffles only its own rows.
+        """
+        folders = self.folders(table)
+        if not folders:
+            return table.empty(self.store.spark)
+        wanted = keys.select(*table.key).distinct()
+        rows = self._scan(table, folders).join(wanted, list(table.key), "left_semi")
+        return (_newest(table, rows) if len(folders) > 1 else rows).selectExpr(*table.columns)
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         root = self.store.root
         return (
@@ -194,10 +205,10 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The newest committed state."""
-        markers = [name for name in self.root.names(COMMITS) if name.endswith(".json")]
-        if not markers:
+        marker = self.root.last_name(f"{COMMITS}/*.json")
+        if marker is None:
             return Snapshot(self, version=0, tables={}, notes={})
-        return Snapshot(self, **json.loads(self.root.read_text(f"{COMMITS}/{markers[-1]}")))
+        return Snapshot(self, **json.loads(self.root.read_text(f"{COMMITS}/{marker}")))
 
     def read(self, table: Table) -> DataFrame:
         """A table as it stands. To read several consistently, take one :meth:`snapshot`."""
@@ -273,5 +284,10 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _newest(table: Table, rows: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("batch")))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 def _overlay(table: Table, base: DataFrame, changes: DataFrame) -> DataFrame:
     return without_keys_of(base, changes, table.key).unionByName(changes)

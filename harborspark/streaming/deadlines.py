@@ -21,7 +21,9 @@ DEADLINES = Table(
 )
 
 
-def match_requests(anomalies: DataFrame, requests: DataFrame, allowed: timedelta = DAY) -> DataFrame:
+def match_requests(
+    anomalies: DataFrame, requests: DataFrame, allowed: timedelta = DAY
+) -> DataFrame:
     """Each open anomaly with its ``deadline`` and ``first_request_at``, of tables or of streams.
 
     This aggregates the union of both by id. An outer join of streams would need watermarks, which

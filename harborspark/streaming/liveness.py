@@ -68,7 +68,8 @@ class SensorWatch:
         states = liveness.replay_sweeps(sensors, readings, after, until, self.limits)
         states = change.scratch.keep(states)
         updates = liveness.swept_sensor_updates(states)
-        change.upsert(SENSORS, merge_sensors(sensors, updates, changed_only=True))
+        known = change.before.lookup(SENSORS, updates)
+        change.upsert(SENSORS, merge_sensors(known, updates, changed_only=True))
         change.notes[SWEPT_UNTIL] = to_micros(until)
         return liveness.offline_anomalies(states, self.limits)
 

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from harborspark.sources.scratch import fresh_location
+from harborspark.sources.scratch import Scratch
 from harborspark.sources.store import ConcurrentChange, Store, Transaction
 from harborspark.tables import Table
 
@@ -57,14 +57,14 @@ def commit_batches(
 def upsert_batches(
     aggregate: DataFrame, store: Store, table: Table, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Start a query that keeps ``table`` equal to a streaming aggregate, by upserting its changes."""
+    """Start a query that keeps ``table`` equal to a streaming aggregate, by upserting changes."""
     return commit_batches(
         aggregate, store, table.name, lambda change, rows: change.upsert(table, rows), interval
     )
 
 
 class Timer:
-    """Calls ``action`` at once and then every ``interval``. A failure is logged and ends nothing."""
+    """Calls ``action`` at once and then every ``interval``. A failure is only logged."""
 
     def __init__(self, spark: SparkSession, interval: timedelta, action: Callable[[], object]):
         self._action = action
@@ -72,13 +72,15 @@ class Timer:
         self._stopped = False
         ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         writer = ticks.writeStream.foreachBatch(lambda _batch, _batch_id: self._tick())
-        self.query = _start(writer, fresh_location(spark, "timer"), interval)
+        self._scratch = Scratch(spark)
+        self.query = _start(writer, self._scratch.new_location(), interval)
 
     def stop(self) -> None:
         """Let a running action finish, and start no more."""
         with self._busy:
             self._stopped = True
         self.query.stop()
+        self._scratch.close()
 
     def _tick(self) -> None:
         with self._busy:

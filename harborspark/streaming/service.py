@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from harborspark.functions.time import round_down
 from harborspark.jobs import steps
 from harborspark.jobs.anomalies import dispatch_alerts
 from harborspark.operators.alerts import AlertChannel, AlertWording
@@ -104,6 +105,16 @@ class MonitoringService:
         if self._consumer:
             self._consumer.stop()
 
+    def run_to_present(self) -> None:
+        """Run live until every sweep that is due at the time of the call is done."""
+        settings = self._settings
+        due = round_down(datetime.now(UTC) - settings.arrival_grace, settings.limits.sweep_period)
+        self.start()
+        try:
+            self.wait(until=due)
+        finally:
+            self.stop()
+
     def health(self) -> dict:
         """Whether the consumer runs, and how far the store has come."""
         snapshot = self.store.snapshot()

@@ -27,7 +27,9 @@ def spark() -> SparkSession:
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
             # Tests are too short to repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
         },
     )
 

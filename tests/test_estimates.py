@@ -134,17 +134,18 @@ def test_climate_scores_match_a_matrix_computation(spark, folder, tiny_slices):
         usual = measures[group.temperature.between(-30, 85)]
         if len(usual) >= 30:
             offsets = (measures - usual.mean()).to_numpy()
-            scored.append(group.assign(score=(offsets @ np.linalg.inv(usual.cov()) * offsets).sum(1)))
+            scores = (offsets @ np.linalg.inv(usual.cov()) * offsets).sum(1)
+            scored.append(group.assign(score=scores))
     both = paired(cargo.climate_outlier_scores(spark, folder), pd.concat(scored), ["seq"])
     np.testing.assert_allclose(both.score, both.score_exact, rtol=1e-7)
     assert (both.is_outlier == (both.score_exact > 13.82)).all()
 
 
 def test_container_types_whose_measures_do_not_vary_independently_are_not_scored(spark):
-    kinds = ({"container_id": name, "container_type": name} for name in ("flat", "linear"))
+    kinds = ({"container_id": name, "container_type": name} for name in ("flat", "tied"))
     flat = ({"container_id": "flat", "temperature": 0.1, "humidity": n / 7} for n in range(40))
-    linear = ({"container_id": "linear", "temperature": n / 3, "humidity": n / 7} for n in range(40))
-    heard = readings(spark, *flat, *linear)
+    tied = ({"container_id": "tied", "temperature": n / 3, "humidity": n / 7} for n in range(40))
+    heard = readings(spark, *flat, *tied)
     assert temperatures.climate_outliers(heard, frame(spark, CONTAINERS, *kinds)).isEmpty()
 
 
@@ -152,7 +153,8 @@ def test_fault_risk_is_at_least_as_telling_as_load_on_held_out_cases(spark, samp
     cases = """
         SELECT seq, coalesce(load_percentage, 0) AS load, EXISTS (
             FROM sensor_readings AS later
-            WHERE later.sensor_id = last.sensor_id AND later.equipment_status IN ('ERROR', 'OFFLINE')
+            WHERE later.sensor_id = last.sensor_id
+              AND later.equipment_status IN ('ERROR', 'OFFLINE')
               AND later.event_timestamp > last.event_timestamp
               AND later.event_timestamp <= last.event_timestamp + INTERVAL 30 MINUTE) AS faulted
         FROM (SELECT DISTINCT ON (sensor_id, time_bucket(INTERVAL 10 MINUTE, event_timestamp)) *
@@ -181,13 +183,15 @@ def test_learned_zones_beat_a_single_grid_on_held_out_readings(spark, sample_dat
         WITH placed AS (
             SELECT seq, zone, floor(latitude * 1000) AS y, floor(longitude * 1000) AS x,
                    zone IS NOT NULL AND received_at < '2026-06-01 04:00:00' AS trains
-            FROM sensor_readings WHERE latitude BETWEEN 33 AND 34.5 AND longitude BETWEEN -8.5 AND -7)
+            FROM sensor_readings
+            WHERE latitude BETWEEN 33 AND 34.5 AND longitude BETWEEN -8.5 AND -7)
         SELECT seq, commonest FROM placed
         LEFT JOIN (SELECT y, x, mode(zone) AS commonest FROM placed WHERE trains GROUP BY ALL)
             USING (y, x)
         WHERE NOT trains
     """
-    both = paired(devices.zone_from_position(spark, sample_data), exact(sample_data, asked), ["seq"])
+    result = devices.zone_from_position(spark, sample_data)
+    both = paired(result, exact(sample_data, asked), ["seq"])
     assert both.predicted_zone.notna().all()
     known = both[both.zone.notna()]
     assert (known.predicted_zone == known.zone).mean() > (known.commonest == known.zone).mean()

@@ -89,7 +89,8 @@ def test_a_sweep_deactivates_records_and_alerts_once(spark, store):
         anomalies.sweep(store, at(10))
 
     sensors = records(store.read(tables.SENSORS), "sensor_id")
-    assert [(row["is_active"], row["updated_at"]) for row in sensors] == [(False, at(10)), (True, None)]
+    states = [(row["is_active"], row["updated_at"]) for row in sensors]
+    assert states == [(False, at(10)), (True, None)]
     [anomaly], [alert] = (records(store.read(t)) for t in (tables.ANOMALIES, tables.ALERT_OUTBOX))
     assert (anomaly["id"], anomaly["is_resolved"]) == (alert["anomaly_id"], False)
 
@@ -97,7 +98,7 @@ def test_a_sweep_deactivates_records_and_alerts_once(spark, store):
 def test_resolving_rewrites_only_changed_months_and_logs_refusals_once(spark, store):
     rows = ({"id": uuid_of(n), "detected_at": at(n), "is_resolved": False} for n in (0, 200))
     setup.create_tables(store, anomalies=frame(spark, tables.ANOMALY_EXPORT, *rows))
-    asked = [(uuid_of(0).upper(), "ana"), (uuid_of(200), ""), ("nothing", "ana"), ("nothing", "ana")]
+    asked = [(uuid_of(0).upper(), "ana"), (uuid_of(200), ""), *[("nothing", "ana")] * 2]
     requests = frame(
         spark,
         tables.RESOLUTION_REQUESTS,
@@ -200,7 +201,7 @@ def test_one_tier_failing_to_copy_does_not_stop_the_next(spark, store, second_st
 
 
 def test_compaction_stopped_halfway_loses_nothing_and_resumes(spark, store, monkeypatch):
-    copies = [{"event_id": uuid_of(1), "event_timestamp": at(minute)} for minute in (0, 0, 200, 200)]
+    copies = [{"event_id": uuid_of(1), "event_timestamp": at(m)} for m in (0, 0, 200, 200)]
     with store.transaction("test") as change:
         change.append(tables.READING_ARCHIVE, with_event_month(readings(spark, *copies)))
 
@@ -230,6 +231,7 @@ def test_compaction_keeps_the_first_of_each_copy_in_fewer_files(spark, sample_da
               FROM sensor_readings GROUP BY ALL)
         GROUP BY ALL
     """
-    assert_same_rows(report.drop(["files_before", "files_after"]), run_duckdb(sample_data, expected))
+    counts = report.drop(["files_before", "files_after"])
+    assert_same_rows(counts, run_duckdb(sample_data, expected))
     assert set(report["files_after"].to_pylist()) == {1}
     assert max(report["files_before"].to_pylist()) > 1

@@ -63,12 +63,13 @@ def test_replay_matches_a_simulation(spark, heard):
 def test_a_silence_fires_once_and_the_next_reading_rearms(spark):
     heard = readings(spark, *({"event_timestamp": at(minute)} for minute in (0, 5.5, 20)))
     states = liveness.replay_sweeps(SENSORS.empty(spark), heard, at(0), at(30))
-    assert column(liveness.offline_anomalies(states), "detected_at", "detected_at") == [at(11), at(26)]
+    offline = liveness.offline_anomalies(states)
+    assert column(offline, "detected_at", "detected_at") == [at(11), at(26)]
 
 
 def test_one_sweep_needs_strictly_more_than_the_limit(spark):
     ages = {"late": at(-5, -1e-6), "on the limit": at(-5), "never seen": None}
-    rows = ({"sensor_id": name, "last_seen": seen, "is_active": True} for name, seen in ages.items())
+    rows = ({"sensor_id": name, "last_seen": ages[name], "is_active": True} for name in ages)
     sensors = frame(spark, SENSORS, *rows)
     [anomaly] = records(liveness.offline_anomalies(liveness.silent_sensors(sensors, at(0))))
     assert anomaly["description"] == "Sensor late in zone None has not reported for over 5 minutes."

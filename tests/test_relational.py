@@ -1,12 +1,18 @@
 """The relational mirror, tested against the embedded database that ships with Spark."""
 
 from harborspark.plans.serving import export_to_relational_store
+from harborspark.sources import relational
 from harborspark.sources.dataset import Dataset
 from tests.support import records
 
 
-def test_the_mirror_equals_the_store_after_appends_and_upserts(spark, awkward_data):
-    report = {row["table_name"]: row for row in records(export_to_relational_store(spark, awkward_data))}
+def test_the_mirror_equals_the_store_even_if_every_task_loads_twice(
+    spark, awkward_data, monkeypatch
+):
+    tagged = relational._tagged
+    monkeypatch.setattr(relational, "_tagged", lambda rows: tagged(rows.union(rows)))
+    reconciled = records(export_to_relational_store(spark, awkward_data))
+    report = {row["table_name"]: row for row in reconciled}
     assert len(report) == 5
     assert report["sensor_events"]["database_rows"] == Dataset(spark, awkward_data).readings.count()
     for row in report.values():

@@ -63,7 +63,9 @@ def test_battery_levels_print_like_python_floats(spark):
 
 
 def test_limits_are_settings(spark):
-    strict = Limits(max_temperature=8, speed_limited_zones=("QUAY_A",), bounds=PortBounds(1, 2, 3, 4))
+    strict = Limits(
+        max_temperature=8, speed_limited_zones=("QUAY_A",), bounds=PortBounds(1, 2, 3, 4)
+    )
     reading = {"temperature": 9.0, "speed_kmh": 26.0, "zone": "QUAY_A"}
     found = raised(spark, reading | {"latitude": 1.5, "longitude": 3.5}, limits=strict)
     assert [row["description"] for row in found] == [

@@ -109,7 +109,7 @@ def test_spacing_equals_one_sequential_walk(spark, step):
 
 
 def test_pauses_in_a_steady_flood_with_repeated_times(spark):
-    flood = spark.range(3000).selectExpr("'A' AS key", "id", "timestamp_seconds(id DIV 2 * 7) AS at")
+    flood = spark.range(3000).selectExpr("0 AS key", "id", "timestamp_seconds(id DIV 2 * 7) AS at")
     with configured(spark, {hot_keys.MIN_SLICE_ROWS_SETTING: "40"}):
         marked = mark_paused(flood, ["key"], ["at", "id"], "at", timedelta(seconds=700))
         assert column(marked.where("is_kept"), "id", "id") == list(range(0, 3000, 200))

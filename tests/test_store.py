@@ -58,6 +58,9 @@ def test_upserts_win_by_key_and_are_folded_in_from_time_to_time(store, monkeypat
         assert levels_of(store) == expected
     assert len(store.snapshot().folders(LEVELS)) == 2
 
+    wanted = frame(store.spark, LEVELS, *({"name": name} for name in "bbz"))
+    assert records(store.snapshot().lookup(LEVELS, wanted)) == [{"name": "b", "level": 4}]
+
 
 def test_replacing_a_partition_keeps_the_others_and_rows_appended_meanwhile(spark, store):
     with store.transaction("first") as change:

@@ -13,7 +13,7 @@ from harborspark.plans import streams
 from harborspark.plans.cross_checks import cross_check_sql
 from harborspark.settings import Limits
 from harborspark.sources import topic
-from harborspark.sources.replay import MIN_BATCHES_SETTING, Replay
+from harborspark.sources.replay import MIN_BATCHES_SETTING, Replay, replay
 from harborspark.sources.store import Store
 from harborspark.streaming import readings as reading_streams
 from harborspark.streaming import zone_windows
@@ -50,11 +50,12 @@ def crash(monkeypatch, after_commit: bool) -> None:
 
 
 def run_with_crashes(feed: Replay, start, monkeypatch, after_commit: bool) -> None:
-    for _ in feed.deliveries():
-        crash(monkeypatch, after_commit)
-        with pytest.raises(StreamingQueryException, match="simulated crash"):
+    with feed:
+        for _ in feed.deliveries():
+            crash(monkeypatch, after_commit)
+            with pytest.raises(StreamingQueryException, match="simulated crash"):
+                start(feed.stream).awaitTermination()
             start(feed.stream).awaitTermination()
-        start(feed.stream).awaitTermination()
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
@@ -88,7 +89,7 @@ def test_a_batch_that_collides_with_another_job_is_redone(spark, store):
             with store.transaction("other") as other:
                 other.upsert(tables.SENSORS, frame(spark, tables.SENSORS, {"sensor_id": "R"}))
 
-    Replay(readings(spark, {}), "seq").run(lambda feed: commit_batches(feed, store, "test", apply))
+    replay(readings(spark, {}), "seq", lambda feed: commit_batches(feed, store, "test", apply))
     assert column(store.read(tables.SENSORS), "sensor_id", "sensor_id") == ["R", "S"]
 
 
@@ -103,12 +104,15 @@ def test_a_replay_keeps_together_the_segments_whose_clocks_overlap(spark, store)
     minutes = (1, 2, 5, 4, 3, 6, 7, 8, 8, 9)
     heard = readings(spark, *({"received_at": at(minute)} for minute in minutes))
     batches = []
+
+    def note(_, batch):
+        batches.append(column(batch, "seq"))
+
+    def start(feed):
+        return commit_batches(feed, store, "test", note)
+
     with configured(spark, {MIN_BATCHES_SETTING: "10"}):
-        Replay(heard, "seq", clock="received_at").run(
-            lambda feed: commit_batches(
-                feed, store, "test", lambda _, batch: batches.append(column(batch, "seq"))
-            )
-        )
+        replay(heard, "seq", start, clock="received_at")
     assert batches == [[1], [2], [3, 4, 5], [6], [7], [8], [9], [10]]
 
 
@@ -128,8 +132,8 @@ def test_a_timer_goes_on_after_a_failure(spark):
 
 
 def test_a_topic_is_read_from_its_start_in_bounded_batches():
-    options = topic.Topic("broker:9092", "telemetry", 500, {"kafka.client.id": "x"}).reader_options(8)
-    assert options == {
+    source = topic.Topic("broker:9092", "telemetry", 500, {"kafka.client.id": "x"})
+    assert source.reader_options(tasks=8) == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "telemetry",
         "startingOffsets": "earliest",
@@ -140,10 +144,10 @@ def test_a_topic_is_read_from_its_start_in_bounded_batches():
 
 
 def test_the_live_service_orders_broker_records_and_sweeps_a_silent_feed(spark, tmp_path):
-    def publish(*records_: tuple) -> None:
+    def publish(*sent: tuple) -> None:
         rows = (
-            {"value": value, "partition": partition, "offset": 0, "timestamp": began + second * tick}
-            for value, partition, second in records_
+            {"value": value, "partition": part, "offset": 0, "timestamp": began + second * tick}
+            for value, part, second in sent
         )
         frame(spark, BROKER_RECORDS, *rows).write.mode("append").parquet(str(tmp_path / "topic"))
 

@@ -70,7 +70,7 @@ VERDICTS = {
             )
         ),
     ],
-    "bad_event_id": [payload(event_id=text, zone="MOON") for text in ("", "g" * 32, "a" * 32 + "\n")],
+    "bad_event_id": [payload(event_id=x, zone="MOON") for x in ("", "g" * 32, "a" * 32 + "\n")],
     "too_long": [payload(sensor_id="s" * 51), payload(vessel_id="v" * 21, zone="MOON")],
     "bad_zone": [payload(zone=zone, equipment_status="") for zone in ("", "quay_a", "QUAY_A ")],
     "bad_status": [payload(equipment_status="", temperature=1000)],
