@@ -3,8 +3,8 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harborspark.functions.logic import any_of
@@ -59,11 +59,11 @@ def fault_cases(
 def score_fault_risk(training: DataFrame, cases: DataFrame) -> DataFrame:
     """``cases`` with ``risk``, the chance of a fault under a model fitted to ``training``.
 
-    The model is a logistic regression. Its lasso penalty fades as the training set grows, so that
-    weak features count only once there is evidence for them. A missing feature takes its training
-    mean. If training holds only one outcome there is nothing to tell apart, and the risk is flat.
+    The risk is the mean of two logistic regressions, one on all features and one on load alone.
+    Wear and fault share hardly vary within a machine, so a small fleet is thin evidence for them,
+    and the second model limits the damage. A missing feature takes its training mean. If training
+    holds only one outcome there is nothing to tell apart, and the risk is flat.
     """
-    label = F.col("faulted").cast("double")
     seen = training.agg(
         F.count("*").alias("cases"),
         F.count_if("faulted").alias("faults"),
@@ -72,8 +72,19 @@ def score_fault_risk(training: DataFrame, cases: DataFrame) -> DataFrame:
     if seen.faults in (0, seen.cases):
         return cases.withColumn("risk", F.lit((seen.faults + 1) / (seen.cases + 2)))
 
-    features = array_to_vector(F.array(*(F.coalesce(name, F.lit(seen[name])) for name in FEATURES)))
-    regression = LogisticRegression(regParam=0.5 / seen.cases**0.5, elasticNetParam=1.0, tol=1e-4)
-    model = regression.fit(training.select(features.alias("features"), label.alias("label")))
-    scored = model.transform(cases.withColumn("features", features))
-    return scored.select(*cases.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    filled = {name: F.coalesce(name, F.lit(seen[name])) for name in FEATURES}
+    by_all = _logistic_chance(training, list(filled.values()), lasso=0.5 / seen.cases**0.5)
+    by_load = _logistic_chance(training, [filled["load"]], lasso=0.0)
+    return cases.withColumn("risk", (by_all + by_load) / 2)
+
+
+def _logistic_chance(training: DataFrame, features: list[Column], lasso: float) -> Column:
+    """Fit a logistic regression to ``faulted``, and return its prediction as an expression."""
+    examples = training.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("faulted").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=lasso, elasticNetParam=1.0, tol=1e-4).fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(feature * weight for feature, weight in zip(features, weights))
+    return 1 / (1 + F.exp(-log_odds))

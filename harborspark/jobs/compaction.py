@@ -7,7 +7,8 @@ from harborspark.operators.events import first_copies
 from harborspark.sources.store import Store, among
 from harborspark.tables import Table
 
-TARGET_FILE_BYTES = 128 * 2**20
+# Files aim at the larger size, but go down to the smaller where that keeps all cores busy.
+SMALL_FILE_BYTES, LARGE_FILE_BYTES = 8 * 2**20, 128 * 2**20
 
 # The columns in which a resent copy differs from its original, or may.
 ARRIVAL_COLUMNS = ("seq", "received_at", "processed_at", "is_anomaly")
@@ -18,7 +19,6 @@ def compact(
     table: Table,
     partitions: Sequence[str] | None = None,
     drop_copies: bool = False,
-    file_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
     """Rewrite partitions of a table, by default all, as few files that do not overlap.
 
@@ -36,9 +36,14 @@ def compact(
             if all(f"-{label}-" in folder for folder in folders):
                 continue
             rows = change.before.read(table, among(value))
-            needed = math.ceil(sum(map(store.root.size, folders)) / file_bytes)
-            files = min(needed, len(rows.inputFiles()))
+            files = min(_files_for(store, folders), len(rows.inputFiles()))
             if drop_copies:
                 content = [name for name in table.columns if name not in ARRIVAL_COLUMNS]
                 rows = first_copies(rows, content)
             change.replace(table, rows.repartitionByRange(files, *order), among(value))
+
+
+def _files_for(store: Store, folders: Sequence[str]) -> int:
+    size = sum(map(store.root.size, folders))
+    cores = store.spark.sparkContext.defaultParallelism
+    return max(math.ceil(size / LARGE_FILE_BYTES), min(cores, size // SMALL_FILE_BYTES))

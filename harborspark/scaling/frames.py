@@ -18,12 +18,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan among all cores, ahead of costly work per row, if it would leave most idle.
+    """Share a scan among all cores, ahead of costly work per row, if it would leave some idle.
 
     Only a small input is shuffled. A large one has enough partitions as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores // 2 else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
