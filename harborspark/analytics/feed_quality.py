@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from harborspark.functions.fields import non_empty
 from harborspark.functions.json_values import json_type
 from harborspark.functions.time import seconds_between
-from harborspark.operators.validation import is_json, is_valid, with_json
+from harborspark.operators.parsing import with_json
+from harborspark.operators.validation import is_json, is_valid
 from harborspark.scaling.ordered import Ordered, exact_percentile, running_max, with_ranks
 from harborspark.vocabulary import MESSAGE_FIELDS
 

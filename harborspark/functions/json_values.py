@@ -49,8 +49,8 @@ def as_measure(value: Column) -> Column:
 
 
 def as_epoch_micros(value: Column) -> Column:
-    """An ISO 8601 date and time (UTC unless it says otherwise) or an epoch number."""
-    return F.when(_is_string(value), _iso_micros(value.try_cast("string"))).when(
+    """A string with an ISO 8601 date and time, or a number of epoch seconds or milliseconds."""
+    return F.when(_is_string(value), iso_micros(value.try_cast("string"))).when(
         json_type(value) == "number", _epoch_micros(value.try_cast("decimal(30,15)"))
     )
 
@@ -60,25 +60,23 @@ def in_calendar(micros: Column) -> Column:
     return micros.between(to_micros(datetime.min), to_micros(datetime.max))
 
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
-
-
-def _iso_micros(text: Column) -> Column:
+def iso_micros(text: Column) -> Column:
+    """The epoch time of an ISO 8601 date and time, which is UTC unless it says otherwise."""
     # The offset is applied by hand because Spark's parser stops at 18 hours and ISO 8601 does not.
     sign = F.substring(text, -6, 1)
     has_offset = sign.isin("+", "-")
-    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.right(text, F.lit(2)).try_cast(
-        "long"
-    )
-    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0) * 60_000_000
-    local = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(
-        F.rtrim(text, F.lit("Z"))
-    )
-    wall_clock = F.concat(local, F.lit("Z")).try_cast("timestamp")
+    hours, minutes = (F.substring(text, start, 2).try_cast("long") for start in (-5, -2))
+    ahead = F.when(sign == "+", 1).otherwise(-1) * (hours * 60 + minutes) * 60_000_000
+    local = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(text)
+    wall_clock = F.concat(F.rtrim(local, F.lit("Z")), F.lit("Z")).try_cast("timestamp")
+    offset = F.when(has_offset, ahead).otherwise(0)
     return F.when(text.rlike(ISO_DATE_TIME), F.unix_micros(wall_clock) - offset)
 
 
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
 def _epoch_micros(number: Column) -> Column:
     unit = F.when(F.abs(number) > LARGEST_EPOCH_SECONDS, 1_000).otherwise(1_000_000)
     return F.floor(number * unit.cast("decimal(7,0)")).try_cast("long")

@@ -9,8 +9,10 @@ from harborspark.functions.time import MICROSECOND, as_utc, instant
 from harborspark.jobs import steps
 from harborspark.operators import validation
 from harborspark.operators.events import project_events
+from harborspark.operators.parsing import parse_messages, with_json
 from harborspark.operators.port import PortState
 from harborspark.operators.rules import judge_readings
+from harborspark.scaling.frames import spread
 from harborspark.settings import Limits
 from harborspark.sources.store import Snapshot, Store, among, partitions_of
 from harborspark.tables import (
@@ -28,13 +30,13 @@ from harborspark.tables import (
 
 def load_bronze(store: Store, messages: DataFrame) -> None:
     """File every message that is JSON, valid or not, under the day of its arrival."""
-    json_messages = validation.with_json(messages).where("is_json")
+    json_messages = with_json(messages).where("is_json")
     append_unseen(store, BRONZE, validation.with_ingest_date(json_messages))
 
 
 def load_silver(store: Store, messages: DataFrame) -> None:
     """File every message that fits the message schema under the day of its arrival."""
-    valid = validation.parse_messages(messages).where(validation.is_valid())
+    valid = parse_messages(messages).where(validation.is_valid())
     append_unseen(store, SILVER, validation.with_ingest_date(valid))
 
 
@@ -96,7 +98,7 @@ def backfill(
     """
     days = lake.read(BRONZE, lambda day: first_day <= date.fromisoformat(day) <= last_day)
     with target.transaction("backfill") as change:
-        screened = change.scratch.keep(validation.screen_messages(days, start.vessels))
+        screened = change.scratch.keep(validation.screen_messages(spread(days), start.vessels))
         change.replace(QUARANTINE, validation.rejected_messages(screened))
         readings = validation.accepted_readings(screened)
         judged = change.scratch.keep(judge_readings(readings, start.containers, limits))

@@ -1,85 +1,21 @@
 """Turn raw messages into typed readings, and say why the others fail.
 
 A message passes three gates in turn: it must be JSON, it must fit the message schema, and it must
-meet the constraints of the tables. Each payload is parsed once, in the JVM.
+meet the constraints of the tables.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harborspark.functions import fields, json_values
+from harborspark.functions import fields
 from harborspark.functions.logic import any_of, first_that_holds
 from harborspark.functions.time import utc_date
-from harborspark.scaling.frames import evaluate_once
+from harborspark.operators.parsing import NOT_JSON, SCHEMA_FAILURES, parse_messages
 from harborspark.scaling.hot_keys import join_small_table
 from harborspark.tables import ACCEPTED
-from harborspark.vocabulary import (
-    EQUIPMENT_STATUSES,
-    MEASURES,
-    MESSAGE_FIELDS,
-    REQUIRED_FIELDS,
-    STORED_TYPES,
-    TEXT_FIELDS,
-    ZONES,
-)
-
-NOT_JSON = "not_json"
-SCHEMA_FAILURES = ("not_object", "missing_field", "wrong_type")
-UNKNOWN_VESSEL = "unknown_vessel"
+from harborspark.vocabulary import EQUIPMENT_STATUSES, STORED_TYPES, TEXT_FIELDS, ZONES
 
-
-def with_json(messages: DataFrame, as_type: str = "variant") -> DataFrame:
-    """Add ``is_json``, whether ``payload`` is exactly one strict JSON value, and ``document``.
-
-    ``document`` is that value as ``as_type``, or null if it has another shape. The last value of a
-    repeated key counts; Spark offers that only as a session setting, which this switches on.
-    """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value. So the payload is parsed inside an
-    # array, followed by its own hash: that comes out second only if exactly one value precedes it.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_json = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
-    document = F.when(is_json, F.try_variant_get("_sealed", "$[0]", as_type))
-    parsed = evaluate_once(messages, _sealed=F.try_parse_json(sealed))
-    return evaluate_once(parsed, is_json=is_json, document=document).drop("_sealed")
-
-
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the 17 message fields, typed, and ``reject_reason``, which is null for a valid message.
-
-    The reason is ``not_json``, ``not_object``, ``missing_field`` or ``wrong_type``. The field
-    ``timestamp`` becomes ``event_timestamp``. Ranges and vocabularies are not checked here.
-    """
-    shape = ", ".join(f"{name}: variant" for name in MESSAGE_FIELDS)
-    texts, measures, required = (
-        F.array(*(f"document.{name}" for name in names))
-        for names in (TEXT_FIELDS, MEASURES, REQUIRED_FIELDS)
-    )
-    # Converting arrays, not 17 columns, keeps the generated code small enough for the JVM's JIT.
-    typed = evaluate_once(
-        with_json(messages, f"struct<{shape}>"),
-        texts=F.transform(texts, json_values.as_text),
-        measures=F.transform(measures, json_values.as_measure),
-        micros=json_values.as_epoch_micros(F.col("document.timestamp")),
-    )
-    is_time = any_of([json_values.in_calendar(F.col("micros"))])
-    infinite = F.arrays_overlap("measures", F.lit([-math.inf, math.inf]))
-    failures = {
-        NOT_JSON: ~F.col("is_json"),
-        "not_object": F.isnull("document"),
-        "missing_field": F.exists(required, json_values.is_absent),
-        "wrong_type": _lost(texts, "texts") | _lost(measures, "measures") | infinite | ~is_time,
-    }
-    return evaluate_once(typed, reject_reason=first_that_holds(failures)).select(
-        *messages.columns,
-        *(F.get("texts", i).alias(name) for i, name in enumerate(TEXT_FIELDS)),
-        F.timestamp_micros(F.when(is_time, F.col("micros"))).alias("event_timestamp"),
-        *(F.get("measures", i).alias(name) for i, name in enumerate(MEASURES)),
-        "reject_reason",
-    )
+UNKNOWN_VESSEL = "unknown_vessel"
 
 
 def enforce_constraints(parsed: DataFrame) -> DataFrame:
@@ -135,14 +71,5 @@ def rejected_messages(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("reject_reason"))
 
 
-def _lost(sent: Column, converted: str) -> Column:
-    """Whether a value that was sent could not be converted."""
-
-    def is_lost(raw: Column, value: Column) -> Column:
-        return value.isNull() & ~json_values.is_absent(raw)
-
-    return F.array_contains(F.zip_with(sent, converted, is_lost), True)
-
-
 def _reject(parsed: DataFrame, reason: Column) -> DataFrame:
     return parsed.withColumn("reject_reason", F.coalesce("reject_reason", reason))

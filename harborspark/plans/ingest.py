@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from harborspark.functions.time import utc_date
 from harborspark.jobs import compaction, lake, loading, setup, steps
 from harborspark.operators import validation
+from harborspark.operators.parsing import parse_messages
 from harborspark.operators.registry import VESSEL_REGISTRY
 from harborspark.operators.rules import HIT_COLUMNS
 from harborspark.plans.workspace import Period, exported_port, new_store
@@ -43,7 +44,7 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each message whether it fits the message schema, and if not, why."""
     valid = validation.is_valid()
-    return validation.parse_messages(Dataset(spark, folder).messages_to_parse).select(
+    return parse_messages(Dataset(spark, folder).messages_to_parse).select(
         "seq",
         F.coalesce("reject_reason", F.lit("valid")).alias("verdict"),
         *(F.when(valid, F.col(name)).alias(name) for name in ("sensor_id", "event_timestamp")),
@@ -55,7 +56,7 @@ def silver_ingest(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark)
     loading.load_silver(store, Dataset(spark, folder).messages_to_parse)
     fields = [name for name in SENSOR_READINGS.columns if name not in RAW_MESSAGES.columns]
-    return validation.parse_messages(store.read(SILVER)).select("seq", "ingest_date", *fields)
+    return parse_messages(store.read(SILVER)).select("seq", "ingest_date", *fields)
 
 
 def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,7 @@ def replay_quarantined_messages(
     after = store.snapshot()
     shown = ("seq", "vessel_id", "container_id", "event_timestamp")
     held = RAW_MESSAGES.conform(after.read(QUARANTINE, among(validation.UNKNOWN_VESSEL)))
-    outcomes = {"recovered": after.read(ACCEPTED), "still_unknown": validation.parse_messages(held)}
+    outcomes = {"recovered": after.read(ACCEPTED), "still_unknown": parse_messages(held)}
     replayed = stack(
         rows.select(*shown, F.lit(outcome).alias("outcome")) for outcome, rows in outcomes.items()
     )
@@ -111,7 +112,7 @@ def lake_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Copy each day of the lake to a second root, the latest twice, and take stock of the copy."""
     data, source, replica = Dataset(spark, folder), new_store(spark), new_store(spark)
     with source.transaction("load") as change:
-        parsed = validation.with_ingest_date(validation.parse_messages(data.messages_to_parse))
+        parsed = validation.with_ingest_date(parse_messages(data.messages_to_parse))
         steps.file_in_lake(change, change.scratch.keep(QUARANTINE.conform(parsed)))
 
     filed = source.snapshot()

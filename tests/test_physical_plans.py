@@ -37,7 +37,9 @@ def test_anomaly_detection_shuffles_once_and_reads_only_what_the_rules_need(plan
     "name", ["validate_payloads", "ingest_quality_report", "payload_schema_drift"]
 )
 def test_payloads_are_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+    plan = plan_of(name)
+    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") <= 1
 
 
 def test_lists_filter_in_the_scan_and_keep_only_their_top_rows(plan_of):

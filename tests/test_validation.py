@@ -5,11 +5,12 @@ import random
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from harborspark.operators import validation
+from harborspark.operators import parsing, validation
 from harborspark.scaling import hot_keys
 from harborspark.tables import VESSELS
-from tests.support import column, frame, messages, payload, records
+from tests.support import assert_same_rows, column, frame, messages, payload, records
 
 
 def with_tail(text: str) -> str:
@@ -109,7 +110,7 @@ def test_each_message_fails_at_the_first_gate_that_applies(spark, monkeypatch, b
 
 def test_measures_may_be_numbers_booleans_or_numeric_strings(spark):
     sent = [21, 0.1 + 0.2, 1e-30, 10**25, True, False, " -12.5\t", "+.5", "5.", "1e3", None]
-    parsed = validation.parse_messages(messages(spark, *(payload(humidity=x) for x in sent)))
+    parsed = parsing.parse_messages(messages(spark, *(payload(humidity=x) for x in sent)))
     assert column(parsed, "humidity") == [None if x is None else float(x) for x in sent]
 
 
@@ -129,7 +130,7 @@ def test_times_are_read_as_utc_and_cut_to_microseconds(spark):
     }
     expected = {payload(timestamp=sent): time for sent, time in cases.items()}
     expected[with_tail('"timestamp": 1780228800.0000019')] = noon.replace(microsecond=1)
-    parsed = validation.parse_messages(messages(spark, *expected))
+    parsed = parsing.parse_messages(messages(spark, *expected))
     assert column(parsed, "event_timestamp") == list(expected.values())
 
 
@@ -153,11 +154,28 @@ def test_json_check_agrees_with_a_strict_parser_on_randomly_damaged_payloads(spa
             insert = pick.choice([*'{}[]",:\\ \n0e.-+/#\x00\x0b\xa0', "", "NaN"])
             text = text[:cut] + insert + text[cut + pick.randint(0, 1) :]
         damaged.append(text)
-    checked = validation.with_json(messages(spark, *damaged)).select("seq", "is_json")
+    checked = parsing.with_json(messages(spark, *damaged)).select("seq", "is_json")
     verdicts = zip(damaged, column(checked, "is_json"))
     assert [text for text, is_json in verdicts if is_json != is_strict_json(text)] == []
 
 
+def test_plain_messages_read_the_same_by_the_general_way(spark, monkeypatch):
+    pick = random.Random(0)
+    members = [
+        f'"{name}":{blank}{value}'
+        for name in ("zone", "sensor_id", "humidity", "Humidity", "timestamp", "extra", "")
+        for blank in ("", " ")
+        for value in ("null", "true", "-0", "01", "1.", "0.30000000000000004", '""', '"é"', '"1"')
+    ]
+    texts = [with_tail(",".join(pick.sample(members, 3))) for _ in range(2000)]
+    sent = messages(spark, *texts, with_tail(", ".join(['"many": 1'] * 20_000)))
+    assert sent.where(F.col("payload").rlike(parsing.PLAIN_MESSAGE)).count() > 300
+
+    with_shortcut = parsing.parse_messages(sent)
+    monkeypatch.setattr(parsing, "PLAIN_MESSAGE", "matches nothing")
+    assert_same_rows(with_shortcut, parsing.parse_messages(sent))
+
+
 def test_accepted_readings_have_canonical_ids_and_keep_their_payload(spark):
     text = payload(event_id="ABCDEF0123456789ABCDEF0123456789", sensor_id='é "x" ')
     screened = validation.screen_messages(messages(spark, text, "{bad"), VESSELS.empty(spark))
