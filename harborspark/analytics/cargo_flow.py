@@ -65,7 +65,7 @@ def zone_occupancy(
     than the number of counts. Entries and exits are then summed per zone.
     """
     first, last = ceil_to(instant(start), every), floor_to(instant(end), every)
-    stored = containers.select(
+    stored = containers.where(has_container()).select(
         "container_id",
         F.col("current_zone").alias("zone"),
         first.alias("count_from"),

@@ -1,4 +1,4 @@
-"""Totals of judged readings by hour, zone and vessel, and the gold totals as they once stood."""
+"""Totals of assessed readings by hour, zone and vessel, and the gold totals as they once stood."""
 
 from datetime import datetime, timedelta
 
@@ -35,14 +35,14 @@ GOLD_TOTALS = (
 )
 
 
-def zone_hours(judged: DataFrame) -> DataFrame:
+def zone_hours(assessed: DataFrame) -> DataFrame:
     """Statistics per event hour and the reading's own zone, with subtotals named by ``grain``.
 
     Subtotals and distinct counts multiply their input, so it is first reduced to one row per hour,
     zone, sensor and container.
     """
     hour, container = floor_to("event_timestamp", HOUR), non_empty("container_id")
-    reduced = judged.groupBy(
+    reduced = assessed.groupBy(
         hour.alias("hour_start"), "zone", "sensor_id", container.alias("container")
     ).agg(
         F.count("*").alias("readings"),
@@ -66,14 +66,14 @@ def zone_hours(judged: DataFrame) -> DataFrame:
     return cube.selectExpr("grain", "* EXCEPT (grain)")
 
 
-def vessel_calls(vessels: DataFrame, judged: DataFrame) -> DataFrame:
+def vessel_calls(vessels: DataFrame, assessed: DataFrame) -> DataFrame:
     """Per vessel, the readings and anomalies of its cargo between its arrival and departure."""
     calls = vessels.select("vessel_id", "arrival_time", "departure_time")
     too_early = F.col("event_timestamp") < F.col("arrival_time")
     too_late = F.col("event_timestamp") >= F.col("departure_time")
     in_call = ~any_of([too_early, too_late])
     per_container = (
-        join_small_table(judged.where(F.isnotnull("vessel_id")), calls, "vessel_id", "seq")
+        join_small_table(assessed.where(F.isnotnull("vessel_id")), calls, "vessel_id", "seq")
         .groupBy("vessel_id", "container_id")
         .agg(
             F.count_if(in_call).alias("inside"),
@@ -96,7 +96,7 @@ def vessel_calls(vessels: DataFrame, judged: DataFrame) -> DataFrame:
 
 
 def gold_history(
-    judged: DataFrame,
+    assessed: DataFrame,
     containers: DataFrame,
     anomalies: DataFrame,
     requests: DataFrame,
@@ -110,17 +110,17 @@ def gold_history(
     No row meets more than one refresh. Each becomes a step of +1 or -1 at the refresh that first
     sees it, and the totals are running sums over one row per refresh.
     """
-    first = round_down(after, every) + every
+    start, first = instant(after), round_down(after, every) + every
     steps = stack(
         [
-            *_event_steps(judged),
-            *_container_steps(judged, containers, instant(after)),
-            *_anomaly_steps(rule_anomalies(judged, limits), anomalies, requests, instant(after)),
+            *_event_steps(assessed),
+            *_container_steps(assessed, containers, start),
+            *_anomaly_steps(rule_anomalies(assessed, limits), anomalies, requests, start),
         ]
     )
     seen_at = F.greatest(ceil_to("at", every), instant(first))
     placed = steps.where(F.isnotnull("at")).withColumn("snapshot_at", seen_at)
-    refreshes = judged.sparkSession.range(to_micros(first), to_micros(until) + 1, to_micros(every))
+    refreshes = assessed.sparkSession.range(to_micros(first), to_micros(until) + 1, to_micros(every))
     per_refresh = (
         stack([placed, refreshes.select(F.timestamp_micros("id").alias("snapshot_at"))])
         .where(F.col("snapshot_at") <= instant(until))
@@ -136,17 +136,17 @@ def _step(rows: DataFrame, at: Column | str, **changes: Column | int) -> DataFra
     return rows.select(at, *amounts).toDF("at", *changes)
 
 
-def _event_steps(judged: DataFrame) -> list[DataFrame]:
+def _event_steps(assessed: DataFrame) -> list[DataFrame]:
     expires = F.greatest("received_at", shifted("event_timestamp", HOUR + MICROSECOND))
     return [
-        _step(judged, "received_at", total_events_1h=1),
-        _step(judged, expires, total_events_1h=-1),
+        _step(assessed, "received_at", total_events_1h=1),
+        _step(assessed, expires, total_events_1h=-1),
     ]
 
 
-def _container_steps(judged: DataFrame, containers: DataFrame, start: Column) -> list[DataFrame]:
+def _container_steps(assessed: DataFrame, containers: DataFrame, start: Column) -> list[DataFrame]:
     sightings = containers.select("container_id", start.alias("at"), "is_flagged").union(
-        judged.where(has_container()).select("container_id", "received_at", "is_anomaly")
+        assessed.where(has_container()).select("container_id", "received_at", "is_anomaly")
     )
     firsts = sightings.groupBy("container_id").agg(
         F.min("at").alias("known_at"),

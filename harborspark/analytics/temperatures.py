@@ -104,7 +104,7 @@ def temperature_spikes(
     scatter = centred.cast("double") - F.try_divide(F.pow(residue, 2), count)
     deviation = F.sqrt(F.try_divide(F.greatest(scatter, F.lit(0.0)), count - 1))
     mean = centre.cast("double") + F.try_divide(residue.cast("double"), count)
-    judged = sums.where(count >= min_readings).select(
+    assessed = sums.where(count >= min_readings).select(
         "seq",
         "container_id",
         "event_timestamp",
@@ -113,7 +113,7 @@ def temperature_spikes(
         mean.alias("baseline_mean"),
         (margin_celsius + deviations * deviation).alias("allowed_deviation"),
     )
-    return judged.where("abs(temperature - baseline_mean) > allowed_deviation")
+    return assessed.where("abs(temperature - baseline_mean) > allowed_deviation")
 
 
 def _baseline_sums(series: DataFrame, baseline: timedelta) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Merge the small files that continuous ingest leaves, and drop resent copies on the way."""
+"""Merge the small files that continuous ingest leaves, and drop resent copies on the way.
+
+Each merge is its own commit and keeps the rows that are appended in the meantime, so these jobs can
+run next to a stream, and a rerun after a stop does only what is left.
+"""
 
 import math
 from collections.abc import Sequence
@@ -15,35 +19,49 @@ ARRIVAL_COLUMNS = ("seq", "received_at", "processed_at", "is_anomaly")
 
 
 def compact(
-    store: Store,
-    table: Table,
-    partitions: Sequence[str] | None = None,
-    drop_copies: bool = False,
+    store: Store, table: Table, partitions: Sequence[str] | None = None, drop_copies: bool = False
 ) -> None:
     """Rewrite partitions of a table, by default all, as few files that do not overlap.
 
     With ``drop_copies``, rows that differ only in ``ARRIVAL_COLUMNS`` are reduced to the first.
-    Each partition is its own commit, and one that is already compact is skipped, so a rerun after
-    a stop does only what is left. Rows appended in the meantime are kept.
     """
     if not table.partition:
         raise ValueError(f"{table.name} has no partitions")
-    order = [name for name in (*table.sort_by, "seq") if name in table.columns]
     label = "deduplicated" if drop_copies else "compacted"
-    for value in store.snapshot().partitions(table) if partitions is None else partitions:
-        with store.transaction(label) as change:
-            folders = change.before.folders(table, among(value))
-            if all(f"-{label}-" in folder for folder in folders):
-                continue
-            rows = change.before.read(table, among(value))
-            files = min(_files_for(store, folders), len(rows.inputFiles()))
-            if drop_copies:
-                content = [name for name in table.columns if name not in ARRIVAL_COLUMNS]
-                rows = first_copies(rows, content)
-            change.replace(table, rows.repartitionByRange(files, *order), among(value))
-
-
-def _files_for(store: Store, folders: Sequence[str]) -> int:
+    snapshot = store.snapshot()
+    for value in snapshot.partitions(table) if partitions is None else partitions:
+        folders = snapshot.folders(table, among(value))
+        if not all(f"-{label}-" in folder for folder in folders):
+            _rewrite(store, table, set(folders), label, drop_copies)
+
+
+def merge_small_batches(
+    store: Store, table: Table, partitions: Sequence[str] | None = None, at_least: int = 32
+) -> None:
+    """In each partition that has ``at_least`` small batches, merge just those.
+
+    Unlike :func:`compact` this leaves the bulk of a month alone, so it is cheap to run often.
+    """
+    snapshot = store.snapshot()
+    for value in snapshot.partitions(table) if partitions is None else partitions:
+        folders = snapshot.folders(table, among(value))
+        small = {folder for folder in folders if store.root.size(folder) < LARGE_FILE_BYTES}
+        if len(small) >= at_least:
+            _rewrite(store, table, small, "merged", drop_copies=False)
+
+
+def _rewrite(store: Store, table: Table, folders: set[str], label: str, drop_copies: bool) -> None:
+    def is_chosen(folder: str) -> bool:
+        return folder in folders
+
     size = sum(map(store.root.size, folders))
     cores = store.spark.sparkContext.defaultParallelism
-    return max(math.ceil(size / LARGE_FILE_BYTES), min(cores, size // SMALL_FILE_BYTES))
+    wanted = max(math.ceil(size / LARGE_FILE_BYTES), min(cores, size // SMALL_FILE_BYTES))
+    order = [name for name in (*table.sort_by, "seq") if name in table.columns]
+    with store.transaction(label) as change:
+        rows = change.before.read(table, is_chosen)
+        files = max(1, min(wanted, len(rows.inputFiles())))
+        if drop_copies:
+            content = [name for name in table.columns if name not in ARRIVAL_COLUMNS]
+            rows = first_copies(rows, content)
+        change.replace(table, rows.repartitionByRange(files, *order), is_chosen)

@@ -11,10 +11,10 @@ from harborspark.operators import validation
 from harborspark.operators.events import project_events
 from harborspark.operators.parsing import parse_messages, with_json
 from harborspark.operators.port import PortState
-from harborspark.operators.rules import judge_readings
+from harborspark.operators.rules import assess_readings
 from harborspark.scaling.frames import spread
 from harborspark.settings import Limits
-from harborspark.sources.store import Snapshot, Store, among, partitions_of
+from harborspark.sources.store import Snapshot, Store, among, between, partitions_of
 from harborspark.tables import (
     ACCEPTED,
     BRONZE,
@@ -44,15 +44,15 @@ def load_events(
     store: Store, readings: DataFrame, containers: DataFrame, limits: Limits = Limits()
 ) -> None:
     """Store readings in the monthly event table, each marked if it broke a rule."""
-    judged = judge_readings(readings, containers, limits)
-    append_unseen(store, SENSOR_EVENTS, project_events(judged))
+    assessed = assess_readings(readings, containers, limits)
+    append_unseen(store, SENSOR_EVENTS, project_events(assessed))
 
 
 def events_between(snapshot: Snapshot, start: datetime, end: datetime) -> DataFrame:
     """The stored events from ``start`` to just before ``end``. Only their months are opened."""
     first, last = (as_utc(moment).isoformat()[:7] for moment in (start, end - MICROSECOND))
     time = F.col("event_timestamp")
-    months = snapshot.read(SENSOR_EVENTS, lambda month: first <= month <= last)
+    months = snapshot.read(SENSOR_EVENTS, between(first, last))
     return months.where((time >= instant(start)) & (time < instant(end)))
 
 
@@ -96,12 +96,12 @@ def backfill(
 
     The result takes the place of what those tables held. No sweeps run and no alerts are queued.
     """
-    days = lake.read(BRONZE, lambda day: first_day <= date.fromisoformat(day) <= last_day)
+    days = lake.read(BRONZE, between(first_day, last_day))
     with target.transaction("backfill") as change:
         screened = change.scratch.keep(validation.screen_messages(spread(days), start.vessels))
         change.replace(QUARANTINE, validation.rejected_messages(screened))
         readings = validation.accepted_readings(screened)
-        judged = change.scratch.keep(judge_readings(readings, start.containers, limits))
-        rebuilt = start.after_readings(judged, limits)
+        assessed = change.scratch.keep(assess_readings(readings, start.containers, limits))
+        rebuilt = start.after_readings(assessed, limits)
         for table in MONITORING_TABLES:
             change.replace(table, getattr(rebuilt, table.name))

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from harborspark.operators import validation
 from harborspark.operators.alerts import AlertWording, render_alerts
 from harborspark.operators.events import project_events
-from harborspark.operators.rules import judge_readings, rule_anomalies
+from harborspark.operators.rules import assess_readings, rule_anomalies
 from harborspark.operators.state import upsert_containers, upsert_sensors
 from harborspark.settings import Limits
-from harborspark.sources.store import Snapshot, Transaction
+from harborspark.sources.store import Transaction
 from harborspark.tables import (
     ALERT_OUTBOX,
     ANOMALIES,
@@ -37,19 +37,19 @@ def file_in_lake(change: Transaction, screened: DataFrame) -> None:
     change.append(SILVER, screened.where(validation.is_valid()))
 
 
-def judge(change: Transaction, readings: DataFrame, limits: Limits) -> DataFrame:
-    """Judge readings against the stored container positions, and move the containers on."""
+def assess(change: Transaction, readings: DataFrame, limits: Limits) -> DataFrame:
+    """Assess readings against the stored container positions, and move the containers on."""
     containers = change.scratch.keep(change.before.lookup(CONTAINERS, readings))
-    judged = change.scratch.keep(judge_readings(readings, containers, limits))
-    change.upsert(CONTAINERS, upsert_containers(containers, judged, changed_only=True))
-    return judged
+    assessed = change.scratch.keep(assess_readings(readings, containers, limits))
+    change.upsert(CONTAINERS, upsert_containers(containers, assessed, changed_only=True))
+    return assessed
 
 
 def record_events(change: Transaction, readings: DataFrame, limits: Limits) -> DataFrame:
-    """Judge and store readings as events, and return the anomalies that they raise."""
-    judged = judge(change, readings, limits)
-    change.append(SENSOR_EVENTS, project_events(judged))
-    return rule_anomalies(judged, limits)
+    """Assess and store readings as events, and return the anomalies that they raise."""
+    assessed = assess(change, readings, limits)
+    change.append(SENSOR_EVENTS, project_events(assessed))
+    return rule_anomalies(assessed, limits)
 
 
 def raise_anomalies(

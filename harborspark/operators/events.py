@@ -14,10 +14,10 @@ def with_event_month(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_month", utc_month("event_timestamp"))
 
 
-def project_events(judged: DataFrame) -> DataFrame:
-    """Judged readings with the names and the stored precision of the event table."""
+def project_events(assessed: DataFrame) -> DataFrame:
+    """Assessed readings with the names and the stored precision of the event table."""
     names = {"temperature": "temperature_celsius", "received_at": "processed_at"}
-    return SENSOR_EVENTS.conform(with_event_month(judged).withColumnsRenamed(names))
+    return SENSOR_EVENTS.conform(with_event_month(assessed).withColumnsRenamed(names))
 
 
 def first_copies(rows: DataFrame, identity: Sequence[str], order: str = "seq") -> DataFrame:

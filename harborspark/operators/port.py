@@ -23,14 +23,14 @@ class PortState:
     sensor_events: DataFrame
     anomalies: DataFrame
 
-    def after_readings(self, judged: DataFrame, limits: Limits = Limits()) -> "PortState":
-        """The state once readings, judged against this state's containers, are applied."""
+    def after_readings(self, assessed: DataFrame, limits: Limits = Limits()) -> "PortState":
+        """The state once readings, assessed against this state's containers, are applied."""
         return replace(
             self,
-            sensors=upsert_sensors(self.sensors, judged),
-            containers=upsert_containers(self.containers, judged),
-            sensor_events=self.sensor_events.unionByName(project_events(judged)),
-            anomalies=self.anomalies.unionByName(rule_anomalies(judged, limits)),
+            sensors=upsert_sensors(self.sensors, assessed),
+            containers=upsert_containers(self.containers, assessed),
+            sensor_events=self.sensor_events.unionByName(project_events(assessed)),
+            anomalies=self.anomalies.unionByName(rule_anomalies(assessed, limits)),
         )
 
     def after_resolutions(self, requests: DataFrame) -> "PortState":

@@ -1,4 +1,4 @@
-"""The six rules that judge each reading, and the anomaly records that they raise.
+"""The six rules that assess each reading, and the anomaly records that they raise.
 
 Rules see unrounded values. A missing value never breaks a rule, nor does one equal to the limit.
 """
@@ -150,7 +150,7 @@ def event_rules(limits: Limits = Limits()) -> tuple[Rule, ...]:
     )
 
 
-def judge_readings(
+def assess_readings(
     readings: DataFrame, containers: DataFrame, limits: Limits = Limits()
 ) -> DataFrame:
     """Every reading with its container's displacement and ``is_anomaly``, which is never null."""
@@ -158,9 +158,9 @@ def judge_readings(
     return with_displacement(readings, containers).withColumn("is_anomaly", broke_a_rule)
 
 
-def rule_anomalies(judged: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """One unresolved anomaly for each judged reading and rule that it broke."""
-    return apply_rules(judged, event_rules(limits))
+def rule_anomalies(assessed: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """One unresolved anomaly for each assessed reading and rule that it broke."""
+    return apply_rules(assessed, event_rules(limits))
 
 
 def apply_rules(readings: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -39,9 +39,9 @@ def upsert_sensors(
 
 
 def upsert_containers(
-    containers: DataFrame, judged: DataFrame, changed_only: bool = False
+    containers: DataFrame, assessed: DataFrame, changed_only: bool = False
 ) -> DataFrame:
-    """The container table after the judged readings, or just its changed rows.
+    """The container table after the assessed readings, or just its changed rows.
 
     The last reading sets zone, position and temperature, even to null. The vessel is the last one
     named, and a container that ever had an anomaly stays flagged.
@@ -57,7 +57,7 @@ def upsert_containers(
         "event_timestamp",
     )
     latest = (
-        judged.where(has_container())
+        assessed.where(has_container())
         .groupBy("container_id")
         .agg(
             F.max_by(last, "seq").alias("last"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harborspark.analytics import feed_quality, incidents, rollups, sketches
 from harborspark.operators.movement import with_displacement
-from harborspark.operators.rules import judge_readings
+from harborspark.operators.rules import assess_readings
 from harborspark.operators.validation import screen_messages
 from harborspark.plans.workspace import Period, new_store
 from harborspark.settings import Limits
@@ -57,14 +57,14 @@ def threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def zone_hourly_rollup(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Give the zone statistics of every hour, with subtotals per hour and per zone."""
     data = Dataset(spark, folder)
-    return rollups.zone_hours(judge_readings(data.readings, data.containers, limits))
+    return rollups.zone_hours(assess_readings(data.readings, data.containers, limits))
 
 
 def vessel_call_report(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Sum up the readings and anomalies of each vessel's cargo during its port call."""
     data = Dataset(spark, folder)
-    judged = judge_readings(data.readings, data.containers, limits)
-    return rollups.vessel_calls(data.vessels, judged)
+    assessed = assess_readings(data.readings, data.containers, limits)
+    return rollups.vessel_calls(data.vessels, assessed)
 
 
 def gold_history_backfill(
@@ -73,7 +73,7 @@ def gold_history_backfill(
     """Rebuild the gold totals for every ten-second refresh of the period, as they then stood."""
     data = Dataset(spark, folder)
     return rollups.gold_history(
-        materialize(judge_readings(data.readings, data.containers, limits)),
+        materialize(assess_readings(data.readings, data.containers, limits)),
         data.containers,
         data.anomalies,
         data.resolution_requests,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harborspark.operators import kpis, listings, views
 from harborspark.operators.events import project_events
-from harborspark.operators.rules import as_anomaly_table, judge_readings
+from harborspark.operators.rules import as_anomaly_table, assess_readings
 from harborspark.operators.state import upsert_sensors
 from harborspark.plans.workspace import Period, exported_port
 from harborspark.settings import Limits
@@ -16,7 +16,7 @@ def zone_live_stats(
 ) -> DataFrame:
     """Show each zone's last hour: reporters, events, temperature, battery, anomalies and health."""
     data = Dataset(spark, folder)
-    events = project_events(judge_readings(data.readings, data.containers, limits))
+    events = project_events(assess_readings(data.readings, data.containers, limits))
     return views.zone_live_stats(upsert_sensors(data.sensors, data.readings), events, period.end)
 
 
@@ -97,7 +97,7 @@ def container_history(
 ) -> DataFrame:
     """Give the newest events of one container; by default the fifty newest of each."""
     data = Dataset(spark, folder)
-    events = project_events(judge_readings(data.readings, data.containers, limits))
+    events = project_events(assess_readings(data.readings, data.containers, limits))
     return listings.container_history(events, container_id, limit)
 
 
@@ -130,6 +130,6 @@ def open_anomaly_feed(spark: SparkSession, folder: str, period: Period = Period(
 
 
 def _sensor_health(data: Dataset, period: Period) -> DataFrame:
-    """Health does not depend on anomalies, so the readings need not be judged."""
+    """Health does not depend on anomalies, so the readings need not be assessed."""
     sensors = upsert_sensors(data.sensors, data.readings)
     return views.sensor_health(sensors, project_events(data.readings), period.end)

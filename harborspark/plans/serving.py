@@ -4,13 +4,12 @@ from dataclasses import replace
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from harborspark.jobs import lake, steps
 from harborspark.operators.dashboard import Dashboard
 from harborspark.operators.kpis import gold_numbers
 from harborspark.operators.port import PortState
-from harborspark.operators.rules import judge_readings
+from harborspark.operators.rules import assess_readings
 from harborspark.plans.workspace import Period, exported_port, exported_tables, new_store
 from harborspark.scaling.frames import stack
 from harborspark.settings import Limits
@@ -75,8 +74,8 @@ def export_to_relational_store(
 
 
 def _after_all_readings(data: Dataset, limits: Limits) -> PortState:
-    judged = materialize(judge_readings(data.readings, data.containers, limits))
-    return exported_port(data).after_readings(judged, limits)
+    assessed = materialize(assess_readings(data.readings, data.containers, limits))
+    return exported_port(data).after_readings(assessed, limits)
 
 
 def _session_database(spark: SparkSession) -> Database:

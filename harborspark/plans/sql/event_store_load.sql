@@ -1,4 +1,4 @@
--- uses: judged_readings
+-- uses: assessed_readings
 SELECT seq, strftime(event_timestamp AT TIME ZONE 'UTC', '%Y-%m') AS event_month, event_id,
        sensor_id, container_id, vessel_id, zone, equipment_status,
        temperature::VARCHAR::DECIMAL(5, 2) AS temperature_celsius,
@@ -11,4 +11,4 @@ SELECT seq, strftime(event_timestamp AT TIME ZONE 'UTC', '%Y-%m') AS event_month
        signal_strength::VARCHAR::DECIMAL(7, 2) AS signal_strength,
        load_percentage::VARCHAR::DECIMAL(5, 2) AS load_percentage,
        event_timestamp, received_at AS processed_at, is_anomaly
-FROM judged_readings
+FROM assessed_readings

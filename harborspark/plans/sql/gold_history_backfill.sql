@@ -1,11 +1,11 @@
--- uses: judged_readings, valid_requests
+-- uses: assessed_readings, valid_requests
 WITH raised AS (
     SELECT severity, received_at FROM detect_anomalies JOIN sensor_readings USING (seq)
 ), known AS (
     SELECT container_id, min(seen_at) AS seen_at, min(seen_at) FILTER (is_flagged) AS flagged_at
     FROM (SELECT container_id, is_flagged, TIMESTAMPTZ '-infinity' AS seen_at FROM containers
           UNION ALL
-          SELECT container_id, is_anomaly, received_at FROM judged_readings
+          SELECT container_id, is_anomaly, received_at FROM assessed_readings
           WHERE container_id <> '')
     GROUP BY container_id
 ), closed AS (

@@ -1,4 +1,4 @@
--- uses: judged_readings
+-- uses: assessed_readings
 SELECT vessel_id, vessel_name, count(seq) FILTER (in_call) AS readings,
        count(DISTINCT cargo) FILTER (in_call) AS container_count,
        count(seq) FILTER (in_call AND is_anomaly) AS anomalous_readings,
@@ -8,5 +8,5 @@ SELECT vessel_id, vessel_name, count(seq) FILTER (in_call) AS readings,
 FROM (SELECT *, nullif(container_id, '') AS cargo,
              event_timestamp >= coalesce(arrival_time, '-infinity')
                  AND event_timestamp < coalesce(departure_time, 'infinity') AS in_call
-      FROM vessels LEFT JOIN judged_readings USING (vessel_id))
+      FROM vessels LEFT JOIN assessed_readings USING (vessel_id))
 GROUP BY ALL

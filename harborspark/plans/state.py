@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from harborspark.jobs import setup
 from harborspark.operators.liveness import deactivate_sensors
 from harborspark.operators.registry import SENSOR_REGISTRY, VESSEL_REGISTRY, Registry
-from harborspark.operators.rules import judge_readings
+from harborspark.operators.rules import assess_readings
 from harborspark.operators.state import upsert_containers, upsert_sensors
 from harborspark.plans.workspace import Period, new_store
 from harborspark.settings import Limits
@@ -75,8 +75,9 @@ def upsert_container_state(
 ) -> DataFrame:
     """Merge the readings into the container table: position, vessel, status and lasting flag."""
     data = Dataset(spark, folder)
-    judged = judge_readings(data.readings, data.containers, limits)
-    return container_state(new_store(spark, containers=upsert_containers(data.containers, judged)))
+    assessed = assess_readings(data.readings, data.containers, limits)
+    merged = upsert_containers(data.containers, assessed)
+    return container_state(new_store(spark, containers=merged))
 
 
 def container_state(store: Store) -> DataFrame:

@@ -43,18 +43,23 @@ FORMAT_OPTIONS = {
     },
 }
 
-PartitionFilter = Callable[[str], bool]
+FolderFilter = Callable[[str], bool]
 
 _COMMIT_LOCK = threading.Lock()
 
 
-def among(*values: object) -> PartitionFilter:
+def among(*values: object) -> FolderFilter:
     """A filter that passes the given partition values."""
     wanted = set(map(str, values))
-    return lambda value: value in wanted
+    return lambda folder: _partition_of(folder) in wanted
 
 
-def partitions_of(table: Table, rows: DataFrame) -> PartitionFilter:
+def between(first: object, last: object) -> FolderFilter:
+    """A filter that passes the days or months from ``first`` to ``last``."""
+    return lambda folder: str(first) <= _partition_of(folder) <= str(last)
+
+
+def partitions_of(table: Table, rows: DataFrame) -> FolderFilter:
     """A filter that passes the partitions of ``table`` in which ``rows`` belong."""
     return among(*(value for (value,) in rows.select(table.partition).distinct().collect()))
 
@@ -73,21 +78,21 @@ class Snapshot:
     notes: dict
 
     def folders(
-        self, table: Table, where: PartitionFilter | None = None, after: int = 0
+        self, table: Table, where: FolderFilter | None = None, after: int = 0
     ) -> list[str]:
         """The table's folders, oldest first, that :meth:`read` would open."""
         return [
             folder
             for folder, version in self.tables.get(table.name, {}).items()
-            if version > after and (where is None or where(_partition_of(folder)))
+            if version > after and (where is None or where(folder))
         ]
 
     def partitions(self, table: Table, after: int = 0) -> list[str]:
         """The sorted partition values that got rows after version ``after``."""
         return sorted({_partition_of(folder) for folder in self.folders(table, after=after)})
 
-    def read(self, table: Table, where: PartitionFilter | None = None, after: int = 0) -> DataFrame:
-        """The table's rows: of the partitions that pass ``where``, written after version ``after``.
+    def read(self, table: Table, where: FolderFilter | None = None, after: int = 0) -> DataFrame:
+        """The table's rows: in the folders that pass ``where``, written after version ``after``.
 
         A table that was never written is empty.
         """
@@ -150,8 +155,8 @@ class Transaction:
         """Add rows."""
         self._start(table, rows, replaced=[])
 
-    def replace(self, table: Table, rows: DataFrame, where: PartitionFilter | None = None) -> None:
-        """Put ``rows`` in place of the table, or of its partitions that pass ``where``."""
+    def replace(self, table: Table, rows: DataFrame, where: FolderFilter | None = None) -> None:
+        """Put ``rows`` in place of the table, or of its folders that pass ``where``."""
         self._start(table, rows, replaced=self.before.folders(table, where))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:

@@ -42,7 +42,7 @@ def start_container_tracking(
     """Keep the container table current: positions, vessels, statuses and flags."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        steps.judge(change, batch, limits)
+        steps.assess(change, batch, limits)
 
     return commit_batches(readings, store, "containers", apply, interval)
 
@@ -53,7 +53,7 @@ def start_anomaly_detection(
     """Raise anomalies as readings arrive. This also tracks the containers, for their positions."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        change.append(ANOMALIES, rule_anomalies(steps.judge(change, batch, limits), limits))
+        change.append(ANOMALIES, rule_anomalies(steps.assess(change, batch, limits), limits))
 
     return commit_batches(readings, store, "detect", apply, interval)
 

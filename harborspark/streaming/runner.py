@@ -37,12 +37,15 @@ def commit_batches(
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         with guard, store.transaction(name) as change:
-            if batch_id > change.before.notes.get(note, -1):
+            committed = change.before.notes.get(note, -1)
+            if batch_id > committed:
                 apply(change, batch)
                 change.notes[note] = batch_id
-            else:
+            elif batch_id == committed:
                 # A stateful query saves its state only when its batch is computed.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(f"the checkpoint of {name} is older than the store")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         for _ in range(CONFLICT_RETRIES):

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from harborspark.functions.time import round_down
 from harborspark.jobs import steps
 from harborspark.jobs.anomalies import dispatch_alerts
+from harborspark.jobs.compaction import merge_small_batches
 from harborspark.operators.alerts import AlertChannel, AlertWording
 from harborspark.operators.validation import accepted_readings
 from harborspark.settings import Limits, LookBacks
@@ -18,6 +19,7 @@ from harborspark.streaming.gold import GOLD_INTERVAL, GoldRefresher
 from harborspark.streaming.liveness import SensorWatch, swept_until
 from harborspark.streaming.messages import screen_batch
 from harborspark.streaming.runner import Timer, commit_batches
+from harborspark.tables import ANOMALIES, LAKE_TIERS, QUARANTINE, SENSOR_EVENTS
 
 POLL_SECONDS = 0.5
 
@@ -41,6 +43,7 @@ class ServiceSettings:
     sweeps_until: datetime | None = None
     batch_interval: timedelta = timedelta(seconds=5)
     gold_interval: timedelta = GOLD_INTERVAL
+    merge_interval: timedelta = timedelta(minutes=5)
     arrival_grace: timedelta = timedelta(seconds=10)
 
 
@@ -82,12 +85,13 @@ class MonitoringService:
         self._send_alerts()
 
     def start(self) -> None:
-        """Consume continuously, with timers for gold, for alerts and for a silent feed."""
+        """Consume continuously, with timers for a silent feed, gold, small files and alerts."""
         spark, settings = self.store.spark, self._settings
         self._consumer = self._consume(settings.batch_interval)
         self._timers = [
             Timer(spark, settings.batch_interval, self._sweep_if_idle),
             self._gold.start(settings.gold_interval),
+            Timer(spark, settings.merge_interval, self._merge_small_files),
         ]
         if settings.alerts:
             self._timers.append(Timer(spark, settings.batch_interval, self._send_alerts))
@@ -147,6 +151,14 @@ class MonitoringService:
             with self._sensor_writer:
                 self._watch.sweep_through(self.store, seen_all_until)
 
+    def _merge_small_files(self) -> None:
+        for table in (SENSOR_EVENTS, ANOMALIES, QUARANTINE):
+            merge_small_batches(self.store, table)
+        # Rewriting a day of the lake means copying it anew, so the day still being written waits.
+        for tier in LAKE_TIERS:
+            closed_days = self.store.snapshot().partitions(tier)[:-1]
+            merge_small_batches(self.store, tier, closed_days)
+
     def _send_alerts(self) -> None:
         if self._settings.alerts:
             dispatch_alerts(self.store, self._settings.alerts)

@@ -64,7 +64,7 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
         tables.SENSOR_READINGS: _readings(pick, 2000, minutes=490),
         tables.RAW_MESSAGES: _messages(pick),
         tables.SENSORS: [_sensor(pick, name) for name in [*SENSORS[::2], "SPARE", "OLD", "DUE"]],
-        tables.CONTAINERS: [_container(pick, name) for name in [*CONTAINERS[:-4], "GONE", "AWAY"]],
+        tables.CONTAINERS: [_container(pick, name) for name in [*CONTAINERS[:-4], "GONE", ""]],
         tables.VESSELS: [_vessel(pick, name) for name in VESSELS],
         tables.ANOMALY_EXPORT: [_anomaly(pick, number) for number in range(300)],
         tables.RESOLUTION_REQUESTS: [_request(pick) for _ in range(150)] * 2,

@@ -221,6 +221,16 @@ def test_compaction_stopped_halfway_loses_nothing_and_resumes(spark, store, monk
     assert store.snapshot().version == 3
 
 
+def test_small_batches_are_merged_once_there_are_enough(spark, store):
+    folders = []
+    for count in (1, 2, 3):
+        loading.load_bronze(store, messages(spark, *"123"[:count]))
+        compaction.merge_small_batches(store, tables.BRONZE, at_least=3)
+        folders.append(len(store.snapshot().folders(tables.BRONZE)))
+    assert folders == [1, 2, 1]
+    assert column(store.read(tables.BRONZE), "payload") == ["1", "2", "3"]
+
+
 def test_compaction_keeps_the_first_of_each_copy_in_fewer_files(spark, sample_data):
     report = ingest.compact_event_store(spark, sample_data).toArrow()
     expected = """

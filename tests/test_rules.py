@@ -20,8 +20,8 @@ EVERY_FAULT = {
 
 
 def raised(spark, *values: dict, limits: Limits = Limits()) -> list[dict]:
-    judged = rules.judge_readings(readings(spark, *values), CONTAINERS.empty(spark), limits)
-    return records(rules.rule_anomalies(judged, limits), "seq", "anomaly_type")
+    assessed = rules.assess_readings(readings(spark, *values), CONTAINERS.empty(spark), limits)
+    return records(rules.rule_anomalies(assessed, limits), "seq", "anomaly_type")
 
 
 def test_values_on_a_limit_and_missing_values_raise_nothing(spark):
@@ -51,7 +51,7 @@ def test_one_reading_can_break_several_rules(spark):
 
 def test_rules_see_the_value_before_it_is_rounded_for_storage(spark):
     hot = readings(spark, {"temperature": 85.001}, {"temperature": -2.675})
-    events = project_events(rules.judge_readings(hot, CONTAINERS.empty(spark)))
+    events = project_events(rules.assess_readings(hot, CONTAINERS.empty(spark)))
     stored = [(row["temperature_celsius"], row["is_anomaly"]) for row in records(events, "seq")]
     assert stored == [(Decimal("85.00"), True), (Decimal("-2.68"), False)]
 

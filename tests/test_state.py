@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from harborspark.operators.rules import judge_readings, rule_anomalies
+from harborspark.operators.rules import assess_readings, rule_anomalies
 from harborspark.operators.state import upsert_containers, upsert_sensors
 from harborspark.tables import CONTAINERS, SENSORS
 from tests.support import assert_same_rows, at, frame, readings, records
@@ -29,7 +29,7 @@ JOURNEY = [
 
 
 def test_movement_is_measured_from_the_stored_position(spark):
-    anomalies = rule_anomalies(judge_readings(readings(spark, *JOURNEY), CONTAINERS.empty(spark)))
+    anomalies = rule_anomalies(assess_readings(readings(spark, *JOURNEY), CONTAINERS.empty(spark)))
     moves = records(anomalies.where("anomaly_type = 'UNEXPECTED_MOVEMENT'"), "seq")
     # Reading 5 follows an erased position and reading 9 a position of 0, so neither is a move.
     assert {row["seq"]: float(row["detected_value"]) for row in moves} == {
@@ -44,7 +44,7 @@ def test_movement_is_measured_from_the_stored_position(spark):
 def test_container_state_does_not_depend_on_the_batches(spark, split):
     journey, containers = readings(spark, *JOURNEY), CONTAINERS.empty(spark)
     for batch in (journey.where(F.col("seq") <= split), journey.where(F.col("seq") > split)):
-        merged = upsert_containers(containers, judge_readings(batch, containers))
+        merged = upsert_containers(containers, assess_readings(batch, containers))
         containers = frame(spark, CONTAINERS, *records(merged))
     expected = {
         "container_id": "C",
@@ -65,9 +65,9 @@ def test_container_state_does_not_depend_on_the_batches(spark, split):
 
 def test_readings_without_a_container_create_none(spark):
     empty = CONTAINERS.empty(spark)
-    judged = judge_readings(readings(spark, {"container_id": ""}, {}), empty)
-    assert judged.count() == 2
-    assert upsert_containers(empty, judged).isEmpty()
+    assessed = assess_readings(readings(spark, {"container_id": ""}, {}), empty)
+    assert assessed.count() == 2
+    assert upsert_containers(empty, assessed).isEmpty()
 
 
 def test_new_sensors_are_typed_by_their_id_and_known_ones_keep_their_details(spark):

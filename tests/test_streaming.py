@@ -15,8 +15,8 @@ from harborspark.settings import Limits
 from harborspark.sources import topic
 from harborspark.sources.replay import MIN_BATCHES_SETTING, Replay, replay
 from harborspark.sources.store import Store
-from harborspark.streaming import readings as reading_streams
 from harborspark.streaming import zone_windows
+from harborspark.streaming.readings import start_anomaly_detection, start_archiving
 from harborspark.streaming.runner import Timer, commit_batches
 from harborspark.streaming.service import MonitoringService, ServiceSettings
 from tests.support import (
@@ -63,7 +63,7 @@ def test_a_crash_neither_loses_nor_repeats_anomalies(spark, store, monkeypatch,
     fixes = ({"container_id": "C", "latitude": 33 + n / 10, "longitude": -8.0} for n in range(4))
     run_with_crashes(
         Replay(readings(spark, *fixes), "seq"),
-        lambda feed: reading_streams.start_anomaly_detection(feed, store),
+        lambda feed: start_anomaly_detection(feed, store),
         monkeypatch,
         after_commit,
     )
@@ -82,6 +82,13 @@ def test_a_batch_delivered_twice_counts_once_in_a_stateful_query(spark, store, m
     assert_same_rows(store.read(zone_windows.ZONE_WINDOWS), zone_windows.zone_windows(heard))
 
 
+def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_batches(spark, store):
+    with store.transaction("earlier") as change:
+        change.notes["last_batch/archive"] = 7
+    with pytest.raises(StreamingQueryException, match="older than the store"):
+        replay(readings(spark, {}), "seq", lambda rows: start_archiving(rows, store))
+
+
 def test_a_batch_that_collides_with_another_job_is_redone(spark, store):
     def apply(change, batch):
         change.upsert(tables.SENSORS, batch)
