@@ -4,9 +4,9 @@ import inspect
 import logging
 import pkgutil
 import signal
+import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,11 +81,12 @@ def serve(options: Namespace) -> None:
     if options.once:
         service.catch_up()
         return
-    signal.signal(signal.SIGTERM, signal.default_int_handler)
+    asked_to_stop = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: asked_to_stop.set())
     service.start()
     try:
-        with suppress(KeyboardInterrupt):
-            service.wait()
+        service.wait(asked_to_stop.is_set)
     finally:
         service.stop()
 

@@ -1,6 +1,7 @@
 """The whole monitoring service behind one entry point."""
 
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -96,18 +97,25 @@ class MonitoringService:
         if settings.alerts:
             self._timers.append(Timer(spark, settings.batch_interval, self._send_alerts))
 
-    def wait(self, until: datetime | None = None) -> None:
-        """Block until the consumer ends or has swept up to ``until``, and raise if it failed."""
-        while not self._consumer.awaitTermination(POLL_SECONDS):
-            if until and (swept := swept_until(self.store.snapshot())) and swept >= until:
+    def wait(self, done: Callable[[], bool]) -> None:
+        """Block until ``done()`` or the consumer ends, and raise if that failed."""
+        while not done():
+            if self._consumer.awaitTermination(POLL_SECONDS):
                 return
 
     def stop(self) -> None:
-        """Stop the timers and the consumer. An unfinished batch is redone at the next start."""
+        """Let the running timer actions and the running batch finish, and then stop."""
         while self._timers:
             self._timers.pop().stop()
-        if self._consumer:
-            self._consumer.stop()
+        with self._sensor_writer:
+            consumer, self._consumer = self._consumer, None
+        if consumer:
+            consumer.stop()
+
+    def has_swept(self, until: datetime) -> bool:
+        """Whether all sweeps up to ``until`` are committed."""
+        swept = swept_until(self.store.snapshot())
+        return swept is not None and swept >= until
 
     def run_to_present(self) -> None:
         """Run live until every sweep that is due at the time of the call is done."""
@@ -115,7 +123,7 @@ class MonitoringService:
         due = round_down(datetime.now(UTC) - settings.arrival_grace, settings.limits.sweep_period)
         self.start()
         try:
-            self.wait(until=due)
+            self.wait(lambda: self.has_swept(due))
         finally:
             self.stop()
 

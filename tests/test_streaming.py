@@ -181,7 +181,7 @@ def test_the_live_service_orders_broker_records_and_sweeps_a_silent_feed(spark,
     service = MonitoringService(topic.decode_records(stream), settings)
     service.start()
     try:
-        service.wait(until=began + 500 * tick)
+        service.wait(lambda: service.has_swept(began + 500 * tick))
         assert service.health()["consumer_running"]
     finally:
         service.stop()
