@@ -18,7 +18,7 @@ from harborspark.functions.geo import Grid, bounding_box, distance_m, gap_m
 from harborspark.functions.time import floor_to, shifted
 from harborspark.operators.rules import high_temperature
 from harborspark.scaling.frames import stack
-from harborspark.scaling.hot_keys import salted_join
+from harborspark.scaling.hot_keys import MAX_BROADCAST_ROWS, salted_join
 from harborspark.settings import Limits
 from harborspark.sources.scratch import Scratch, materialize
 
@@ -39,7 +39,8 @@ def containers_near_overheating(
     grid = Grid.at_least(radius_m, limits.bounds)
     with Scratch(readings.sparkSession) as scratch:
         search = _Search(radius_m, within, scratch)
-        contacts = stack(search.run(search.alarms(fixes, grid, limits), fixes, grid))
+        alarms = scratch.keep(search.alarms(fixes, grid, limits))
+        contacts = stack(search.run(alarms, search.spots(fixes, alarms, grid), grid))
         per_alarm = contacts.groupBy(*PAIR, "alarm").agg(F.min("distance_m").alias("distance_m"))
         per_pair = per_alarm.groupBy(*PAIR).agg(
             F.sum("alarm.readings").alias("hot_readings"),
@@ -76,9 +77,23 @@ class _Search:
             )
         )
 
-    def run(self, alarms: DataFrame, fixes: DataFrame, grid: Grid) -> Iterator[DataFrame]:
+    def spots(self, fixes: DataFrame, alarms: DataFrame, grid: Grid) -> DataFrame:
+        """The distinct positions of each container in each time slot, with first and last time.
+
+        Overheating is normally rare, and then only the fixes near an alarm are shuffled.
+        """
+        slot, cell = floor_to("event_timestamp", self.within), grid.cell(F.col("position"))
+        placed = fixes.withColumn("area", F.struct(slot.alias("slot"), cell.alias("cell")))
+        if alarms.count() <= MAX_BROADCAST_ROWS:
+            placed = placed.join(F.broadcast(alarms.select("area")), "area", "left_semi")
+        container = F.col("container_id").alias("near_container_id")
+        spots = placed.groupBy("area", container, "position").agg(
+            F.min("event_timestamp").alias("first_at"), F.max("event_timestamp").alias("last_at")
+        )
+        return self.scratch.keep(spots.withColumn("slot", F.col("area.slot")))
+
+    def run(self, alarms: DataFrame, spots: DataFrame, grid: Grid) -> Iterator[DataFrame]:
         """Contacts that include one per alarm and neighbour, and the closest of each pair."""
-        spots = self.scratch.keep(self._spots(fixes, grid))
         witnessed = []
         while True:
             cell = grid.cell(F.col("position")).alias("cell")
@@ -101,16 +116,6 @@ class _Search:
             )
             grid = grid.finer(SPLIT_PARTS)
 
-    def _spots(self, fixes: DataFrame, grid: Grid) -> DataFrame:
-        """The distinct positions of each container in each time slot, with first and last time."""
-        spots = fixes.groupBy(
-            F.col("container_id").alias("near_container_id"),
-            floor_to("event_timestamp", self.within).alias("slot"),
-            "position",
-        ).agg(F.min("event_timestamp").alias("first_at"), F.max("event_timestamp").alias("last_at"))
-        cell = grid.cell(F.col("position")).alias("cell")
-        return spots.withColumn("area", F.struct("slot", cell))
-
     def _candidates(self, alarms: DataFrame, spots: DataFrame) -> DataFrame:
         """Each alarm with the patches of other containers that may hold a contact."""
         spot = F.struct("position", "first_at", "last_at")

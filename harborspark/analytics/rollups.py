@@ -120,7 +120,7 @@ def gold_history(
     )
     seen_at = F.greatest(ceil_to("at", every), instant(first))
     placed = steps.where(F.isnotnull("at")).withColumn("snapshot_at", seen_at)
-    refreshes = assessed.sparkSession.range(to_micros(first), to_micros(until) + 1, to_micros(every))
+    refreshes = steps.sparkSession.range(to_micros(first), to_micros(until) + 1, to_micros(every))
     per_refresh = (
         stack([placed, refreshes.select(F.timestamp_micros("id").alias("snapshot_at"))])
         .where(F.col("snapshot_at") <= instant(until))

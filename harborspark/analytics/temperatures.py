@@ -161,14 +161,18 @@ def resample_temperatures(
     every: timedelta = timedelta(minutes=5),
     max_gap: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
-    """Each container's temperature on a regular grid, interpolated in gaps up to ``max_gap``."""
-    points = (
-        container_temperatures(readings)
-        .groupBy("container_id", F.col("event_timestamp").alias("at"))
-        .agg(F.max_by("temperature", "seq").alias("value"))
+    """Each container's temperature on a regular grid, interpolated in gaps up to ``max_gap``.
+
+    Of several readings with the same time, the last to arrive counts.
+    """
+    series = container_temperatures(readings).selectExpr(
+        "container_id", "seq", "event_timestamp AS at", "temperature AS value"
     )
-    segments = Ordered.by(materialize(points), ["container_id"], ["at"]).with_columns(
-        next_at=following("at"), next_value=following("value")
+    segments = (
+        Ordered.by(series, ["container_id"], ["at", "seq"])
+        .with_columns(next_reading_at=following("at"))
+        .where(~F.col("at").eqNullSafe(F.col("next_reading_at")))
+        .with_columns(next_at=following("at"), next_value=following("value"))
     )
     length = micros_between("at", "next_at")
     last = F.when(length <= to_micros(max_gap), shifted("next_at", -MICROSECOND))

@@ -11,11 +11,9 @@ DANGER_ANOMALIES = 5
 CRITICAL_BATTERY, LOW_BATTERY = 15, 35
 GOOD_SIGNAL_DBM, POOR_SIGNAL_DBM = -65, -80
 
-
-def zone_health(anomaly_count: Column) -> Column:
-    """``danger`` above five anomalous events, ``warn`` for any, otherwise ``ok``."""
-    bands = {"danger": anomaly_count > DANGER_ANOMALIES, "warn": anomaly_count > 0}
-    return first_that_holds(bands, otherwise="ok")
+# A zone's health, from its anomalous events. It is SQL because it is part of a published view.
+ZONE_HEALTH = f"""CASE WHEN anomaly_count > {DANGER_ANOMALIES} THEN 'danger'
+                       WHEN anomaly_count > 0 THEN 'warn' ELSE 'ok' END"""
 
 
 def battery_band(level: Column) -> Column:

@@ -35,7 +35,8 @@ SELECT zone,
        try_divide(double(sum(temperature_sum)), sum(temperatures)) AS avg_temperature,
        double(max(hottest)) AS max_temperature,
        try_divide(double(sum(battery_sum)), sum(batteries)) AS avg_battery_level,
-       coalesce(sum(anomalous), 0) AS anomaly_count
+       coalesce(sum(anomalous), 0) AS anomaly_count,
+       $zone_health AS health
 FROM {sensors} LEFT JOIN recent USING (sensor_id)
 GROUP BY zone
 """
@@ -111,7 +112,7 @@ def at_time(view: str, as_of: str, look_backs: LookBacks) -> str:
         day = f"date_from_unix_date(int({start} DIV {to_micros(timedelta(days=1))}))"
         times[f"{name}_from"] = f"timestamp_micros({start})"
         times[f"{name}_month"] = f"left(string({day}), 7)"
-    return Template(view).substitute(times)
+    return Template(view).substitute(times, zone_health=bands.ZONE_HEALTH)
 
 
 def zone_live_stats(
@@ -121,8 +122,7 @@ def zone_live_stats(
 
     Events count towards the zone where their sensor is now, not where they happened.
     """
-    stats = _query(ZONE_STATS, as_of, look_backs, sensors=sensors, sensor_events=events)
-    return stats.withColumn("health", bands.zone_health(F.col("anomaly_count")))
+    return _query(ZONE_STATS, as_of, look_backs, sensors=sensors, sensor_events=events)
 
 
 def sensor_health(

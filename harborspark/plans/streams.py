@@ -20,15 +20,13 @@ from harborspark.sources.replay import Replay, replay
 from harborspark.sources.store import Snapshot
 from harborspark.sources.topic import Topic
 from harborspark.streaming.deadlines import DEADLINES, start_deadline_tracking, with_outcome
+from harborspark.streaming.deduplication import MEASUREMENT_KEY, MEASUREMENTS, start_deduplication
 from harborspark.streaming.gold import GoldRefresher
 from harborspark.streaming.liveness import SensorWatch, start_liveness
 from harborspark.streaming.messages import start_lake_ingest, start_message_processing
 from harborspark.streaming.readings import (
-    MEASUREMENT_KEY,
-    MEASUREMENTS,
     start_anomaly_detection,
     start_container_tracking,
-    start_deduplication,
     start_reading_processing,
 )
 from harborspark.streaming.service import MonitoringService, ServiceSettings

@@ -69,6 +69,10 @@ class Ordered:
         scanned = self._scanned(scans) if scans else self.frame
         return replace(self, frame=scanned.withColumns(plain))
 
+    def where(self, condition: Column) -> "Ordered":
+        """Keep some rows. Later scans see only those, and need no new shuffle."""
+        return replace(self, frame=self.frame.where(condition))
+
     def _scanned(self, scans: dict[str, Scan]) -> DataFrame:
         within = Window.partitionBy(*self.partitioning).orderBy(*self.order)
         if not self.slices:
@@ -117,9 +121,7 @@ def latest(value: Column) -> Scan:
 
 def running_sum(value: Column | str) -> Scan:
     """The sum of ``value``, which must not be null, up to and including this row."""
-    return _running(
-        F.sum, value, lambda local, inherited, _: F.coalesce(local + inherited, local)
-    )
+    return _running(F.sum, value, lambda local, inherited, _: F.coalesce(local + inherited, local))
 
 
 def running_max(value: Column | str) -> Scan:

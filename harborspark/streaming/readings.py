@@ -10,19 +10,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from harborspark.functions.time import utc_date
 from harborspark.jobs import steps
-from harborspark.operators.events import first_copies, with_event_month
+from harborspark.operators.events import with_event_month
 from harborspark.operators.rules import rule_anomalies
 from harborspark.settings import Limits
-from harborspark.sources.store import Store, Transaction, partitions_of
+from harborspark.sources.store import Store, Transaction
 from harborspark.streaming.runner import commit_batches
-from harborspark.tables import ANOMALIES, READING_ARCHIVE, SENSOR_READINGS, Table
-
-MEASUREMENTS = Table(
-    "measurements", f"{SENSOR_READINGS.ddl}, event_date date", partition="event_date"
-)
-MEASUREMENT_KEY = ["event_id", "sensor_id", "event_timestamp"]
+from harborspark.tables import ANOMALIES, READING_ARCHIVE
 
 
 def start_archiving(
@@ -67,24 +61,3 @@ def start_reading_processing(
         steps.apply_readings(change, batch, limits)
 
     return commit_batches(readings, store, "readings", apply, interval)
-
-
-def start_deduplication(
-    readings: DataFrame, store: Store, interval: timedelta | None = None
-) -> StreamingQuery:
-    """Append the first copy of each measurement to ``MEASUREMENTS``, and drop the later ones.
-
-    The output is its own memory, so a copy is recognised however late it comes. A copy has the
-    event time of its original, so a batch reads only the keys of the days that it touches.
-    """
-
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        dated = batch.withColumn("event_date", utc_date("event_timestamp"))
-        firsts = change.scratch.keep(first_copies(dated, MEASUREMENT_KEY))
-        stored = change.before.read(MEASUREMENTS, partitions_of(MEASUREMENTS, firsts))
-        # The history is the larger side, so it is first cut down to the keys of this batch.
-        repeated = stored.select(*MEASUREMENT_KEY).join(firsts, MEASUREMENT_KEY, "left_semi")
-        fresh = firsts.join(repeated, MEASUREMENT_KEY, "left_anti")
-        change.append(MEASUREMENTS, fresh.hint("rebalance", "event_date"))
-
-    return commit_batches(readings, store, "dedup", apply, interval)

@@ -9,12 +9,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from harborspark.session import configured
 from harborspark.sources.scratch import Scratch
 from harborspark.sources.store import ConcurrentChange, Store, Transaction
 from harborspark.tables import Table
 
 CONFLICT_RETRIES = 3
 
+# Nothing is dropped for being late, so streaming state outgrows the heap and belongs on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -54,7 +63,8 @@ def commit_batches(
         return commit_once(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
-    return _start(writer, store.root / f"_checkpoints/{name}", interval)
+    with configured(stream.sparkSession, STATE_SETTINGS):
+        return _start(writer, store.root / f"_checkpoints/{name}", interval)
 
 
 def upsert_batches(

@@ -7,10 +7,9 @@ from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from harborspark.scaling.hot_keys import MIN_SLICE_ROWS_SETTING
-from harborspark.session import build_session
+from harborspark.session import build_session, configured
 from harborspark.sources.store import Store
 from tests.awkward import write_awkward_dataset
-from tests.support import configured
 
 settings.register_profile("spark", deadline=None, max_examples=5, derandomize=True, database=None)
 settings.load_profile("spark")

@@ -12,7 +12,8 @@ import pytest
 from harborspark.plans.cross_checks import cross_check_sql, has_cross_check
 from harborspark.plans.index import all_plans
 from harborspark.scaling.hot_keys import MIN_SLICE_ROWS_SETTING
-from tests.support import assert_same_rows, configured, run_duckdb
+from harborspark.session import configured
+from tests.support import assert_same_rows, run_duckdb
 
 PLANS = all_plans()
 SETTINGS = {

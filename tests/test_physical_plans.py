@@ -7,9 +7,10 @@ import pytest
 from harborspark.jobs import loading, setup
 from harborspark.operators import views
 from harborspark.plans.index import all_plans
+from harborspark.session import configured
 from harborspark.sources.catalog import read_port
 from harborspark.tables import CONTAINERS, SENSORS
-from tests.support import at, configured, frame, readings
+from tests.support import at, frame, readings
 
 
 @pytest.fixture

@@ -32,7 +32,6 @@ def test_look_backs_differ_at_the_edge_and_have_no_upper_bound(spark):
 @pytest.mark.parametrize(
     ("band", "expected"),
     [
-        (bands.zone_health, {0: "ok", 1: "warn", 5: "warn", 6: "danger"}),
         (bands.battery_band, {None: "unknown", 0: "critical", 15: "low", 35: "ok"}),
         (bands.signal_band, {None: "unknown", -64.9: "good", -65: "fair", -80: "poor"}),
         (
@@ -46,6 +45,11 @@ def test_bands(spark, band, expected):
     assert list(labels.first()) == list(expected.values())
 
 
+def test_zone_health(spark):
+    zones = spark.range(7).toDF("anomaly_count").withColumn("health", F.expr(bands.ZONE_HEALTH))
+    assert column(zones, "health", "anomaly_count") == ["ok", *["warn"] * 5, "danger"]
+
+
 def test_filters_apply_before_the_limit_and_empty_ones_not_at_all(spark, tiny_slices):
     rows = (
         {"sensor_id": f"S{n:02d}", "zone": "QUAY_A" if n > 19 else None, "is_active": n % 2 == 0}

@@ -11,8 +11,9 @@ from harborspark.scaling import hot_keys, ordered
 from harborspark.scaling.components import connected_components
 from harborspark.scaling.ordered import Ordered
 from harborspark.scaling.spacing import mark_paused, mark_spaced
+from harborspark.session import configured
 from harborspark.sources.scratch import Scratch
-from tests.support import assert_same_rows, column, configured
+from tests.support import assert_same_rows, column
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 

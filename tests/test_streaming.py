@@ -11,6 +11,7 @@ from harborspark.functions.time import round_down
 from harborspark.operators.alerts import AlertChannel
 from harborspark.plans import streams
 from harborspark.plans.cross_checks import cross_check_sql
+from harborspark.session import configured
 from harborspark.settings import Limits
 from harborspark.sources import topic
 from harborspark.sources.replay import MIN_BATCHES_SETTING, Replay, replay
@@ -23,7 +24,6 @@ from tests.support import (
     assert_same_rows,
     at,
     column,
-    configured,
     frame,
     payload,
     readings,
