@@ -18,10 +18,8 @@ from harborspark.functions.time import (
     to_micros,
 )
 from harborspark.operators.resolutions import signed_requests
-from harborspark.operators.rules import rule_anomalies
 from harborspark.scaling.frames import stack
 from harborspark.scaling.hot_keys import join_small_table
-from harborspark.settings import Limits
 
 GRAINS = ("hour_zone", "hour", "zone", "all")
 
@@ -96,26 +94,27 @@ def vessel_calls(vessels: DataFrame, assessed: DataFrame) -> DataFrame:
 
 
 def gold_history(
-    assessed: DataFrame,
+    readings: DataFrame,
+    raised: DataFrame,
     containers: DataFrame,
     anomalies: DataFrame,
     requests: DataFrame,
     after: datetime,
     until: datetime,
     every: timedelta = timedelta(seconds=10),
-    limits: Limits = Limits(),
 ) -> DataFrame:
     """The gold totals at each refresh in ``(after, until]``, given the tables as of ``after``.
 
-    No row meets more than one refresh. Each becomes a step of +1 or -1 at the refresh that first
-    sees it, and the totals are running sums over one row per refresh.
+    ``raised`` are the anomalies of the readings. No row meets more than one refresh: each becomes a
+    step of +1 or -1 at the refresh that first sees it, and the totals are running sums over one row
+    per refresh.
     """
     start, first = instant(after), round_down(after, every) + every
     steps = stack(
         [
-            *_event_steps(assessed),
-            *_container_steps(assessed, containers, start),
-            *_anomaly_steps(rule_anomalies(assessed, limits), anomalies, requests, start),
+            *_event_steps(readings),
+            *_container_steps(readings, raised, containers, start),
+            *_anomaly_steps(raised, anomalies, requests, start),
         ]
     )
     seen_at = F.greatest(ceil_to("at", every), instant(first))
@@ -136,17 +135,21 @@ def _step(rows: DataFrame, at: Column | str, **changes: Column | int) -> DataFra
     return rows.select(at, *amounts).toDF("at", *changes)
 
 
-def _event_steps(assessed: DataFrame) -> list[DataFrame]:
+def _event_steps(readings: DataFrame) -> list[DataFrame]:
     expires = F.greatest("received_at", shifted("event_timestamp", HOUR + MICROSECOND))
     return [
-        _step(assessed, "received_at", total_events_1h=1),
-        _step(assessed, expires, total_events_1h=-1),
+        _step(readings, "received_at", total_events_1h=1),
+        _step(readings, expires, total_events_1h=-1),
     ]
 
 
-def _container_steps(assessed: DataFrame, containers: DataFrame, start: Column) -> list[DataFrame]:
-    sightings = containers.select("container_id", start.alias("at"), "is_flagged").union(
-        assessed.where(has_container()).select("container_id", "received_at", "is_anomaly")
+def _container_steps(
+    readings: DataFrame, raised: DataFrame, containers: DataFrame, start: Column
+) -> list[DataFrame]:
+    sightings = (
+        containers.select("container_id", start.alias("at"), "is_flagged")
+        .union(readings.where(has_container()).select("container_id", "received_at", F.lit(False)))
+        .union(raised.where(has_container()).select("container_id", "created_at", F.lit(True)))
     )
     firsts = sightings.groupBy("container_id").agg(
         F.min("at").alias("known_at"),

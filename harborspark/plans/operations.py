@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harborspark.analytics import feed_quality, incidents, rollups, sketches
 from harborspark.operators.movement import with_displacement
-from harborspark.operators.rules import assess_readings
+from harborspark.operators.rules import assess_readings, rule_anomalies
 from harborspark.operators.validation import screen_messages
 from harborspark.plans.workspace import Period, new_store
 from harborspark.settings import Limits
@@ -72,14 +72,15 @@ def gold_history_backfill(
 ) -> DataFrame:
     """Rebuild the gold totals for every ten-second refresh of the period, as they then stood."""
     data = Dataset(spark, folder)
+    raised = rule_anomalies(with_displacement(data.readings, data.containers), limits)
     return rollups.gold_history(
-        materialize(assess_readings(data.readings, data.containers, limits)),
+        data.readings,
+        materialize(raised.select("container_id", "severity", "created_at")),
         data.containers,
         data.anomalies,
         data.resolution_requests,
         period.start,
         period.end,
-        limits=limits,
     )
 
 

@@ -1,5 +1,6 @@
 """The state after all readings, delivered to gold, SQL clients, a database and the dashboard."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from urllib.parse import urlparse
 
@@ -17,17 +18,21 @@ from harborspark.sources.catalog import publish
 from harborspark.sources.dataset import Dataset
 from harborspark.sources.relational import Database
 from harborspark.sources.scratch import fresh_location, is_single_process, materialize
-from harborspark.tables import GOLD, MONITORING_TABLES
+from harborspark.tables import GOLD, MONITORING_TABLES, SENSOR_READINGS
 
 JDBC_URL_SETTING = "spark.harborspark.jdbcUrl"
 
+# The columns of a reading that neither gold nor the dashboard depends on.
+UNREPORTED = ("vessel_id", "heading_degrees", "humidity", "load_percentage", "operating_hours")
+
 
 def gold_snapshot(
     spark: SparkSession, folder: str, period: Period = Period(), limits: Limits = Limits()
 ) -> DataFrame:
     """Append the KPI document for the end of the period to gold, and return its numbers."""
-    store = new_store(spark)
-    lake.append_gold(store, _after_all_readings(Dataset(spark, folder), limits), period.end)
+    data, store = Dataset(spark, folder), new_store(spark)
+    port = _after_all_readings(data, limits, unused=(*UNREPORTED, "event_id", "signal_strength"))
+    lake.append_gold(store, port, period.end)
     return gold_numbers(store.read(GOLD))
 
 
@@ -36,7 +41,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Show every tile of the dashboard after all readings, all resolve requests and a sweep."""
     data = Dataset(spark, folder)
-    port = _after_all_readings(data, limits)
+    port = _after_all_readings(data, limits, unused=UNREPORTED)
     port = replace(port, sensors=materialize(port.sensors))
     port = port.after_resolutions(data.resolution_requests).after_sweep(period.end, limits)
     return Dashboard.of(port, period.end, limits).tiles()
@@ -73,8 +78,10 @@ def export_to_relational_store(
     return stack(database.reconcile(final, table) for table in MONITORING_TABLES)
 
 
-def _after_all_readings(data: Dataset, limits: Limits) -> PortState:
-    assessed = materialize(assess_readings(data.readings, data.containers, limits))
+def _after_all_readings(data: Dataset, limits: Limits, unused: Sequence[str] = ()) -> PortState:
+    """Assess the readings once for all tables. ``unused`` columns stay out of that shuffle."""
+    blanked = SENSOR_READINGS.conform(data.readings.drop(*unused))
+    assessed = materialize(assess_readings(blanked, data.containers, limits))
     return exported_port(data).after_readings(assessed, limits)
 
 

@@ -45,6 +45,12 @@ def awkward_data(spark, tmp_path_factory) -> str:
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_data", "awkward_data"])
+def folder(request) -> str:
+    """Each of the two datasets in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Treat keys of a few rows as hot, so that small inputs take the paths of large ones."""

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from harborspark.analytics import fault_risk, segments, sketches, temperatures, zone_map
@@ -13,11 +12,6 @@ from harborspark.tables import CONTAINERS
 from tests.support import assert_same_rows, at, column, frame, readings, run_duckdb
 
 
-@pytest.fixture(params=["sample_data", "awkward_data"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def exact(folder: str, sql: str) -> pd.DataFrame:
     return run_duckdb(folder, sql).to_pandas()
 
@@ -63,6 +57,25 @@ def test_quantiles(spark, folder):
         assert (group <= estimate).sum() >= (percent / 100 - 0.002) * count - 1
 
 
+def test_heavy_reporters(spark, folder):
+    counts = exact(
+        folder,
+        """SELECT *, count(*) AS readings FROM (
+               SELECT date_trunc('hour', received_at) AS hour_start,
+                      count(*) OVER (PARTITION BY date_trunc('hour', received_at)) AS hour_readings,
+                      unnest(['sensor', 'container', 'vessel']) AS entity_kind,
+                      unnest([sensor_id, container_id, vessel_id]) AS entity_id
+               FROM sensor_readings)
+           WHERE entity_id <> '' GROUP BY ALL""",
+    )
+    found = operations.approx_heavy_reporters(spark, folder).toArrow().to_pandas()
+    both = counts.merge(found, how="outer", validate="one_to_one")
+    listed, share = both.approx_readings.notna(), both.readings / both.hour_readings
+    assert listed[share >= 0.01].all()
+    assert (share[listed] >= 0.008).all()
+    assert ((both.approx_readings - both.readings).abs() / both.hour_readings).max() <= 0.002
+
+
 def test_heavy_reporters_among_far_more_ids_than_the_sketch_holds(spark):
     feed = spark.range(400_000).selectExpr(
         "timestamp_seconds(id % 2 * 3600) AS received_at",
@@ -149,7 +162,8 @@ def test_container_types_whose_measures_do_not_vary_independently_are_not_scored
     assert temperatures.climate_outliers(heard, frame(spark, CONTAINERS, *kinds)).isEmpty()
 
 
-def test_fault_risk_is_at_least_as_telling_as_load_on_held_out_cases(spark, sample_data):
+def held_out_cases(spark, folder: str) -> pd.DataFrame:
+    """The scored cases with their load, having checked their choice and outcomes."""
     cases = """
         SELECT seq, coalesce(load_percentage, 0) AS load, EXISTS (
             FROM sensor_readings AS later
@@ -163,10 +177,25 @@ def test_fault_risk_is_at_least_as_telling_as_load_on_held_out_cases(spark, samp
         WHERE equipment_status IN ('ACTIVE', 'IDLE')
           AND event_timestamp >= '2026-06-01 03:00:00' AND event_timestamp < '2026-06-01 05:30:00'
     """
-    result = devices.equipment_fault_prediction(spark, sample_data)
-    both = paired(result, exact(sample_data, cases), ["seq"])
+    result = devices.equipment_fault_prediction(spark, folder)
+    both = paired(result, exact(folder, cases), ["seq"])
     assert (both.faulted == both.faulted_exact).all()
     assert both.risk.between(0, 1).all()
+    return both
+
+
+def test_fault_risk_stays_near_the_base_rate_when_faults_are_random(spark, awkward_data):
+    both = held_out_cases(spark, awkward_data)
+    assert abs(both.risk.mean() - both.faulted.mean()) < 0.15
+
+
+def test_fault_risk_is_flat_when_training_holds_no_fault(spark):
+    cases = fault_risk.fault_cases(readings(spark, {"equipment_status": "IDLE"}))
+    assert column(fault_risk.score_fault_risk(cases, cases), "risk") == [1 / 3]
+
+
+def test_fault_risk_is_at_least_as_telling_as_load_on_held_out_cases(spark, sample_data):
+    both = held_out_cases(spark, sample_data)
     assert area_under_roc(both.faulted, both.risk) >= area_under_roc(both.faulted, both.load) - 0.02
 
 
@@ -197,6 +226,16 @@ def test_learned_zones_beat_a_single_grid_on_held_out_readings(spark, sample_dat
     assert (known.predicted_zone == known.zone).mean() > (known.commonest == known.zone).mean()
 
 
+def test_a_zone_may_have_separate_parts_and_stray_labels_are_outvoted(spark):
+    def placed(*places: tuple):
+        return readings(spark, *({"latitude": y, "longitude": -8.0, "zone": z} for y, z in places))
+
+    areas = [(33.60, "QUAY_B"), (33.61, "YARD_NORTH"), (33.62, "QUAY_B")]
+    learned = zone_map.learn_zone_map(placed(*areas, *areas, (33.60, "QUAY_A")))
+    predicted = zone_map.predict_zones(placed(*((y + 0.0001, None) for y, _ in areas)), learned)
+    assert column(predicted, "predicted_zone") == [zone for _, zone in areas]
+
+
 def test_the_far_corner_of_the_port_still_gets_a_zone(spark):
     training = readings(spark, {"latitude": 33.0, "longitude": -8.5, "zone": "QUAY_A"})
     asked = readings(spark, {"latitude": 34.5, "longitude": -7.0})
@@ -226,6 +265,20 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_restarts(spark, sample
     assert distances[np.arange(len(fleet)), fleet.cluster_id].sum() <= 1.1 * best
 
 
+def test_clear_segments_are_found_and_sensors_without_a_measure_left_out(spark):
+    profiles = [(10.0, -90.0), (10.0, -40.0), (50.0, -65.0), (90.0, -90.0), (90.0, -40.0)]
+    fleet = (
+        {"sensor_id": f"{kind}-{n}", "battery_level": level + n, "signal_strength": signal - n}
+        for kind, (level, signal) in enumerate(profiles)
+        for n in range(4)
+    )
+    heard = readings(spark, *fleet, {"sensor_id": "mute", "battery_level": 5.0})
+    segmented = segments.behaviour_segments(heard).collect()
+    found = {(row.sensor_id[0], row.cluster_id) for row in segmented}
+    assert sorted(kind for kind, _ in found) == list("01234")
+    assert sorted(cluster for _, cluster in found) == list(range(5))
+
+
 def test_a_fleet_of_identical_sensors_is_one_segment(spark):
     alike = ({"sensor_id": name, "battery_level": 0.1, "signal_strength": -70.0} for name in "ABC")
     segmented = segments.behaviour_segments(readings(spark, *alike), starts=1)

@@ -231,8 +231,8 @@ def test_small_batches_are_merged_once_there_are_enough(spark, store):
     assert column(store.read(tables.BRONZE), "payload") == ["1", "2", "3"]
 
 
-def test_compaction_keeps_the_first_of_each_copy_in_fewer_files(spark, sample_data):
-    report = ingest.compact_event_store(spark, sample_data).toArrow()
+def test_compaction_keeps_the_first_of_each_copy_in_fewer_files(spark, folder):
+    report = ingest.compact_event_store(spark, folder).toArrow()
     expected = """
         SELECT strftime(event_timestamp, '%Y-%m') AS event_month, sum(n)::BIGINT AS events_before,
                count(*) AS events_after, count(DISTINCT sensor_id) AS sensor_count,
@@ -242,6 +242,6 @@ def test_compaction_keeps_the_first_of_each_copy_in_fewer_files(spark, sample_da
         GROUP BY ALL
     """
     counts = report.drop(["files_before", "files_after"])
-    assert_same_rows(counts, run_duckdb(sample_data, expected))
+    assert_same_rows(counts, run_duckdb(folder, expected))
     assert set(report["files_after"].to_pylist()) == {1}
     assert max(report["files_before"].to_pylist()) > 1

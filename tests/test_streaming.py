@@ -150,6 +150,25 @@ def test_a_topic_is_read_from_its_start_in_bounded_batches():
     }
 
 
+def test_the_wall_clock_finds_the_last_sensor_of_a_silent_feed(spark, tmp_path):
+    long_ago = datetime(2020, 1, 1, tzinfo=UTC)
+    sent = [payload(timestamp=long_ago.isoformat()), None]
+    contents = {
+        tables.RAW_MESSAGES: [
+            {"seq": seq, "payload": text, "received_at": long_ago} for seq, text in enumerate(sent)
+        ],
+        tables.SENSORS: [{"sensor_id": "SPARE", "is_active": True, "created_at": long_ago}],
+        tables.CONTAINERS: [],
+        tables.VESSELS: [],
+    }
+    for table, rows in contents.items():
+        frame(spark, table, *rows).write.parquet(str(tmp_path / f"{table.name}.parquet"))
+    totals = streams.consume_live_topic(spark, str(tmp_path)).first()
+    assert (totals.stored_events, totals.rejected_messages) == (1, 1)
+    assert (totals.offline_anomalies, totals.active_sensors) == (1, 1)
+    assert not spark.streams.active
+
+
 def test_the_live_service_orders_broker_records_and_sweeps_a_silent_feed(spark, tmp_path):
     def publish(*sent: tuple) -> None:
         rows = (
