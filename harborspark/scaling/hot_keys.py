@@ -43,6 +43,7 @@ def slice_hot_keys(
     hot = hot.append_column("_first", pa.array([span.start for span in slices], pa.int32()))
 
     # A binary search for the number of cut points at or before the row, one projection per step.
+    # Whole-stage code generation fuses the steps with the join, so the cut points are not copied.
     placed = _attach(rows, keys, rows.sparkSession.createDataFrame(hot))
     placed = placed.withColumns({"_place": _bundle(order), "_passed": F.lit(0)})
     passed = F.col("_passed")

@@ -79,4 +79,4 @@ def number(messages: DataFrame, last_seq: int) -> DataFrame:
     Offsets order one partition only, while a container is reported by sensors in several.
     """
     numbered = Ordered.by(messages, [], BROKER_ORDER).with_columns(seq=position()).rows
-    return RAW_MESSAGES.conform(numbered.withColumn("seq", F.col("seq") + last_seq))
+    return numbered.withColumn("seq", F.col("seq") + last_seq)

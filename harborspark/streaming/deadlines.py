@@ -11,7 +11,7 @@ from harborspark.functions.time import DAY, instant, shifted
 from harborspark.operators.resolutions import signed_requests
 from harborspark.scaling.frames import stack
 from harborspark.sources.store import Store
-from harborspark.streaming.runner import upsert_batches
+from harborspark.streaming.runner import state_on_disk, upsert_batches
 from harborspark.tables import Table
 
 DEADLINES = Table(
@@ -62,4 +62,6 @@ def start_deadline_tracking(
     interval: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep ``DEADLINES`` current as either stream advances. A request may precede its anomaly."""
-    return upsert_batches(match_requests(anomalies, requests, allowed), store, DEADLINES, interval)
+    matched = match_requests(anomalies, requests, allowed)
+    with state_on_disk(matched.sparkSession, interval):
+        return upsert_batches(matched, store, DEADLINES, interval)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from harborspark.operators.events import with_event_month
 from harborspark.scaling.frames import stack
 from harborspark.sources.store import Store, Transaction
-from harborspark.streaming.runner import commit_batches
+from harborspark.streaming.runner import commit_batches, state_on_disk
 from harborspark.tables import READING_ARCHIVE
 
 MEASUREMENTS = replace(READING_ARCHIVE, name="measurements")
@@ -34,4 +34,5 @@ def start_deduplication(
         change.append(MEASUREMENTS, with_event_month(both.join(first_seqs, "seq", "left_semi")))
 
     together = stack([readings, lowest.select("first_seq")])
-    return commit_batches(together, store, "dedup", apply, interval)
+    with state_on_disk(together.sparkSession, interval):
+        return commit_batches(together, store, "dedup", apply, interval)

@@ -30,8 +30,8 @@ def swept_until(snapshot: Snapshot) -> datetime | None:
 class SensorWatch:
     """Keeps the sensor table current and runs each sweep once, as the arrival clock passes it.
 
-    Because the clock is ``received_at``, working off a backlog gives the same anomalies as having
-    kept up. Sweeps begin after ``start``, by default the first arrival, and stop at ``end``.
+    Because the clock is ``received_at``, working off an ordered backlog gives the same anomalies as
+    having kept up. Sweeps begin after ``start``, by default the first arrival, and stop at ``end``.
     """
 
     limits: Limits = Limits()
@@ -43,10 +43,14 @@ class SensorWatch:
         """Apply a batch of readings, and return the offline anomalies that have become certain.
 
         ``arrivals`` is all that the batch holds, since even a rejected message moves the clock. A
-        sweep at the very time of the last arrival waits, as more of that instant may follow.
+        sweep at the very time of the last arrival waits, as more of that instant may follow. Of
+        several broker partitions, the one furthest behind sets the clock, so that its sensors are
+        not taken for silent while their messages are still unread.
         """
         clock = F.unix_micros("received_at") - 1
-        first, last = arrivals.agg(F.min(clock), F.max(clock)).first()
+        feeds = arrivals.groupBy([name for name in arrivals.columns if name == "partition"])
+        spans = feeds.agg(F.min(clock).alias("first"), F.max(clock).alias("last"))
+        first, last = spans.agg(F.min("first"), F.min("last")).first()
         if first is None:
             return ANOMALIES.empty(readings.sparkSession)
         return self._advance(change, readings, from_micros(first), from_micros(last))

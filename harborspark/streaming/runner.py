@@ -16,14 +16,6 @@ from harborspark.tables import Table
 
 CONFLICT_RETRIES = 3
 
-# Nothing is dropped for being late, so streaming state outgrows the heap and belongs on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 log = logging.getLogger(__name__)
 
 
@@ -63,8 +55,7 @@ def commit_batches(
         return commit_once(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
-    with configured(stream.sparkSession, STATE_SETTINGS):
-        return _start(writer, store.root / f"_checkpoints/{name}", interval)
+    return _start(writer, store.root / f"_checkpoints/{name}", interval)
 
 
 def upsert_batches(
@@ -76,6 +67,21 @@ def upsert_batches(
     )
 
 
+def state_on_disk(spark: SparkSession, interval: timedelta | None) -> AbstractContextManager:
+    """A block in which to start a query whose state would outgrow the heap.
+
+    A query without an interval soon ends, so it closes its state after each batch.
+    """
+    prefix = "spark.sql.streaming.stateStore"
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    settings = {
+        f"{prefix}.providerClass": provider,
+        f"{prefix}.rocksdb.changelogCheckpointing.enabled": str(interval is not None),
+        f"{prefix}.unloadOnCommit": str(interval is None),
+    }
+    return configured(spark, settings)
+
+
 class Timer:
     """Calls ``action`` at once and then every ``interval``. A failure is only logged."""
 

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from harborspark import tables
 from harborspark.functions.time import round_down
@@ -17,6 +18,8 @@ from harborspark.sources import topic
 from harborspark.sources.replay import MIN_BATCHES_SETTING, Replay, replay
 from harborspark.sources.store import Store
 from harborspark.streaming import zone_windows
+from harborspark.streaming.deduplication import MEASUREMENTS, start_deduplication
+from harborspark.streaming.liveness import SensorWatch
 from harborspark.streaming.readings import start_anomaly_detection, start_archiving
 from harborspark.streaming.runner import Timer, commit_batches
 from harborspark.streaming.service import MonitoringService, ServiceSettings
@@ -29,6 +32,7 @@ from tests.support import (
     readings,
     records,
     run_duckdb,
+    uuid_of,
 )
 
 BROKER_RECORDS = tables.Table(
@@ -82,6 +86,17 @@ def test_a_batch_delivered_twice_counts_once_in_a_stateful_query(spark, store, m
     assert_same_rows(store.read(zone_windows.ZONE_WINDOWS), zone_windows.zone_windows(heard))
 
 
+def test_copies_are_recognised_across_batches_and_crashes(spark, store, monkeypatch):
+    copies = ({"event_id": uuid_of(n), "event_timestamp": at(0)} for n in (1, 1, 2, 2, 3, 1))
+    run_with_crashes(
+        Replay(readings(spark, *copies), "seq"),
+        lambda feed: start_deduplication(feed, store),
+        monkeypatch,
+        after_commit=False,
+    )
+    assert column(store.read(MEASUREMENTS), "seq") == [1, 3, 5]
+
+
 def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_batches(spark, store):
     with store.transaction("earlier") as change:
         change.notes["last_batch/archive"] = 7
@@ -150,6 +165,13 @@ def test_a_topic_is_read_from_its_start_in_bounded_batches():
     }
 
 
+def test_a_lagging_broker_partition_holds_back_the_sweeps(spark, store):
+    heard = readings(spark, {"sensor_id": "behind"}, {"event_timestamp": at(30)})
+    with store.transaction("test") as change:
+        arrivals = heard.withColumn("partition", F.col("seq"))
+        assert SensorWatch().hear(change, heard, arrivals).isEmpty()
+
+
 def test_the_wall_clock_finds_the_last_sensor_of_a_silent_feed(spark, tmp_path):
     long_ago = datetime(2020, 1, 1, tzinfo=UTC)
     sent = [payload(timestamp=long_ago.isoformat()), None]
