@@ -63,5 +63,5 @@ def start_deadline_tracking(
 ) -> StreamingQuery:
     """Keep ``DEADLINES`` current as either stream advances. A request may precede its anomaly."""
     matched = match_requests(anomalies, requests, allowed)
-    with state_on_disk(matched.sparkSession, interval):
+    with state_on_disk(matched.sparkSession):
         return upsert_batches(matched, store, DEADLINES, interval)

@@ -34,5 +34,5 @@ def start_deduplication(
         change.append(MEASUREMENTS, with_event_month(both.join(first_seqs, "seq", "left_semi")))
 
     together = stack([readings, lowest.select("first_seq")])
-    with state_on_disk(together.sparkSession, interval):
+    with state_on_disk(together.sparkSession):
         return commit_batches(together, store, "dedup", apply, interval)

@@ -67,17 +67,12 @@ def upsert_batches(
     )
 
 
-def state_on_disk(spark: SparkSession, interval: timedelta | None) -> AbstractContextManager:
-    """A block in which to start a query whose state would outgrow the heap.
-
-    A query without an interval soon ends, so it closes its state after each batch.
-    """
-    prefix = "spark.sql.streaming.stateStore"
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
+    """A block in which to start a query whose state would outgrow the heap."""
     provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     settings = {
-        f"{prefix}.providerClass": provider,
-        f"{prefix}.rocksdb.changelogCheckpointing.enabled": str(interval is not None),
-        f"{prefix}.unloadOnCommit": str(interval is None),
+        "spark.sql.streaming.stateStore.providerClass": provider,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     return configured(spark, settings)
 
