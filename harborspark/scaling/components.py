@@ -5,7 +5,6 @@ constant factor however long its chains are, and a hub's edges are reduced befor
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,12 +27,10 @@ def connected_components(
     """
     edges = scratch.keep(edges.select("a", "b").distinct())
     passes = []
-    for seed in count():
+    while edges.count() > finishing_edges:
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        passes.append(scratch.keep(_leaders(ends, seed)))
+        passes.append(scratch.keep(_leaders(ends, seed=len(passes))))
         edges = scratch.keep(_between_leaders(ends, passes[-1]))
-        if edges.count() <= finishing_edges:
-            break
 
     node_type = edges.schema["a"].dataType.simpleString()
     labels = edges.coalesce(1).mapInArrow(_union_find, f"node {node_type}, component {node_type}")
