@@ -7,7 +7,9 @@ WITH hits (seq, anomaly_type, severity, amount, threshold) AS (
     FROM sensor_readings WHERE battery_level < 15
     UNION ALL
     SELECT seq, 'SPEED_VIOLATION', 'HIGH', speed_kmh, 25
-    FROM sensor_readings WHERE speed_kmh > 25 AND regexp_matches(zone, '^(YARD|WAREHOUSE|GATE)')
+    FROM sensor_readings
+    WHERE speed_kmh > 25 AND zone IN ('YARD_NORTH', 'YARD_SOUTH', 'GATE_ENTRY', 'GATE_EXIT',
+                                      'WAREHOUSE_1', 'WAREHOUSE_2')
     UNION ALL
     SELECT seq, 'EQUIPMENT_ERROR', 'HIGH', NULL, NULL
     FROM sensor_readings WHERE equipment_status IN ('ERROR', 'OFFLINE')

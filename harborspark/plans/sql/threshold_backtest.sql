@@ -14,5 +14,7 @@ LEFT JOIN (FROM sensor_readings LEFT JOIN container_displacement USING (seq, con
            WHEN 'HIGH_TEMPERATURE' THEN temperature > threshold
            WHEN 'LOW_BATTERY' THEN battery_level < threshold
            WHEN 'UNEXPECTED_MOVEMENT' THEN distance_m > threshold
-           ELSE speed_kmh > threshold AND regexp_matches(zone, '^(YARD|WAREHOUSE|GATE)') END
+           ELSE speed_kmh > threshold
+                AND zone IN ('YARD_NORTH', 'YARD_SOUTH', 'GATE_ENTRY', 'GATE_EXIT',
+                             'WAREHOUSE_1', 'WAREHOUSE_2') END
 GROUP BY ALL

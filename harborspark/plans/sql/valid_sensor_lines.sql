@@ -5,5 +5,6 @@ WHERE length(sensor_id) <= 50 AND coalesce(length(firmware_version), 0) <= 20
   AND greatest(0, length(location_name), length(manufacturer), length(model)) <= 100
   AND coalesce(sensor_type, 'GPS')
       IN ('GPS', 'TEMPERATURE', 'MOVEMENT', 'EQUIPMENT_STATUS', 'COMBINED')
-  AND coalesce(zone, 'QUAY_A') SIMILAR TO
-      'QUAY_[ABC]|YARD_(NORTH|SOUTH)|GATE_(ENTRY|EXIT)|WAREHOUSE_[12]|MAINTENANCE_AREA'
+  AND coalesce(zone, 'QUAY_A')
+      IN ('QUAY_A', 'QUAY_B', 'QUAY_C', 'YARD_NORTH', 'YARD_SOUTH', 'GATE_ENTRY', 'GATE_EXIT',
+          'WAREHOUSE_1', 'WAREHOUSE_2', 'MAINTENANCE_AREA')

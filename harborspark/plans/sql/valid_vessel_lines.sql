@@ -5,5 +5,6 @@ WHERE length(vessel_id) <= 20 AND length(vessel_name) <= 100
   AND coalesce(length(imo_number), 0) <= 20 AND coalesce(length(captain_name), 0) <= 100
   AND greatest(0, length(flag_country), length(vessel_type)) <= 50
   AND coalesce(status, 'DOCKED') IN ('DOCKED', 'LOADING', 'UNLOADING', 'DEPARTING', 'ANCHORED')
-  AND coalesce(berth_location, 'QUAY_A') SIMILAR TO
-      'QUAY_[ABC]|YARD_(NORTH|SOUTH)|GATE_(ENTRY|EXIT)|WAREHOUSE_[12]|MAINTENANCE_AREA'
+  AND coalesce(berth_location, 'QUAY_A')
+      IN ('QUAY_A', 'QUAY_B', 'QUAY_C', 'YARD_NORTH', 'YARD_SOUTH', 'GATE_ENTRY', 'GATE_EXIT',
+          'WAREHOUSE_1', 'WAREHOUSE_2', 'MAINTENANCE_AREA')
