@@ -36,7 +36,9 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """The folder of a realistic dataset."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample dataset sf0.01")
+    return str(Path(root) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

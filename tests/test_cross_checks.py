@@ -5,6 +5,7 @@ The awkward dataset is run with keys split after a few rows, and in a time zone
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pyarrow as pa
 import pytest
@@ -36,8 +37,9 @@ def results(spark, request) -> Iterator[dict[str, Future]]:
         for test in request.session.items:
             if test.module is request.module:
                 plan, dataset = test.callspec.params["plan"], test.callspec.params["dataset"]
-                folder = request.getfixturevalue(dataset)
-                futures[test.nodeid] = pool.submit(run, plan, folder, SETTINGS[dataset])
+                with suppress(pytest.skip.Exception):
+                    folder = request.getfixturevalue(dataset)
+                    futures[test.nodeid] = pool.submit(run, plan, folder, SETTINGS[dataset])
         yield futures
         pool.shutdown(cancel_futures=True)
 
