@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,11 +33,11 @@ def distance_m(a: Column, b: Column) -> Column:
     return haversine_m(a["lat"], a["lon"], b["lat"], b["lon"])
 
 
-def metres_apart(a: list[float], b: list[float]) -> float:
-    """:func:`distance_m` for two ``[lat, lon]`` pairs, for use inside a Python task."""
-    north, east = (math.sin(math.radians(to - start) / 2) for start, to in zip(a, b))
-    narrowing = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0]))
-    return 2 * EARTH_RADIUS_M * math.asin(min(1.0, math.sqrt(north**2 + narrowing * east**2)))
+def metres_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """:func:`distance_m` inside a Python task. Row 0 of each array has latitudes, row 1 longitudes."""
+    north, east = np.sin(np.radians(b - a) / 2)
+    narrowing = np.cos(np.radians(a[0])) * np.cos(np.radians(b[0]))
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(np.sqrt(north**2 + narrowing * east**2), 1))
 
 
 def inside(bounds: PortBounds) -> Column:

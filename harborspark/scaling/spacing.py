@@ -1,14 +1,16 @@
 """Thin out the ordered rows of each key: keep a row only if it is far enough from the last kept.
 
-No window function expresses this, since each decision depends on the one before. A Python task
-walks the sorted rows and remembers a single point. The slices of a hot key are walked in parallel,
-once the point that enters each has been worked out. The result is that of one sequential walk.
+No window function expresses this, since each decision depends on the one before. A task compares the
+sorted rows of a batch in NumPy, and then steps from one kept row to the next. The slices of a hot
+key are walked in parallel, once the point that enters each has been worked out. The result is that
+of one sequential walk.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
 from datetime import timedelta
+from itertools import count, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +20,12 @@ from harborspark.scaling.hot_keys import SLICE, salted_join
 from harborspark.scaling.ordered import Ordered, latest
 from harborspark.sources.scratch import Scratch
 
-Point = list[float]
-FarEnough = Callable[[Point, Point], bool]
+Point = tuple[float, ...]
+FarEnough = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+LOOK_AHEAD = 16
+FIRST_GUESSES = 64
+MAX_GUESSES = 1_000_000
 
 
 def mark_spaced(
@@ -27,11 +33,11 @@ def mark_spaced(
 ) -> DataFrame:
     """Add ``is_kept``: true for a key's first row, and if ``far_enough(last kept, this one)``.
 
-    ``point`` is an array of numbers, which ``far_enough`` receives as lists. This suits noisy
-    points, such as positions. For times, use :func:`mark_paused`.
+    ``point`` is an array of numbers, such as a position. ``far_enough`` receives many at once, with
+    one coordinate per row of its arguments. For times, use :func:`mark_paused`.
     """
     ordered = Ordered.by(rows.withColumn("_point", point), keys, order)
-    entering = _settle_by_guessing(ordered, far_enough) if ordered.slices else {}
+    entering = _settle_by_composing(ordered, far_enough) if ordered.slices else {}
     return _walk(ordered, entering, far_enough).select(*rows.columns, "is_kept")
 
 
@@ -48,27 +54,125 @@ def mark_paused(
     return walked.select(*rows.columns, "is_kept")
 
 
-def _settle_by_guessing(ordered: Ordered, far_enough: FarEnough) -> dict[int, Point]:
-    """The last point kept before each slice; one small entry per slice, whose number is capped.
+class _Track:
+    """Sorted points, each of which knows its successor if that comes within ``LOOK_AHEAD`` rows."""
+
+    def __init__(self, points: pa.Array, ends: np.ndarray, far_enough: FarEnough):
+        self.points = points.flatten().to_numpy().reshape(len(points), -1).T
+        self._far_enough = far_enough
+        successors, rows = np.full(len(points), -1), np.arange(len(points))
+        for ahead in range(1, LOOK_AHEAD + 1):
+            found = rows + ahead >= ends[rows]
+            asking = rows[~found]
+            found[~found] = far_enough(self.points[:, asking], self.points[:, asking + ahead])
+            successors[rows[found]] = rows[found] + ahead
+            rows = rows[~found]
+        self._successors = successors.tolist()
+
+    def first_far(self, anchor: Point | np.ndarray | None, start: int, end: int) -> int:
+        """The first row from ``start`` that is kept after ``anchor``; ``end`` if there is none."""
+        width = LOOK_AHEAD
+        while anchor is not None and start < end:
+            window = self.points[:, start : min(start + width, end)]
+            is_far = self._far_enough(np.asarray(anchor)[:, None], window)
+            if is_far.any():
+                return start + int(is_far.argmax())
+            start, width = start + width, 4 * width
+        return min(start, end)
+
+    def kept_from(self, row: int, end: int) -> Iterator[int]:
+        """``row`` and the rows that are kept after it."""
+        while row < end:
+            yield row
+            if self._successors[row] < 0:
+                self._successors[row] = self.first_far(self.points[:, row], row + LOOK_AHEAD + 1, end)
+            row = self._successors[row]
 
-    Slices are walked from a guess, and again if that proves wrong. Walks over noisy points soon
-    agree wherever they start, so a few passes do. At worst a pass settles one slice of each key.
+
+def _settle_by_composing(ordered: Ordered, far_enough: FarEnough) -> dict[int, Point]:
+    """The last point kept before each slice.
+
+    A slice can be left at only a few points, whatever enters it, since any walk keeps one of its
+    first rows. One pass guesses those exits, and the next works out where each leads in the
+    following slice. Chaining the answers settles a steadily moving key in two passes. Where a chain
+    meets a point that was not guessed, the next pass asks for it and guesses four times as many.
     """
-    entering: dict[int, Point] = {}
-    last_kept: dict[int, Point | None] = {}
-    unsettled = [number for slices in ordered.slices for number in slices]
-    kept_last = F.max_by("_point", F.when(F.col("is_kept"), F.struct(*ordered.order)))
+    exits: dict[tuple[int, Point | None], Point | None] = {}
+    latest_exits: dict[int, Point | None] = {}
+    wanted = {(number, None) for slices in ordered.slices for number in slices}
+    last_slices, most = {slices[-1] for slices in ordered.slices}, MAX_GUESSES // len(wanted)
     with Scratch(ordered.frame.sparkSession) as scratch:
         hot = ordered.frame.where(F.isnotnull(SLICE))
-        hot = scratch.keep(hot.select(*ordered.partitioning, *ordered.order, "_point"))
-        while unsettled:
-            pending = hot.where(f"{SLICE} IN ({', '.join(map(str, unsettled))})")
-            walked = _walk(replace(ordered, frame=pending), entering, far_enough)
-            last_kept.update(walked.groupBy(SLICE).agg(kept_last).collect())
-            revised = _handed_on(ordered.slices, last_kept)
-            unsettled = [number for number in revised if revised[number] != entering.get(number)]
-            entering = revised
-    return entering
+        place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*ordered.order))
+        hot = scratch.keep(hot.select(SLICE, place.alias("place"), F.col("_point").cast("array<double>")))
+        for attempt in count():
+            guessed = set()
+            guesses = min(FIRST_GUESSES * 4**attempt, most)
+            for number, is_guess, entry, left_at in _cross(hot, wanted, guesses, far_enough):
+                if not is_guess:
+                    exits[number, entry] = left_at
+                elif number not in last_slices:
+                    guessed.add((number + 1, left_at))
+
+            wanted, unsettled = set(), set()
+            for slices in ordered.slices:
+                point, is_sure = None, True
+                for number in slices:
+                    if (number, point) in exits:
+                        latest_exits[number] = exits[number, point]
+                    else:
+                        wanted.add((number, point))
+                        is_sure = False
+                    if not is_sure:
+                        unsettled.add(number)
+                    point = latest_exits.setdefault(number, exits[number, None]) or point
+            if not wanted:
+                return _handed_on(ordered.slices, latest_exits)
+            wanted |= {guess for guess in guessed - exits.keys() if guess[0] in unsettled}
+
+
+def _cross(
+    hot: DataFrame, wanted: set[tuple[int, Point | None]], guesses: int, far_enough: FarEnough
+) -> Iterator[tuple[int, bool, Point | None, Point | None]]:
+    """One pass. For each wanted slice and entering point: the last point kept there, if any.
+
+    It also gives, as guesses, the exits of walks from up to ``guesses`` of the slice's first rows.
+    """
+    schema = f"{SLICE} int, is_guess boolean, entry array<double>, left_at array<double>"
+
+    def cross(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        entering, end, lasts = entries["entry"].to_pylist(), len(rows), {}
+        answers = [(False, entry, None) for entry in entering]
+        if end:
+            points = rows.sort_by("place")["_point"].combine_chunks()
+            track = _Track(points, np.full(end, end), far_enough)
+
+            def exit_from(first: int) -> Point | None:
+                visited = []
+                for row in track.kept_from(first, end):
+                    visited.append(row)
+                    if row in lasts:
+                        break
+                if visited:
+                    lasts.update(dict.fromkeys(visited, lasts.get(row, row)))
+                return tuple(track.points[:, lasts[first]]) if visited else None
+
+            answers = [(False, entry, exit_from(track.first_far(entry, 0, end))) for entry in entering]
+            for third in islice(track.kept_from(0, end), 2, 3):
+                guessed = {exit_from(first) for first in range(min(third + 1, guesses))}
+                answers += [(True, None, left_at) for left_at in guessed]
+        is_guess, *ends = zip(*answers)
+        columns = [pa.repeat(entries[SLICE][0], len(answers)), pa.array(is_guess)]
+        columns += [pa.array(points, pa.list_(pa.float64())) for points in ends]
+        return pa.table(columns, [SLICE, "is_guess", "entry", "left_at"])
+
+    numbers, entering = zip(*wanted)
+    asked = {SLICE: pa.array(numbers, pa.int32()), "entry": pa.array(entering, pa.list_(pa.float64()))}
+    entries = hot.sparkSession.createDataFrame(pa.table(asked)).groupBy(SLICE)
+    slices = hot.where(f"{SLICE} IN ({', '.join(map(str, set(numbers)))})").groupBy(SLICE)
+    crossed = slices.cogroup(entries).applyInArrow(cross, schema).toArrow()
+    for number, is_guess, entry, left_at in zip(*crossed.to_pydict().values()):
+        yield number, is_guess, entry and tuple(entry), left_at and tuple(left_at)
 
 
 def _settle_by_jumping(ordered: Ordered, gap: int) -> dict[int, Point]:
@@ -124,16 +228,17 @@ def _handed_on(keys: Sequence[range], last_kept: dict[int, Point | None]) -> dic
 def _walk(ordered: Ordered, entering: dict[int, Point], far_enough: FarEnough) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor = None
-        for batch in batches:
-            kept = []
-            columns = (batch[name].to_pylist() for name in ("_starts", "_entering", "_point"))
-            for starts, entering_point, point in zip(*columns):
-                if starts:
-                    anchor = entering_point
-                kept.append(anchor is None or far_enough(anchor, point))
-                if kept[-1]:
-                    anchor = point
-            yield batch.append_column("is_kept", pa.array(kept, pa.bool_()))
+        for batch in filter(len, batches):
+            starts = batch["_starts"].to_numpy(zero_copy_only=False)
+            borders = np.union1d(np.flatnonzero(starts), [0, len(batch)])
+            track = _Track(batch["_point"], borders[1:].repeat(np.diff(borders)), far_enough)
+            is_kept = np.zeros(len(batch), bool)
+            for start, end in pairwise(borders.tolist()):
+                if starts[start]:
+                    anchor = batch["_entering"][start].as_py()
+                if kept := list(track.kept_from(track.first_far(anchor, start, end), end)):
+                    is_kept[kept], anchor = True, track.points[:, kept[-1]]
+            yield batch.append_column("is_kept", pa.array(is_kept))
 
     frame = ordered.frame
     point_type = frame.schema["_point"].dataType.simpleString()

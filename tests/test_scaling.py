@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from harborspark.scaling import hot_keys, ordered
+from harborspark.scaling import hot_keys, ordered, spacing
 from harborspark.scaling.components import connected_components
 from harborspark.scaling.ordered import Ordered
 from harborspark.scaling.spacing import mark_paused, mark_spaced
@@ -109,6 +109,22 @@ def test_spacing_equals_one_sequential_walk(spark, step):
         assert column(marked, "is_kept") == expected
 
 
+@pytest.mark.parametrize(("step", "jitter", "most_passes"), [(1, 0.1, 2), (1, 0, 2), (0.13, 0, 3)])
+def test_a_steadily_moving_key_settles_in_a_few_passes(spark, monkeypatch, step, jitter, most_passes):
+    pick, passes, cross = random.Random(0), [], spacing._cross
+    monkeypatch.setattr(spacing, "_cross", lambda *given: passes.append(given) or cross(*given))
+    places, expected = [step * n + pick.uniform(-jitter, jitter) for n in range(20_000)], [0]
+    for seq, place in enumerate(places):
+        if abs(place - places[expected[-1]]) > 25:
+            expected.append(seq)
+
+    points = spark.createDataFrame(list(enumerate(places)), "seq int, place double")
+    with configured(spark, {hot_keys.MIN_SLICE_ROWS_SETTING: "1000"}):
+        marked = mark_spaced(points, [], ["seq"], F.array("place"), lambda a, b: abs(a - b)[0] > 25)
+        assert column(marked.where("is_kept"), "seq") == expected
+    assert len(passes[0][1]) >= 15 and len(passes) <= most_passes
+
+
 def test_pauses_in_a_steady_flood_with_repeated_times(spark):
     flood = spark.range(3000).selectExpr("0 AS key", "id", "timestamp_seconds(id DIV 2 * 7) AS at")
     with configured(spark, {hot_keys.MIN_SLICE_ROWS_SETTING: "40"}):
