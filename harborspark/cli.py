@@ -15,6 +15,7 @@ from harborspark import tables
 from harborspark.functions.time import as_utc
 from harborspark.jobs import anomalies, compaction, lake, loading, setup
 from harborspark.operators.alerts import AlertChannel
+from harborspark.operators.listings import container_history
 from harborspark.plans.index import all_plans
 from harborspark.plans.workspace import exported_port, exported_tables
 from harborspark.session import build_session
@@ -76,10 +77,12 @@ def serve(options: Namespace) -> None:
         options.replica,
         _limits(options),
         alerts=AlertChannel(send, options.bot_id, options.chat_id) if send else None,
+        partitions=options.partitions,
+        accept_disorder=options.accept_disorder,
     )
     service = MonitoringService(source.stream(build_session()), settings)
     if options.once:
-        service.catch_up()
+        service.run_once(options.at)
         return
     asked_to_stop = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
@@ -94,10 +97,16 @@ def serve(options: Namespace) -> None:
 def sql(options: Namespace) -> None:
     """Query a store's five tables and five views."""
     store = _store(options)
-    publish(store.snapshot(), options.as_of)
+    publish(store, options.as_of)
     _deliver(store.spark.sql(options.query), options)
 
 
+def history(options: Namespace) -> None:
+    """Show the newest stored events of one container."""
+    events = _store(options).read(tables.SENSOR_EVENTS)
+    _deliver(container_history(events, options.container, options.limit), options)
+
+
 def sweep(options: Namespace) -> None:
     """Deactivate and report the sensors that have gone silent."""
     anomalies.sweep(_store(options), options.at or datetime.now(UTC), _limits(options))
@@ -190,7 +199,10 @@ def _parser() -> ArgumentParser:
     source.add_argument("--folder", help="folder of Parquet message files to consume")
     command.add_argument("--brokers", default="localhost:9092", help="Kafka bootstrap servers")
     command.add_argument("--replica", help="second root to copy the lake to")
-    command.add_argument("--once", action="store_true", help="consume what has arrived and exit")
+    command.add_argument("--once", action="store_true", help="catch up, sweep, merge files and exit")
+    command.add_argument("--at", type=_moment, help="time that --once sweeps to; default now")
+    command.add_argument("--partitions", type=int, default=1, help="partitions that sweeps await")
+    command.add_argument("--accept-disorder", action="store_true", help="take late files as they come")
     command.add_argument("--sender", help="function that sends one alert, as module:name")
     command.add_argument("--bot-id")
     command.add_argument("--chat-id")
@@ -199,6 +211,10 @@ def _parser() -> ArgumentParser:
     command.add_argument("query")
     command.add_argument("--as-of", type=_moment, help="time to look back from; default now")
 
+    command = add(history, store, output)
+    command.add_argument("container")
+    command.add_argument("--limit", type=int, default=50, help="default %(default)s, at most 500")
+
     add(sweep, store, limits).add_argument("--at", type=_moment, help="default now")
     add(resolve, store).add_argument("requests", help="Parquet resolve requests")
     add(release, store, limits)

@@ -75,6 +75,12 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
+def utc_hour(time: Column | str) -> Column:
+    """The UTC hour of ``time``, written like ``2026-05-31T22``."""
+    hour = F.pmod(F.floor(F.unix_seconds(time) / HOUR.total_seconds()), 24)
+    return F.concat(utc_date(time).cast("string"), F.lit("T"), F.lpad(hour.cast("string"), 2, "0"))
+
+
 def utc_month(time: Column | str) -> Column:
     """The UTC month of ``time``, written like ``2026-05``."""
     return F.substring_index(utc_date(time).cast("string"), "-", 2)

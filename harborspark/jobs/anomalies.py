@@ -3,20 +3,23 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from harborspark.jobs import steps
 from harborspark.operators import liveness, resolutions
 from harborspark.operators.alerts import AlertChannel, send_alerts
 from harborspark.scaling.frames import without_keys_of
 from harborspark.settings import Limits
-from harborspark.sources.store import Store, partitions_of
+from harborspark.sources.store import Store
 from harborspark.tables import (
     ALERT_OUTBOX,
     ANOMALIES,
     DELIVERY_LOG,
     REFUSED_REQUESTS,
     RESOLUTION_REQUESTS,
+    RESOLUTIONS,
     SENSORS,
+    TOTALS,
     Table,
 )
 
@@ -34,18 +37,19 @@ def sweep(store: Store, at: datetime, limits: Limits = Limits()) -> None:
 def resolve(store: Store, requests: DataFrame) -> None:
     """Merge resolve requests into the anomaly table, and log those that cannot be applied.
 
-    Only the months in which an anomaly changes are rewritten.
+    The anomalies are read once and none of their files is rewritten: the resolutions that change
+    something are stored as amendments to the table.
     """
     with store.transaction("resolve") as change:
-        anomalies = change.before.read(ANOMALIES)
-        refused = resolutions.refused_requests(anomalies, requests)
-        logged = change.before.read(REFUSED_REQUESTS)
-        newly_refused = without_keys_of(refused, logged, RESOLUTION_REQUESTS.columns)
-        change.append(REFUSED_REQUESTS, newly_refused)
-
-        months = partitions_of(ANOMALIES, resolutions.anomalies_changed_by(anomalies, requests))
-        resolved = resolutions.resolve_anomalies(change.before.read(ANOMALIES, months), requests)
-        change.replace(ANOMALIES, resolved, months)
+        before = change.before
+        matched = change.scratch.keep(resolutions.match_requests(before.read(ANOMALIES), requests))
+        refused, logged = resolutions.refusals(matched), before.read(REFUSED_REQUESTS)
+        change.append(REFUSED_REQUESTS, without_keys_of(refused, logged, RESOLUTION_REQUESTS.columns))
+
+        resolved = resolutions.new_resolutions(matched)
+        change.upsert(RESOLUTIONS, resolved)
+        closed = resolved.where(~F.col("anomaly.is_resolved")).groupBy("anomaly.severity")
+        change.append(TOTALS, closed.agg(F.count("*").alias("resolved")))
 
 
 def dispatch_alerts(store: Store, channel: AlertChannel, outbox: Table = ALERT_OUTBOX) -> None:

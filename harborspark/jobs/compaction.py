@@ -5,14 +5,19 @@ run next to a stream, and a rerun after a stop does only what is left.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
+from itertools import accumulate
+
+from pyspark.sql import functions as F
 
 from harborspark.operators.events import first_copies
-from harborspark.sources.store import Store, among
+from harborspark.sources.store import ConcurrentChange, Snapshot, Store, among
 from harborspark.tables import Table
 
 # Files aim at the larger size, but go down to the smaller where that keeps all cores busy.
 SMALL_FILE_BYTES, LARGE_FILE_BYTES = 8 * 2**20, 128 * 2**20
+FOLDERS_PER_MERGE = 8
 
 # The columns in which a resent copy differs from its original, or may.
 ARRIVAL_COLUMNS = ("seq", "received_at", "processed_at", "is_anomaly")
@@ -32,36 +37,60 @@ def compact(
     for value in snapshot.partitions(table) if partitions is None else partitions:
         folders = snapshot.folders(table, among(value))
         if not all(f"-{label}-" in folder for folder in folders):
-            _rewrite(store, table, set(folders), label, drop_copies)
+            _rewrite(store, table, folders, label, drop_copies)
 
 
-def merge_small_batches(
-    store: Store, table: Table, partitions: Sequence[str] | None = None, at_least: int = 32
-) -> None:
-    """In each partition that has ``at_least`` small batches, merge just those.
+def merge_small_batches(store: Store, table: Table, at_least: int = FOLDERS_PER_MERGE) -> None:
+    """In each partition, or in a table without, merge the small folders if there are ``at_least``.
 
-    Unlike :func:`compact` this leaves the bulk of a month alone, so it is cheap to run often.
+    A folder is small while it is no larger than those that it is merged with together. So a row is
+    rewritten only when its folder doubles, and a partition keeps a logarithmic number of folders.
+    The choice is made from the commit marker alone. Folders that another job changes first are left.
     """
-    snapshot = store.snapshot()
-    for value in snapshot.partitions(table) if partitions is None else partitions:
-        folders = snapshot.folders(table, among(value))
-        small = {folder for folder in folders if store.root.size(folder) < LARGE_FILE_BYTES}
-        if len(small) >= at_least:
-            _rewrite(store, table, small, "merged", drop_copies=False)
+    for folders in _due_merges(store.snapshot(), table, at_least):
+        with suppress(ConcurrentChange):
+            _rewrite(store, table, folders, "merged", drop_copies=False)
 
 
-def _rewrite(store: Store, table: Table, folders: set[str], label: str, drop_copies: bool) -> None:
-    def is_chosen(folder: str) -> bool:
-        return folder in folders
+def tidy(store: Store, tables: Iterable[Table], at_least: int = FOLDERS_PER_MERGE) -> None:
+    """:func:`merge_small_batches` for each of the ``tables``."""
+    for table in tables:
+        merge_small_batches(store, table, at_least)
 
+
+def _due_merges(snapshot: Snapshot, table: Table, at_least: int) -> list[list[str]]:
+    by_partition: dict[str, list[str]] = {}
+    for folder in reversed(snapshot.folders(table)):
+        by_partition.setdefault(folder.split("/")[-1] if table.partition else "", []).append(folder)
+    merges = []
+    for folders in by_partition.values():
+        # Upserts must stay in order, so only the newest ones of a keyed table can be merged.
+        if not table.key:
+            folders.sort(key=lambda folder: snapshot.sizes.get(folder, 0))
+        sizes = [snapshot.sizes.get(folder, 0) for folder in folders]
+        fits = [size <= max(total - size, SMALL_FILE_BYTES) for size, total in zip(sizes, accumulate(sizes))]
+        count = max((number for number, fit in enumerate(fits, 1) if fit), default=0)
+        if count >= max(at_least, 2):
+            merges.append(folders[:count])
+    return merges
+
+
+def _rewrite(store: Store, table: Table, folders: list[str], label: str, drop_copies: bool) -> None:
+    is_chosen = set(folders).__contains__
     size = sum(map(store.root.size, folders))
     cores = store.spark.sparkContext.defaultParallelism
     wanted = max(math.ceil(size / LARGE_FILE_BYTES), min(cores, size // SMALL_FILE_BYTES))
-    order = [name for name in (*table.sort_by, "seq") if name in table.columns]
+    order = [*table.sort_by, *(table.key or ["seq" if "seq" in table.columns else table.columns[0]])]
     with store.transaction(label) as change:
         rows = change.before.read(table, is_chosen)
         files = max(1, min(wanted, len(rows.inputFiles())))
+        if table.summed_by:
+            counts = (name for name in table.columns if name not in table.summed_by)
+            rows = rows.groupBy(*table.summed_by).agg(*(F.sum(name).alias(name) for name in counts))
+        if drop_copies:
+            rows = first_copies(rows, [name for name in table.columns if name not in ARRIVAL_COLUMNS])
+        rows = rows.repartitionByRange(files, *map(F.expr, order))
         if drop_copies:
-            content = [name for name in table.columns if name not in ARRIVAL_COLUMNS]
-            rows = first_copies(rows, content)
-        change.replace(table, rows.repartitionByRange(files, *order), is_chosen)
+            change.replace(table, rows, is_chosen)
+        else:
+            change.merge(table, rows, folders)

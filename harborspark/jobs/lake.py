@@ -3,10 +3,10 @@
 import logging
 from datetime import date, datetime
 
-from harborspark.operators.kpis import gold_document
+from harborspark.operators.kpis import gold_document, port_totals
 from harborspark.operators.port import PortState
 from harborspark.settings import LookBacks
-from harborspark.sources.store import Snapshot, Store, among
+from harborspark.sources.store import Snapshot, Store, among, batch_id
 from harborspark.tables import GOLD, LAKE_TIERS, Table
 
 log = logging.getLogger(__name__)
@@ -16,13 +16,17 @@ def append_gold(
     store: Store, port: PortState, as_of: datetime, look_backs: LookBacks = LookBacks()
 ) -> None:
     """Add one document with the KPIs of ``port`` to gold. Earlier documents stay."""
+    document = gold_document(port.sensors, port.sensor_events, port_totals(port), as_of, look_backs)
     with store.transaction("gold") as change:
-        change.append(GOLD, gold_document(port, as_of, look_backs))
+        change.append(GOLD, document)
 
 
-def lake_days(lake: Snapshot, after: int = 0) -> list[date]:
-    """The days for which any tier got rows after version ``after``."""
-    days = {day for tier in LAKE_TIERS for day in lake.partitions(tier, after)}
+def lake_days(lake: Snapshot, since: Snapshot | None = None) -> list[date]:
+    """The days for which any tier has folders, or folders that it did not have in ``since``."""
+    days = set()
+    for tier in LAKE_TIERS:
+        known = set(since.folders(tier) if since else ())
+        days.update(lake.partitions(tier, lambda folder: folder not in known))
     return sorted(map(date.fromisoformat, days))
 
 
@@ -31,8 +35,8 @@ def replicate_day(
 ) -> dict[str, str]:
     """Make one day of each tier in ``target`` equal that day in ``source``.
 
-    The earlier copy of the day is replaced. With ``only_additions`` it is extended instead, if the
-    source has merely grown since, which keeps frequent copies cheap. Returns each tier's outcome:
+    The earlier copy of the day is replaced. With ``only_additions`` the folders that were copied
+    before and still exist stay, which keeps frequent copies cheap. Returns each tier's outcome:
     ``copied``, ``missing`` or ``failed``. One tier's failure does not stop the others.
     """
     outcomes = {}
@@ -50,14 +54,13 @@ def replicate_day(
 
 
 def _copy(source: Snapshot, target: Store, tier: Table, day: date, only_additions: bool) -> None:
-    that_day, note = among(day), f"copied/{tier.name}/{day}"
-    folders = len(source.folders(tier, that_day))
+    """Copy folder by folder. A copy's name holds the id of its source."""
+    that_day = among(day)
+    labels = {f"copy.{batch_id(folder)}": folder for folder in source.folders(tier, that_day)}
     with target.transaction("copy") as change:
-        version, folders_then = change.before.notes.get(note, (0, None))
-        added = len(source.folders(tier, that_day, after=version))
-        if not only_additions or folders_then != folders - added:
-            change.replace(tier, source.read(tier, that_day), that_day)
-        elif added:
-            change.append(tier, source.read(tier, that_day, after=version))
-        if change.writes:
-            change.notes[note] = [source.version, folders]
+        copies = {folder: folder.split("-")[1] for folder in change.before.folders(tier, that_day)}
+        current = labels.keys() & set(copies.values()) if only_additions else set()
+        if stale := {folder for folder, label in copies.items() if label not in current}:
+            change.clear(tier, stale.__contains__)
+        for label in labels.keys() - current:
+            change.append(tier, source.read(tier, labels[label].__eq__), label)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from harborspark.functions.time import MICROSECOND, as_utc, instant
 from harborspark.jobs import steps
-from harborspark.operators import validation
-from harborspark.operators.events import project_events
+from harborspark.operators import kpis, validation
+from harborspark.operators.events import project_events, with_event_month
 from harborspark.operators.parsing import parse_messages, with_json
 from harborspark.operators.port import PortState
 from harborspark.operators.rules import assess_readings
@@ -23,6 +23,7 @@ from harborspark.tables import (
     RAW_MESSAGES,
     SENSOR_EVENTS,
     SILVER,
+    TOTALS,
     VESSELS,
     Table,
 )
@@ -48,6 +49,19 @@ def load_events(
     append_unseen(store, SENSOR_EVENTS, project_events(assessed))
 
 
+def earlier_events(exported: DataFrame, readings: DataFrame) -> DataFrame:
+    """Exported events as rows of the event table that ``readings`` will be appended to.
+
+    Their row ids are shifted, if need be, to lie below those of the readings. That keeps ``seq`` the
+    order of arrival throughout the table.
+    """
+    last, first = kpis.side_by_side(
+        exported.agg(F.max("seq").alias("last")), readings.agg(F.min("seq").alias("first"))
+    ).first()
+    shift = 0 if last is None or first is None else max(last - first + 1, 0)
+    return SENSOR_EVENTS.conform(with_event_month(exported).withColumn("seq", F.col("seq") - shift))
+
+
 def events_between(snapshot: Snapshot, start: datetime, end: datetime) -> DataFrame:
     """The stored events from ``start`` to just before ``end``. Only their months are opened."""
     first, last = (as_utc(moment).isoformat()[:7] for moment in (start, end - MICROSECOND))
@@ -105,3 +119,4 @@ def backfill(
         rebuilt = start.after_readings(assessed, limits)
         for table in MONITORING_TABLES:
             change.replace(table, getattr(rebuilt, table.name))
+        change.replace(TOTALS, kpis.port_totals(rebuilt))

@@ -4,11 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from harborspark.jobs import steps
+from harborspark.operators.kpis import container_summary
 from harborspark.operators.registry import SENSOR_REGISTRY, VESSEL_REGISTRY, Registry
 from harborspark.operators.rules import as_anomaly_table
 from harborspark.sources.catalog import publish
 from harborspark.sources.store import Store
-from harborspark.tables import ANOMALIES, MONITORING_TABLES
+from harborspark.tables import ANOMALIES, CONTAINERS, MONITORING_TABLES, TOTALS
 
 
 def create_tables(store: Store, **contents: DataFrame) -> None:
@@ -21,8 +23,14 @@ def create_tables(store: Store, **contents: DataFrame) -> None:
             if table.name in change.before.tables:
                 continue
             change.clear(table)
-            if (rows := contents.get(table.name)) is not None:
-                change.append(table, as_anomaly_table(rows) if table is ANOMALIES else rows)
+            if (rows := contents.get(table.name)) is None:
+                continue
+            if table is ANOMALIES:
+                steps.store_anomalies(change, as_anomaly_table(rows))
+            else:
+                change.append(table, rows)
+            if table is CONTAINERS:
+                change.append(TOTALS, container_summary(rows))
 
 
 def register(store: Store, registry: Registry, lines: DataFrame, at: datetime) -> None:
@@ -34,10 +42,10 @@ def register(store: Store, registry: Registry, lines: DataFrame, at: datetime) -
 
 
 def init_store(
-    store: Store, sensor_lines: DataFrame, vessel_lines: DataFrame, at: datetime
+    store: Store, sensor_lines: DataFrame, vessel_lines: DataFrame, at: datetime, prefix: str = ""
 ) -> None:
-    """Create the tables, load both registries and publish the tables and views."""
+    """Create the tables, load both registries and :func:`publish` the tables and views."""
     create_tables(store)
     register(store, SENSOR_REGISTRY, sensor_lines, at)
     register(store, VESSEL_REGISTRY, vessel_lines, at)
-    publish(store.snapshot())
+    publish(store, prefix=prefix)

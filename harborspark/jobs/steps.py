@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from harborspark.operators import validation
+from harborspark.operators import kpis, validation
 from harborspark.operators.alerts import AlertWording, render_alerts
 from harborspark.operators.events import project_events
 from harborspark.operators.rules import assess_readings, rule_anomalies
@@ -18,6 +18,7 @@ from harborspark.tables import (
     SENSOR_EVENTS,
     SENSORS,
     SILVER,
+    TOTALS,
     VESSELS,
 )
 
@@ -42,6 +43,7 @@ def assess(change: Transaction, readings: DataFrame, limits: Limits) -> DataFram
     containers = change.scratch.keep(change.before.lookup(CONTAINERS, readings))
     assessed = change.scratch.keep(assess_readings(readings, containers, limits))
     change.upsert(CONTAINERS, upsert_containers(containers, assessed, changed_only=True))
+    change.append(TOTALS, kpis.container_count_changes(containers, assessed))
     return assessed
 
 
@@ -52,6 +54,12 @@ def record_events(change: Transaction, readings: DataFrame, limits: Limits) -> D
     return rule_anomalies(assessed, limits)
 
 
+def store_anomalies(change: Transaction, anomalies: DataFrame) -> None:
+    """Add anomalies to their table and to the running totals."""
+    change.append(ANOMALIES, anomalies)
+    change.append(TOTALS, kpis.severity_summary(anomalies))
+
+
 def raise_anomalies(
     change: Transaction,
     anomalies: DataFrame,
@@ -59,7 +67,7 @@ def raise_anomalies(
     wording: AlertWording = AlertWording(),
 ) -> None:
     """Store anomalies and queue their alerts, so that neither is committed without the other."""
-    change.append(ANOMALIES, anomalies)
+    store_anomalies(change, anomalies)
     change.append(ALERT_OUTBOX, render_alerts(anomalies, limits, wording))
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harborspark.functions.fields import has_container
 from harborspark.functions.time import instant, utc_date
 from harborspark.operators.port import PortState
 from harborspark.operators.views import zone_live_stats
@@ -43,6 +44,22 @@ def container_summary(containers: DataFrame) -> DataFrame:
     )
 
 
+def container_count_changes(containers: DataFrame, assessed: DataFrame) -> DataFrame:
+    """One row: what the assessed readings add to the :func:`container_summary` of ``containers``."""
+    known = containers.select("container_id", "is_flagged", F.lit(True).alias("is_known"))
+    heard = assessed.where(has_container()).select("container_id", "is_anomaly")
+    marks = [(F.count_if(name) > 0).alias(name) for name in ("is_known", "is_flagged", "is_anomaly")]
+    return (
+        stack([known, heard])
+        .groupBy("container_id")
+        .agg(*marks)
+        .selectExpr(
+            "count_if(NOT is_known) AS total_containers",
+            "count_if(is_anomaly AND NOT is_flagged) AS flagged_containers",
+        )
+    )
+
+
 def port_kpis(port: PortState) -> DataFrame:
     """One row of the five headline counts. Every known vessel counts as docked."""
     counts = side_by_side(
@@ -60,24 +77,35 @@ def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
     return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
 
 
+def port_totals(port: PortState) -> DataFrame:
+    """The counts that a store keeps as running totals, counted afresh."""
+    return stack([severity_summary(port.anomalies), container_summary(port.containers)])
+
+
 def gold_document(
-    port: PortState, as_of: datetime, look_backs: LookBacks = LookBacks()
+    sensors: DataFrame,
+    events: DataFrame,
+    totals: DataFrame,
+    as_of: datetime,
+    look_backs: LookBacks = LookBacks(),
 ) -> DataFrame:
     """One nested row of zone statistics, anomalies by severity and container totals.
 
-    Its lists are as short as the vocabularies of zones and severities.
+    The rows of ``totals`` add up to :func:`port_totals`. The document's lists are as short as the
+    vocabularies of zones and severities.
     """
 
     def listed(rows: DataFrame, name: str, *columns: str) -> DataFrame:
         return rows.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias(name))
 
-    zones = zone_live_stats(port.sensors, port.sensor_events, as_of, look_backs)
+    zones = zone_live_stats(sensors, events, as_of, look_backs)
     zones = zones.withColumnRenamed("avg_battery_level", "avg_battery")
-    severities = severity_summary(port.anomalies)
+    severities = totals.groupBy("severity").agg(*_sums(SEVERITY_METRICS)).where("count > 0")
+    containers = totals.agg(*_sums(CONTAINER_METRICS))
     sections = side_by_side(
         listed(zones, "zone_statistics", "zone", *ZONE_METRICS),
         listed(severities, "anomalies_summary", "severity", *SEVERITY_METRICS),
-        container_summary(port.containers).select(F.struct("*").alias("containers_summary")),
+        containers.select(F.struct("*").alias("containers_summary")),
     )
     taken_at = instant(as_of)
     return sections.select(
@@ -112,3 +140,7 @@ def gold_numbers(documents: DataFrame) -> DataFrame:
         numbers("containers_summary", F.lit(None), F.col("containers_summary"), CONTAINER_METRICS),
     )
     return documents.select(F.inline(everything), F.col("timestamp").alias("snapshot_at"))
+
+
+def _sums(names: tuple[str, ...]) -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in names]

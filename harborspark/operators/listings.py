@@ -110,7 +110,7 @@ def container_history(
     Spark applies a rank limit of this size in every task before the shuffle, so a hot container
     sends only ``limit`` rows from each.
     """
-    _check_limit(limit, MAX_HISTORY_ROWS)
+    check_limit(limit, MAX_HISTORY_ROWS)
     newest = Window.partitionBy("container_id").orderBy(F.desc("event_timestamp"), F.desc("seq"))
     rank = F.row_number().over(newest).alias("list_rank")
     return (
@@ -153,6 +153,12 @@ def open_anomaly_feed(
     return feed.select("id", "list_rank", *shown, age.alias("age"))
 
 
+def check_limit(limit: int, greatest: int) -> None:
+    """Refuse a limit on a list's length that is out of range."""
+    if not 0 <= limit <= greatest:
+        raise ValueError(f"the limit must be between 0 and {greatest}, not {limit}")
+
+
 def _matching(rows: DataFrame, **filters: str | bool | None) -> DataFrame:
     for name, wanted in filters.items():
         if wanted is not None and wanted != "":
@@ -165,15 +171,10 @@ def _newest_first(time: str) -> Column:
     return -F.unix_micros(time)
 
 
-def _check_limit(limit: int, greatest: int) -> None:
-    if not 0 <= limit <= greatest:
-        raise ValueError(f"the limit must be between 0 and {greatest}, not {limit}")
-
-
 def _ranked(rows: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
     if limit is None:
         return _ranked_in_full(rows, [], order).orderBy("list_rank")
-    _check_limit(limit, MAX_LIST_ROWS)
+    check_limit(limit, MAX_LIST_ROWS)
     top = rows.orderBy(*order).limit(limit)
     return top.withColumn("list_rank", F.row_number().over(Window.orderBy(*order)))
 

@@ -78,6 +78,9 @@ def replay_sweeps(
     and ``detected_at``, the sweep that finds it silent before it is heard again, if any. Pass the
     result to :func:`offline_anomalies` and :func:`swept_sensor_updates`.
 
+    Readings after the last sweep only set the final state, so pass none that a later sweep should
+    still tell apart.
+
     Only a sensor's last reading before each sweep matters. So the readings are aggregated first,
     and even the busiest sensor brings at most one row per sweep into the window.
     """
@@ -121,6 +124,16 @@ def replay_sweeps(
     )
 
 
+def readings_that_sweeps_see(readings: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Each sensor's first and last reading between two sweeps: all that :func:`replay_sweeps` uses."""
+    reading = F.struct("received_at", "seq", "zone", "event_timestamp")
+    return (
+        readings.groupBy("sensor_id", ceil_to("received_at", limits.sweep_period))
+        .agg(F.array_distinct(F.array(F.min(reading), F.max(reading))).alias("ends"))
+        .select("sensor_id", F.inline("ends"))
+    )
+
+
 def swept_sensor_updates(states: DataFrame) -> DataFrame:
     """The sensor updates that the readings and sweeps of :func:`replay_sweeps` add up to."""
     final = states.where("is_final").select(

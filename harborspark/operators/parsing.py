@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harborspark.functions import json_values
+from harborspark.functions.json_limits import sealed_array
 from harborspark.functions.logic import any_of, first_that_holds
 from harborspark.scaling.frames import evaluate_once
+from harborspark.session import DUPLICATE_KEYS_SETTING
 from harborspark.vocabulary import MEASURES, MESSAGE_FIELDS, REQUIRED_FIELDS, TEXT_FIELDS
 
 NOT_JSON = "not_json"
@@ -31,14 +33,16 @@ PLAIN_MESSAGE = rf"\A\{{{_MEMBER}(?:, ?+{_MEMBER})*+\}}\z"
 def with_json(rows: DataFrame, text: str = "payload", as_type: str = "variant") -> DataFrame:
     """Add ``is_json``, whether column ``text`` is exactly one strict JSON value, and ``document``.
 
-    ``document`` is that value as ``as_type``, or null if it has another shape. The last value of a
-    repeated key counts; Spark offers that only as a session setting, which this switches on.
+    ``document`` is that value as ``as_type``, or null if it has another shape; of a long text only
+    the top level is given. The last value of a repeated key counts. Spark offers that only as a
+    setting, so the session must have ``DUPLICATE_KEYS_SETTING`` switched on.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(DUPLICATE_KEYS_SETTING).lower() != "true":
+        raise RuntimeError(f"parsing messages needs a session with {DUPLICATE_KEYS_SETTING}=true")
     # Spark's parser ignores whatever follows the first value. So the text is parsed inside an
     # array, followed by its own hash: that comes out second only if exactly one value precedes it.
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = sealed_array(text, seal)
     is_json = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
     document = F.when(is_json, F.try_variant_get("_sealed", "$[0]", as_type))
     parsed = evaluate_once(rows, _sealed=F.try_parse_json(sealed))

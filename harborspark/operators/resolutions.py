@@ -30,28 +30,41 @@ def resolve_anomalies(anomalies: DataFrame, requests: DataFrame) -> DataFrame:
     return matched.withColumns(resolution).select(*anomalies.columns)
 
 
-def anomalies_changed_by(anomalies: DataFrame, requests: DataFrame) -> DataFrame:
-    """The anomalies, as they stand, that :func:`resolve_anomalies` would alter."""
-    applied = (
-        F.col("is_resolved")
-        & F.col("resolved_at").eqNullSafe(F.col("request.requested_at"))
-        & F.col("resolved_by").eqNullSafe(F.col("request.resolved_by"))
-    )
-    return anomalies.join(winning_requests(requests), "id").where(~applied).drop("request")
+def match_requests(anomalies: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each distinct request with its ``copies``, its ``anomaly`` as it stands, and ``reason``.
 
-
-def refused_requests(anomalies: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requests that cannot be applied, with ``reason``: bad_name or unknown_anomaly.
-
-    Identical requests share one row, which counts them in ``copies``.
+    The reason is bad_name or unknown_anomaly, and null for a request that can be applied.
     """
     counted = requests.groupBy(*requests.columns).agg(F.count("*").alias("copies"))
-    known = anomalies.select("id", F.lit(True).alias("_known"))
+    standing = F.struct("severity", "is_resolved", "resolved_at", "resolved_by").alias("anomaly")
     reason = first_that_holds(
-        {"bad_name": ~_names_an_operator(), "unknown_anomaly": F.isnull("_known")}
+        {"bad_name": ~_names_an_operator(), "unknown_anomaly": F.isnull("anomaly")}
+    )
+    keyed = counted.withColumn("id", F.lower("anomaly_id"))
+    matched = salted_join(keyed, anomalies.select("id", standing), ["id"], "left")
+    return matched.withColumn("reason", reason)
+
+
+def new_resolutions(matched: DataFrame) -> DataFrame:
+    """The winning :func:`match_requests` that alter their ``anomaly``, as its resolution columns."""
+    latest = F.max(F.struct(F.col("requested_at").alias("resolved_at"), "resolved_by", "anomaly"))
+    winners = matched.where(F.isnull("reason")).groupBy("id").agg(latest.alias("winner"))
+    applied = (
+        F.col("anomaly.is_resolved")
+        & F.col("anomaly.resolved_at").eqNullSafe(F.col("resolved_at"))
+        & F.col("anomaly.resolved_by").eqNullSafe(F.col("resolved_by"))
     )
-    matched = salted_join(counted.withColumn("id", F.lower("anomaly_id")), known, ["id"], "left")
-    return matched.select(*counted.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+    return winners.select("id", F.lit(True).alias("is_resolved"), "winner.*").where(~applied)
+
+
+def refusals(matched: DataFrame) -> DataFrame:
+    """The :func:`match_requests` that cannot be applied."""
+    return matched.where(F.isnotnull("reason")).drop("id", "anomaly")
+
+
+def refused_requests(anomalies: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests that cannot be applied, with ``reason``. Identical ones share a row."""
+    return refusals(match_requests(anomalies, requests))
 
 
 def _names_an_operator() -> Column:

@@ -1,14 +1,27 @@
 """The live views, headline counts and lists that operators work with."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from harborspark.functions.time import instant
+from harborspark.jobs.loading import earlier_events
 from harborspark.operators import kpis, listings, views
 from harborspark.operators.events import project_events
+from harborspark.operators.movement import with_predecessors
 from harborspark.operators.rules import as_anomaly_table, assess_readings
 from harborspark.operators.state import upsert_sensors
-from harborspark.plans.workspace import Period, exported_port
-from harborspark.settings import Limits
+from harborspark.plans.workspace import Period, exported_port, new_store
+from harborspark.scaling.frames import stack
+from harborspark.settings import Limits, LookBacks
 from harborspark.sources.dataset import Dataset
+from harborspark.sources.scratch import materialize
+from harborspark.tables import SENSOR_EVENTS
+
+NOT_IN_ZONE_STATS = ("event_id", "vessel_id", "heading_degrees", "humidity", "operating_hours")
+# The placeholder that devices send for a container they cannot read, and an id that none has.
+ALWAYS_LOOKED_UP = ("XXXU0000000", "NONE0000000")
 
 
 def zone_live_stats(
@@ -16,7 +29,9 @@ def zone_live_stats(
 ) -> DataFrame:
     """Show each zone's last hour: reporters, events, temperature, battery, anomalies and health."""
     data = Dataset(spark, folder)
-    events = project_events(assess_readings(data.readings, data.containers, limits))
+    is_recent = F.col("event_timestamp") >= instant(period.end - LookBacks.zone_stats)
+    recent = materialize(with_predecessors(data.readings.drop(*NOT_IN_ZONE_STATS), is_recent))
+    events = project_events(assess_readings(recent, data.containers, limits))
     return views.zone_live_stats(upsert_sensors(data.sensors, data.readings), events, period.end)
 
 
@@ -97,8 +112,36 @@ def container_history(
 ) -> DataFrame:
     """Give the newest events of one container; by default the fifty newest of each."""
     data = Dataset(spark, folder)
-    events = project_events(assess_readings(data.readings, data.containers, limits))
-    return listings.container_history(events, container_id, limit)
+    chosen = F.col("container_id") == container_id if container_id else F.lit(True)
+    assessed = assess_readings(data.readings.where(chosen), data.containers.where(chosen), limits)
+    return listings.container_history(project_events(assessed), container_id, limit)
+
+
+def lookup_container_events(
+    spark: SparkSession,
+    folder: str,
+    container_ids: Sequence[str] | None = None,
+    limit: int = 50,
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """Store the earlier events and all readings, and then look up containers one by one.
+
+    By default those are the containers in the feed of open anomalies, and ``ALWAYS_LOOKED_UP``.
+    """
+    listings.check_limit(limit, listings.MAX_HISTORY_ROWS)
+    data = Dataset(spark, folder)
+    store = new_store(spark, sensor_events=earlier_events(data.stored_events, data.readings))
+    with store.transaction("load") as change:
+        assessed = assess_readings(data.readings, data.containers, limits)
+        change.append(SENSOR_EVENTS, project_events(assessed))
+
+    if container_ids is None:
+        feed = listings.list_anomalies(data.anomalies, is_resolved=False, limit=listings.FEED_ROWS)
+        container_ids = [*(row.container_id for row in feed.collect()), *ALWAYS_LOOKED_UP]
+    events = store.read(SENSOR_EVENTS)
+    requests = sorted(set(filter(None, container_ids)))
+    answers = [listings.container_history(events, request, limit) for request in requests]
+    return stack(answers or [listings.container_history(events, limit=0)]).drop("seq")
 
 
 def list_anomalies(

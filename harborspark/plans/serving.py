@@ -2,22 +2,29 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harborspark.jobs import lake, steps
+from harborspark.jobs import anomalies, lake, loading, steps
 from harborspark.operators.dashboard import Dashboard
 from harborspark.operators.kpis import gold_numbers
 from harborspark.operators.port import PortState
 from harborspark.operators.rules import assess_readings
-from harborspark.plans.workspace import Period, exported_port, exported_tables, new_store
+from harborspark.plans.workspace import (
+    Period,
+    exported_port,
+    exported_tables,
+    new_prefix,
+    new_store,
+)
 from harborspark.scaling.frames import stack
 from harborspark.settings import Limits
-from harborspark.sources.catalog import publish
+from harborspark.sources.catalog import publish, set_as_of
 from harborspark.sources.dataset import Dataset
 from harborspark.sources.relational import Database
-from harborspark.sources.scratch import fresh_location, is_single_process, materialize
+from harborspark.sources.scratch import Scratch, fresh_location, is_single_process, materialize
 from harborspark.tables import GOLD, MONITORING_TABLES, SENSOR_READINGS
 
 JDBC_URL_SETTING = "spark.harborspark.jdbcUrl"
@@ -25,6 +32,20 @@ JDBC_URL_SETTING = "spark.harborspark.jdbcUrl"
 # The columns of a reading that neither gold nor the dashboard depends on.
 UNREPORTED = ("vessel_id", "heading_degrees", "humidity", "load_percentage", "operating_hours")
 
+# For each view, the SQL of a row's name, its count, how many of those are marked, and its time.
+VIEW_DIGESTS = {
+    "v_live_sensor_stats": ("zone", "total_events_1h", "anomaly_count", "NULL"),
+    "v_sensor_health": ("sensor_id", "events_last_hour", "is_active", "last_heartbeat"),
+    "v_container_positions": ("container_id", "1", "is_flagged", "last_seen"),
+    "v_vessel_status": ("vessel_id", "container_count", "flagged_containers", "NULL"),
+    "v_anomaly_summary": (
+        "concat_ws('/', anomaly_type, severity, coalesce(zone, ''))",
+        "total_count",
+        "open_count",
+        "latest_occurrence",
+    ),
+}
+
 
 def gold_snapshot(
     spark: SparkSession, folder: str, period: Period = Period(), limits: Limits = Limits()
@@ -54,10 +75,42 @@ def publish_serving_views(
     store = new_store(spark, **vars(_after_all_readings(Dataset(spark, folder), limits)))
     return stack(
         spark.sql(f"SELECT '{name}' AS name, '{kind}' AS kind, count(*) AS row_count FROM {name}")
-        for name, kind in publish(store.snapshot(), period.end).items()
+        for name, kind in publish(store, period.end, prefix=new_prefix()).KINDS.items()
     )
 
 
+def serve_live_views(
+    spark: SparkSession, folder: str, period: Period = Period(), limits: Limits = Limits()
+) -> DataFrame:
+    """Publish the views once, and show what another session sees before and after three commits.
+
+    The commits are all readings, all resolve requests and a sweep at the end of the period.
+    """
+    data = Dataset(spark, folder)
+    events = loading.earlier_events(data.stored_events, data.readings)
+    store = new_store(spark, sensor_events=events, **exported_tables(data))
+    client = spark.newSession()
+    publish(store, prefix=new_prefix()).attach(client)
+
+    def digest(stage: str, as_of: datetime) -> DataFrame:
+        set_as_of(client, as_of)
+        return stack(
+            client.sql(f"""
+                SELECT '{stage}' AS stage, '{view}' AS view_name, coalesce({item}, '') AS item,
+                       bigint({total}) AS total, bigint({marked}) AS marked,
+                       timestamp({latest_at}) AS latest_at
+                FROM {view}""")
+            for view, (item, total, marked, latest_at) in VIEW_DIGESTS.items()
+        )
+
+    before = digest("before", period.start)
+    with store.transaction("load") as change:
+        steps.apply_readings(change, data.readings, limits)
+    anomalies.resolve(store, data.resolution_requests)
+    anomalies.sweep(store, period.end, limits)
+    return Scratch(spark).keep(before.union(digest("after", period.end)))
+
+
 def export_to_relational_store(
     spark: SparkSession, folder: str, database: Database | None = None, limits: Limits = Limits()
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from harborspark.operators.liveness import deactivate_sensors
 from harborspark.operators.registry import SENSOR_REGISTRY, VESSEL_REGISTRY, Registry
 from harborspark.operators.rules import assess_readings
 from harborspark.operators.state import upsert_containers, upsert_sensors
-from harborspark.plans.workspace import Period, new_store
+from harborspark.plans.workspace import Period, new_prefix, new_store
 from harborspark.settings import Limits
 from harborspark.sources.dataset import Dataset
 from harborspark.sources.store import Store
@@ -18,7 +18,8 @@ from harborspark.tables import CONTAINERS, SENSORS, VESSELS
 def init_monitoring_store(spark: SparkSession, folder: str, period: Period = Period()) -> DataFrame:
     """Set up an empty store, load both registries, and say what became of each line."""
     data, store = Dataset(spark, folder), new_store(spark)
-    setup.init_store(store, data.sensor_registrations, data.vessel_registrations, period.start)
+    lines = data.sensor_registrations, data.vessel_registrations
+    setup.init_store(store, *lines, period.start, new_prefix())
 
     def report(name: str, registry: Registry, lines: DataFrame, kind: str) -> DataFrame:
         inserted = registry.first_valid_lines(lines).select("line_no", registry.key)

@@ -1,12 +1,13 @@
 """The streaming jobs, each fed a table of the dataset as a stream and restarted at every batch."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from harborspark.functions.time import from_micros, instant
+from harborspark.functions.time import MICROSECOND, instant
 from harborspark.operators import kpis
 from harborspark.operators.liveness import EPISODE_COLUMNS
 from harborspark.operators.rules import HIT_COLUMNS
@@ -16,15 +17,18 @@ from harborspark.scaling.frames import stack
 from harborspark.settings import Limits
 from harborspark.sources.catalog import read_port
 from harborspark.sources.dataset import Dataset
+from harborspark.sources.files import Folder
 from harborspark.sources.replay import Replay, replay
+from harborspark.sources.scratch import Scratch, materialize
 from harborspark.sources.store import Snapshot
-from harborspark.sources.topic import Topic
+from harborspark.sources.topic import DropFolder, Topic
 from harborspark.streaming.deadlines import DEADLINES, start_deadline_tracking, with_outcome
 from harborspark.streaming.deduplication import MEASUREMENT_KEY, MEASUREMENTS, start_deduplication
 from harborspark.streaming.gold import GoldRefresher
 from harborspark.streaming.liveness import SensorWatch, start_liveness
 from harborspark.streaming.messages import start_lake_ingest, start_message_processing
 from harborspark.streaming.readings import (
+    latest_arrival,
     start_anomaly_detection,
     start_container_tracking,
     start_reading_processing,
@@ -32,9 +36,11 @@ from harborspark.streaming.readings import (
 from harborspark.streaming.service import MonitoringService, ServiceSettings
 from harborspark.streaming.throttle import THROTTLED_OUTBOX, start_alert_throttle
 from harborspark.streaming.zone_windows import ZONE_WINDOWS, start_zone_windows
-from harborspark.tables import ACCEPTED, ANOMALIES, BRONZE, GOLD, QUARANTINE, SENSOR_EVENTS, SILVER
+from harborspark.tables import ACCEPTED, ANOMALIES, BRONZE, GOLD, QUARANTINE, SILVER
 from harborspark.vocabulary import SENSOR_OFFLINE
 
+RUN_INTERVAL = timedelta(minutes=90)
+
 
 def run_monitoring_service(
     spark: SparkSession, folder: str, period: Period = Period(), limits: Limits = Limits()
@@ -56,6 +62,49 @@ def run_monitoring_service(
     return service_totals(store.snapshot())
 
 
+def run_scheduled_service(
+    spark: SparkSession,
+    folder: str,
+    schedule: Sequence[datetime] | None = None,
+    period: Period = Period(),
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """Run the service at each time of a schedule, and count what each run added and left.
+
+    By default there are three runs, 90 minutes apart, of which the last finds the feed dead.
+    """
+    data = Dataset(spark, folder)
+    store = new_store(spark, **exported_tables(data))
+    # Messages are delivered by arrival time, which need not agree with seq to the microsecond.
+    settings = ServiceSettings(
+        store.root.uri, limits=limits, sweeps_after=period.start, accept_disorder=True
+    )
+    schedule = sorted(set(schedule or (period.start + run * RUN_INTERVAL for run in (1, 2, 3))))
+    states, waiting = [materialize(service_totals(store.snapshot()))], data.messages
+    with Scratch(spark) as scratch:
+        inbox = Folder(spark, scratch.new_location())
+        for run, run_at in enumerate(schedule):
+            has_arrived = F.col("received_at") <= instant(run_at)
+            waiting.where(has_arrived).write.parquet(inbox / str(run))
+            waiting = data.messages.where(~has_arrived)
+            MonitoringService(DropFolder(inbox.uri).stream(spark), settings).run_once(run_at)
+            totals = service_totals(store.snapshot()).withColumn("run_at", instant(run_at))
+            states.append(materialize(totals))
+
+    def added(total: str) -> Column:
+        return (F.col(total) - F.lag(total).over(Window.orderBy("run_at"))).alias(total)
+
+    runs = stack(states).select(
+        "run_at",
+        added("stored_events").alias("new_events"),
+        *map(added, ("rejected_messages", "rule_anomalies", "offline_anomalies")),
+        "active_sensors",
+        "open_anomalies",
+        "flagged_containers",
+    )
+    return runs.where(F.isnotnull("run_at"))
+
+
 def consume_live_topic(
     spark: SparkSession, folder: str, topic: Topic | None = None, limits: Limits = Limits()
 ) -> DataFrame:
@@ -186,9 +235,8 @@ def stream_gold_refresh(
     store, replica = new_store(spark, **exported_tables(data)), new_store(spark)
 
     def replayed_time(snapshot: Snapshot) -> datetime | None:
-        arrivals = snapshot.read(SENSOR_EVENTS).where(F.col("processed_at") < instant(period.end))
-        latest = arrivals.agg(F.max(F.unix_micros("processed_at"))).first()[0]
-        return None if latest is None else from_micros(latest)
+        latest = latest_arrival(snapshot)
+        return latest and min(latest, period.end - MICROSECOND)
 
     gold = GoldRefresher(store, replica)
     timer = gold.start(clock=replayed_time)

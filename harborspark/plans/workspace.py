@@ -1,5 +1,6 @@
 """What the plans share: the period of a dataset, and stores and states made from its tables."""
 
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -31,13 +32,18 @@ def new_store(spark: SparkSession, **contents: DataFrame) -> Store:
     return store
 
 
+def new_prefix() -> str:
+    """A prefix under which one run publishes its store, so that runs do not take each other's names."""
+    return f"run_{uuid.uuid4().hex[:12]}_"
+
+
 def exported_tables(data: Dataset) -> dict[str, DataFrame]:
     """The four tables that a dataset holds of the store it was exported from."""
     return {name: getattr(data, name) for name in ("sensors", "containers", "vessels", "anomalies")}
 
 
 def exported_port(data: Dataset) -> PortState:
-    """The state at the time of the export. Its events are not part of a dataset."""
+    """The state at the time of the export, without its events."""
     return PortState(
         sensors=data.sensors,
         containers=data.containers,

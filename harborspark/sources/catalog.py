@@ -1,17 +1,26 @@
-"""Give the monitoring tables and their views names that SQL clients can query."""
+"""Give the monitoring tables and their views names that SQL clients can query.
 
+One global view holds all five tables of one commit, and is replaced after every commit. The ten
+published names are defined over it once. A query looks it up once, and so never sees half a commit.
+The optimizer removes the tables that a name does not use.
+"""
+
+import threading
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from harborspark.functions.time import to_micros
 from harborspark.operators.port import PortState
 from harborspark.operators.views import VIEWS, at_time
+from harborspark.scaling.frames import stack
 from harborspark.settings import LookBacks
-from harborspark.sources.store import Snapshot
-from harborspark.tables import MONITORING_TABLES
+from harborspark.sources.store import Snapshot, Store
+from harborspark.tables import MONITORING_TABLES, RESOLUTIONS
 
 AS_OF_VARIABLE = "monitoring_as_of"
+_STORED = (*MONITORING_TABLES, RESOLUTIONS)
 
 
 def read_port(snapshot: Snapshot) -> PortState:
@@ -19,29 +28,74 @@ def read_port(snapshot: Snapshot) -> PortState:
     return PortState(**{table.name: snapshot.read(table) for table in MONITORING_TABLES})
 
 
+class Publication:
+    """The five tables and five views of a store, as ``global_temp.<prefix><name>``."""
+
+    KINDS = {table.name: "table" for table in MONITORING_TABLES} | dict.fromkeys(VIEWS, "view")
+
+    def __init__(self, store: Store, look_backs: LookBacks, prefix: str):
+        self._store, self._look_backs, self._prefix = store, look_backs, prefix
+        self._state = f"{prefix}monitoring_tables"
+        self._shown = Snapshot(store, version=-1)
+        self._showing = threading.Lock()
+        store.follow(self._state, self._show)
+
+    def share(self, as_of: datetime | None = None) -> None:
+        """Define the global names, looking back from ``as_of`` or else from each query's time."""
+        now = "current_timestamp()" if as_of is None else f"timestamp_micros({to_micros(as_of)})"
+        for name, query in self._definitions(now).items():
+            view = f"GLOBAL TEMPORARY VIEW {self._prefix}{name}"
+            self._store.spark.sql(f"CREATE OR REPLACE {view} AS {query}")
+
+    def attach(self, session: SparkSession, as_of: datetime | None = None) -> None:
+        """Give a session of this application the plain names, with a time of its own."""
+        set_as_of(session, as_of)
+        now = f"coalesce({AS_OF_VARIABLE}, current_timestamp())"
+        for name, query in self._definitions(now).items():
+            session.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+
+    def refresh(self) -> None:
+        """Catch up with other processes. This one's commits show as soon as they are made."""
+        self._show(self._store.snapshot())
+
+    def _show(self, snapshot: Snapshot) -> None:
+        with self._showing:
+            shown = self._shown
+            moved = any(snapshot.folders(table) != shown.folders(table) for table in _STORED)
+            if snapshot.version > shown.version and (moved or shown.version < 0):
+                tables = vars(read_port(snapshot)).items()
+                stacked = stack(rows.withColumn("table_name", F.lit(name)) for name, rows in tables)
+                stacked.createOrReplaceGlobalTempView(self._state)
+                self._shown = snapshot
+
+    def _definitions(self, now: str) -> dict[str, str]:
+        tables = {
+            table.name: f"(SELECT {', '.join(table.columns)} FROM port WHERE table_name = '{table.name}')"
+            for table in MONITORING_TABLES
+        }
+        views = {
+            name: f"({at_time(view, now, self._look_backs).format(**tables)})"
+            for name, view in VIEWS.items()
+        }
+        port = f"WITH port AS (SELECT * FROM global_temp.{self._state})"
+        return {name: f"{port} SELECT * FROM {query}" for name, query in (tables | views).items()}
+
+
 def publish(
-    snapshot: Snapshot, as_of: datetime | None = None, look_backs: LookBacks = LookBacks()
-) -> dict[str, str]:
-    """Publish the five tables and five views in the session, and return each name's kind."""
-    spark = snapshot.store.spark
-    publish_tables(snapshot)
-    set_as_of(spark, as_of)
-    names = {table.name: table.name for table in MONITORING_TABLES}
-    now = f"coalesce({AS_OF_VARIABLE}, current_timestamp())"
-    for name, view in VIEWS.items():
-        query = at_time(view, now, look_backs).format(**names)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
-    return dict.fromkeys(names, "table") | dict.fromkeys(VIEWS, "view")
-
-
-def publish_tables(snapshot: Snapshot) -> None:
-    """Point the table names at ``snapshot``. The views read the tables by name, and so follow."""
-    for table in MONITORING_TABLES:
-        snapshot.read(table).createOrReplaceTempView(table.name)
+    store: Store, as_of: datetime | None = None, look_backs: LookBacks = LookBacks(), prefix: str = ""
+) -> Publication:
+    """Publish a store to all sessions of the application, and under plain names to its own.
+
+    The names follow every commit from then on. ``prefix`` keeps several stores apart.
+    """
+    publication = Publication(store, look_backs, prefix)
+    publication.share(as_of)
+    publication.attach(store.spark, as_of)
+    return publication
 
 
 def set_as_of(spark: SparkSession, as_of: datetime | None) -> None:
-    """Set the time from which the views look back; ``None`` means the time of each query.
+    """Set the time from which a session's views look back; ``None`` means each query's time.
 
     SQL clients do the same with ``SET VARIABLE monitoring_as_of = ...``.
     """

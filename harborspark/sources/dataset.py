@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harborspark import tables
 from harborspark.scaling.frames import spread
+from harborspark.session import DUPLICATE_KEYS_SETTING
 from harborspark.tables import Table
 
 
 def _declared(table: Table) -> cached_property:
-    return cached_property(lambda self: self.spark.read.schema(table.ddl).parquet(self.path(table)))
+    return cached_property(lambda self: self.read(table))
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,6 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    messages = _declared(tables.RAW_MESSAGES)
     readings = _declared(tables.SENSOR_READINGS)
     resolution_requests = _declared(tables.RESOLUTION_REQUESTS)
     sensor_registrations = _declared(tables.SENSOR_REGISTRATIONS)
@@ -30,12 +30,23 @@ class Dataset:
     containers = _declared(tables.CONTAINERS)
     vessels = _declared(tables.VESSELS)
     anomalies = _declared(tables.ANOMALY_EXPORT)
+    stored_events = _declared(tables.EVENT_EXPORT)
+
+    @cached_property
+    def messages(self) -> DataFrame:
+        """The raw messages. Asking for them gives the session the setting that parsing needs."""
+        self.spark.conf.set(DUPLICATE_KEYS_SETTING, "true")
+        return self.read(tables.RAW_MESSAGES)
 
     @cached_property
     def messages_to_parse(self) -> DataFrame:
         """The raw messages, shared among the cores."""
         return spread(self.messages)
 
+    def read(self, table: Table) -> DataFrame:
+        """``table`` with its declared columns."""
+        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+
     def path(self, table: Table) -> str:
         """Where ``table`` lies."""
         return f"{self.folder.rstrip('/')}/{table.name}.parquet"

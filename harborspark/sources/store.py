@@ -10,14 +10,15 @@ visible and can simply run again. No file is ever overwritten.
 """
 
 import json
+import logging
 import threading
 import time
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark import inheritable_thread_target
@@ -31,8 +32,9 @@ from harborspark.tables import Table
 
 COMMITS = "_commits"
 MARKERS_KEPT = 20
-MAX_UPSERT_BATCHES = 8
 PARALLEL_WRITES = 8
+# A Parquet file without rows is smaller than this.
+EMPTY_FILE_BYTES = 4096
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -46,6 +48,10 @@ FORMAT_OPTIONS = {
 FolderFilter = Callable[[str], bool]
 
 _COMMIT_LOCK = threading.Lock()
+# By name: a store's location, and what to call after this process commits to it.
+_FOLLOWERS: dict[str, tuple[str, Callable[["Snapshot"], None]]] = {}
+
+log = logging.getLogger(__name__)
 
 
 def among(*values: object) -> FolderFilter:
@@ -70,12 +76,18 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """All tables as one commit left them, and the notes that jobs keep on their progress."""
+    """All tables as one commit left them, and the notes that jobs keep on their progress.
+
+    ``tables`` gives each folder the version that wrote its newest rows, ``sizes`` its bytes, and
+    ``removals`` gives each table the last version that may have taken rows out of it.
+    """
 
     store: "Store"
-    version: int
-    tables: dict[str, dict[str, int]]
-    notes: dict
+    version: int = 0
+    tables: dict[str, dict[str, int]] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
+    removals: dict[str, int] = field(default_factory=dict)
 
     def folders(
         self, table: Table, where: FolderFilter | None = None, after: int = 0
@@ -87,12 +99,17 @@ class Snapshot:
             if version > after and (where is None or where(folder))
         ]
 
-    def partitions(self, table: Table, after: int = 0) -> list[str]:
-        """The sorted partition values that got rows after version ``after``."""
-        return sorted({_partition_of(folder) for folder in self.folders(table, after=after)})
+    def partitions(self, table: Table, where: FolderFilter | None = None) -> list[str]:
+        """The sorted partition values of the table's folders, or of those that pass ``where``."""
+        return sorted({_partition_of(folder) for folder in self.folders(table, where)})
+
+    def last_change(self, table: Table) -> int:
+        """The last version that changed the table's rows. Merging files changes none."""
+        versions = [self.removals.get(table.name, 0), *self.tables.get(table.name, {}).values()]
+        return max(*versions, self.last_change(table.amendments) if table.amendments else 0)
 
     def read(self, table: Table, where: FolderFilter | None = None, after: int = 0) -> DataFrame:
-        """The table's rows: in the folders that pass ``where``, written after version ``after``.
+        """The table's rows, in the folders that pass ``where`` and got rows after version ``after``.
 
         A table that was never written is empty.
         """
@@ -100,12 +117,21 @@ class Snapshot:
         if not folders:
             return table.empty(self.store.spark)
         if not table.key or len(folders) == 1:
-            return self._scan(table, folders).selectExpr(*table.columns)
+            return self._amended(table, self._scan(table, folders))
         changes = self._scan(table, folders[1:])
         if len(folders) > 2:
             changes = _newest(table, changes)
         return _overlay(table, self._scan(table, folders[:1]), changes).selectExpr(*table.columns)
 
+    def changes(self, table: Table, after: int) -> DataFrame:
+        """The rows written or amended after version ``after``, and those since merged with them."""
+        written, amendments = self.read(table, after=after), table.amendments
+        if not (amendments and self.folders(amendments, after=after)):
+            return written
+        older = self.read(table, lambda folder: self.tables[table.name][folder] <= after)
+        amended = self.read(amendments, after=after)
+        return written.unionByName(older.join(amended, list(amendments.key), "left_semi"))
+
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows of a keyed table whose key occurs in ``keys``.
 
@@ -118,6 +144,14 @@ class Snapshot:
         rows = self._scan(table, folders).join(wanted, list(table.key), "left_semi")
         return (_newest(table, rows) if len(folders) > 1 else rows).selectExpr(*table.columns)
 
+    def _amended(self, table: Table, rows: DataFrame) -> DataFrame:
+        if (amendments := table.amendments) and self.folders(amendments):
+            newer = self.read(amendments).select(*amendments.key, F.struct("*").alias("_newer"))
+            names = (name for name in amendments.columns if name not in amendments.key)
+            values = {name: F.coalesce(f"_newer.{name}", name) for name in names}
+            rows = rows.join(newer, list(amendments.key), "left").withColumns(values)
+        return rows.selectExpr(*table.columns)
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         root = self.store.root
         return (
@@ -132,7 +166,8 @@ class Snapshot:
 class _Write:
     table: Table
     replaced: list[str]
-    added: Future
+    added: Future[dict[str, int]]
+    is_merge: bool = False
 
 
 class Transaction:
@@ -147,55 +182,75 @@ class Transaction:
         self._label = label
         self._pool = pool
 
-    def clear(self, table: Table) -> None:
-        """Leave the table in existence, but without the rows that it had when this began."""
-        self.writes.append(_Write(table, self.before.folders(table), added=self._pool.submit(list)))
+    def clear(self, table: Table, where: FolderFilter | None = None) -> None:
+        """Leave the table in existence, but without its folders, or those that pass ``where``."""
+        self.writes.append(_Write(table, self.before.folders(table, where), self._pool.submit(dict)))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows."""
-        self._start(table, rows, replaced=[])
+    def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows, in a folder named with ``label`` or the job's. No rows add no folder."""
+        self._start(table, rows, replaced=[], label=label)
 
     def replace(self, table: Table, rows: DataFrame, where: FolderFilter | None = None) -> None:
         """Put ``rows`` in place of the table, or of its folders that pass ``where``."""
         self._start(table, rows, replaced=self.before.folders(table, where))
+        if table.amendments and where is None:
+            self.clear(table.amendments)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or overwrite rows by key.
+        """Insert or overwrite rows by key. Only these rows are written."""
+        self.append(table, rows)
 
-        Only these rows are written. Every few upserts the table is rewritten whole, so that a
-        reader never has many to merge.
-        """
-        if len(self.before.folders(table)) <= MAX_UPSERT_BATCHES:
-            self.append(table, rows)
-        else:
-            changes = self.scratch.keep(table.conform(rows))
-            self.replace(table, _overlay(table, self.before.read(table), changes))
+    def merge(self, table: Table, rows: DataFrame, folders: Sequence[str]) -> None:
+        """Put ``rows`` in place of the ``folders`` that they came from, as no change to the table.
 
-    def _start(self, table: Table, rows: DataFrame, replaced: list[str]) -> None:
+        A merge collides with no upsert. For a keyed table the folders must be consecutive.
+        """
+        self._start(table, rows, list(folders), is_merge=True)
+
+    def _start(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replaced: list[str],
+        label: str | None = None,
+        is_merge: bool = False,
+    ) -> None:
+        # Upserts win in the order of their names, so a merge takes the number of its newest folder.
+        number = max(map(_number_of, replaced)) if is_merge else self.before.version + 1
+        batch = f"{table.name}/batch={number:010d}-{label or self._label}-{uuid.uuid4().hex[:8]}"
+        self.batches.append(batch)
         write = inheritable_thread_target(self.before.store.spark)(self._write)
-        self.writes.append(_Write(table, replaced, self._pool.submit(write, table, rows)))
+        added = self._pool.submit(write, table, rows, batch)
+        self.writes.append(_Write(table, replaced, added, is_merge))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, batch: str) -> dict[str, int]:
+        """Write one batch, and return the sizes of its folders that have rows."""
         root = self.before.store.root
-        name = f"{self.before.version + 1:010d}-{self._label}-{uuid.uuid4().hex[:8]}"
-        batch = f"{table.name}/batch={name}"
-        self.batches.append(batch)
         partitioning = [table.partition] if table.partition else []
         rows = table.conform(rows)
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
-        writer = rows.write.format(table.file_format).options(**FORMAT_OPTIONS[table.file_format])
-        writer.partitionBy(*partitioning).save(root / batch)
-        if not partitioning:
-            return [batch]
-        return [f"{batch}/{entry}" for entry in root.names(batch) if "=" in entry]
+            rows = rows.sortWithinPartitions(*partitioning, *map(F.expr, table.sort_by))
+        filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.searched_by}
+        writer = rows.write.format(table.file_format).partitionBy(*partitioning)
+        writer.options(**FORMAT_OPTIONS[table.file_format], **filters).save(root / batch)
+
+        if partitioning:
+            folders = (f"{batch}/{entry}" for entry in root.names(batch) if "=" in entry)
+            sizes = {folder: root.size(folder) for folder in folders}
+        else:
+            sizes = {batch: root.size(batch)}
+            if sizes[batch] < EMPTY_FILE_BYTES and self.before._scan(table, [batch]).isEmpty():
+                sizes = {}
+        if not sizes:
+            root.discard(batch)
+        return sizes
 
 
 class Store:
     """The tables under ``location``.
 
-    This object removes only files that it wrote itself: those of a block that failed, and those
-    that a later commit superseded, once ``retention`` has given running readers time to finish.
+    This object removes only files that it wrote itself: those of a block that failed or lost a
+    race, and those that a later commit superseded, once ``retention`` has let readers finish.
     """
 
     def __init__(
@@ -212,13 +267,22 @@ class Store:
         """The newest committed state."""
         marker = self.root.last_name(f"{COMMITS}/*.json")
         if marker is None:
-            return Snapshot(self, version=0, tables={}, notes={})
+            return Snapshot(self)
         return Snapshot(self, **json.loads(self.root.read_text(f"{COMMITS}/{marker}")))
 
     def read(self, table: Table) -> DataFrame:
         """A table as it stands. To read several consistently, take one :meth:`snapshot`."""
         return self.snapshot().read(table)
 
+    def follow(self, name: str, follower: Callable[[Snapshot], None]) -> None:
+        """Call ``follower`` now and after each commit that this process makes to this location.
+
+        It takes the place of an earlier follower of the same ``name``.
+        """
+        with _COMMIT_LOCK:
+            follower(self.snapshot())
+            _FOLLOWERS[name] = self.root.uri, follower
+
     @contextmanager
     def transaction(self, label: str) -> Iterator[Transaction]:
         """Commit the block's changes at its end, or none of them if it raises.
@@ -233,14 +297,30 @@ class Store:
                     write.added.result()
             except Exception:
                 pool.shutdown(cancel_futures=True)
-                for batch in transaction.batches:
-                    self.root.discard(batch)
+                self._discard(transaction)
                 raise
         if transaction.writes or transaction.notes:
             with _COMMIT_LOCK:
-                self._commit(transaction)
+                try:
+                    self._commit(transaction)
+                except ConcurrentChange:
+                    self._discard(transaction)
+                    raise
+                self._tell_followers()
                 self._tidy(transaction)
 
+    def _discard(self, transaction: Transaction) -> None:
+        for batch in transaction.batches:
+            self.root.discard(batch)
+
+    def _tell_followers(self) -> None:
+        for name, (location, follower) in _FOLLOWERS.items():
+            if location == self.root.uri:
+                try:
+                    follower(self.snapshot())
+                except Exception:
+                    log.exception("%s could not follow a commit, and will try at the next", name)
+
     def _commit(self, transaction: Transaction) -> None:
         while True:
             marker = _next_marker(self.snapshot(), transaction)
@@ -262,7 +342,11 @@ class Store:
             self._own_folders.difference_update(superseded)
             self._own_folders.update(write.added.result())
         while self._own_superseded and now - self._own_superseded[0][0] >= self._retention:
-            self.root.discard(self._own_superseded.popleft()[1])
+            folder = self._own_superseded.popleft()[1]
+            batch = "/".join(folder.split("/")[:2])
+            self.root.discard(folder)
+            if not any("=" in name for name in self.root.names(batch)):
+                self.root.discard(batch)
         while len(self._own_markers) > MARKERS_KEPT:
             self.root.discard(self._own_markers.popleft())
 
@@ -273,16 +357,35 @@ def _next_marker(newest: Snapshot, transaction: Transaction) -> dict:
     for note in transaction.notes:
         if newest.notes.get(note) != before.notes.get(note):
             raise ConcurrentChange(f"another job has advanced {note}")
-    tables = {name: dict(folders) for name, folders in newest.tables.items()}
+    tables, sizes, removals = dict(newest.tables), dict(newest.sizes), dict(newest.removals)
     for write in transaction.writes:
-        folders = tables.setdefault(write.table.name, {})
-        rows_moved = write.table.key and newest.folders(write.table) != before.folders(write.table)
-        if rows_moved or not folders.keys() >= set(write.replaced):
-            raise ConcurrentChange(f"another job has changed {write.table.name}")
-        for folder in write.replaced:
-            del folders[folder]
-        folders.update(dict.fromkeys(write.added.result(), version))
-    return {"version": version, "tables": tables, "notes": newest.notes | transaction.notes}
+        table, added = write.table, write.added.result()
+        folders = dict(tables.get(table.name, {}))
+        rows_moved = table.key and newest.last_change(table) != before.last_change(table)
+        if (rows_moved and not write.is_merge) or not folders.keys() >= set(write.replaced):
+            raise ConcurrentChange(f"another job has changed {table.name}")
+        replaced_versions = [folders.pop(folder) for folder in write.replaced]
+        folders |= dict.fromkeys(added, max(replaced_versions) if write.is_merge else version)
+        tables[table.name] = dict(sorted(folders.items(), key=lambda entry: entry[1]))
+        sizes |= added
+        if write.replaced and not write.is_merge:
+            removals[table.name] = version
+    return {
+        "version": version,
+        "tables": tables,
+        "notes": newest.notes | transaction.notes,
+        "sizes": {folder: sizes.get(folder, 0) for folders in tables.values() for folder in folders},
+        "removals": removals,
+    }
+
+
+def batch_id(folder: str) -> str:
+    """The part of a folder's name that no other batch of its table has."""
+    return f"{_number_of(folder)}.{folder.split('/')[1].rpartition('-')[2]}"
+
+
+def _number_of(folder: str) -> int:
+    return int(folder.partition("batch=")[2].partition("-")[0])
 
 
 def _partition_of(folder: str) -> str:

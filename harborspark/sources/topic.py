@@ -44,17 +44,19 @@ class Topic:
 
 @dataclass(frozen=True)
 class DropFolder:
-    """A folder of files with the columns of the raw message table, which appear in order."""
+    """A folder of files with the columns of the raw message table.
+
+    A batch takes all files that have appeared, so it never parts the files of one delivery. Write a
+    delivery elsewhere and move its folder in. Deliveries must come in the order of their ``seq``.
+    """
 
     location: str
     file_format: str = "parquet"
-    max_batch_files: int = 1000
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The folder's messages."""
         reader = spark.readStream.format(self.file_format).schema(RAW_MESSAGES.ddl)
-        options = {"maxFilesPerTrigger": self.max_batch_files, "recursiveFileLookup": True}
-        return reader.options(**options).load(self.location)
+        return reader.option("recursiveFileLookup", True).load(self.location)
 
 
 def decode_records(records: DataFrame) -> DataFrame:

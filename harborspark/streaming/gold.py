@@ -3,11 +3,13 @@
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
-from harborspark.jobs.lake import append_gold, lake_days, replicate_day
+from harborspark.functions.time import as_utc
+from harborspark.jobs.lake import lake_days, replicate_day
+from harborspark.operators.kpis import gold_document
 from harborspark.settings import LookBacks
-from harborspark.sources.catalog import read_port
-from harborspark.sources.store import Snapshot, Store
+from harborspark.sources.store import Snapshot, Store, between
 from harborspark.streaming.runner import Timer
+from harborspark.tables import GOLD, SENSOR_EVENTS, SENSORS, TOTALS
 
 GOLD_INTERVAL = timedelta(seconds=10)
 
@@ -20,7 +22,10 @@ def wall_clock(_: Snapshot) -> datetime:
 
 
 class GoldRefresher:
-    """Appends one gold document per refresh, each from a single commit of ``store``."""
+    """Appends one gold document per refresh, each from a single commit of ``store``.
+
+    A refresh reads the sensors, the events of its look-back and the store's running totals.
+    """
 
     def __init__(
         self, store: Store, replica: Store | None = None, look_backs: LookBacks = LookBacks()
@@ -28,13 +33,19 @@ class GoldRefresher:
         self._store = store
         self._replica = replica
         self._look_backs = look_backs
-        self._replicated_version = 0
+        self._replicated: Snapshot | None = None
 
     def refresh(self, clock: Clock = wall_clock) -> None:
         """Append a document dated by ``clock``, unless that gives no time, and replicate."""
         snapshot = self._store.snapshot()
         if as_of := clock(snapshot):
-            append_gold(self._store, read_port(snapshot), as_of, self._look_backs)
+            first_month = (as_utc(as_of) - self._look_backs.zone_stats).isoformat()[:7]
+            events = snapshot.read(SENSOR_EVENTS, between(first_month, "9999-12"))
+            document = gold_document(
+                snapshot.read(SENSORS), events, snapshot.read(TOTALS), as_of, self._look_backs
+            )
+            with self._store.transaction("gold") as change:
+                change.append(GOLD, document)
             if self._replica:
                 self._replicate()
 
@@ -47,7 +58,7 @@ class GoldRefresher:
         lake = self._store.snapshot()
         outcomes = [
             replicate_day(lake, self._replica, day, only_additions=True)
-            for day in lake_days(lake, after=self._replicated_version)
+            for day in lake_days(lake, since=self._replicated)
         ]
         if not any("failed" in outcome.values() for outcome in outcomes):
-            self._replicated_version = lake.version
+            self._replicated = lake

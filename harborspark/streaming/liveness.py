@@ -7,17 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from harborspark.functions.time import as_utc, from_micros, round_down, to_micros
+from harborspark.functions.time import (
+    MICROSECOND,
+    as_utc,
+    from_micros,
+    instant,
+    round_down,
+    to_micros,
+    utc_hour,
+)
 from harborspark.jobs import steps
 from harborspark.operators import liveness
 from harborspark.operators.alerts import AlertWording
 from harborspark.operators.state import merge_sensors
+from harborspark.scaling.frames import stack
 from harborspark.settings import Limits
-from harborspark.sources.store import Snapshot, Store, Transaction
+from harborspark.sources.store import Snapshot, Store, Transaction, between
 from harborspark.streaming.runner import commit_batches
-from harborspark.tables import ANOMALIES, SENSOR_READINGS, SENSORS
+from harborspark.tables import ANOMALIES, EARLY_READINGS, SENSOR_READINGS, SENSORS
 
 SWEPT_UNTIL = "swept_until"
+# For each broker partition, its first and its latest arrival.
+ARRIVALS = "arrivals"
 
 
 def swept_until(snapshot: Snapshot) -> datetime | None:
@@ -30,44 +41,59 @@ def swept_until(snapshot: Snapshot) -> datetime | None:
 class SensorWatch:
     """Keeps the sensor table current and runs each sweep once, as the arrival clock passes it.
 
-    Because the clock is ``received_at``, working off an ordered backlog gives the same anomalies as
-    having kept up. Sweeps begin after ``start``, by default the first arrival, and stop at ``end``.
+    Because the clock is ``received_at``, working off a backlog gives the same anomalies as having
+    kept up. Sweeps begin after ``start``, by default the first arrival, and stop at ``end``.
+
+    Of several broker partitions, the one furthest behind sets the clock, whether or not a batch has
+    messages from it. Readings ahead of the clock wait in a table until it reaches them. A quiet
+    partition thus delays the sweeps until :meth:`sweep_through` is called, and loses none. With
+    ``partitions``, the clock also waits for those of that many that have not been heard from yet.
     """
 
     limits: Limits = Limits()
     start: datetime | None = None
     end: datetime | None = None
     wording: AlertWording = AlertWording()
+    partitions: int = 1
 
     def hear(self, change: Transaction, readings: DataFrame, arrivals: DataFrame) -> DataFrame:
         """Apply a batch of readings, and return the offline anomalies that have become certain.
 
         ``arrivals`` is all that the batch holds, since even a rejected message moves the clock. A
-        sweep at the very time of the last arrival waits, as more of that instant may follow. Of
-        several broker partitions, the one furthest behind sets the clock, so that its sensors are
-        not taken for silent while their messages are still unread.
+        sweep at the very time of the last arrival waits, as more of that instant may follow.
         """
-        clock = F.unix_micros("received_at") - 1
-        feeds = arrivals.groupBy([name for name in arrivals.columns if name == "partition"])
-        spans = feeds.agg(F.min(clock).alias("first"), F.max(clock).alias("last"))
-        first, last = spans.agg(F.min("first"), F.min("last")).first()
-        if first is None:
+        partition = F.col("partition") if "partition" in arrivals.columns else F.lit(0)
+        clock = F.unix_micros("received_at")
+        heard = arrivals.groupBy(partition.cast("string")).agg(F.min(clock), F.max(clock)).collect()
+        if not heard:
+            return ANOMALIES.empty(readings.sparkSession)
+        spans = change.notes[ARRIVALS] = dict(change.before.notes.get(ARRIVALS, {}))
+        for name, *times in heard:
+            times += spans.get(name, [])
+            spans[name] = [min(times), max(times)]
+        if len(spans) < self.partitions:
+            change.append(EARLY_READINGS, self._waiting(readings))
             return ANOMALIES.empty(readings.sparkSession)
-        return self._advance(change, readings, from_micros(first), from_micros(last))
+        return self._advance(change, readings, from_micros(min(map(max, spans.values())) - 1))
 
     def sweep_through(self, store: Store, until: datetime) -> None:
         """Run the sweeps up to ``until``, once it is known that nothing more arrived by then."""
         with store.transaction("sweep") as change:
             done = swept_until(change.before)
             if done is None or done < round_down(until, self.limits.sweep_period):
-                offline = self._advance(change, SENSOR_READINGS.empty(store.spark), until, until)
+                offline = self._advance(change, SENSOR_READINGS.empty(store.spark), until)
                 steps.raise_anomalies(change, offline, self.limits, self.wording)
 
-    def _advance(
-        self, change: Transaction, readings: DataFrame, since: datetime, until: datetime
-    ) -> DataFrame:
+    def _advance(self, change: Transaction, readings: DataFrame, until: datetime) -> DataFrame:
+        spans = (change.before.notes | change.notes).get(ARRIVALS, {}).values()
+        arrivals = [from_micros(micros) for span in spans for micros in span]
+        since = min(arrivals) - MICROSECOND if arrivals else until
         after = as_utc(swept_until(change.before) or self.start or since)
         until = max(after, min(as_utc(until), as_utc(self.end or until)))
+        newest = max([until, *arrivals])
+        is_over = self.end is not None and until >= as_utc(self.end)
+        readings = self._due(change, readings, newest if is_over else until + MICROSECOND, newest)
+
         sensors = change.before.read(SENSORS)
         states = liveness.replay_sweeps(sensors, readings, after, until, self.limits)
         states = change.scratch.keep(states)
@@ -77,6 +103,22 @@ class SensorWatch:
         change.notes[SWEPT_UNTIL] = to_micros(until)
         return liveness.offline_anomalies(states, self.limits)
 
+    def _due(
+        self, change: Transaction, readings: DataFrame, clock: datetime, newest: datetime
+    ) -> DataFrame:
+        """The new and the waiting readings that arrived by ``clock``. The others are left waiting."""
+        hours = between("", clock.isoformat()[:13])
+        if newest <= clock and not change.before.folders(EARLY_READINGS, hours):
+            return readings
+        known = stack([change.before.read(EARLY_READINGS, hours), self._waiting(readings)])
+        is_due = F.col("received_at") <= instant(clock)
+        change.replace(EARLY_READINGS, known.where(~is_due), hours)
+        return known.where(is_due)
+
+    def _waiting(self, readings: DataFrame) -> DataFrame:
+        needed = liveness.readings_that_sweeps_see(readings, self.limits)
+        return needed.withColumn("arrival_hour", utc_hour("received_at"))
+
 
 def start_liveness(
     readings: DataFrame,

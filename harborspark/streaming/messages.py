@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from harborspark.jobs import steps
@@ -17,6 +18,10 @@ from harborspark.tables import ACCEPTED
 LAST_SEQ = "last_seq"
 
 
+class OutOfOrder(RuntimeError):
+    """Messages came after others with a higher ``seq``, so results would depend on the batches."""
+
+
 def start_lake_ingest(
     messages: DataFrame, store: Store, interval: timedelta | None = None
 ) -> StreamingQuery:
@@ -44,11 +49,21 @@ def start_message_processing(
     return commit_batches(messages, store, "process", apply, interval)
 
 
-def screen_batch(change: Transaction, batch: DataFrame) -> DataFrame:
-    """Screen one micro-batch, first numbering its messages if they come from a broker."""
+def screen_batch(change: Transaction, batch: DataFrame, accept_disorder: bool = False) -> DataFrame:
+    """Screen one micro-batch, first numbering its messages if they come from a broker.
+
+    Numbered messages must follow those already committed. With ``accept_disorder`` those that do
+    not are taken as late arrivals.
+    """
+    last_seq = change.before.notes.get(LAST_SEQ)
     if "seq" not in batch.columns:
         records = change.scratch.keep(batch)
-        last_seq = change.before.notes.get(LAST_SEQ, 0)
-        change.notes[LAST_SEQ] = last_seq + records.count()
-        return steps.screen(change, topic.number(records, last_seq))
+        change.notes[LAST_SEQ] = (last_seq or 0) + records.count()
+        return steps.screen(change, topic.number(records, last_seq or 0))
+
+    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+    if highest is not None:
+        if last_seq is not None and lowest <= last_seq and not accept_disorder:
+            raise OutOfOrder(f"seq {lowest} came after {last_seq}; deliver files whole and in order")
+        change.notes[LAST_SEQ] = highest if last_seq is None else max(highest, last_seq)
     return steps.screen(change, spread(batch))

@@ -5,18 +5,28 @@ with their handling of hot keys, do the work, and the state can be queried like
 stream has a watermark, since a reading counts however late it is.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from harborspark.functions.time import from_micros
 from harborspark.jobs import steps
 from harborspark.operators.events import with_event_month
 from harborspark.operators.rules import rule_anomalies
 from harborspark.settings import Limits
-from harborspark.sources.store import Store, Transaction
+from harborspark.sources.store import Snapshot, Store, Transaction
 from harborspark.streaming.runner import commit_batches
-from harborspark.tables import ANOMALIES, READING_ARCHIVE
+from harborspark.tables import READING_ARCHIVE
+
+LATEST_ARRIVAL = "latest_arrival"
+
+
+def latest_arrival(snapshot: Snapshot) -> datetime | None:
+    """The latest arrival that :func:`start_reading_processing` has committed to this store."""
+    micros = snapshot.notes.get(LATEST_ARRIVAL)
+    return None if micros is None else from_micros(micros)
 
 
 def start_archiving(
@@ -47,7 +57,7 @@ def start_anomaly_detection(
     """Raise anomalies as readings arrive. This also tracks the containers, for their positions."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        change.append(ANOMALIES, rule_anomalies(steps.assess(change, batch, limits), limits))
+        steps.store_anomalies(change, rule_anomalies(steps.assess(change, batch, limits), limits))
 
     return commit_batches(readings, store, "detect", apply, interval)
 
@@ -59,5 +69,8 @@ def start_reading_processing(
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         steps.apply_readings(change, batch, limits)
+        so_far = F.lit(change.before.notes.get(LATEST_ARRIVAL))
+        latest = F.greatest(F.max(F.unix_micros("received_at")), so_far)
+        change.notes[LATEST_ARRIVAL] = batch.agg(latest).first()[0]
 
     return commit_batches(readings, store, "readings", apply, interval)

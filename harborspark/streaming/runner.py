@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from harborspark.jobs.compaction import tidy
 from harborspark.session import configured
 from harborspark.sources.scratch import Scratch
 from harborspark.sources.store import ConcurrentChange, Store, Transaction
@@ -26,6 +27,7 @@ def commit_batches(
     apply: Callable[[Transaction, DataFrame], None],
     interval: timedelta | None = None,
     guard: AbstractContextManager = nullcontext(),
+    merges_files: bool = True,
 ) -> StreamingQuery:
     """Start a query that calls ``apply`` for each micro-batch, in a transaction of its own.
 
@@ -33,8 +35,20 @@ def commit_batches(
     before recording it as done, and such a batch is then recognised and skipped. A batch that
     collides with another job is redone on top of that job's result. ``name`` must be unique within
     the store. ``guard`` is held while a batch is applied.
+
+    A batch writes only its own rows. With ``merges_files``, the tables' small folders are merged in
+    commits of their own: beside the batches if the query has an ``interval``, else between them.
     """
     note = f"last_batch/{name}"
+    merging = threading.Lock()
+
+    def merge_files(tables: set[Table]) -> None:
+        try:
+            tidy(store, tables)
+        except Exception:
+            log.exception("merging small files failed and will be tried again after the next batch")
+        finally:
+            merging.release()
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         with guard, store.transaction(name) as change:
@@ -47,6 +61,12 @@ def commit_batches(
                 batch.write.format("noop").mode("append").save()
             else:
                 raise RuntimeError(f"the checkpoint of {name} is older than the store")
+        if merges_files and merging.acquire(blocking=False):
+            written = {write.table for write in change.writes}
+            if interval is None:
+                merge_files(written)
+            else:
+                threading.Thread(target=merge_files, args=[written], daemon=True).start()
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         for _ in range(CONFLICT_RETRIES):

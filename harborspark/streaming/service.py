@@ -1,5 +1,6 @@
 """The whole monitoring service behind one entry point."""
 
+import json
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,10 +9,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from harborspark import tables
 from harborspark.functions.time import round_down
 from harborspark.jobs import steps
 from harborspark.jobs.anomalies import dispatch_alerts
-from harborspark.jobs.compaction import merge_small_batches
+from harborspark.jobs.compaction import FOLDERS_PER_MERGE, tidy
 from harborspark.operators.alerts import AlertChannel, AlertWording
 from harborspark.operators.validation import accepted_readings
 from harborspark.settings import Limits, LookBacks
@@ -20,9 +22,18 @@ from harborspark.streaming.gold import GOLD_INTERVAL, GoldRefresher
 from harborspark.streaming.liveness import SensorWatch, swept_until
 from harborspark.streaming.messages import screen_batch
 from harborspark.streaming.runner import Timer, commit_batches
-from harborspark.tables import ANOMALIES, LAKE_TIERS, QUARANTINE, SENSOR_EVENTS
 
 POLL_SECONDS = 0.5
+GROWING_TABLES = (
+    *tables.MONITORING_TABLES,
+    *tables.LAKE_TIERS,
+    tables.QUARANTINE,
+    tables.RESOLUTIONS,
+    tables.REFUSED_REQUESTS,
+    tables.TOTALS,
+    tables.EARLY_READINGS,
+    tables.DELIVERY_LOG,
+)
 
 
 @dataclass(frozen=True)
@@ -31,7 +42,9 @@ class ServiceSettings:
 
     ``sweeps_after`` and ``sweeps_until`` confine the sweeps to a period, for replays.
     ``arrival_grace`` is how long a message may take from its arrival stamp to being seen by Spark;
-    sweeps by the wall clock stay that far behind it.
+    sweeps by the wall clock stay that far behind it. ``partitions`` is the number of broker
+    partitions that the sweeps wait for; see :class:`SensorWatch`. ``accept_disorder`` takes files
+    that were delivered out of order as late arrivals, where the service would otherwise stop.
     """
 
     store: str
@@ -44,8 +57,10 @@ class ServiceSettings:
     sweeps_until: datetime | None = None
     batch_interval: timedelta = timedelta(seconds=5)
     gold_interval: timedelta = GOLD_INTERVAL
-    merge_interval: timedelta = timedelta(minutes=5)
+    merge_interval: timedelta = timedelta(minutes=1)
     arrival_grace: timedelta = timedelta(seconds=10)
+    partitions: int = 1
+    accept_disorder: bool = False
 
 
 class MonitoringService:
@@ -53,7 +68,7 @@ class MonitoringService:
 
     Each micro-batch is one commit: bronze, silver, quarantine, events, anomalies, alerts, sensors,
     containers and the sweeps that fell due. Run it live with :meth:`start`, or on a schedule with
-    :meth:`catch_up`. Both resume from wherever either stopped.
+    :meth:`run_once`. Both resume from wherever either stopped.
     """
 
     def __init__(self, messages: DataFrame, settings: ServiceSettings):
@@ -63,7 +78,11 @@ class MonitoringService:
         self._messages = messages
         self._settings = settings
         self._watch = SensorWatch(
-            settings.limits, settings.sweeps_after, settings.sweeps_until, settings.wording
+            settings.limits,
+            settings.sweeps_after,
+            settings.sweeps_until,
+            settings.wording,
+            settings.partitions,
         )
         self._gold = GoldRefresher(self.store, self.replica, settings.look_backs)
         self._sensor_writer = threading.Lock()
@@ -85,14 +104,29 @@ class MonitoringService:
         self._gold.refresh(clock=swept_until)
         self._send_alerts()
 
+    def run_once(self, run_at: datetime | None = None) -> None:
+        """One scheduled run: catch up, sweep through ``run_at`` even on a dead feed, and merge files.
+
+        ``run_at`` is by default the present, less the time that a message may still be under way.
+        """
+        self.catch_up(run_at or datetime.now(UTC) - self._settings.arrival_grace)
+        self.merge_small_files(at_least=2)
+
+    def merge_small_files(self, at_least: int = FOLDERS_PER_MERGE) -> None:
+        """Merge the small folders of every table that the service makes grow."""
+        alerts = self._settings.alerts
+        # An outbox that is being sent empties itself, and merging it meanwhile would repeat alerts.
+        outbox = [] if alerts and alerts.is_configured else [tables.ALERT_OUTBOX]
+        tidy(self.store, [*GROWING_TABLES, *outbox], at_least)
+
     def start(self) -> None:
         """Consume continuously, with timers for a silent feed, gold, small files and alerts."""
         spark, settings = self.store.spark, self._settings
         self._consumer = self._consume(settings.batch_interval)
         self._timers = [
-            Timer(spark, settings.batch_interval, self._sweep_if_idle),
+            Timer(spark, settings.batch_interval, self._sweep_if_caught_up),
             self._gold.start(settings.gold_interval),
-            Timer(spark, settings.merge_interval, self._merge_small_files),
+            Timer(spark, settings.merge_interval, self.merge_small_files),
         ]
         if settings.alerts:
             self._timers.append(Timer(spark, settings.batch_interval, self._send_alerts))
@@ -138,35 +172,46 @@ class MonitoringService:
 
     def _consume(self, interval: timedelta | None) -> StreamingQuery:
         return commit_batches(
-            self._messages, self.store, "service", self._apply, interval, self._sensor_writer
+            self._messages,
+            self.store,
+            "service",
+            self._apply,
+            interval,
+            guard=self._sensor_writer,
+            merges_files=interval is None,
         )
 
     def _apply(self, change: Transaction, batch: DataFrame) -> None:
         limits = self._settings.limits
-        screened = screen_batch(change, batch)
+        screened = screen_batch(change, batch, self._settings.accept_disorder)
         steps.file_in_lake(change, screened)
         readings = accepted_readings(screened)
         broken_rules = steps.record_events(change, readings, limits)
         anomalies = broken_rules.unionByName(self._watch.hear(change, readings, screened))
         steps.raise_anomalies(change, anomalies, limits, self._settings.wording)
 
-    def _sweep_if_idle(self) -> None:
-        """Let the wall clock drive the sweeps while no message arrives to do so."""
+    def _sweep_if_caught_up(self) -> None:
+        """Let the wall clock drive the sweeps past partitions that have nothing left to read."""
         settings = self._settings
-        seen_all_until = datetime.now(UTC) - settings.batch_interval - settings.arrival_grace
-        status = self._consumer.status
-        if status["message"].startswith("Waiting") and not status["isDataAvailable"]:
+        if moment := caught_up_at(self._consumer, settings.batch_interval):
             with self._sensor_writer:
-                self._watch.sweep_through(self.store, seen_all_until)
-
-    def _merge_small_files(self) -> None:
-        for table in (SENSOR_EVENTS, ANOMALIES, QUARANTINE):
-            merge_small_batches(self.store, table)
-        # Rewriting a day of the lake means copying it anew, so the day still being written waits.
-        for tier in LAKE_TIERS:
-            closed_days = self.store.snapshot().partitions(tier)[:-1]
-            merge_small_batches(self.store, tier, closed_days)
+                self._watch.sweep_through(self.store, moment - settings.arrival_grace)
 
     def _send_alerts(self) -> None:
         if self._settings.alerts:
             dispatch_alerts(self.store, self._settings.alerts)
+
+
+def caught_up_at(consumer: StreamingQuery, interval: timedelta) -> datetime | None:
+    """A time by which ``consumer`` is known to have read all that its source then held.
+
+    It is idle, or its last batch ended at the broker's latest offsets of every partition.
+    """
+    last_look, status = datetime.now(UTC) - interval, consumer.status
+    if status["message"].startswith("Waiting") and not status["isDataAvailable"]:
+        return last_look
+    if progress := consumer.lastProgress:
+        report = json.loads(progress.json)
+        if all(source["endOffset"] == source.get("latestOffset") for source in report["sources"]):
+            return datetime.fromisoformat(report["timestamp"])
+    return None

@@ -11,8 +11,11 @@ from pyspark.sql.types import StructType
 class Table:
     """A table's name, columns and layout.
 
-    ``partition`` names the column that its files are grouped by, and ``sort_by`` the order inside
-    a file. A table with a ``key`` holds one row per key and takes upserts.
+    ``partition`` names the column that its files are grouped by, ``sort_by`` gives the order inside
+    a file as SQL expressions, and the ``searched_by`` columns get Parquet's Bloom filters. A table
+    with a ``key`` holds one row per key and takes upserts. One with ``summed_by`` holds changes to
+    counts, which may be added up per group. The rows of the keyed table ``amendments`` override
+    some columns of this one's, so that changing a few rows rewrites no file.
     """
 
     name: str
@@ -20,7 +23,10 @@ class Table:
     file_format: str = "parquet"
     partition: str | None = None
     sort_by: tuple[str, ...] = ()
+    searched_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    summed_by: tuple[str, ...] = ()
+    amendments: "Table | None" = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -90,6 +96,16 @@ ANOMALY_EXPORT = Table(
     resolved_by string, raw_payload string, detected_at timestamp, created_at timestamp""",
 )
 
+EVENT_EXPORT = Table(
+    "stored_events",
+    """seq bigint, event_id string, sensor_id string, container_id string, vessel_id string,
+    zone string, equipment_status string, temperature_celsius decimal(5,2), humidity decimal(5,2),
+    latitude decimal(10,7), longitude decimal(10,7), speed_kmh decimal(7,2),
+    heading_degrees decimal(6,2), battery_level decimal(5,2), signal_strength decimal(7,2),
+    load_percentage decimal(5,2), event_timestamp timestamp, processed_at timestamp,
+    is_anomaly boolean""",
+)
+
 # Lake
 
 _FILED_MESSAGE = f"{RAW_MESSAGES.ddl}, ingest_date date"
@@ -160,6 +176,8 @@ VESSELS = Table(
     key=("vessel_id",),
 )
 
+# Sorted by hour and then by container, so that Parquet's statistics serve both a look-back and the
+# history of one container.
 SENSOR_EVENTS = Table(
     "sensor_events",
     """seq bigint, event_month string, event_id string, sensor_id string, container_id string,
@@ -169,7 +187,14 @@ SENSOR_EVENTS = Table(
     load_percentage decimal(5,2), event_timestamp timestamp, processed_at timestamp,
     is_anomaly boolean, raw_payload string""",
     partition="event_month",
-    sort_by=("event_timestamp",),
+    sort_by=("unix_seconds(event_timestamp) DIV 3600", "container_id"),
+    searched_by=("container_id",),
+)
+
+RESOLUTIONS = Table(
+    "resolutions",
+    "id string, is_resolved boolean, resolved_at timestamp, resolved_by string",
+    key=("id",),
 )
 
 # A rule anomaly has the seq of its reading, and an offline anomaly its sensor's last_seen.
@@ -183,12 +208,29 @@ ANOMALIES = Table(
     created_at timestamp, detected_month string""",
     partition="detected_month",
     sort_by=("detected_at",),
+    amendments=RESOLUTIONS,
 )
 
 MONITORING_TABLES = (SENSORS, CONTAINERS, VESSELS, SENSOR_EVENTS, ANOMALIES)
 
+# Every commit that changes anomalies or containers adds what it changed to these counts.
+TOTALS = Table(
+    "totals",
+    """severity string, count bigint, resolved bigint, total_containers bigint,
+    flagged_containers bigint""",
+    summed_by=("severity",),
+)
+
 # Work queues and logs
 
+# Readings that wait for the sweeps to reach them, while another broker partition is behind.
+EARLY_READINGS = Table(
+    "early_readings",
+    """seq bigint, sensor_id string, zone string, event_timestamp timestamp, received_at timestamp,
+    arrival_hour string""",
+    partition="arrival_hour",
+)
+
 ALERT_OUTBOX = Table(
     "alert_outbox", "anomaly_id string, sensor_id string, anomaly_type string, message string"
 )

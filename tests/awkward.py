@@ -58,7 +58,7 @@ ODD_FIELDS = [
 
 
 def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
-    """Write the nine tables to ``folder``, each in random row order, and return its name."""
+    """Write the ten tables to ``folder``, each in random row order, and return its name."""
     pick = random.Random(seed)
     contents = {
         tables.SENSOR_READINGS: _readings(pick, 2000, minutes=490),
@@ -70,6 +70,7 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
         tables.RESOLUTION_REQUESTS: [_request(pick) for _ in range(150)] * 2,
         tables.SENSOR_REGISTRATIONS: [_sensor_line(pick, number) for number in range(40)],
         tables.VESSEL_REGISTRATIONS: [_vessel_line(pick, number) for number in range(30)],
+        tables.EVENT_EXPORT: [_stored_event(pick, number) for number in range(300)],
     }
     for table, rows in contents.items():
         pick.shuffle(rows)
@@ -154,6 +155,20 @@ def _messages(pick: random.Random) -> list[dict]:
     return rows
 
 
+def _stored_event(pick: random.Random, number: int) -> dict:
+    """Row ids lie among those of the readings, and some times equal theirs."""
+    return {
+        "seq": 21 * number,
+        "event_id": uuid_of(5000 + number),
+        "sensor_id": _skewed(pick, [*SENSORS, "UNKNOWN"]),
+        "container_id": pick.choice([None, "", "XXXU0000000", *CONTAINERS[:3]]),
+        "temperature_celsius": pick.choice([None, Decimal(0), Decimal("85.01")]),
+        "event_timestamp": at(pick.choice([-90_000, -60, -60, -5, 420, *range(470, 480)])),
+        "processed_at": at(-pick.randrange(90)),
+        "is_anomaly": pick.random() < 0.3,
+    }
+
+
 def _stamps() -> dict:
     return {"created_at": at(-9000), "updated_at": at(-100)}
 

@@ -14,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from harborspark.tables import RAW_MESSAGES, SENSOR_READINGS, Table
 
 START = datetime(2026, 5, 31, 22, tzinfo=UTC)
+BROKER_RECORDS = Table(
+    "records", "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+)
 
 
 def at(minutes: float = 0, seconds: float = 0) -> datetime:

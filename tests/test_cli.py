@@ -31,7 +31,7 @@ def test_serve_register_release_sweep_and_query(spark, tmp_path, capsys):
     line = {"line_no": 1, "vessel_id": "NEW", "vessel_name": "Newcomer"}
     frame(spark, tables.VESSEL_REGISTRATIONS, line).write.parquet(vessels)
 
-    main(["serve", root, "--folder", inbox, "--once"])
+    main(["serve", root, "--folder", inbox, "--once", "--at", at(2).isoformat()])
     main(["init", root, "--vessels", vessels])
     main(["release", root, "--max-temperature", "30"])
     main(["sweep", root, "--at", at(10).isoformat()])
@@ -39,7 +39,25 @@ def test_serve_register_release_sweep_and_query(spark, tmp_path, capsys):
     main(["sql", root, "SELECT vessel_name, flagged_containers AS n FROM v_vessel_status"])
 
     assert "|Newcomer   |1  |" in capsys.readouterr().out
+    main(["history", root, "C"])
+    assert "|40.00 " in capsys.readouterr().out
     store = Store(spark, root)
     assert len(store.read(tables.SENSOR_EVENTS).inputFiles()) == 1
     raised = column(store.read(tables.ANOMALIES), "anomaly_type", "detected_at")
     assert raised == ["HIGH_TEMPERATURE", "SENSOR_OFFLINE"]
+
+
+def test_a_scheduled_run_sweeps_a_dead_feed_and_merges_small_files(spark, tmp_path):
+    root, inbox = str(tmp_path / "store"), tmp_path / "inbox"
+    sent, command = messages(spark, payload(), payload()), ["serve", root, "--folder", str(inbox)]
+    for seq in (1, 2):
+        sent.where(sent.seq == seq).write.parquet(str(inbox / str(seq)))
+        main([*command, "--once", "--at", at(seq).isoformat()])
+    store = Store(spark, root)
+    assert store.read(tables.ANOMALIES).isEmpty()
+
+    main([*command, "--once"])
+    assert column(store.read(tables.ANOMALIES), "detected_at") == [at(6)]
+    assert column(store.read(tables.SENSOR_EVENTS), "seq") == [1, 2]
+    for table in (tables.SENSOR_EVENTS, tables.SENSORS, tables.BRONZE):
+        assert len(store.snapshot().folders(table)) == 1

@@ -95,7 +95,7 @@ def test_a_sweep_deactivates_records_and_alerts_once(spark, store):
     assert (anomaly["id"], anomaly["is_resolved"]) == (alert["anomaly_id"], False)
 
 
-def test_resolving_rewrites_only_changed_months_and_logs_refusals_once(spark, store):
+def test_resolving_writes_only_the_changed_rows_and_logs_refusals_once(spark, store):
     rows = ({"id": uuid_of(n), "detected_at": at(n), "is_resolved": False} for n in (0, 200))
     setup.create_tables(store, anomalies=frame(spark, tables.ANOMALY_EXPORT, *rows))
     asked = [(uuid_of(0).upper(), "ana"), (uuid_of(200), ""), *[("nothing", "ana")] * 2]
@@ -104,14 +104,15 @@ def test_resolving_rewrites_only_changed_months_and_logs_refusals_once(spark, st
         tables.RESOLUTION_REQUESTS,
         *({"anomaly_id": one, "resolved_by": name, "requested_at": at(300)} for one, name in asked),
     )
-    folders = [set(store.snapshot().folders(tables.ANOMALIES))]
-    for _ in range(2):
-        anomalies.resolve(store, requests)
-        folders.append(set(store.snapshot().folders(tables.ANOMALIES)))
+    folders = store.snapshot().folders(tables.ANOMALIES)
+    anomalies.resolve(store, requests)
+    resolved = store.snapshot()
+    anomalies.resolve(store, requests)
 
     assert column(store.read(tables.ANOMALIES), "resolved_by", "id") == ["ana", None]
-    assert len(folders[0] & folders[1]) == 1
-    assert folders[1] == folders[2]
+    assert resolved.folders(tables.ANOMALIES) == folders
+    assert resolved.read(tables.RESOLUTIONS).count() == 1
+    assert store.snapshot().tables == resolved.tables
     refused = records(store.read(tables.REFUSED_REQUESTS).select("reason", "copies"), "reason")
     assert [tuple(row.values()) for row in refused] == [("bad_name", 1), ("unknown_anomaly", 2)]
 

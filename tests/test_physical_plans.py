@@ -5,11 +5,11 @@ import re
 import pytest
 
 from harborspark.jobs import loading, setup
-from harborspark.operators import views
+from harborspark.operators import listings, views
 from harborspark.plans.index import all_plans
 from harborspark.session import configured
-from harborspark.sources.catalog import read_port
-from harborspark.tables import CONTAINERS, SENSORS
+from harborspark.sources.catalog import publish, read_port
+from harborspark.tables import CONTAINERS, SENSOR_EVENTS, SENSORS
 from tests.support import at, frame, readings
 
 
@@ -71,6 +71,17 @@ def test_a_live_view_skips_earlier_months_and_row_groups(spark, store, explain):
     setup.create_tables(store, sensors=frame(spark, SENSORS, {"sensor_id": "S"}))
     loading.load_events(store, readings(spark, {}), CONTAINERS.empty(spark))
     port = read_port(store.snapshot())
-    plan = explain(views.zone_live_stats(port.sensors, port.sensor_events, at(480)))
-    assert re.search(r"PartitionFilters: \[[^]]*event_month#\d+ >= 2026-06", plan)
-    assert "GreaterThanOrEqual(event_timestamp" in plan
+    publish(store, as_of=at(480))
+    direct = views.zone_live_stats(port.sensors, port.sensor_events, at(480))
+    for plan in map(explain, (direct, spark.table("v_live_sensor_stats"))):
+        assert re.search(r"PartitionFilters: \[[^]]*event_month#\d+ >= 2026-06", plan)
+        assert "GreaterThanOrEqual(event_timestamp" in plan
+        assert plan.count("FileScan") == 2
+
+
+def test_the_history_of_one_container_is_filtered_in_every_scan(spark, store, sample_data, explain):
+    loading.load_events(store, readings(spark, {"container_id": "C"}), CONTAINERS.empty(spark))
+    stored = listings.container_history(store.read(SENSOR_EVENTS), "C")
+    for history in (stored, all_plans()["container_history"](spark, sample_data, "C")):
+        scans = re.findall("FileScan .*", explain(history))
+        assert scans and all("EqualTo(container_id,C)" in scan for scan in scans)

@@ -1,9 +1,13 @@
 """The relational mirror, tested against the embedded database that ships with Spark."""
 
+from harborspark import tables
+from harborspark.jobs import anomalies, compaction, steps
+from harborspark.plans import serving
 from harborspark.plans.serving import export_to_relational_store
+from harborspark.settings import Limits
 from harborspark.sources import relational
 from harborspark.sources.dataset import Dataset
-from tests.support import records
+from tests.support import at, column, frame, readings, records, uuid_of
 
 
 def test_the_mirror_equals_the_store_even_if_every_task_loads_twice(
@@ -17,3 +21,21 @@ def test_the_mirror_equals_the_store_even_if_every_task_loads_twice(
     assert report["sensor_events"]["database_rows"] == Dataset(spark, awkward_data).readings.count()
     for row in report.values():
         assert (row["database_rows"], row["differing_rows"]) == (row["store_rows"], 0)
+
+
+def test_the_mirror_follows_removals_and_resolutions_but_not_merges(spark, store):
+    copy = {"event_id": uuid_of(1), "event_timestamp": at(0)}
+    with store.transaction("test") as change:
+        steps.apply_readings(change, readings(spark, copy, copy, {"temperature": 99.0}), Limits())
+    database, exported = serving._session_database(spark), store.snapshot()
+    database.export(exported)
+    compaction.compact(store, tables.SENSOR_EVENTS)
+    assert store.snapshot().changes(tables.SENSOR_EVENTS, after=exported.version).isEmpty()
+
+    compaction.compact(store, tables.SENSOR_EVENTS, drop_copies=True)
+    anomaly = store.read(tables.ANOMALIES).first().id
+    request = {"anomaly_id": anomaly, "resolved_by": "ana", "requested_at": at(9)}
+    anomalies.resolve(store, frame(spark, tables.RESOLUTION_REQUESTS, request))
+    database.export(store.snapshot())
+    assert column(database.read(spark, tables.SENSOR_EVENTS), "seq") == [1, 3]
+    assert column(database.read(spark, tables.ANOMALIES), "resolved_by") == ["ana"]

@@ -4,13 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from harborspark.functions import bands
-from harborspark.jobs import setup
+from harborspark.jobs import setup, steps
 from harborspark.operators import listings, views
 from harborspark.operators.events import project_events
+from harborspark.operators.movement import with_predecessors
+from harborspark.operators.rules import assess_readings
 from harborspark.operators.state import upsert_sensors
 from harborspark.plans import reports
+from harborspark.settings import Limits
 from harborspark.sources import catalog
-from harborspark.tables import ANOMALIES, CONTAINERS, SENSOR_EVENTS, SENSORS
+from harborspark.sources.store import Store
+from harborspark.tables import ANOMALIES, CONTAINERS, SENSOR_EVENTS, SENSORS, VESSELS
 from tests.support import at, column, frame, readings, records
 
 
@@ -100,15 +104,51 @@ def test_published_views_follow_their_tables_and_their_time(spark, store):
     def seen(name: str, minute: int):
         return frame(spark, CONTAINERS, {"container_id": name, "last_seen": at(minute)})
 
-    def shown() -> list[str]:
-        return column(spark.table("v_container_positions"), "container_id", "container_id")
+    def shown(session, name: str = "v_container_positions") -> list[str]:
+        return column(session.table(name), "container_id", "container_id")
 
     setup.create_tables(store, containers=seen("A", 0))
-    catalog.publish(store.snapshot(), as_of=at(15))
-    assert shown() == ["A"]
+    catalog.publish(store, as_of=at(15))
+    assert shown(spark) == ["A"]
     with store.transaction("test") as change:
         change.upsert(CONTAINERS, seen("B", 10))
-    catalog.publish_tables(store.snapshot())
-    assert shown() == ["A", "B"]
+    assert shown(spark) == ["A", "B"]
     spark.sql("SET VARIABLE monitoring_as_of = TIMESTAMP '2026-05-31 22:16:00Z'")
-    assert shown() == ["B"]
+    assert shown(spark) == ["B"]
+    assert shown(spark.newSession(), "global_temp.v_container_positions") == ["A", "B"]
+
+
+def test_a_second_session_sees_a_commit_in_all_five_views(spark, store):
+    def totals() -> list[int | None]:
+        counted = {
+            "v_live_sensor_stats": "total_events_1h",
+            "v_sensor_health": "events_last_hour",
+            "v_container_positions": "int(is_flagged)",
+            "v_anomaly_summary": "open_count",
+            "v_vessel_status": "container_count",
+        }
+        queries = (f"SELECT sum({value}) FROM global_temp.{view}" for view, value in counted.items())
+        return [client.sql(query).first()[0] for query in queries]
+
+    setup.create_tables(store, vessels=frame(spark, VESSELS, {"vessel_id": "V"}))
+    catalog.publish(store, as_of=at(1))
+    client = spark.newSession()
+    assert totals() == [None, None, None, None, 0]
+    with Store(spark, store.root.uri).transaction("elsewhere") as change:
+        hot = {"container_id": "C", "vessel_id": "V", "temperature": 99.0}
+        steps.apply_readings(change, readings(spark, hot), Limits())
+    assert totals() == [1, 1, 1, 1, 1]
+
+
+def test_only_one_row_of_earlier_history_reaches_the_window(spark):
+    def fix(container: str, minute: int, latitude: float) -> dict:
+        place = {"latitude": latitude, "longitude": -8.0}
+        return {"container_id": container, "event_timestamp": at(minute), **place}
+
+    history = [fix("C", minute, 33.0) for minute in range(5)] + [fix("GONE", 5, 33.0)]
+    heard = readings(spark, *history, fix("C", 100, 33.1), fix("C", 7, 33.2), fix("C", 101, 33.2))
+    needed = with_predecessors(heard, F.col("event_timestamp") >= at(100))
+    assert column(needed, "seq") == [5, 7, 8, 9]
+    # The last reading is measured from the late one before it, and so has not moved.
+    assessed = assess_readings(needed, CONTAINERS.empty(spark)).where(F.isnotnull("event_timestamp"))
+    assert column(assessed, "is_anomaly") == [True, False]

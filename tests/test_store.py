@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from harborspark.jobs import compaction
 from harborspark.sources import scratch
 from harborspark.sources import store as stores
 from harborspark.sources.store import ConcurrentChange, Store, among
@@ -49,13 +50,14 @@ def test_a_snapshot_does_not_move(spark, store):
     assert records(earlier.read(LEVELS)) == [{"name": "a", "level": 1}]
 
 
-def test_upserts_win_by_key_and_are_folded_in_from_time_to_time(store, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_UPSERT_BATCHES", 2)
+def test_upserts_win_by_key_and_are_folded_in_from_time_to_time(store):
     expected = {}
     for level, names in enumerate([("a", "b", None), ("a",), ("a", None), ("c",), ("b",)]):
         expected |= (changes := dict.fromkeys(names, level))
         set_levels(store, changes)
         assert levels_of(store) == expected
+        compaction.merge_small_batches(store, LEVELS, at_least=4)
+        assert levels_of(store) == expected
     assert len(store.snapshot().folders(LEVELS)) == 2
 
     wanted = frame(store.spark, LEVELS, *({"name": name} for name in "bbz"))
@@ -80,15 +82,49 @@ def test_the_later_of_two_conflicting_jobs_commits_nothing(spark, store):
         set_levels(store, {"a": 2})
     assert levels_of(store) == {"a": 2}
     assert store.read(LOG).isEmpty()
+    assert (len(store.root.names(LEVELS.name)), store.root.names(LOG.name)) == (1, [])
+
+
+def test_a_merge_and_an_upsert_pass_each_other_in_either_order(spark, store):
+    set_levels(store, {"a": 1, "b": 1})
+    set_levels(store, {"a": 2})
+    with store.transaction("slow") as change:
+        change.upsert(LEVELS, frame(spark, LEVELS, {"name": "a", "level": 3}))
+        compaction.merge_small_batches(store, LEVELS, at_least=2)
+    with store.transaction("slow") as change:
+        change.merge(LEVELS, change.before.read(LEVELS), change.before.folders(LEVELS))
+        set_levels(store, {"b": 4})
+    assert levels_of(store) == {"a": 3, "b": 4}
+    assert len(store.snapshot().folders(LEVELS)) == 2
+
+
+def test_small_upserts_are_merged_without_rewriting_the_bulk(store, monkeypatch):
+    monkeypatch.setattr(compaction, "SMALL_FILE_BYTES", 1)
+    set_levels(store, {f"name {n}": n for n in range(5000)})
+    [bulk] = store.snapshot().folders(LEVELS)
+    for level in range(9):
+        set_levels(store, {"name 7": level})
+        compaction.merge_small_batches(store, LEVELS, at_least=3)
+        assert store.snapshot().folders(LEVELS)[0] == bulk
+        assert len(store.snapshot().folders(LEVELS)) <= 4
+    assert levels_of(store)["name 7"] == 8
+
+
+def test_no_rows_add_no_folder(spark, store):
+    with store.transaction("test") as change:
+        change.append(LOG, log(spark))
+        change.upsert(LEVELS, LEVELS.empty(spark))
+    assert store.snapshot().tables == {"log": {}, "levels": {}}
+    assert store.root.names(LOG.name) == store.root.names(LEVELS.name) == []
 
 
 def test_only_superseded_files_of_the_same_run_are_removed(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_UPSERT_BATCHES", 0)
     monkeypatch.setattr(stores, "MARKERS_KEPT", 1)
     set_levels(store, {"a": 1})
     next_run = Store(spark, store.root.uri, retention=timedelta(0))
-    set_levels(next_run, {"b": 2})
-    set_levels(next_run, {"c": 3})
+    for row in ({"name": "b", "level": 2}, {"name": "c", "level": 3}):
+        with next_run.transaction("test") as change:
+            change.replace(LEVELS, change.before.read(LEVELS).union(frame(spark, LEVELS, row)))
 
     batches = [int(name[len("batch=") :].split("-")[0]) for name in store.root.names("levels")]
     assert batches == [1, 3]

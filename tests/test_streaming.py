@@ -5,7 +5,6 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from harborspark import tables
 from harborspark.functions.time import round_down
@@ -19,11 +18,11 @@ from harborspark.sources.replay import MIN_BATCHES_SETTING, Replay, replay
 from harborspark.sources.store import Store
 from harborspark.streaming import zone_windows
 from harborspark.streaming.deduplication import MEASUREMENTS, start_deduplication
-from harborspark.streaming.liveness import SensorWatch
 from harborspark.streaming.readings import start_anomaly_detection, start_archiving
 from harborspark.streaming.runner import Timer, commit_batches
 from harborspark.streaming.service import MonitoringService, ServiceSettings
 from tests.support import (
+    BROKER_RECORDS,
     assert_same_rows,
     at,
     column,
@@ -35,10 +34,6 @@ from tests.support import (
     uuid_of,
 )
 
-BROKER_RECORDS = tables.Table(
-    "records", "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-)
-
 
 def crash(monkeypatch, after_commit: bool) -> None:
     """Make the next commit end its job, either just before or just after it takes effect."""
@@ -165,13 +160,6 @@ def test_a_topic_is_read_from_its_start_in_bounded_batches():
     }
 
 
-def test_a_lagging_broker_partition_holds_back_the_sweeps(spark, store):
-    heard = readings(spark, {"sensor_id": "behind"}, {"event_timestamp": at(30)})
-    with store.transaction("test") as change:
-        arrivals = heard.withColumn("partition", F.col("seq"))
-        assert SensorWatch().hear(change, heard, arrivals).isEmpty()
-
-
 def test_the_wall_clock_finds_the_last_sensor_of_a_silent_feed(spark, tmp_path):
     long_ago = datetime(2020, 1, 1, tzinfo=UTC)
     sent = [payload(timestamp=long_ago.isoformat()), None]

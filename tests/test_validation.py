@@ -7,9 +7,12 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from harborspark.functions.json_limits import SAFE_LENGTH
+from harborspark.jobs.loading import load_bronze
 from harborspark.operators import parsing, validation
 from harborspark.scaling import hot_keys
-from harborspark.tables import VESSELS
+from harborspark.session import DUPLICATE_KEYS_SETTING, configured
+from harborspark.tables import BRONZE, VESSELS
 from tests.support import assert_same_rows, column, frame, messages, payload, records
 
 
@@ -18,6 +21,8 @@ def with_tail(text: str) -> str:
     return f"{payload()[:-1]}, {text}}}"
 
 
+LONG_NUMBER, DEEP = "7" * 1200, "[" * 1100 + '{"a": [1, {}]}' + "]" * 1100
+
 VERDICTS = {
     "not_json": [
         None,
@@ -35,8 +40,12 @@ VERDICTS = {
         payload() + payload(),
         payload(temperature=float("nan")),
         payload(temperature=float("-inf")),
+        with_tail(f'"extra": 0{LONG_NUMBER}'),
+        with_tail(f'"extra": {DEEP[:-1]}'),
+        with_tail(f'"extra": {DEEP.replace("1,", "1")}'),
+        with_tail(f'"\\x{"k" * 60_000}": 1'),
     ],
-    "not_object": ["[1]", "null", "true", " 42 ", '"text"', f"[{payload()}]"],
+    "not_object": ["[1]", "null", "true", " 42 ", '"text"', f"[{payload()}]", DEEP, LONG_NUMBER],
     "missing_field": [
         "{}",
         payload(sensor_id=None),
@@ -52,6 +61,8 @@ VERDICTS = {
         payload(humidity="1e999"),
         with_tail('"humidity": -1e999'),
         payload(latitude={"deg": 33}),
+        with_tail(f'"humidity": {LONG_NUMBER}'),
+        with_tail(f'"humidity": {DEEP}'),
         *(
             payload(timestamp=time)
             for time in (
@@ -93,6 +104,10 @@ VERDICTS = {
         payload(temperature=999.994, operating_hours=1e300, zone=None),
         payload(extra={"temperature": "hot"}, note="x" * 40_000),
         with_tail('"zone": 1, "zone": "QUAY_A", "extra": {"a": 1, "a": 2}'),
+        with_tail(f'"extra": {LONG_NUMBER}'),
+        with_tail(f'"extra": {DEEP}'),
+        with_tail(f'"humidity": 0.{LONG_NUMBER}, "temperature": -{LONG_NUMBER}e-1199'),
+        with_tail(f'"{"k" * 60_000}": 1'),
     ],
 }
 
@@ -134,7 +149,8 @@ def test_times_are_read_as_utc_and_cut_to_microseconds(spark):
     assert column(parsed, "event_timestamp") == list(expected.values())
 
 
-def test_json_check_agrees_with_a_strict_parser_on_randomly_damaged_payloads(spark):
+@pytest.mark.parametrize("padding", [0, SAFE_LENGTH])
+def test_json_check_agrees_with_a_strict_parser_on_randomly_damaged_payloads(spark, padding):
     def refuse(constant: str):
         raise ValueError(constant)
 
@@ -153,7 +169,7 @@ def test_json_check_agrees_with_a_strict_parser_on_randomly_damaged_payloads(spa
             cut = pick.randint(0, len(text))
             insert = pick.choice([*'{}[]",:\\ \n0e.-+/#\x00\x0b\xa0', "", "NaN"])
             text = text[:cut] + insert + text[cut + pick.randint(0, 1) :]
-        damaged.append(text)
+        damaged.append(" " * padding + text)
     checked = parsing.with_json(messages(spark, *damaged)).select("seq", "is_json")
     verdicts = zip(damaged, column(checked, "is_json"))
     assert [text for text, is_json in verdicts if is_json != is_strict_json(text)] == []
@@ -182,3 +198,16 @@ def test_accepted_readings_have_canonical_ids_and_keep_their_payload(spark):
     [reading] = records(validation.accepted_readings(screened))
     assert reading["event_id"] == "abcdef01-2345-6789-abcd-ef0123456789"
     assert (reading["sensor_id"], reading["raw_payload"]) == ('é "x" ', text)
+
+
+def test_messages_beyond_the_limits_of_the_parser_reach_bronze_unchanged(spark, store):
+    texts = [with_tail(f'"extra": {LONG_NUMBER}'), with_tail(f'"extra": {DEEP}')]
+    load_bronze(store, messages(spark, *texts))
+    assert column(store.read(BRONZE), "payload") == texts
+
+
+def test_parsing_asks_for_its_setting_and_leaves_the_session_alone(spark):
+    with configured(spark, {DUPLICATE_KEYS_SETTING: "false"}):
+        with pytest.raises(RuntimeError, match=DUPLICATE_KEYS_SETTING):
+            parsing.parse_messages(messages(spark, payload()))
+        assert spark.conf.get(DUPLICATE_KEYS_SETTING) == "false"
