@@ -13,11 +13,13 @@ from harborspark.llm.queries import packing_manifest, read_table, rotating_weigh
 from harborspark.llm.secret_scan import redact_secrets
 from harborspark.llm.steps import keep
 from harborspark.llm.toxicity import drop_toxic, train_toxicity_model
+from harborspark.sources.scratch import Scratch
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the dataset's labels for these documents, and drop those predicted to be toxic."""
-    return drop_toxic(docs, train_toxicity_model(docs, training_labels(spark, sf_dir)))
+    """Learn from the dataset's labelled documents, and drop the ``docs`` predicted to be toxic."""
+    examples = read_table(spark, sf_dir, "documents")
+    return drop_toxic(docs, train_toxicity_model(examples, training_labels(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the dataset's documents, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the dataset's documents.
+
+    Each result is written to the shared folder, and removed once the next one has been written.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir))
+        with earlier:
+            current = Scratch(spark)
+            docs = keep(stage(spark, docs, sf_dir), current)
+        earlier = current
     return docs
