@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from harborspark.llm.embedding_dedup import embedding_groups
 from harborspark.llm.expressions import whole_text
+from harborspark.llm.fingerprints import fingerprint_documents
 from harborspark.llm.jaccard_join import near_duplicate_groups
 from harborspark.llm.kneser_ney import train_language_model
 from harborspark.llm.mixing import plan_mix
@@ -88,6 +89,12 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document's fingerprint, for comparing it later without its text."""
+    docs = read_table(spark, folder, "documents")
+    return fingerprint_documents(docs).select("doc_id", "fingerprint")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Reweigh the sources at the corpus's own size, and say how many words of each document go in."""
     docs = read_table(spark, folder, "documents")
