@@ -9,15 +9,13 @@ linked with each other, so such a *core* is counted instead of being compared wi
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harborspark.llm.arrays import ranges
+from harborspark.llm.cells import CellIndex, as_rows, place_in_cells, unit_rows
 from harborspark.llm.linking import cut_into_tiles, first_of_groups, tile_tasks
 from harborspark.llm.steps import keep
 from harborspark.scaling.components import connected_components
@@ -25,26 +23,6 @@ from harborspark.scaling.hot_keys import salted_join
 from harborspark.sources.scratch import Scratch
 
 MIN_COSINE = 0.95
-PRODUCT_ENTRIES = 1 << 22
-ROUNDING = 1e-9
-
-
-@dataclass(frozen=True)
-class CellIndex:
-    """How the cells are made and used.
-
-    There is a cell for every ``cell_vectors`` distinct vectors. The centroids are fitted to a seeded
-    sample of ``sample_per_cell`` vectors each, of at most ``max_sample_values`` numbers in all. That
-    bounds the centroids too; beyond it cells grow, and are cut into tiles of ``tile_vectors``.
-    """
-
-    cell_vectors: int = 200
-    probes: int = 4
-    tile_vectors: int = 1500
-    sample_per_cell: int = 24
-    max_sample_values: int = 1 << 24
-    iterations: int = 8
-    seed: int = 0
 
 
 def embedding_groups(
@@ -71,12 +49,15 @@ def embedding_groups(
             F.min("vec_id").alias("first"), F.count("*").alias("rows"), F.first(vector).alias("embedding")
         )
         nodes = keep(nodes.withColumn("node", F.monotonically_increasing_id()), scratch)
-        placed = keep(_place(nodes, _centroids(nodes, min_cosine, index), min_cosine, index), scratch)
-        found = keep(_compare(nodes, placed, min_cosine, index, scratch).union(_cores(placed)), scratch)
-
-        edges = found.selectExpr("node AS a", "leader AS b")
-        named = first_of_groups(nodes.drop("embedding"), connected_components(edges, scratch), scratch)
-        counted = named.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        cells = place_in_cells(nodes, min_cosine, index, scratch)
+        placed = keep(nodes.select("node", "rows", "embedding").join(cells, "node"), scratch)
+        compared = _compare(placed, min_cosine, index.tile_vectors, scratch)
+        found = keep(compared.union(_cores(placed)), scratch)
+
+        components = connected_components(found.selectExpr("node AS a", "leader AS b"), scratch)
+        named = first_of_groups(nodes.drop("embedding"), components, scratch)
+        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        counted = named.join(links, "node", "left")
         linked = salted_join(usable.drop("embedding"), counted, ["digest"]).select(
             "vec_id", F.coalesce("links", F.lit(0)) + F.col("rows") - 1, "first"
         )
@@ -85,56 +66,6 @@ def embedding_groups(
         return keep(groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
-def spherical_k_means(points: np.ndarray, k: int, iterations: int, min_cosine: float) -> np.ndarray:
-    """Up to ``k`` unit centroids of the unit ``points``, no two of them within ``min_cosine``.
-
-    Keeping centroids apart leaves a dense group of near copies with one centroid in its middle.
-    """
-    centroids = points[:k]
-    for _ in range(iterations):
-        centroids = _apart(centroids, min_cosine)
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
-        centroids = _normalized(np.where(sums.any(axis=1, keepdims=True), sums, centroids))
-    return _apart(centroids, min_cosine)
-
-
-def _centroids(nodes: DataFrame, min_cosine: float, index: CellIndex) -> np.ndarray:
-    size = F.size("embedding")
-    count, width = nodes.select(F.count("*"), F.mode(size, deterministic=True)).first()
-    if not count:
-        return np.ones((1, 1))
-    most_cells = max(index.max_sample_values // (width * index.sample_per_cell), 1)
-    cells = min(math.ceil(count / index.cell_vectors), most_cells)
-    shuffled = nodes.where(size == width).orderBy(F.xxhash64("digest", F.lit(index.seed)))
-    sample = shuffled.limit(cells * index.sample_per_cell).select("embedding").toArrow()
-    points = _unit_rows(sample["embedding"].combine_chunks(), width)
-    return spherical_k_means(points, cells, index.iterations, min_cosine)
-
-
-def _place(nodes: DataFrame, centroids: np.ndarray, min_cosine: float, index: CellIndex) -> DataFrame:
-    """Each node's ``cells`` and its ``core``, which is -1 for none. A core shares all its cells."""
-    shared = nodes.sparkSession.sparkContext.broadcast(centroids)
-    core_cosine = math.cos(math.acos(min_cosine) / 2) + ROUNDING
-    probes = min(index.probes, len(centroids))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centroids = shared.value
-        for batch in batches:
-            points = _unit_rows(batch["embedding"], centroids.shape[1])
-            cells = _nearest(points, centroids, probes)
-            homes = cells[:, 0].copy()
-            in_core = np.einsum("ij,ij->i", points, centroids[homes]) >= core_cosine
-            in_core &= batch["embedding"].value_lengths().to_numpy() == centroids.shape[1]
-            cells[in_core] = _nearest(centroids[homes[in_core]], centroids, probes)
-            lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), probes).cast(pa.list_(pa.int64()))
-            columns = [batch["node"], batch["rows"], batch["width"], lists, np.where(in_core, homes, -1)]
-            yield pa.record_batch(columns, ["node", "rows", "width", "cells", "core"])
-
-    sized = nodes.select("node", "rows", F.size("embedding").alias("width"), "embedding")
-    return sized.mapInArrow(place, "node long, rows long, width int, cells array<long>, core long")
-
-
 def _cores(placed: DataFrame) -> DataFrame:
     """The links within each core, whose members are all tied to a node that stands for it."""
     members = placed.where("core >= 0").select("node", "rows", "core")
@@ -144,14 +75,11 @@ def _cores(placed: DataFrame) -> DataFrame:
     )
 
 
-def _compare(
-    nodes: DataFrame, placed: DataFrame, min_cosine: float, index: CellIndex, scratch: Scratch
-) -> DataFrame:
-    """Per block product: each linked ``node``, its number of ``links`` and a ``leader`` it reaches."""
-    members = placed.select("node", F.explode("cells").alias("cell"), "width", "core").select(
-        "node", F.struct("cell", "width", "core").alias("group"), F.lit(1).alias("load")
-    )
-    tiled = keep(cut_into_tiles(members, index.tile_vectors), scratch)
+def _compare(placed: DataFrame, min_cosine: float, tile_vectors: int, scratch: Scratch) -> DataFrame:
+    """Per block product: each linked ``node``, its ``links`` and a ``leader`` that it reaches."""
+    group = F.struct("cell", F.size("embedding").alias("width"), "core").alias("group")
+    members = placed.withColumn("cell", F.explode("cells")).select("node", group)
+    tiled = keep(cut_into_tiles(members.withColumn("load", F.lit(1)), tile_vectors), scratch)
     tiles = tiled.select("tile").distinct().select("tile", "tile.group.*")
     pairs = (
         tiles.alias("a")
@@ -162,8 +90,8 @@ def _compare(
 
     def compare(task: pa.Table) -> pa.Table:
         group = task["task"][0]["left"]["group"].as_py()
-        points = _unit_rows(task["embedding"].combine_chunks(), group["width"])
-        cells = task["cells"].combine_chunks().flatten().to_numpy().reshape(len(task), -1)
+        points = unit_rows(task["embedding"], group["width"])
+        cells = as_rows(task["cells"], None, padding=group["cell"])
         ids, rows, is_left = (task[name].to_numpy() for name in ("node", "rows", "is_left"))
         left = np.flatnonzero(is_left)
         right = left if is_left.all() else np.flatnonzero(~is_left)
@@ -174,8 +102,7 @@ def _compare(
         columns = ids, links.astype(np.int64), ids[_leaders(len(ids), one, other)]
         return pa.table([column[links > 0] for column in columns], ["node", "links", "leader"])
 
-    vectors = nodes.select("node", "rows", "embedding").join(placed.select("node", "cells"), "node")
-    tasks = tile_tasks(tiled, pairs).join(vectors, "node").groupBy("task")
+    tasks = tile_tasks(tiled, pairs).join(placed, "node").groupBy("task")
     return tasks.applyInArrow(compare, "node long, links long, leader long")
 
 
@@ -201,44 +128,3 @@ def _leaders(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         apart = leaders[one] != leaders[other]
         one, other = leaders[one[apart]], leaders[other[apart]]
     return leaders
-
-
-def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors as unit rows of doubles. One of another length is cut or padded to ``width``."""
-    lengths = vectors.value_lengths().to_numpy()
-    columns = ranges(np.zeros(len(lengths), np.int64), lengths)
-    fits = columns < width
-    points = np.zeros((len(lengths), width))
-    points[np.arange(len(lengths)).repeat(lengths)[fits], columns[fits]] = vectors.flatten().to_numpy()[fits]
-    return _normalized(points)
-
-
-def _normalized(points: np.ndarray) -> np.ndarray:
-    """Rows are first scaled by a power of two, so that no square overflows or vanishes."""
-    points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-    norms = np.linalg.norm(points, axis=1, keepdims=True)
-    return points / np.where(norms > 0, norms, 1)
-
-
-def _products(points: np.ndarray, centroids: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    step = max(PRODUCT_ENTRIES // len(centroids), 1)
-    for start in range(0, len(points), step):
-        yield slice(start, start + step), points[start : start + step] @ centroids.T
-
-
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` nearest centroids of each point, the nearest first."""
-    nearest = np.zeros((len(points), count), np.int64)
-    for rows, cosines in _products(points, centroids):
-        for rank in range(count):
-            nearest[rows, rank] = best = cosines.argmax(axis=1)
-            cosines[np.arange(len(best)), best] = -np.inf
-    return nearest
-
-
-def _apart(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
-    """The centroids that have no earlier one within ``min_cosine``."""
-    is_first = np.ones(len(centroids), bool)
-    for rows, cosines in _products(centroids, centroids):
-        is_first[rows] = ~np.tril(cosines >= min_cosine, rows.start - 1).any(axis=1)
-    return centroids[is_first]

@@ -2,10 +2,15 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from harborspark.llm.embedding_dedup import CellIndex, embedding_groups
+from harborspark.llm.cells import CellIndex, place_in_cells
+from harborspark.llm.embedding_dedup import embedding_groups
+from harborspark.sources.scratch import Scratch
 from tests.llm.corpora import smallest_reachable, with_clashes
 
+TWO_LEVELS = CellIndex(cell_vectors=16, crowded_vectors=500, sample_per_cell=8, max_sample_values=12_000)
+
 
 def embeddings(spark, rows):
     return spark.createDataFrame(list(rows), "vec_id long, embedding array<double>")
@@ -39,16 +44,27 @@ def test_links_are_counted_once_across_cells_tiles_cores_and_copies(spark, tiny_
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
-def test_pairs_just_above_the_threshold_are_recalled_and_none_below(spark):
+@pytest.mark.parametrize("index", [CellIndex(cell_vectors=16, sample_per_cell=2), TWO_LEVELS])
+def test_pairs_just_above_the_threshold_are_recalled_and_none_below(spark, index):
     chance = np.random.default_rng(1)
     points = unit(chance.normal(size=(2000, 64)))
     points = np.concatenate([points, turned(points, np.resize([0.9501, 0.9499], 2000), chance)])
-    found, links = groups_and_links(spark, points, CellIndex(cell_vectors=16, sample_per_cell=2))
+    found, links = groups_and_links(spark, points, index)
     counts = np.array([row.n_links for row in found])
     assert np.all(counts <= links.sum(axis=1))
     assert counts.sum() / links.sum() >= 0.97
 
 
+def test_crowded_cells_are_divided(spark):
+    points = np.random.default_rng(2).normal(size=(4000, 64))
+    nodes = embeddings(spark, enumerate(points.tolist())).selectExpr("*", "vec_id node", "vec_id digest")
+    with Scratch(spark) as scratch:
+        placed = place_in_cells(nodes, 0.95, TWO_LEVELS, scratch).collect()
+    sizes = Counter(cell for row in placed for cell in row.cells)
+    assert len(placed) == 4000 and max(sizes.values()) <= 500
+    assert len(sizes) > 10 * TWO_LEVELS.most_cells(64)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.1])]
