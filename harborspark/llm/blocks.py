@@ -84,3 +84,9 @@ def messages(rows: Sequence[tuple], schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(",")]
     columns = zip(*rows) if rows else [()] * len(fields)
     return pa.table({name: pa.array(c, types[kind]) for (name, kind), c in zip(fields, columns)})
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    """The messages that a task receives, one by one."""
+    for batch in batches:
+        yield from (dict(zip(batch.column_names, values)) for values in zip(*batch.columns))

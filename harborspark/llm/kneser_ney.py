@@ -7,10 +7,7 @@ With discounts D that depend on the count, and the mass g that they free in a co
 The lower orders are built alike, from the numbers of distinct words that precede an n-gram, and end
 in the uniform distribution. Over a text, the factor g(u v) of one word can be booked with the word
 before. All that a word then needs, boost(u v w), P(w | v) and g(v w), belongs to the pair (v, w), so
-the model is sharded by that pair and scoring asks one shard per distinct trigram.
-
-Words are hashed into 2^21 classes, which makes a trigram a 64-bit key and bounds the table of words.
-No n-gram is pruned.
+the model is sharded by that pair and scoring asks one shard per distinct trigram. No n-gram is pruned.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,22 +19,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harborspark.llm import blocks
-from harborspark.llm.arrays import balanced_batches, look_up, offsets_of, run_offsets, run_sums
-from harborspark.llm.blocks import messages, pack, pack_keys, shard_slices, unpack, unpack_keys
+from harborspark.llm.arrays import balanced_batches, offsets_of, run_sums
+from harborspark.llm.blocks import (
+    messages,
+    pack,
+    pack_keys,
+    rows_of,
+    shard_slices,
+    unpack,
+    unpack_keys,
+)
 from harborspark.llm.steps import keep
-from harborspark.llm.words import STRIDE, Runs, Words
-from harborspark.scaling.frames import stack
+from harborspark.llm.trigrams import (
+    BOUNDARY,
+    PAIR_SHIFT,
+    WORD_CLASSES,
+    count_pairs,
+    trigram_key,
+    trigrams_of,
+    words_of,
+)
 from harborspark.sources.scratch import Scratch
 
-WORD_BITS = 21
-WORD_CLASSES = 1 << WORD_BITS
-BOUNDARY = 0
 # The discounts of the counts 1, 2 and 3 or more, where a text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-SCORING_PASSES = 8
 
-PAIR_SHIFT = 64 - 2 * WORD_BITS
-INVERSE_STRIDE = np.uint64(pow(int(STRIDE), -1, 2**64))
+# n1 to n4 are the numbers of n-grams with a count of 1 to 4.
 COUNTS = "shard long, keys binary, values binary"
 TALLIED_COUNTS = f"{COUNTS}, n1 long, n2 long, n3 long, n4 long"
 SHARDS = f"{COUNTS}, contexts binary, backoffs binary, start_backoff double"
@@ -64,18 +71,21 @@ class LanguageModel:
     start_backoff: float
 
 
-def train_language_model(trusted: DataFrame, block_bytes: int = blocks.BLOCK_BYTES) -> LanguageModel:
+def train_language_model(
+    trusted: DataFrame, home: Scratch | None = None, block_bytes: int = blocks.BLOCK_BYTES
+) -> LanguageModel:
     """Count every trigram of the ``trusted`` texts. The number of shards grows with them.
 
     Words are parted by white space, and A-Z read as a-z. A text is one sentence. Texts without
-    words add nothing and repeated ones count again; no text at all gives the uniform model.
+    words add nothing and repeated ones count again; no text at all gives the uniform model. The
+    shards last as long as ``home``, and without one they stay in the shared folder.
     """
     shard_count = blocks.block_count(trusted, block_bytes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (part for b in batches for part in balanced_batches(b["text"], block_bytes)):
-            first, second, third, _ = _trigrams(texts)
-            keys, counts = blocks.count_keys(_key(first, second, third))
+            first, second, third, _ = trigrams_of(texts)
+            keys, counts = blocks.count_keys(trigram_key(first, second, third))
             parts = shard_slices(keys, shard_count)
             rows = [(shard, pack_keys(keys[part]), pack(counts[part])) for shard, part in parts]
             yield from messages(rows, COUNTS).to_batches()
@@ -86,72 +96,15 @@ def train_language_model(trusted: DataFrame, block_bytes: int = blocks.BLOCK_BYT
         discounts = discounts_for(counted.groupBy().sum("n1", "n2", "n3", "n4").first())
 
         def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
+            for row in rows_of(batches):
                 yield from _estimate(row, discounts, shard_count).to_batches()
 
         estimated = counted.mapInArrow(estimate, SHARDS)
-        shards = keep(estimated.groupBy("shard").applyInArrow(_gather, SHARDS))
+        shards = keep(estimated.groupBy("shard").applyInArrow(_gather, SHARDS), home)
     start_backoff = shards.select(F.sum("start_backoff")).first()[0] or 0.0
     return LanguageModel(shards, shard_count, _word_table(shards), start_backoff)
 
 
-def perplexities(
-    docs: DataFrame,
-    model: LanguageModel,
-    carry: Sequence[str] = (),
-    passes: int = SCORING_PASSES,
-    block_bytes: int = blocks.BLOCK_BYTES,
-) -> DataFrame:
-    """``doc_id``, the columns to ``carry``, ``n_words`` and ``perplexity`` for every row.
-
-    The end of the text is predicted like a word. A text without words has a null perplexity. The
-    blocks are scored in up to ``passes`` turns, so that only a part of the corpus's questions and
-    answers is on disk at a time; the result is the same for any number.
-    """
-    context = docs.sparkSession.sparkContext
-    words = context.broadcast(vars(model.words))
-    shard_count, start_backoff = model.shard_count, model.start_backoff
-    block_count = blocks.block_count(docs, block_bytes)
-    passes = max(min(passes, block_count // context.defaultParallelism), 1)
-    blocked = blocks.in_blocks(docs.select("doc_id", *carry, "text"), block_count)
-    questions, answers = "block long, shard long, keys binary", "block long, shard long, logs binary"
-    schema = docs.select("doc_id", *carry).selectExpr("*", "0L AS n_words", "0D AS perplexity").schema
-
-    def ask(block: pa.Table) -> pa.Table:
-        keys, _ = blocks.count_keys(_keys_by_last_pair(block["text"]).values)
-        number, parts = block["block"][0].as_py(), shard_slices(keys, shard_count)
-        return messages([(number, shard, pack_keys(keys[part])) for shard, part in parts], questions)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = None
-        for row in _rows(batches):
-            number = row["shard"].as_py()
-            if shard is None or shard.number != number:
-                content = None if row["block"].is_valid else row
-                shard = _Shard(number, content, WordTable(**words.value))
-            if row["block"].is_valid:
-                logs = pack(shard.log_factors(unpack_keys(row["keys"])))
-                yield from messages([(row["block"].as_py(), number, logs)], answers).to_batches()
-
-    def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
-        keys = _keys_by_last_pair(block["text"])
-        logs = [unpack(logs, np.float32) for logs in replies.sort_by("shard")["logs"]]
-        each = np.concatenate([np.zeros(0), *logs])[np.unique(keys.values, return_inverse=True)[1]]
-        mean = (run_sums(each, keys.offsets) + start_backoff) / np.maximum(keys.lengths, 1)
-        scored = block.select(["doc_id", *carry])
-        scored = scored.append_column("n_words", pa.array(np.maximum(keys.lengths - 1, 0)))
-        return scored.append_column("perplexity", pa.array(np.exp(-mean), mask=keys.lengths == 0))
-
-    def score(share: DataFrame) -> DataFrame:
-        # A shard has no block, so it sorts ahead of its questions, which then stream past it.
-        asked = stack([share.groupBy("block").applyInArrow(ask, questions), model.shards])
-        ordered = asked.repartition("shard").sortWithinPartitions("shard", "block")
-        replies = ordered.mapInArrow(answer, answers).groupBy("block")
-        return share.groupBy("block").cogroup(replies).applyInArrow(add_up, schema.toNullable())
-
-    return stack(keep(score(blocked.where(F.col("block") % passes == n))) for n in range(passes))
-
-
 def discounts_for(tallies: Sequence[int | None]) -> np.ndarray:
     """The discounts of the counts 0, 1, 2 and 3 or more, from how many n-grams occur 1 to 4 times."""
     if all(tallies):
@@ -162,65 +115,6 @@ def discounts_for(tallies: Sequence[int | None]) -> np.ndarray:
     return np.array([0.0, *FALLBACK_DISCOUNTS])
 
 
-class _Shard:
-    """One shard of the model, unpacked. It is empty if no trusted n-gram fell into it."""
-
-    def __init__(self, number: int, row: dict[str, pa.Scalar] | None, words: WordTable):
-        self.number, self._words = number, words
-        no_keys, no_values = np.zeros(0, np.uint64), np.zeros(0, np.float32)
-        self._trigrams = unpack_keys(row["keys"]) if row else no_keys
-        self._boosts = unpack(row["values"], np.float32) if row else no_values
-        self._contexts = unpack_keys(row["contexts"]) if row else no_keys
-        self._backoffs = unpack(row["backoffs"], np.float32) if row else no_values
-        self._pairs, self._precedents = _count_pairs(self._trigrams)
-
-    def log_factors(self, keys: np.ndarray) -> np.ndarray:
-        """log(boost(u v w) + P(w | v)) + log g(v w) for each of the trigrams."""
-        table, pairs, (previous, word, _) = self._words, keys >> PAIR_SHIFT, _words_of(keys)
-        count = look_up(self._pairs, self._precedents, pairs, 0)
-        own = (count - table.bigram_discounts[np.minimum(count, 3)]) / table.totals[previous]
-        bigram = own + table.backoffs[previous] * table.probabilities[word]
-        logs = np.log(look_up(self._trigrams, self._boosts, keys, 0) + bigram)
-        return (logs + look_up(self._contexts, self._backoffs, pairs, 0)).astype(np.float32)
-
-
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The three word classes of every trigram, with boundaries, and the offsets of the texts."""
-    words = Words(texts).hashes()
-    has_words = words.lengths > 0
-    classes = np.maximum(words.values >> (64 - WORD_BITS), BOUNDARY + 1)
-    third = np.insert(classes, words.offsets[1:][has_words], BOUNDARY)
-    second = np.roll(third, 1)
-    first = np.where(second == BOUNDARY, second, np.roll(third, 2))
-    return first, second, third, offsets_of(words.lengths + has_words)
-
-
-def _key(left: np.ndarray, right: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """A pair of words, reversibly scrambled to spread it over the shards, above a third word."""
-    return ((left << WORD_BITS | right) * STRIDE) << PAIR_SHIFT | other
-
-
-def _words_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    pairs, mask = (keys >> PAIR_SHIFT) * INVERSE_STRIDE, WORD_CLASSES - 1
-    return (pairs >> WORD_BITS) & mask, pairs & mask, keys & mask
-
-
-def _keys_by_last_pair(texts: pa.Array) -> Runs:
-    first, second, third, offsets = _trigrams(texts)
-    return Runs(_key(second, third, first), offsets)
-
-
-def _count_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of the sorted, distinct ``keys``, and with how many third words each occurs."""
-    offsets = run_offsets(keys >> PAIR_SHIFT)
-    return keys[offsets[:-1]] >> PAIR_SHIFT, np.diff(offsets)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
-    for batch in batches:
-        yield from (dict(zip(batch.column_names, values)) for values in zip(*batch.columns))
-
-
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge a shard's partial counts as they arrive, so that a frequent trigram takes no room."""
     parts = []
@@ -230,20 +124,21 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [blocks.add_counts(parts)]
     keys, counts = parts[0]
     tallies = np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
-    yield from messages([(shard, pack_keys(keys), pack(counts), *tallies)], TALLIED_COUNTS).to_batches()
+    row = shard, pack_keys(keys), pack(counts), *tallies
+    yield from messages([row], TALLIED_COUNTS).to_batches()
 
 
 def _estimate(row: dict[str, pa.Scalar], discounts: np.ndarray, shard_count: int) -> pa.Table:
     """From the trigrams of some contexts: log g for this shard, and boosts for their last pairs'."""
     keys, counts = unpack_keys(row["keys"]), unpack(row["values"], np.int64)
-    contexts, kinds = _count_pairs(keys)
+    contexts, kinds = count_pairs(keys)
     taken, offsets = discounts[np.minimum(counts, 3)], offsets_of(kinds)
     freed = run_sums(taken, offsets)
     backoffs = np.log(freed / run_sums(counts, offsets)).astype(np.float32)
     boosts = ((counts - taken) / freed.repeat(kinds)).astype(np.float32)
 
-    first, second, third = _words_of(keys)
-    keys = _key(second, third, first)
+    first, second, third = words_of(keys)
+    keys = trigram_key(second, third, first)
     order = np.argsort(keys)
     keys, boosts = keys[order], boosts[order]
     start = float(backoffs[contexts == BOUNDARY].sum())
@@ -262,15 +157,16 @@ def _gather(parts: pa.Table) -> pa.Table:
         return pack_keys(keys[order]), pack(values[order])
 
     shard, start = parts["shard"][0].as_py(), sum(parts["start_backoff"].to_pylist())
-    return messages([(shard, *merged("keys", "values"), *merged("contexts", "backoffs"), start)], SHARDS)
+    row = shard, *merged("keys", "values"), *merged("contexts", "backoffs"), start
+    return messages([row], SHARDS)
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per word: the distinct words before it, and the bigram counts with it as the context."""
     tallies = {name: np.zeros(WORD_CLASSES, np.int64) for name in WORD_TALLIES}
-    for row in _rows(batches):
-        pairs, counts = _count_pairs(unpack_keys(row["keys"]))
-        previous, word, _ = (part.view(np.int64) for part in _words_of(pairs << PAIR_SHIFT))
+    for row in rows_of(batches):
+        pairs, counts = count_pairs(unpack_keys(row["keys"]))
+        previous, word, _ = (part.view(np.int64) for part in words_of(pairs << PAIR_SHIFT))
         np.add.at(tallies["precedents"], word, 1)
         np.add.at(tallies["total"], previous, counts)
         np.add.at(tallies["kinds"], previous, 1)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harborspark.llm.kneser_ney import LanguageModel, perplexities
+from harborspark.llm.kneser_ney import LanguageModel
+from harborspark.llm.perplexity import perplexities
 from harborspark.llm.steps import keep
 from harborspark.scaling.hot_keys import salted_join
 

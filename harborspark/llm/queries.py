@@ -23,6 +23,7 @@ from harborspark.llm.steps import keep, with_ids
 from harborspark.llm.token_counts import count_tokens
 from harborspark.llm.toxicity import score_toxicity, train_toxicity_model
 from harborspark.scaling.ordered import Ordered, position
+from harborspark.sources.scratch import Scratch
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -125,7 +126,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Model the documents labelled as good, and judge every document by its perplexity."""
     docs = read_table(spark, folder, "documents")
     trusted = with_ids(docs, training_labels(spark, folder).where("quality = 1"))
-    return classify_quality(docs, train_language_model(trusted)).withColumn("held_out", is_held_out())
+    with Scratch(spark) as scratch:
+        verdicts = classify_quality(docs, train_language_model(trusted, scratch))
+    return verdicts.withColumn("held_out", is_held_out())
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

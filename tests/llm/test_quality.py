@@ -3,8 +3,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from harborspark.llm.kneser_ney import WORD_CLASSES, discounts_for, perplexities, train_language_model
+from harborspark.llm.kneser_ney import discounts_for, train_language_model
+from harborspark.llm.perplexity import perplexities
 from harborspark.llm.quality import classify_quality, language_thresholds
+from harborspark.llm.trigrams import WORD_CLASSES
 from tests.llm.corpora import LEXICON, ODD_ROWS, documents, prose, with_clashes, words_of
 
 # Few words, so that no two share a hashed class and the model can be compared exactly.
