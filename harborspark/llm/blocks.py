@@ -35,7 +35,7 @@ def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
 
 
 def shard_slices(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that owns some of the sorted, evenly spread 64-bit ``keys``, and where they lie."""
+    """Each shard that owns some of the sorted, evenly spread ``keys``, and where they lie."""
     owners = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
     for start, end in pairwise(run_offsets(owners).tolist()):
         yield int(owners[start]), slice(start, end)

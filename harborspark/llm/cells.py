@@ -48,7 +48,9 @@ class CellIndex:
         return max(self.max_sample_values // (width * self.sample_per_cell), 1)
 
 
-def place_in_cells(nodes: DataFrame, min_cosine: float, index: CellIndex, scratch: Scratch) -> DataFrame:
+def place_in_cells(
+    nodes: DataFrame, min_cosine: float, index: CellIndex, scratch: Scratch
+) -> DataFrame:
     """The ``cells`` and the ``core`` of each ``node``, from its ``embedding`` and its ``digest``.
 
     A core is the vectors within half the angle of ``min_cosine`` of one centroid; -1 is none. The
@@ -137,8 +139,9 @@ def _divide_crowded(
 
     def fit(sample: pa.Table) -> pa.Table:
         points = unit_rows(sample.sort_by("draw")["embedding"], width)
-        centroids = spherical_k_means(points, sample["wanted"][0].as_py(), index.iterations, min_cosine)
-        return sample[:1].select(["cell", "parts"]).append_column("centroids", [[centroids.tobytes()]])
+        wanted = sample["wanted"][0].as_py()
+        centroids = spherical_k_means(points, wanted, index.iterations, min_cosine).tobytes()
+        return sample[:1].select(["cell", "parts"]).append_column("centroids", [[centroids]])
 
     def assign(part: pa.Table, fitted: pa.Table) -> pa.Table:
         if not len(part) or not len(fitted):
@@ -146,18 +149,20 @@ def _divide_crowded(
         centroids = np.frombuffer(fitted["centroids"][0].as_py()).reshape(-1, width)
         within = _nearest(unit_rows(part["embedding"], width), centroids, index.probes)
         repeated = part.select(["node", "core"]).take(np.arange(len(part)).repeat(within.shape[1]))
-        return repeated.append_column("cell", [(part["cell"][0].as_py() + 1) * most + within.ravel()])
+        first_id = (part["cell"][0].as_py() + 1) * most
+        return repeated.append_column("cell", [first_id + within.ravel()])
 
     marked = keep(salted_join(members, crowded, ["cell"], "left"), scratch)
     inside = marked.where(F.isnotnull("loose")).join(drawn, "node")
-    is_sampled = unit_interval(F.col("draw")) < index.sample_per_cell * F.col("wanted") / F.col("loose")
-    samples = inside.where(is_loose & is_sampled).groupBy("cell")
+    share = index.sample_per_cell * F.col("wanted") / F.col("loose")
+    samples = inside.where(is_loose & (unit_interval(F.col("draw")) < share)).groupBy("cell")
     fitted = keep(samples.applyInArrow(fit, "cell long, parts long, centroids binary"), scratch)
     parts = inside.withColumn("part", F.pmod("draw", "parts")).groupBy("cell", "part")
     copies = fitted.withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
     divided = parts.cogroup(copies.groupBy("cell", "part")).applyInArrow(assign, members.schema)
     everyone = marked.where(F.isnull("loose")).select(members.columns).union(divided)
-    return keep(everyone.groupBy("node", "core").agg(F.collect_list("cell").alias("cells")), scratch)
+    regrouped = everyone.groupBy("node", "core").agg(F.collect_list("cell").alias("cells"))
+    return keep(regrouped, scratch)
 
 
 def _normalized(points: np.ndarray) -> np.ndarray:

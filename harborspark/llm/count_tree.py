@@ -21,11 +21,13 @@ def is_similar(overlap: np.ndarray | int, size_sum: np.ndarray | int, percent: i
 
 
 class CountTree:
-    """Sets of hashed tokens. ``sizes`` may also count tokens left out because no other set has them."""
+    """Sets of hashed tokens. ``sizes`` may also count tokens left out as no other set has them."""
 
     def __init__(self, sets: Sequence[np.ndarray], sizes: np.ndarray):
         groups = GROUPS_PER_TOKEN * sum(map(len, sets)) // len(sets) + 1
-        counts = [np.bincount((tokens % groups).view(np.int64), minlength=groups) for tokens in sets]
+        counts = [
+            np.bincount((tokens % groups).view(np.int64), minlength=groups) for tokens in sets
+        ]
         points = np.array(counts)
         self._points = points.astype(np.min_scalar_type(points.max()))
         self._sizes = sizes
@@ -47,7 +49,8 @@ class CountTree:
             offsets = run_offsets(ancestors)
             boxes = ancestors[offsets[:-1]]
             overlap = np.minimum(corners[boxes], point).sum(axis=1, dtype=np.int64)
-            leaves = leaves[is_similar(overlap, size + smallest[boxes], percent).repeat(np.diff(offsets))]
+            may_match = is_similar(overlap, size + smallest[boxes], percent)
+            leaves = leaves[may_match.repeat(np.diff(offsets))]
         return self._order[leaves]
 
 

@@ -28,7 +28,7 @@ MIN_COSINE = 0.95
 def embedding_groups(
     embeddings: DataFrame, min_cosine: float = MIN_COSINE, index: CellIndex = CellIndex()
 ) -> DataFrame:
-    """The connected groups of rows (``vec_id``, ``embedding``) with a cosine of ``min_cosine`` or more.
+    """The groups of rows (``vec_id``, ``embedding``) connected by ``min_cosine`` or more.
 
     Returns for every row ``vec_id``, ``n_links`` (the other rows it is linked with directly),
     ``component_id`` (the smallest id in its group) and ``kept`` (it has that id). A vector that is
@@ -46,7 +46,9 @@ def embedding_groups(
 
     with Scratch(embeddings.sparkSession) as scratch:
         nodes = usable.groupBy("digest").agg(
-            F.min("vec_id").alias("first"), F.count("*").alias("rows"), F.first(vector).alias("embedding")
+            F.min("vec_id").alias("first"),
+            F.count("*").alias("rows"),
+            F.first(vector).alias("embedding"),
         )
         nodes = keep(nodes.withColumn("node", F.monotonically_increasing_id()), scratch)
         cells = place_in_cells(nodes, min_cosine, index, scratch)
@@ -75,7 +77,9 @@ def _cores(placed: DataFrame) -> DataFrame:
     )
 
 
-def _compare(placed: DataFrame, min_cosine: float, tile_vectors: int, scratch: Scratch) -> DataFrame:
+def _compare(
+    placed: DataFrame, min_cosine: float, tile_vectors: int, scratch: Scratch
+) -> DataFrame:
     """Per block product: each linked ``node``, its ``links`` and a ``leader`` that it reaches."""
     group = F.struct("cell", F.size("embedding").alias("width"), "core").alias("group")
     members = placed.withColumn("cell", F.explode("cells")).select("node", group)
@@ -109,7 +113,7 @@ def _compare(placed: DataFrame, min_cosine: float, tile_vectors: int, scratch: S
 def _first_met_in(
     cell: int, cells: np.ndarray, one: np.ndarray, other: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that share no cell below ``cell``, so that each pair is counted in one cell only."""
+    """The pairs that share no cell below ``cell``, so that each pair counts in one cell only."""
     met_before = np.zeros(len(one), bool)
     for own in np.where(cells < cell, cells, -1).T:
         earlier = own[one]

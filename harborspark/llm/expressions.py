@@ -29,7 +29,7 @@ def indices(count: Column) -> Column:
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sums or maxima of an array, by doubling, since appending to an array copies it."""
+    """The running sums or maxima of an array, by doubling, since appending would copy it."""
 
     def take_in_earlier(results: Column, step: Column) -> Column:
         def with_gap(gap: Column) -> Column:
@@ -48,7 +48,9 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 def row_identity(*content: str) -> Column:
     """What tells documents apart even if ids are null or repeated: the id and a content hash."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*content).alias("hash"))
+    return F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*content).alias("hash")
+    )
 
 
 def unit_interval(hashed: Column) -> Column:

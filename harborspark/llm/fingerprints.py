@@ -1,8 +1,8 @@
 """Small fingerprints from which the likeness of two texts can be estimated, in Spark's functions.
 
-One-permutation MinHash (Li, Owen and Zhang, NIPS 2012) hashes each shingle once: the top bits choose
-a bin, and a bin keeps its smallest hash. An empty bin borrows from the first filled bin on a random
-path of its own (Shrivastava, ICML 2017). Only a few low bits of each bin are stored, and the
+One-permutation MinHash (Li, Owen and Zhang, NIPS 2012) hashes each shingle once: the top bits
+choose a bin, and a bin keeps its smallest hash. An empty bin borrows from the first filled bin on a
+random path of its own (Shrivastava, ICML 2017). Only a few low bits of each bin are stored, and the
 matches that this causes by chance are corrected for (Li and König, WWW 2010).
 """
 
@@ -72,7 +72,9 @@ class MinHash:
                 steps = indices(F.lit(PROBES_PER_BIN * self.bins // PROBES_PER_STEP))
                 return F.aggregate(steps, F.lit(None).cast("long"), probe)
 
-            return F.transform(values, lambda own, i: F.coalesce(own, borrowed(i), F.get(minima, 0)))
+            return F.transform(
+                values, lambda own, i: F.coalesce(own, borrowed(i), F.get(minima, 0))
+            )
 
         def spread(by_bin: Column) -> Column:
             return F.transform(indices(F.lit(self.bins)), lambda i: F.try_element_at(by_bin, i))
@@ -104,9 +106,9 @@ class MinHash:
 
 
 def fingerprint_documents(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Add ``fingerprint``. Equal texts, repeated rows included, get equal ones; see :class:`MinHash`.
+    """Add ``fingerprint``; see :meth:`MinHash.fingerprint` for null, empty and short texts.
 
-    Nothing is shuffled.
+    Equal texts, repeated rows included, get equal fingerprints. Nothing is shuffled.
     """
     return docs.withColumn("fingerprint", minhash.fingerprint(F.col("text")))
 

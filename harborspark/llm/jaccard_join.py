@@ -13,6 +13,9 @@ Every link is found by searching an R-tree of count vectors and verifying what s
 Shingles and sets of them are identified by 64-bit hashes.
 """
 
+import math
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -82,7 +85,7 @@ def near_duplicate_groups(
         )
         likely = keep(_likely_links(contenders, percent, tile_shingles), scratch)
         components = keep(connected_components(likely, scratch), scratch)
-        rest = keep(_remaining_links(contenders, components, percent, tile_shingles, scratch), scratch)
+        rest = _remaining_links(contenders, components, percent, tile_shingles, scratch)
         if not rest.isEmpty():
             components = connected_components(likely.union(rest), scratch)
 
@@ -90,7 +93,8 @@ def near_duplicate_groups(
         rows = profiles.select("identity", "node", "n_shingles")
         nodes = keep(rows.groupBy("node").agg(F.min(rank).alias("first")), scratch)
         named = salted_join(rows, first_of_groups(nodes, components, scratch), ["node"])
-        first = F.when(F.col("n_shingles") > 0, F.col("first.identity")).otherwise(F.col("identity"))
+        has_words = F.col("n_shingles") > 0
+        first = F.when(has_words, F.col("first.identity")).otherwise(F.col("identity"))
         return keep(
             named.select(
                 "identity.doc_id",
@@ -105,7 +109,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """One row of each of the :func:`near_duplicate_groups`, that with the smallest id, unchanged."""
+    """The row with the smallest id of each of the :func:`near_duplicate_groups`, once."""
     kept = near_duplicate_groups(docs, width, percent).where("kept").select("identity").distinct()
     return take_copies(docs, row_identity("text"), kept.withColumn("copies", F.lit(1)))
 
@@ -114,7 +118,7 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each row's node and size, and once per block what there is to know about a contender."""
     block_count = blocks.block_count(docs)
     blocked = blocks.in_blocks(docs.select("doc_id", "text"), block_count)
-    by_block = blocked.select("block", row_identity("text").alias("identity"), "text").groupBy("block")
+    by_block = blocked.withColumn("identity", row_identity("text")).drop("doc_id").groupBy("block")
 
     def count(block: pa.Table) -> pa.Table:
         keys, counts = blocks.count_keys(shingle_sets(Words(block["text"]).hashes(), width).values)
@@ -163,7 +167,8 @@ def _contender(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> d
     size, is_shared = len(shingles), frequencies > 1
     shared, frequencies = shingles[is_shared].view(np.int64), frequencies[is_shared]
     rarest = np.argsort(frequencies, kind="stable")
-    needed, needed_with_larger = -(-percent * size // 100), -(-2 * percent * size // (100 + percent))
+    needed = math.ceil(Fraction(percent * size, 100))
+    needed_with_larger = math.ceil(Fraction(2 * percent * size, 100 + percent))
     prefix = rarest[: len(shared) - needed + 1]
     typical = frequencies[rarest[len(rarest) // 2]]
     return {
@@ -177,7 +182,7 @@ def _contender(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> d
 
 
 def _likely_links(contenders: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
-    """Each anchor's documents are cut into tiles in another way, so the tiles tie into each other."""
+    """Each anchor's documents are cut into tiles differently, so that the tiles interlock."""
     anchored = contenders.select("node", F.explode("anchors").alias("group"), "load")
     tiled = cut_into_tiles(anchored, tile_shingles, min_members=2)
     tasks = tiled.select(F.col("tile").alias("task"), "node", F.lit(True).alias("is_left"))
@@ -196,7 +201,7 @@ def _remaining_links(
     grouped = salted_join(known, loads, ["component"]).select("node", group, "load", "component")
     tiled = keep(cut_into_tiles(keep(grouped, scratch), tile_shingles), scratch)
     placed = contenders.join(tiled.select("node", "component", "tile"), "node")
-    return _links(tile_tasks(tiled, _tile_pairs(placed, scratch)), placed, percent)
+    return keep(_links(tile_tasks(tiled, _tile_pairs(placed, scratch)), placed, percent), scratch)
 
 
 def _tile_pairs(placed: DataFrame, scratch: Scratch) -> DataFrame:
@@ -216,7 +221,7 @@ def _tile_pairs(placed: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy("shingle")
         .agg(
             F.max_by("owner", F.struct("tiles", "owner")).alias("main_owner"),
-            (F.bool_or("is_short") & ((F.count("*") > 1) | (F.count("owner") == 0))).alias("is_open"),
+            F.expr("bool_or(is_short) AND (count(*) > 1 OR count(owner) = 0)").alias("is_open"),
         )
         .where("is_open")
     )
@@ -227,7 +232,7 @@ def _tile_pairs(placed: DataFrame, scratch: Scratch) -> DataFrame:
         outsiders.alias("a")
         .join(contested.alias("b"), "shingle")
         .where(differs & (F.col("a.is_short") | F.col("b.is_short")))
-        .select(F.least("a.tile", "b.tile").alias("left"), F.greatest("a.tile", "b.tile").alias("right"))
+        .selectExpr("least(a.tile, b.tile) AS left", "greatest(a.tile, b.tile) AS right")
         .distinct()
     )
 

@@ -6,8 +6,9 @@ With discounts D that depend on the count, and the mass g that they free in a co
 
 The lower orders are built alike, from the numbers of distinct words that precede an n-gram, and end
 in the uniform distribution. Over a text, the factor g(u v) of one word can be booked with the word
-before. All that a word then needs, boost(u v w), P(w | v) and g(v w), belongs to the pair (v, w), so
-the model is sharded by that pair and scoring asks one shard per distinct trigram. No n-gram is pruned.
+before. All that a word then needs, boost(u v w), P(w | v) and g(v w), belongs to the pair (v, w),
+so the model is sharded by that pair and scoring asks one shard per distinct trigram. No n-gram is
+pruned.
 """
 
 from collections.abc import Iterator, Sequence
@@ -106,7 +107,7 @@ def train_language_model(
 
 
 def discounts_for(tallies: Sequence[int | None]) -> np.ndarray:
-    """The discounts of the counts 0, 1, 2 and 3 or more, from how many n-grams occur 1 to 4 times."""
+    """The discounts of the counts 0, 1, 2 and 3 or more, from the tallies n1 to n4."""
     if all(tallies):
         scale = tallies[0] / (tallies[0] + 2 * tallies[1])
         estimates = [k - (k + 1) * scale * tallies[k] / tallies[k - 1] for k in (1, 2, 3)]
@@ -120,8 +121,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = []
     for batch in batches:
         shard = batch["shard"][0].as_py()
-        parts += zip(map(unpack_keys, batch["keys"]), (unpack(v, np.int64) for v in batch["values"]))
-        parts = [blocks.add_counts(parts)]
+        counts = (unpack(packed, np.int64) for packed in batch["values"])
+        parts = [blocks.add_counts([*parts, *zip(map(unpack_keys, batch["keys"]), counts)])]
     keys, counts = parts[0]
     tallies = np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
     row = shard, pack_keys(keys), pack(counts), *tallies
@@ -129,7 +130,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _estimate(row: dict[str, pa.Scalar], discounts: np.ndarray, shard_count: int) -> pa.Table:
-    """From the trigrams of some contexts: log g for this shard, and boosts for their last pairs'."""
+    """The log g of a shard's contexts, and its boosts, sent to the shards of their last pairs."""
     keys, counts = unpack_keys(row["keys"]), unpack(row["values"], np.int64)
     contexts, kinds = count_pairs(keys)
     taken, offsets = discounts[np.minimum(counts, 3)], offsets_of(kinds)
@@ -202,7 +203,8 @@ def _word_table(shards: DataFrame) -> WordTable:
         return values
 
     pairs = overall["precedents"] or 0
-    freed_share = float(unigram[1:] @ (overall[0], overall[1], overall[4])) / pairs if pairs else 1.0
+    freed_by_words = float(unigram[1:] @ (overall[0], overall[1], overall[4]))
+    freed_share = freed_by_words / pairs if pairs else 1.0
     probabilities = dense("own", 0) / max(pairs, 1) + freed_share / WORD_CLASSES
     return WordTable(probabilities, dense("total", 1), dense("backoff", 1), bigram)
 

@@ -12,7 +12,7 @@ from harborspark.sources.scratch import Scratch
 
 
 def cut_into_tiles(members: DataFrame, capacity: int, min_members: int = 1) -> DataFrame:
-    """Add ``tile`` to rows (``node``, ``group``, ``load``): a part of a group, of about ``capacity``.
+    """Add ``tile`` to rows (``node``, ``group``, ``load``): about ``capacity`` of a group.
 
     A tile is a struct of the ``group`` and a ``part``. Groups under ``min_members`` are left out.
     """

@@ -69,7 +69,8 @@ def cut_pieces(
         encoder = vocabulary.encoder()
         for texts in (part for batch in batches for part in balanced_batches(batch)):
             encoded = encoder.ids(texts)
-            ids, totals = np.insert(encoded.values, encoded.offsets[1:], end_id), encoded.lengths + 1
+            ids = np.insert(encoded.values, encoded.offsets[1:], end_id)
+            totals = encoded.lengths + 1
             counts = -(-totals // longest)
             ends = totals.repeat(counts) + longest * ranges(1 - counts, counts)
             starts = np.maximum(ends - longest, 0)

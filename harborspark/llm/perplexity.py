@@ -56,7 +56,9 @@ def perplexities(
     def ask(block: pa.Table) -> pa.Table:
         keys, _ = blocks.count_keys(keys_by_last_pair(block["text"]).values)
         number, parts = block["block"][0].as_py(), shard_slices(keys, shard_count)
-        return messages([(number, shard, pack_keys(keys[part])) for shard, part in parts], QUESTIONS)
+        return messages(
+            [(number, shard, pack_keys(keys[part])) for shard, part in parts], QUESTIONS
+        )
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = None

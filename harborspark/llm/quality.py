@@ -32,7 +32,7 @@ def classify_quality(
 
 
 def language_thresholds(scored: DataFrame, quantile: float) -> DataFrame:
-    """Per ``lang``, the ``threshold`` that at least the given share of its perplexities stay within.
+    """Per ``lang``, the ``threshold`` that the given share of its perplexities stay within.
 
     All rows are counted, in steps of 0.1 % of perplexity, so a language is a few thousand counts
     however large it is. The threshold is the highest perplexity in the step that holds the

@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Marks the third of the documents whose labels no model learns from, so that they can test it."""
+    """Marks the third of the documents whose labels no model learns from, to test models on."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
@@ -97,7 +97,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Reweigh the sources at the corpus's own size, and say how many words of each document go in."""
+    """Reweigh the sources at the corpus's own size, and count the words taken of each document."""
     docs = read_table(spark, folder, "documents")
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan_mix(docs, rotating_weights(docs)).select(
@@ -111,7 +111,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
-    """Place the documents by id in two full regions, and show what a third one's first shard takes."""
+    """Place the documents in two full regions, and show what a third one's first shard takes."""
     described = read_table(spark, folder, "documents").select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),

@@ -20,7 +20,7 @@ from harborspark.llm.expressions import indices, let, running, whole_text
 from harborspark.llm.steps import unused_name
 
 PLACEHOLDER = "[REDACTED]"
-# Sums of count * log2(count) are kept as integers in this unit, so that no rounding error builds up.
+# Sums of count * log2(count) are integers in this unit, so that no rounding error builds up.
 FIXED_POINT = 2**32
 
 
@@ -133,7 +133,9 @@ def redact_secrets(
         return F.when(F.size(spans) > 0, redacted).otherwise(text)
 
     clean = unused_name(docs, "clean")
-    cleaned = docs.withColumn(clean, let(secret_spans(whole_text(), allow_list=allow_list), without))
+    cleaned = docs.withColumn(
+        clean, let(secret_spans(whole_text(), allow_list=allow_list), without)
+    )
     if length_column:
         length = F.when(F.col(clean) != text, F.length(clean)).otherwise(F.col(length_column))
         cleaned = cleaned.withColumn(length_column, length)

@@ -52,7 +52,9 @@ class ShardTree:
             raise ValueError("weights cannot be negative, nor pinned ones zero")
 
     @classmethod
-    def regular(cls, count: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> "ShardTree":
+    def regular(
+        cls, count: int, shards_per_rack: int = 4, racks_per_region: int = 2
+    ) -> "ShardTree":
         """``count`` equal shards, filling one rack after another and one region after another."""
         racks = (number // shards_per_rack for number in range(count))
         return cls(
@@ -78,7 +80,9 @@ class ShardTree:
 
     def _levels(self) -> list[list[list[dict]]]:
         """For each level from the top, the children of each node of the level above."""
-        nodes = {(s.region, s.rack, s.number): (s.number, s.weight) for s in self.shards if s.weight}
+        nodes = {
+            (s.region, s.rack, s.number): (s.number, s.weight) for s in self.shards if s.weight
+        }
         levels = []
         for _ in LEVELS:
             families = defaultdict(list)
@@ -106,6 +110,6 @@ def assign_shards(docs: DataFrame, tree: ShardTree, seed: int = 0) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, tree: ShardTree, location: str, seed: int = 0) -> None:
-    """Write ``docs`` to a new ``location``: a folder per shard, whose files hold ranges of slots."""
+    """Write ``docs`` to a new ``location``: a folder per shard, a file per range of slots."""
     placed = assign_shards(docs, tree, seed).orderBy("shard", "slot")
     placed.write.partitionBy("shard").parquet(location)

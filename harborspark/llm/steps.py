@@ -49,17 +49,19 @@ def number_by_draw(
     counts = placed.groupBy(place).count()
     starts = counts.select(place, (F.sum("count").over(earlier) - F.col("count")).alias(before))
     within = F.row_number().over(Window.partitionBy(place).orderBy(draw, *ties))
-    return placed.join(starts, place).withColumn(name, F.col(before) + within - 1).drop(place, before)
+    numbered = placed.join(starts, place).withColumn(name, F.col(before) + within - 1)
+    return numbered.drop(place, before)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``docs`` whose ``doc_id`` is among ``ids``, which are broadcast if they count as few."""
     ids = ids.select("doc_id")
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids, "doc_id", "semi")
+    are_few = ids.count() <= MAX_BROADCAST_ROWS
+    return docs.join(F.broadcast(ids) if are_few else ids, "doc_id", "left_semi")
 
 
 def take_copies(docs: DataFrame, identity: Column, decisions: DataFrame) -> DataFrame:
-    """Each document as often as the ``copies`` of the ``decisions`` on its ``identity`` add up to."""
+    """Each document in as many ``copies`` as the ``decisions`` on its ``identity`` add up to."""
     key, copies, rank = (unused_name(docs, name) for name in ("identity", "copies", "rank"))
     wanted = decisions.groupBy(F.col("identity").alias(key)).agg(F.sum("copies").alias(copies))
     return (

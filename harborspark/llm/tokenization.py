@@ -86,7 +86,7 @@ class Encoder:
         return Runs(np.concatenate([runs.values for runs in encoded]), part_offsets[text_parts])
 
     def _batches(self, texts: pa.Array) -> tuple[Iterator[tuple[pa.Array, np.ndarray]], np.ndarray]:
-        """Batches of parts with a mark on those that continue a text, and each text's first part."""
+        """Batches of parts, marked if they continue a text, and each text's first part."""
         data, offsets = utf8(texts)
         cuts = np.fromiter(_cuts(data, offsets) if self.can_cut else (), np.int64)
         places = np.searchsorted(offsets, cuts)
@@ -182,7 +182,7 @@ class _ByteLevelEncoder(_TokenizersEncoder):
 
 
 class _SentencePieceEncoder(Encoder):
-    """A SentencePiece model. It is cut if no piece spans words and it puts a space before a text."""
+    """SentencePiece. Texts are cut if no piece spans words and a text starts like any word."""
 
     def __init__(self, content: bytes):
         self._model = SentencePieceProcessor(model_proto=content)

@@ -107,7 +107,7 @@ def train_toxicity_model(
     features: Features = Features(),
     training: Training = Training(),
 ) -> ToxicityModel:
-    """Fit a model to the texts of the ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
+    """Fit a model to the ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     Only the text is an input of the model. Labels that are null, or have a null or unknown id, are
     ignored. Repeated labels and rows count once, and 1 wins over 0. Without labels every weight is
@@ -142,7 +142,9 @@ def train_toxicity_model(
     return ToxicityModel(features, bias, coordinates[~is_bias], weights[~is_bias])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 if the score reaches ``threshold``, else 0.
 
     A null or empty text has no features, and gets the score of the bias. Equal texts get equal

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 SYLLABLES = ["ka", "lo", "mi", "ren", "tus", "ö", "sha", "vin", "ob", "e", "dra", "qui"]
 LEXICON = [a + b + c for a in SYLLABLES for b in SYLLABLES for c in ["", *SYLLABLES]]
 # Columns named like the operators' results and working columns, and one that needs quoting.
-CLASHING = ("count", "place", "before", "rank", "identity", "copies", "block", "node", "turn", "a.b")
+CLASHING = (
+    "count", "place", "before", "rank", "identity", "copies", "block", "node", "turn", "a.b"
+)
 CLASHING += ("score", "size", "shard", "slot", "toxic", "clean", "piece", "origin", "perplexity")
 
 
@@ -36,12 +38,14 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "One  two\nTHREE",
-    "Ünï 😀 漢字 kept together \x00 nul　 end\u0085 here",
+    "Ünï 😀 漢字\u00a0kept\u2003together \x00 nul\u3000 end\u0085 here",
     "w" * 70_000,
     prose(60_000, "long"),
 ]
 # Null ids, a repeated row and a repeated id.
-ODD_ROWS = [*enumerate(ODD_TEXTS), (None, "no id here"), (None, None), (3, "one"), (4, "other text")]
+ODD_ROWS = [
+    *enumerate(ODD_TEXTS), (None, "no id here"), (None, None), (3, "one"), (4, "other text")
+]
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

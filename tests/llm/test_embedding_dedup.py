@@ -9,7 +9,9 @@ from harborspark.llm.embedding_dedup import embedding_groups
 from harborspark.sources.scratch import Scratch
 from tests.llm.corpora import smallest_reachable, with_clashes
 
-TWO_LEVELS = CellIndex(cell_vectors=16, crowded_vectors=500, sample_per_cell=8, max_sample_values=12_000)
+TWO_LEVELS = CellIndex(
+    cell_vectors=16, crowded_vectors=500, sample_per_cell=8, max_sample_values=12_000
+)
 
 
 def embeddings(spark, rows):
@@ -28,7 +30,9 @@ def turned(points, cosines, chance):
 
 
 def groups_and_links(spark, points, index):
-    found = sorted(embedding_groups(embeddings(spark, enumerate(points.tolist())), index=index).collect())
+    found = sorted(
+        embedding_groups(embeddings(spark, enumerate(points.tolist())), index=index).collect()
+    )
     return found, (unit(points) @ unit(points).T >= 0.95) & ~np.eye(len(points), dtype=bool)
 
 
@@ -37,10 +41,14 @@ def test_links_are_counted_once_across_cells_tiles_cores_and_copies(spark, tiny_
     centres = unit(chance.normal(size=(120, 16)))
     dense = turned(centres[[0] * 200], chance.uniform(0.95, 1, 200) ** 0.5, chance)
     loose = turned(centres[chance.integers(0, 20, 200)], chance.uniform(0.93, 1, 200), chance)
-    points = chance.permutation(np.concatenate([centres, dense, loose, dense[[0] * 60], 3 * loose[:9]]))
+    points = chance.permutation(
+        np.concatenate([centres, dense, loose, dense[[0] * 60], 3 * loose[:9]])
+    )
     found, links = groups_and_links(spark, points, CellIndex(cell_vectors=80, tile_vectors=90))
     assert [row.n_links for row in found] == links.sum(axis=1).tolist()
-    assert [row.component_id for row in found] == smallest_reachable(len(points), np.argwhere(links))
+    assert [row.component_id for row in found] == smallest_reachable(
+        len(points), np.argwhere(links)
+    )
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
@@ -57,7 +65,9 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below(spark, index
 
 def test_crowded_cells_are_divided(spark):
     points = np.random.default_rng(2).normal(size=(4000, 64))
-    nodes = embeddings(spark, enumerate(points.tolist())).selectExpr("*", "vec_id node", "vec_id digest")
+    nodes = embeddings(spark, enumerate(points.tolist())).selectExpr(
+        "*", "vec_id node", "vec_id digest"
+    )
     with Scratch(spark) as scratch:
         placed = place_in_cells(nodes, 0.95, TWO_LEVELS, scratch).collect()
     sizes = Counter(cell for row in placed for cell in row.cells)
@@ -67,8 +77,12 @@ def test_crowded_cells_are_divided(spark):
 
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]] * 2
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.1])]
-    usable += [(22, [1.0, 1.0, 0.0]), (23, [2.0, 2.0, 0.1]), (24, [-1.0, -1.0]), (25, [0.0, 0.0, 1.0])]
+    usable = [
+        (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.1])
+    ]
+    usable += [
+        (22, [1.0, 1.0, 0.0]), (23, [2.0, 2.0, 0.1]), (24, [-1.0, -1.0]), (25, [0.0, 0.0, 1.0])
+    ]
     usable += [(26, [1.0, 0.0])]
     found = embedding_groups(with_clashes(embeddings(spark, [*enumerate(unusable), *usable])))
     assert Counter(map(tuple, found.collect())) == Counter(

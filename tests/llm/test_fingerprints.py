@@ -9,8 +9,12 @@ from tests.llm.corpora import ODD_ROWS, documents, edited, prose, shingles_of, w
 
 def likenesses(spark, pairs, minhash=MinHash()):
     texts = spark.createDataFrame(pairs, "one string, other string")
-    printed = texts.select(*(minhash.fingerprint(F.col(name)).alias(name) for name in texts.columns))
-    return [row[0] for row in printed.select(minhash.likeness(printed.one, printed.other)).collect()]
+    printed = texts.select(
+        *(minhash.fingerprint(F.col(name)).alias(name) for name in texts.columns)
+    )
+    return [
+        row[0] for row in printed.select(minhash.likeness(printed.one, printed.other)).collect()
+    ]
 
 
 def jaccard(one, other):
@@ -30,7 +34,9 @@ def jaccard(one, other):
 )
 def test_the_estimate_is_unbiased_with_empty_bins_and_few_bits(spark, minhash, words, edits):
     pairs = [(prose(words, n), edited(prose(words, n), edits, n)) for n in range(100)]
-    errors = [found - jaccard(*pair) for found, pair in zip(likenesses(spark, pairs, minhash), pairs)]
+    errors = [
+        found - jaccard(*pair) for found, pair in zip(likenesses(spark, pairs, minhash), pairs)
+    ]
     assert abs(mean(errors)) < 0.025
     assert mean(map(abs, errors)) < 0.06
 

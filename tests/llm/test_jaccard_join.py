@@ -19,7 +19,7 @@ from tests.llm.corpora import (
 
 
 def tangled_texts():
-    """Copies on both sides of the threshold, a chain, templates, and texts made of shared passages."""
+    """Copies on both sides of the threshold, a chain, templates, and texts of shared passages."""
     chance, passages = random.Random(0), [prose(30 + 9 * n, ("passage", n)) for n in range(6)]
     texts = [edited(prose(110, n % 4), chance.randrange(7), n) for n in range(160)]
     texts += [" ".join(prose(400, "chain").split()[9 * n : 9 * n + 90]) for n in range(25)]
@@ -39,7 +39,9 @@ def assert_equals_all_pairs(spark, texts, percent, **options):
     ]
     groups = near_duplicate_groups(documents(spark, enumerate(texts)), percent=percent, **options)
     found = sorted(groups.select("doc_id", "n_shingles", "component_id").collect())
-    assert found == list(zip(range(len(sets)), map(len, sets), smallest_reachable(len(sets), links)))
+    assert found == list(
+        zip(range(len(sets)), map(len, sets), smallest_reachable(len(sets), links))
+    )
 
 
 @pytest.mark.parametrize(("percent", "tile_shingles"), [(75, 300_000), (75, 1_500), (50, 4_000)])
@@ -53,7 +55,9 @@ def test_the_prefix_step_alone_misses_no_link(spark, monkeypatch):
 
 
 def test_exactly_three_quarters_links_and_less_does_not(spark):
-    texts = ["a b c d e f g", "A b c d e f g h", "s t u v w x", "s t u v w x y", "É", "é", "p q", "P\tq"]
+    texts = [
+        "a b c d e f g", "A b c d e f g h", "s t u v w x", "s t u v w x y", "É", "é", "p q", "P\tq"
+    ]
     groups = sorted(near_duplicate_groups(documents(spark, enumerate(texts))).collect())
     assert [row.component_id for row in groups] == [0, 0, 2, 3, 4, 5, 6, 6]
 
@@ -61,7 +65,9 @@ def test_exactly_three_quarters_links_and_less_does_not(spark):
 def test_the_tree_keeps_every_similar_set_and_few_others():
     chance = np.random.default_rng(0)
     bases = chance.integers(0, 2**63, (30, 120)).astype(np.uint64)
-    sets = [np.sort(chance.choice(bases[n % 30], chance.integers(70, 120), False)) for n in range(600)]
+    sets = [
+        np.sort(chance.choice(bases[n % 30], chance.integers(70, 120), False)) for n in range(600)
+    ]
     tree = CountTree(sets, np.array([len(tokens) for tokens in sets]))
     for query in range(0, 600, 13):
         own = set(sets[query])

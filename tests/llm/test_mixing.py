@@ -25,12 +25,16 @@ def totals(plan):
 
 
 @settings(max_examples=200)
-@given(st.dictionaries(st.integers(0, 40), st.integers(1, 4), min_size=1, max_size=4), st.floats(0, 1))
+@given(
+    st.dictionaries(st.integers(0, 40), st.integers(1, 4), min_size=1, max_size=4), st.floats(0, 1)
+)
 def test_no_choice_of_documents_comes_nearer_to_the_budget(histogram, share):
     lengths, counts = map(np.array, zip(*sorted(histogram.items())))
     budget = int(share * (lengths @ counts))
     taken = fit_budget(lengths, counts, budget)
-    best = min(abs(lengths @ choice - budget) for choice in product(*(range(n + 1) for n in counts)))
+    best = min(
+        abs(lengths @ choice - budget) for choice in product(*(range(n + 1) for n in counts))
+    )
     assert abs(lengths @ taken - budget) == best
     assert np.all((taken >= 0) & (taken <= counts))
 
@@ -65,8 +69,10 @@ def test_targets_are_hit_alike_on_any_partitioning_and_differently_by_seed(spark
 
 
 def test_weights_rotate_by_code_point_with_null_last(spark):
-    docs = documents(spark, ((1, "", None, source) for source in ["b", None, "B", "😀", "￿", "b"]))
-    assert dict(rotating_weights(docs).collect()) == {"B": 5, "b": 2, "￿": 1, "😀": 5, None: 2}
+    docs = documents(
+        spark, ((1, "", None, source) for source in ["b", None, "B", "😀", "\uffff", "b"])
+    )
+    assert dict(rotating_weights(docs).collect()) == {"B": 5, "b": 2, "\uffff": 1, "😀": 5, None: 2}
 
 
 def test_odd_rows_are_planned_and_repeated_whole(spark):

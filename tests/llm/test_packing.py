@@ -49,12 +49,16 @@ def test_documents_can_be_read_back_from_nearly_full_sequences(spark):
     texts = [prose(int(chance.lognormvariate(3, 1)), n) for n in range(1200)]
     pieces = with_clashes(cut_pieces(documents(spark, enumerate(texts)), capacity))
     packed = pack_pieces(pieces, capacity, group_pieces=500)
-    sequences = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in assemble_sequences(packed).collect()}
+    sequences = {
+        r.sequence_id: np.frombuffer(r.ids, "<u4") for r in assemble_sequences(packed).collect()
+    }
 
     read = defaultdict(list)
     for row in packed.orderBy("doc_id", "piece").collect():
         assert (row.start, row.turn) == (len(read[row.doc_id]), "mine")
-        read[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
+        read[row.doc_id] += sequences[row.sequence_id][
+            row.offset : row.offset + row.length
+        ].tolist()
     encoded = Tokenizer.from_file(vocabulary_path()).encode_batch(texts, add_special_tokens=False)
     assert read == {n: [*encoding.ids, 0] for n, encoding in enumerate(encoded)}
 
@@ -66,7 +70,9 @@ def test_documents_can_be_read_back_from_nearly_full_sequences(spark):
 def test_odd_rows_are_all_packed_alike_on_any_partitioning(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
     packed = pack_pieces(cut_pieces(docs)).collect()
-    assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(n for n, _ in ODD_ROWS)
+    assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(
+        n for n, _ in ODD_ROWS
+    )
     assert len({(row.sequence_id, row.offset) for row in packed}) == len(packed)
     assert Counter(pack_pieces(cut_pieces(docs.repartition(3))).collect()) == Counter(packed)
     assert pack_pieces(cut_pieces(documents(spark, []))).collect() == []

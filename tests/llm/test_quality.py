@@ -48,7 +48,9 @@ class TextbookModel:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(with_clashes(documents(spark, enumerate(TRUSTED))), block_bytes=3_000)
+    return train_language_model(
+        with_clashes(documents(spark, enumerate(TRUSTED))), block_bytes=3_000
+    )
 
 
 def test_discounts_follow_from_the_counts_of_counts():
@@ -58,29 +60,42 @@ def test_discounts_follow_from_the_counts_of_counts():
 
 @pytest.mark.parametrize("options", [{}, {"passes": 3, "block_bytes": 400}])
 def test_sharded_perplexities_equal_the_textbook_ones(spark, model, options):
-    texts = [*TRUSTED[:30], *(" ".join(reversed(text.split())) for text in TRUSTED[:30]), "never seen", "KAKA"]
+    texts = [
+        *TRUSTED[:30],
+        *(" ".join(reversed(text.split())) for text in TRUSTED[:30]),
+        "never seen",
+        "KAKA",
+    ]
     scored = sorted(perplexities(documents(spark, enumerate(texts)), model, **options).collect())
     textbook = TextbookModel(TRUSTED)
     assert [row.n_words for row in scored] == [len(text.split()) for text in texts]
-    assert [row.perplexity for row in scored] == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-5)
+    assert [row.perplexity for row in scored] == pytest.approx(
+        list(map(textbook.perplexity, texts)), rel=1e-5
+    )
 
 
 def test_junk_is_dropped_and_unseen_prose_is_kept(spark, model):
     # The junk is made up for the test.
     texts = [prose(80, ("new", n)).replace(" ", " " if n % 10 else "$$$ ") for n in range(100)]
-    verdicts = classify_quality(documents(spark, ((n, t, "en") for n, t in enumerate(texts))), model)
+    verdicts = classify_quality(
+        documents(spark, ((n, t, "en") for n, t in enumerate(texts))), model
+    )
     assert {row.doc_id for row in verdicts.collect() if not row.kept} == set(range(0, 100, 10))
 
 
 def test_each_language_has_its_own_threshold_and_ties_stay_together(spark):
-    rows = [("en", float(n)) for n in range(1, 11)] + [(None, 500.0)] * 9 + [(None, 900.0), ("fr", None)]
+    rows = [("en", float(n)) for n in range(1, 11)] + [(None, 500.0)] * 9 + [
+        (None, 900.0), ("fr", None)
+    ]
     scored = spark.createDataFrame(rows, "lang string, perplexity double")
     assert dict(language_thresholds(scored, 0.7).collect()) == {"en": 7.0, None: 500.0}
 
 
 def test_odd_rows_each_get_a_verdict(spark, model):
     verdicts = classify_quality(with_clashes(documents(spark, ODD_ROWS)), model, 1.0).collect()
-    expected = Counter((doc_id, len(words_of(text)), bool(words_of(text))) for doc_id, text in ODD_ROWS)
+    expected = Counter(
+        (doc_id, len(words_of(text)), bool(words_of(text))) for doc_id, text in ODD_ROWS
+    )
     assert Counter((row.doc_id, row.n_words, row.kept) for row in verdicts) == expected
     assert all((row.perplexity is None) == (row.n_words == 0) for row in verdicts)
 

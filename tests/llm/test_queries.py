@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, run_duckdb
 
 
 def held_out(spark, folder, result):
-    return result.where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
+    return result.where("held_out").join(
+        queries.read_table(spark, folder, "labels"), "doc_id"
+    ).collect()
 
 
 def test_toxicity_is_learnt_from_a_few_hundred_labels(spark, sample_data):
@@ -50,7 +52,9 @@ def test_packing_holds_every_token_with_little_padding(spark, sample_data):
         tokens[piece.doc_id] += piece.length
     counts = queries.token_counts(spark, sample_data).collect()
     assert tokens == {row.doc_id: row.n_tokens + 1 for row in counts}
-    assert len({piece.sequence_id for piece in pieces}) <= 1.01 * math.ceil(sum(tokens.values()) / 2048)
+    assert len({piece.sequence_id for piece in pieces}) <= 1.01 * math.ceil(
+        sum(tokens.values()) / 2048
+    )
 
 
 def test_a_seventeenth_shard_takes_rows_only_into_itself(spark, sample_data):
@@ -64,8 +68,9 @@ def test_findings_are_listed_by_start_and_digested_without_those_by_entropy(spar
     docs = documents(spark, [(1, "my token=0f1e2d3c4b5a69788796a5b4"), (2, None)])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     shaped = "assign:3:33,hex:9:33"
+    everything = f"{shaped},entropy_hex:9:33,entropy_mixed:9:30"
     assert sorted(map(tuple, queries.secret_findings(spark, str(tmp_path)).collect())) == [
-        (1, 1, 0, 1, hashlib.sha256(shaped.encode()).hexdigest(), f"{shaped},entropy_hex:9:33,entropy_mixed:9:30"),
+        (1, 1, 0, 1, hashlib.sha256(shaped.encode()).hexdigest(), everything),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
 
@@ -74,10 +79,20 @@ def test_findings_are_listed_by_start_and_digested_without_those_by_entropy(spar
 def planted(spark, tmp_path_factory) -> str:
     """Clean documents and, made up for the test, insults, copies and a credential."""
     folder = tmp_path_factory.mktemp("planted")
-    rows = [(n, prose(90, n) + " grobnak" * (n % 5 == 0), "en", "abc"[n % 3]) for n in range(100, 400)]
-    rows += [(400, rows[1][1]), (401, edited(rows[2][1], 1, 0)), (402, "log in with password: hunter22 now")]
-    with_clashes(documents(spark, [*ODD_ROWS, *rows])).write.parquet(str(folder / "documents.parquet"))
-    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(100, 300)], "doc_id long, toxic int")
+    rows = [
+        (n, prose(90, n) + " grobnak" * (n % 5 == 0), "en", "abc"[n % 3]) for n in range(100, 400)
+    ]
+    rows += [
+        (400, rows[1][1]),
+        (401, edited(rows[2][1], 1, 0)),
+        (402, "log in with password: hunter22 now"),
+    ]
+    with_clashes(documents(spark, [*ODD_ROWS, *rows])).write.parquet(
+        str(folder / "documents.parquet")
+    )
+    labels = spark.createDataFrame(
+        [(n, int(n % 5 == 0)) for n in range(100, 300)], "doc_id long, toxic int"
+    )
     labels.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
@@ -91,7 +106,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, planted
     given, polite, distinct, scrubbed, mixed, packed = (Counter(rows.collect()) for rows in results)
     assert {row.doc_id for row in given - polite} == set(range(100, 400, 5))
     assert sorted(row.doc_id for row in (polite - distinct).elements()) == [3, 400, 401]
-    assert [(row.text, row.n_chars) for row in scrubbed - distinct] == [("log in with [REDACTED] now", 26)]
+    assert [(row.text, row.n_chars) for row in scrubbed - distinct] == [
+        ("log in with [REDACTED] now", 26)
+    ]
     assert scrubbed.total() == distinct.total()
     assert mixed.keys() <= scrubbed.keys() and max(mixed.values()) == 3
     firsts = Counter(piece.doc_id for piece in packed.elements() if piece.piece == 0)

@@ -20,7 +20,9 @@ def spans(spark, texts, **options):
 
 def plain_spans(text):
     """Each window's entropy is worked out from nothing."""
-    found = [("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [
+        ("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6
+    ]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     for chars in CHARACTER_CLASSES:
@@ -37,16 +39,22 @@ def plain_spans(text):
 def test_known_shapes_at_their_limits(spark):
     texts = ["😀é API_KEY' : 'abc123'", "token=abc12", "token: token : abcdefg"]
     texts += ["AKIA" + "Z" * 16, "AKIA" + "Z" * 15, "x" + "ab" * 12, "ab" * 11 + "a"]
-    assert spans(spark, texts) == [[("assign", 3, 21)], [], [], [("access", 0, 20)], [], [("hex", 1, 25)], []]
+    assert spans(spark, texts) == [
+        [("assign", 3, 21)], [], [], [("access", 0, 20)], [], [("hex", 1, 25)], []
+    ]
 
 
 def test_sliding_counts_equal_counting_every_window(spark):
     chance = random.Random(1)
-    alphabets = ["ab", "0123456789abcdef", string.hexdigits, string.ascii_letters + "0123+/", "AKI9Q"]
+    alphabets = [
+        "ab", "0123456789abcdef", string.hexdigits, string.ascii_letters + "0123+/", "AKI9Q"
+    ]
     glue = ["", "", "", " ", "😀", "\n", "AKIA", 'Secret = "', "passwd:"]
 
     def run():
-        return chance.choice(glue) + "".join(chance.choices(chance.choice(alphabets), k=chance.randrange(45)))
+        return chance.choice(glue) + "".join(
+            chance.choices(chance.choice(alphabets), k=chance.randrange(45))
+        )
 
     texts = ["".join(run() for _ in range(chance.randrange(14))) for _ in range(200)]
     assert spans(spark, texts, allow_list=()) == [plain_spans(text) for text in texts]
@@ -62,7 +70,9 @@ def test_the_allow_list_suppresses_entropy_findings_only(spark):
     ]
     assert all(spans(spark, harmless, allow_list=()))
     assert not any(spans(spark, harmless))
-    assert spans(spark, [RANDOM_KEY, "token=example"]) == [[("entropy_mixed", 0, 24)], [("assign", 0, 13)]]
+    assert spans(spark, [RANDOM_KEY, "token=example"]) == [
+        [("entropy_mixed", 0, 24)], [("assign", 0, 13)]
+    ]
 
 
 def test_overlapping_secrets_are_replaced_once(spark):

@@ -17,8 +17,12 @@ def placements(spark, *trees):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    shards = [Shard(0, "n", "a", 1), Shard(1, "n", "a", 4), Shard(2, "n", "b", 2), Shard(7, "s", "a", 3)]
-    counts = Counter(shard for (shard,) in placements(spark, ShardTree([*shards, Shard(9, "w", "a", 0)])))
+    shards = [
+        Shard(0, "n", "a", 1), Shard(1, "n", "a", 4), Shard(2, "n", "b", 2), Shard(7, "s", "a", 3)
+    ]
+    counts = Counter(
+        shard for (shard,) in placements(spark, ShardTree([*shards, Shard(9, "w", "a", 0)]))
+    )
     shares = {shard: count / KEYS for shard, count in counts.items()}
     assert shares == pytest.approx({0: 0.1, 1: 0.4, 2: 0.2, 7: 0.3}, abs=0.01)
 
@@ -63,7 +67,9 @@ def test_written_shards_read_back_whole(spark, tmp_path):
     assert assign_shards(documents(spark, []), TREE).collect() == []
 
 
-@pytest.mark.parametrize("shards", [[], [Shard(1, "n", "a", 0)], [Shard(1, "n", "a"), Shard(1, "s", "a")]])
+@pytest.mark.parametrize(
+    "shards", [[], [Shard(1, "n", "a", 0)], [Shard(1, "n", "a"), Shard(1, "s", "a")]]
+)
 def test_an_unusable_tree_is_refused(shards):
     with pytest.raises(ValueError):
         ShardTree(shards)

@@ -11,8 +11,12 @@ from harborspark.llm.tokenization import Vocabulary, vocabulary_path
 from tests.llm.corpora import ODD_ROWS, documents, with_clashes
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", ".", ",", "...", "'s", "'", "the", "Z", "42", "é", "😀", "▁"]
-FRAGMENTS += [" ", "\u0085", " ", " ", "　", "\x1c", "\x00", "<|endoftext|>", "</s>"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\r\n", "\t", ".", ",", "...", "'s", "'", "the", "Z", "42", "é", "😀", "▁"
+]
+FRAGMENTS += [
+    "\u00a0", "\u0085", "\u1680", "\u2003", "\u3000", "\x1c", "\x00", "<|endoftext|>", "</s>"
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join)
 
 
@@ -34,7 +38,9 @@ def test_cutting_and_remembering_never_change_the_ids(spark, monkeypatch, name):
     def agrees(texts):
         batch = pa.array(["before", *texts], pa.string())[1:]
         ids = encoder.ids(batch)
-        assert [ids[n].tolist() for n in range(len(ids))] == [expected(text or "") for text in texts]
+        assert [ids[n].tolist() for n in range(len(ids))] == [
+            expected(text or "") for text in texts
+        ]
         assert encoder.lengths(batch).tolist() == ids.lengths.tolist()
 
     agrees()
@@ -42,7 +48,9 @@ def test_cutting_and_remembering_never_change_the_ids(spark, monkeypatch, name):
 
 @pytest.mark.parametrize("name", FILES)
 def test_odd_rows_count_as_the_library_counts(spark, name):
-    counted = count_tokens(with_clashes(documents(spark, ODD_ROWS)), vocabulary_path(name)).collect()
+    counted = count_tokens(
+        with_clashes(documents(spark, ODD_ROWS)), vocabulary_path(name)
+    ).collect()
     encode = library_encoder(name)
     assert [(row.doc_id, row.n_bytes, row.n_tokens) for row in counted] == [
         (doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in ODD_ROWS
@@ -57,5 +65,7 @@ def test_the_limit_itself_is_not_over_the_limit(spark):
 def test_broken_utf8_and_an_empty_table_are_counted(spark):
     # The byte FF is a corruption made up for the test.
     broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    assert count_tokens(broken).select("n_tokens").first()[0] == len(library_encoder(FILES[0])("a�b"))
+    assert count_tokens(broken).select("n_tokens").first()[0] == len(
+        library_encoder(FILES[0])("a\ufffdb")
+    )
     assert count_tokens(documents(spark, [])).collect() == []

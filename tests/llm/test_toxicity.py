@@ -46,8 +46,12 @@ def test_held_out_documents_are_judged_right_by_a_small_model(corpus, model):
 
 
 def test_an_insult_counts_at_the_end_of_a_long_text_and_in_an_inflected_form(spark, model):
-    rows = [(1, prose(50_000, 0) + " grobnak zibbler"), (2, "grobnaks, snurgles, worfled, zibblers")]
-    assert [row.predicted for row in score_toxicity(documents(spark, rows), model).collect()] == [1, 1]
+    rows = [
+        (1, prose(50_000, 0) + " grobnak zibbler"), (2, "grobnaks, snurgles, worfled, zibblers")
+    ]
+    assert [
+        row.predicted for row in score_toxicity(documents(spark, rows), model).collect()
+    ] == [1, 1]
 
 
 def test_a_skip_gram_tells_what_single_words_cannot(spark):
@@ -60,7 +64,9 @@ def test_a_skip_gram_tells_what_single_words_cannot(spark):
 def test_one_update_follows_the_proximal_formula(spark):
     features = Features(shapes=((0,),), stem_bytes=())
     training = Training(alpha=0.5, beta=1.0, l1=0.1, l2=0.2, toxic_weight=1.0, epochs=1)
-    model = train_toxicity_model(documents(spark, [(1, "a a")]), labels(spark, [(1, 1)]), features, training)
+    model = train_toxicity_model(
+        documents(spark, [(1, "a a")]), labels(spark, [(1, 1)]), features, training
+    )
     # The bias starts at the odds of 2 to 1, so the gradient is -1/3.
     assert model.weights == pytest.approx([(1 / 3 - 0.1) / ((1 + 1 / 3) / 0.5 + 0.2)])
     assert model.bias == pytest.approx(math.log(2) + 0.5 * (1 / 3) / (1 + 1 / 3))
@@ -70,13 +76,17 @@ def test_features_do_not_reach_across_texts():
     texts, features = ["a b c d", None, "e", "f g, h"], Features()
     together = features.coordinates(pa.array(texts))
     for number, text in enumerate(texts):
-        assert np.array_equal(together[number], features.coordinates(pa.array([text], pa.string()))[0])
+        assert np.array_equal(
+            together[number], features.coordinates(pa.array([text], pa.string()))[0]
+        )
 
 
 def test_repeats_odd_labels_and_partitioning_leave_the_model_unchanged(spark, corpus, model):
     known = [(n, int(n % 5 == 0)) for n in range(400)]
     odd = labels(spark, [*known, *known[:50], (0, 0), (None, 1), (401, None), (9999, 1)])
-    again = train_toxicity_model(with_clashes(corpus.union(corpus.where("doc_id < 40"))).repartition(5), odd)
+    again = train_toxicity_model(
+        with_clashes(corpus.union(corpus.where("doc_id < 40"))).repartition(5), odd
+    )
     assert (again.bias, list(again.weights)) == (model.bias, list(model.weights))
 
 
@@ -90,5 +100,7 @@ def test_odd_rows_are_scored_and_kept(spark, model):
 
 def test_without_labels_or_documents_nothing_is_toxic(spark, corpus):
     blank = train_toxicity_model(documents(spark, []), labels(spark, []))
-    assert {(row.score, row.predicted) for row in score_toxicity(corpus, blank).collect()} == {(0.5, 0)}
+    assert {
+        (row.score, row.predicted) for row in score_toxicity(corpus, blank).collect()
+    } == {(0.5, 0)}
     assert score_toxicity(documents(spark, []), blank).collect() == []
