@@ -199,10 +199,10 @@ def _parser() -> ArgumentParser:
     source.add_argument("--folder", help="folder of Parquet message files to consume")
     command.add_argument("--brokers", default="localhost:9092", help="Kafka bootstrap servers")
     command.add_argument("--replica", help="second root to copy the lake to")
-    command.add_argument("--once", action="store_true", help="catch up, sweep, merge files and exit")
+    command.add_argument("--once", action="store_true", help="catch up, sweep, tidy and exit")
     command.add_argument("--at", type=_moment, help="time that --once sweeps to; default now")
     command.add_argument("--partitions", type=int, default=1, help="partitions that sweeps await")
-    command.add_argument("--accept-disorder", action="store_true", help="take late files as they come")
+    command.add_argument("--accept-disorder", action="store_true", help="let late files through")
     command.add_argument("--sender", help="function that sends one alert, as module:name")
     command.add_argument("--bot-id")
     command.add_argument("--chat-id")

@@ -34,7 +34,7 @@ def distance_m(a: Column, b: Column) -> Column:
 
 
 def metres_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """:func:`distance_m` inside a Python task. Row 0 of each array has latitudes, row 1 longitudes."""
+    """:func:`distance_m` in NumPy. Row 0 of each array has latitudes, and row 1 longitudes."""
     north, east = np.sin(np.radians(b - a) / 2)
     narrowing = np.cos(np.radians(a[0])) * np.cos(np.radians(b[0]))
     return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(np.sqrt(north**2 + narrowing * east**2), 1))

@@ -44,7 +44,9 @@ def resolve(store: Store, requests: DataFrame) -> None:
         before = change.before
         matched = change.scratch.keep(resolutions.match_requests(before.read(ANOMALIES), requests))
         refused, logged = resolutions.refusals(matched), before.read(REFUSED_REQUESTS)
-        change.append(REFUSED_REQUESTS, without_keys_of(refused, logged, RESOLUTION_REQUESTS.columns))
+        change.append(
+            REFUSED_REQUESTS, without_keys_of(refused, logged, RESOLUTION_REQUESTS.columns)
+        )
 
         resolved = resolutions.new_resolutions(matched)
         change.upsert(RESOLUTIONS, resolved)

@@ -45,7 +45,7 @@ def merge_small_batches(store: Store, table: Table, at_least: int = FOLDERS_PER_
 
     A folder is small while it is no larger than those that it is merged with together. So a row is
     rewritten only when its folder doubles, and a partition keeps a logarithmic number of folders.
-    The choice is made from the commit marker alone. Folders that another job changes first are left.
+    The choice is made from the commit marker alone. A merge that loses a race is dropped.
     """
     for folders in _due_merges(store.snapshot(), table, at_least):
         with suppress(ConcurrentChange):
@@ -68,8 +68,10 @@ def _due_merges(snapshot: Snapshot, table: Table, at_least: int) -> list[list[st
         if not table.key:
             folders.sort(key=lambda folder: snapshot.sizes.get(folder, 0))
         sizes = [snapshot.sizes.get(folder, 0) for folder in folders]
-        fits = [size <= max(total - size, SMALL_FILE_BYTES) for size, total in zip(sizes, accumulate(sizes))]
-        count = max((number for number, fit in enumerate(fits, 1) if fit), default=0)
+        count = 0
+        for number, (size, before) in enumerate(zip(sizes, accumulate(sizes, initial=0)), 1):
+            if size <= max(before, SMALL_FILE_BYTES):
+                count = number
         if count >= max(at_least, 2):
             merges.append(folders[:count])
     return merges
@@ -80,7 +82,7 @@ def _rewrite(store: Store, table: Table, folders: list[str], label: str, drop_co
     size = sum(map(store.root.size, folders))
     cores = store.spark.sparkContext.defaultParallelism
     wanted = max(math.ceil(size / LARGE_FILE_BYTES), min(cores, size // SMALL_FILE_BYTES))
-    order = [*table.sort_by, *(table.key or ["seq" if "seq" in table.columns else table.columns[0]])]
+    order = [*table.sort_by, "seq" if "seq" in table.columns else table.columns[0]]
     with store.transaction(label) as change:
         rows = change.before.read(table, is_chosen)
         files = max(1, min(wanted, len(rows.inputFiles())))
@@ -88,7 +90,8 @@ def _rewrite(store: Store, table: Table, folders: list[str], label: str, drop_co
             counts = (name for name in table.columns if name not in table.summed_by)
             rows = rows.groupBy(*table.summed_by).agg(*(F.sum(name).alias(name) for name in counts))
         if drop_copies:
-            rows = first_copies(rows, [name for name in table.columns if name not in ARRIVAL_COLUMNS])
+            content = [name for name in table.columns if name not in ARRIVAL_COLUMNS]
+            rows = first_copies(rows, content)
         rows = rows.repartitionByRange(files, *map(F.expr, order))
         if drop_copies:
             change.replace(table, rows, is_chosen)

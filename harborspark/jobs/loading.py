@@ -52,8 +52,8 @@ def load_events(
 def earlier_events(exported: DataFrame, readings: DataFrame) -> DataFrame:
     """Exported events as rows of the event table that ``readings`` will be appended to.
 
-    Their row ids are shifted, if need be, to lie below those of the readings. That keeps ``seq`` the
-    order of arrival throughout the table.
+    Their row ids are shifted, if need be, to lie below those of the readings. That keeps ``seq``
+    the order of arrival throughout the table.
     """
     last, first = kpis.side_by_side(
         exported.agg(F.max("seq").alias("last")), readings.agg(F.min("seq").alias("first"))

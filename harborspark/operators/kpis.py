@@ -45,10 +45,12 @@ def container_summary(containers: DataFrame) -> DataFrame:
 
 
 def container_count_changes(containers: DataFrame, assessed: DataFrame) -> DataFrame:
-    """One row: what the assessed readings add to the :func:`container_summary` of ``containers``."""
+    """What the assessed readings add to the :func:`container_summary` of ``containers``."""
     known = containers.select("container_id", "is_flagged", F.lit(True).alias("is_known"))
     heard = assessed.where(has_container()).select("container_id", "is_anomaly")
-    marks = [(F.count_if(name) > 0).alias(name) for name in ("is_known", "is_flagged", "is_anomaly")]
+    marks = [
+        (F.count_if(name) > 0).alias(name) for name in ("is_known", "is_flagged", "is_anomaly")
+    ]
     return (
         stack([known, heard])
         .groupBy("container_id")

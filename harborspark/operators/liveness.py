@@ -125,7 +125,7 @@ def replay_sweeps(
 
 
 def readings_that_sweeps_see(readings: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Each sensor's first and last reading between two sweeps: all that :func:`replay_sweeps` uses."""
+    """Each sensor's first and last reading between two sweeps, which is all that they use."""
     reading = F.struct("received_at", "seq", "zone", "event_timestamp")
     return (
         readings.groupBy("sensor_id", ceil_to("received_at", limits.sweep_period))

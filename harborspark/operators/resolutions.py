@@ -46,7 +46,7 @@ def match_requests(anomalies: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def new_resolutions(matched: DataFrame) -> DataFrame:
-    """The winning :func:`match_requests` that alter their ``anomaly``, as its resolution columns."""
+    """The winning :func:`match_requests` that alter their ``anomaly``, as resolutions."""
     latest = F.max(F.struct(F.col("requested_at").alias("resolved_at"), "resolved_by", "anomaly"))
     winners = matched.where(F.isnull("reason")).groupBy("id").agg(latest.alias("winner"))
     applied = (

@@ -33,7 +33,7 @@ def new_store(spark: SparkSession, **contents: DataFrame) -> Store:
 
 
 def new_prefix() -> str:
-    """A prefix under which one run publishes its store, so that runs do not take each other's names."""
+    """A prefix under which one run publishes its store, so that no other run takes its names."""
     return f"run_{uuid.uuid4().hex[:12]}_"
 
 

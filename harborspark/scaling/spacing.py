@@ -1,9 +1,9 @@
 """Thin out the ordered rows of each key: keep a row only if it is far enough from the last kept.
 
-No window function expresses this, since each decision depends on the one before. A task compares the
-sorted rows of a batch in NumPy, and then steps from one kept row to the next. The slices of a hot
-key are walked in parallel, once the point that enters each has been worked out. The result is that
-of one sequential walk.
+No window function expresses this, since each decision depends on the one before. A task compares
+the sorted rows of a batch in NumPy, and then steps from one kept row to the next. The slices of a
+hot key are walked in parallel, once the point that enters each has been worked out. The result is
+that of one sequential walk.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -85,7 +85,8 @@ class _Track:
         while row < end:
             yield row
             if self._successors[row] < 0:
-                self._successors[row] = self.first_far(self.points[:, row], row + LOOK_AHEAD + 1, end)
+                unseen = row + LOOK_AHEAD + 1
+                self._successors[row] = self.first_far(self.points[:, row], unseen, end)
             row = self._successors[row]
 
 
@@ -104,7 +105,9 @@ def _settle_by_composing(ordered: Ordered, far_enough: FarEnough) -> dict[int, P
     with Scratch(ordered.frame.sparkSession) as scratch:
         hot = ordered.frame.where(F.isnotnull(SLICE))
         place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*ordered.order))
-        hot = scratch.keep(hot.select(SLICE, place.alias("place"), F.col("_point").cast("array<double>")))
+        hot = scratch.keep(
+            hot.select(SLICE, place.alias("place"), F.col("_point").cast("array<double>"))
+        )
         for attempt in count():
             guessed = set()
             guesses = min(FIRST_GUESSES * 4**attempt, most)
@@ -157,7 +160,9 @@ def _cross(
                     lasts.update(dict.fromkeys(visited, lasts.get(row, row)))
                 return tuple(track.points[:, lasts[first]]) if visited else None
 
-            answers = [(False, entry, exit_from(track.first_far(entry, 0, end))) for entry in entering]
+            answers = [
+                (False, entry, exit_from(track.first_far(entry, 0, end))) for entry in entering
+            ]
             for third in islice(track.kept_from(0, end), 2, 3):
                 guessed = {exit_from(first) for first in range(min(third + 1, guesses))}
                 answers += [(True, None, left_at) for left_at in guessed]
@@ -167,7 +172,9 @@ def _cross(
         return pa.table(columns, [SLICE, "is_guess", "entry", "left_at"])
 
     numbers, entering = zip(*wanted)
-    asked = {SLICE: pa.array(numbers, pa.int32()), "entry": pa.array(entering, pa.list_(pa.float64()))}
+    asked = {
+        SLICE: pa.array(numbers, pa.int32()), "entry": pa.array(entering, pa.list_(pa.float64()))
+    }
     entries = hot.sparkSession.createDataFrame(pa.table(asked)).groupBy(SLICE)
     slices = hot.where(f"{SLICE} IN ({', '.join(map(str, set(numbers)))})").groupBy(SLICE)
     crossed = slices.cogroup(entries).applyInArrow(cross, schema).toArrow()

@@ -70,8 +70,8 @@ class Publication:
 
     def _definitions(self, now: str) -> dict[str, str]:
         tables = {
-            table.name: f"(SELECT {', '.join(table.columns)} FROM port WHERE table_name = '{table.name}')"
-            for table in MONITORING_TABLES
+            t.name: f"(SELECT {', '.join(t.columns)} FROM port WHERE table_name = '{t.name}')"
+            for t in MONITORING_TABLES
         }
         views = {
             name: f"({at_time(view, now, self._look_backs).format(**tables)})"
@@ -82,7 +82,10 @@ class Publication:
 
 
 def publish(
-    store: Store, as_of: datetime | None = None, look_backs: LookBacks = LookBacks(), prefix: str = ""
+    store: Store,
+    as_of: datetime | None = None,
+    look_backs: LookBacks = LookBacks(),
+    prefix: str = "",
 ) -> Publication:
     """Publish a store to all sessions of the application, and under plain names to its own.
 

@@ -109,7 +109,7 @@ class Snapshot:
         return max(*versions, self.last_change(table.amendments) if table.amendments else 0)
 
     def read(self, table: Table, where: FolderFilter | None = None, after: int = 0) -> DataFrame:
-        """The table's rows, in the folders that pass ``where`` and got rows after version ``after``.
+        """The rows in the folders that pass ``where`` and got rows after version ``after``.
 
         A table that was never written is empty.
         """
@@ -184,7 +184,9 @@ class Transaction:
 
     def clear(self, table: Table, where: FolderFilter | None = None) -> None:
         """Leave the table in existence, but without its folders, or those that pass ``where``."""
-        self.writes.append(_Write(table, self.before.folders(table, where), self._pool.submit(dict)))
+        self.writes.append(
+            _Write(table, self.before.folders(table, where), self._pool.submit(dict))
+        )
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, in a folder named with ``label`` or the job's. No rows add no folder."""
@@ -374,7 +376,9 @@ def _next_marker(newest: Snapshot, transaction: Transaction) -> dict:
         "version": version,
         "tables": tables,
         "notes": newest.notes | transaction.notes,
-        "sizes": {folder: sizes.get(folder, 0) for folders in tables.values() for folder in folders},
+        "sizes": {
+            folder: sizes.get(folder, 0) for folders in tables.values() for folder in folders
+        },
         "removals": removals,
     }
 

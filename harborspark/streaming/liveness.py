@@ -106,7 +106,7 @@ class SensorWatch:
     def _due(
         self, change: Transaction, readings: DataFrame, clock: datetime, newest: datetime
     ) -> DataFrame:
-        """The new and the waiting readings that arrived by ``clock``. The others are left waiting."""
+        """The new and the waiting readings that arrived by ``clock``. The others wait on."""
         hours = between("", clock.isoformat()[:13])
         if newest <= clock and not change.before.folders(EARLY_READINGS, hours):
             return readings

@@ -64,6 +64,8 @@ def screen_batch(change: Transaction, batch: DataFrame, accept_disorder: bool =
     lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
     if highest is not None:
         if last_seq is not None and lowest <= last_seq and not accept_disorder:
-            raise OutOfOrder(f"seq {lowest} came after {last_seq}; deliver files whole and in order")
+            raise OutOfOrder(
+                f"seq {lowest} came after {last_seq}; deliver files whole and in order"
+            )
         change.notes[LAST_SEQ] = highest if last_seq is None else max(highest, last_seq)
     return steps.screen(change, spread(batch))

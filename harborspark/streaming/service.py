@@ -105,7 +105,7 @@ class MonitoringService:
         self._send_alerts()
 
     def run_once(self, run_at: datetime | None = None) -> None:
-        """One scheduled run: catch up, sweep through ``run_at`` even on a dead feed, and merge files.
+        """A scheduled run: catch up, sweep through ``run_at`` even on a dead feed, merge files.
 
         ``run_at`` is by default the present, less the time that a message may still be under way.
         """

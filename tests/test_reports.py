@@ -127,7 +127,9 @@ def test_a_second_session_sees_a_commit_in_all_five_views(spark, store):
             "v_anomaly_summary": "open_count",
             "v_vessel_status": "container_count",
         }
-        queries = (f"SELECT sum({value}) FROM global_temp.{view}" for view, value in counted.items())
+        queries = (
+            f"SELECT sum({value}) FROM global_temp.{view}" for view, value in counted.items()
+        )
         return [client.sql(query).first()[0] for query in queries]
 
     setup.create_tables(store, vessels=frame(spark, VESSELS, {"vessel_id": "V"}))
@@ -150,5 +152,7 @@ def test_only_one_row_of_earlier_history_reaches_the_window(spark):
     needed = with_predecessors(heard, F.col("event_timestamp") >= at(100))
     assert column(needed, "seq") == [5, 7, 8, 9]
     # The last reading is measured from the late one before it, and so has not moved.
-    assessed = assess_readings(needed, CONTAINERS.empty(spark)).where(F.isnotnull("event_timestamp"))
+    assessed = assess_readings(needed, CONTAINERS.empty(spark)).where(
+        F.isnotnull("event_timestamp")
+    )
     assert column(assessed, "is_anomaly") == [True, False]

@@ -110,7 +110,9 @@ def test_spacing_equals_one_sequential_walk(spark, step):
 
 
 @pytest.mark.parametrize(("step", "jitter", "most_passes"), [(1, 0.1, 2), (1, 0, 2), (0.13, 0, 3)])
-def test_a_steadily_moving_key_settles_in_a_few_passes(spark, monkeypatch, step, jitter, most_passes):
+def test_a_steadily_moving_key_settles_in_a_few_passes(
+    spark, monkeypatch, step, jitter, most_passes
+):
     pick, passes, cross = random.Random(0), [], spacing._cross
     monkeypatch.setattr(spacing, "_cross", lambda *given: passes.append(given) or cross(*given))
     places, expected = [step * n + pick.uniform(-jitter, jitter) for n in range(20_000)], [0]

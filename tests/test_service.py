@@ -46,7 +46,9 @@ def consume(store: Store, batches: list[DataFrame], **settings) -> MonitoringSer
     inbox = store.root / "topic"
     for batch in batches:
         batch.write.mode("append").parquet(inbox)
-        stream = topic.decode_records(store.spark.readStream.schema(BROKER_RECORDS.ddl).parquet(inbox))
+        stream = topic.decode_records(
+            store.spark.readStream.schema(BROKER_RECORDS.ddl).parquet(inbox)
+        )
         service = MonitoringService(stream, ServiceSettings(store.root.uri, **settings))
         service.consume_available()
     return service
@@ -85,7 +87,9 @@ def test_stalled_quiet_and_late_partitions_give_the_silences_of_one_ordered_feed
         "record_offset AS offset",
         "appended_at AS timestamp",
     )
-    sensors, partitions = Dataset(spark, sample_data).sensors, fetched.select("partition").distinct()
+    sensors, partitions = Dataset(
+        spark, sample_data
+    ).sensors, fetched.select("partition").distinct()
     setup.create_tables(store, sensors=sensors)
     parts = [BROKER_RECORDS.conform(fetched.where(F.col("batch") == n + 1)) for n in range(batches)]
     consume(store, parts, sweeps_after=at(0), partitions=partitions.count()).catch_up(at(140))
@@ -93,13 +97,17 @@ def test_stalled_quiet_and_late_partitions_give_the_silences_of_one_ordered_feed
     heard = store.read(tables.SENSOR_EVENTS).withColumnRenamed("processed_at", "received_at")
     expected = liveness.offline_anomalies(liveness.replay_sweeps(sensors, heard, at(0), at(140)))
     assert not expected.isEmpty()
-    assert_same_rows(store.read(tables.ANOMALIES).where("anomaly_type = 'SENSOR_OFFLINE'"), expected)
+    assert_same_rows(
+        store.read(tables.ANOMALIES).where("anomaly_type = 'SENSOR_OFFLINE'"), expected
+    )
 
 
 @pytest.mark.parametrize(("latest", "expected"), [(7, at(0)), (8, None)])
 def test_a_busy_consumer_is_caught_up_once_it_reaches_the_latest_offsets(latest, expected):
     offsets = f'{{"endOffset": {{"t": {{"0": 7}}}}, "latestOffset": {{"t": {{"0": {latest}}}}}}}'
-    progress = SimpleNamespace(json=f'{{"timestamp": "2026-05-31T22:00:00.000Z", "sources": [{offsets}]}}')
+    progress = SimpleNamespace(
+        json=f'{{"timestamp": "2026-05-31T22:00:00.000Z", "sources": [{offsets}]}}'
+    )
     status = {"message": "Processing new data", "isDataAvailable": True}
     consumer = SimpleNamespace(status=status, lastProgress=progress)
     assert caught_up_at(consumer, timedelta(seconds=5)) == expected
@@ -114,7 +122,9 @@ def test_files_of_one_delivery_stay_together_and_a_late_one_stops_the_service(sp
         MonitoringService(stream, ServiceSettings(store.root.uri, **settings)).consume_available()
 
     inbox, latitudes = store.root / "inbox", (33.5, 33.6, 33.6, 33.6, 33.6, 33.6)
-    fixes = messages(spark, *(payload(container_id="C", latitude=x, longitude=-8) for x in latitudes))
+    fixes = messages(
+        spark, *(payload(container_id="C", latitude=x, longitude=-8) for x in latitudes)
+    )
     deliver(2, 4, 6)
     deliver(1, 3)
     run()
@@ -136,9 +146,13 @@ def test_many_small_batches_leave_few_folders_and_rewrite_no_table(spark, store,
 
     monkeypatch.setattr(Store, "_commit", watched)
     count = compaction.FOLDERS_PER_MERGE + 2
-    hot = messages(spark, *[payload(container_id="C", temperature=99), "{bad"] * count, minutes_apart=0.1)
+    hot = messages(
+        spark, *[payload(container_id="C", temperature=99), "{bad"] * count, minutes_apart=0.1
+    )
     for batch in range(count):
-        hot.where(F.ceil(F.col("seq") / 2) == batch + 1).write.parquet(store.root / f"inbox/{batch}")
+        hot.where(F.ceil(F.col("seq") / 2) == batch + 1).write.parquet(
+            store.root / f"inbox/{batch}"
+        )
         stream = topic.DropFolder(store.root / "inbox").stream(spark)
         MonitoringService(stream, ServiceSettings(store.root.uri)).consume_available()
         assert max(map(len, store.snapshot().tables.values())) < compaction.FOLDERS_PER_MERGE
@@ -148,14 +162,18 @@ def test_many_small_batches_leave_few_folders_and_rewrite_no_table(spark, store,
 
 
 def test_gold_from_running_totals_equals_a_recount(spark, store, monkeypatch):
-    containers = ({"container_id": name, "is_flagged": name == "A", "created_at": at(0)} for name in "AB")
+    containers = (
+        {"container_id": name, "is_flagged": name == "A", "created_at": at(0)} for name in "AB"
+    )
     anomaly = {"id": "x", "severity": "LOW", "is_resolved": False, "detected_at": at(0)}
     setup.create_tables(
         store,
         containers=frame(spark, tables.CONTAINERS, *containers),
         anomalies=frame(spark, tables.ANOMALY_EXPORT, anomaly),
     )
-    heard = [{"container_id": name, "temperature": 20.0 if name == "D" else 99.0} for name in "ABCD"]
+    heard = [
+        {"container_id": name, "temperature": 20.0 if name == "D" else 99.0} for name in "ABCD"
+    ]
     for name in ("ana", "zoé"):
         with store.transaction("test") as change:
             steps.apply_readings(change, readings(spark, *heard), Limits())
@@ -164,7 +182,9 @@ def test_gold_from_running_totals_equals_a_recount(spark, store, monkeypatch):
     lake.append_gold(store, read_port(store.snapshot()), at(5))
 
     scan, scanned = Snapshot._scan, set()
-    monkeypatch.setattr(Snapshot, "_scan", lambda *given: scanned.add(given[1].name) or scan(*given))
+    monkeypatch.setattr(
+        Snapshot, "_scan", lambda *given: scanned.add(given[1].name) or scan(*given)
+    )
     GoldRefresher(store).refresh(lambda _: at(5))
     assert scanned == {"sensors", "sensor_events", "totals"}
 

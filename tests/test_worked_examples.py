@@ -31,7 +31,9 @@ VESSELS = [
     ("V2", "ANCHORED", at(-60)),
     ("V3", "LOADING", at(-30)),
 ]
-SENSORS = [("sensor_id", "is_active"), ("due", True), ("late", True), ("off", False), ("spare", True)]
+SENSORS = [
+    ("sensor_id", "is_active"), ("due", True), ("late", True), ("off", False), ("spare", True)
+]
 
 
 @pytest.fixture(scope="module")
