@@ -4,7 +4,7 @@ WITH raised AS (
     FROM detect_anomalies JOIN sensor_readings USING (seq)
 ), flagged AS (
     SELECT container_id, raised_at FROM raised WHERE container_id <> ''
-    UNION ALL SELECT container_id, '-infinity' FROM containers WHERE is_flagged
+    UNION ALL SELECT container_id, TIMESTAMPTZ '-infinity' FROM containers WHERE is_flagged
 )
 SELECT run_at,
        (SELECT count(*) FROM sensor_readings WHERE sensor_readings.run_at = runs.run_at) AS new_events,
