@@ -127,8 +127,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     trusted = with_ids(docs, training_labels(spark, folder).where("quality = 1"))
     with Scratch(spark) as scratch:
-        verdicts = classify_quality(docs, train_language_model(trusted, scratch))
-    return verdicts.withColumn("held_out", is_held_out())
+        return classify_quality(docs, train_language_model(trusted, scratch))
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

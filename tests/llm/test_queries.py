@@ -15,9 +15,8 @@ from tests.support import assert_same_rows, run_duckdb
 
 
 def held_out(spark, folder, result):
-    return result.where("held_out").join(
-        queries.read_table(spark, folder, "labels"), "doc_id"
-    ).collect()
+    labels = queries.read_table(spark, folder, "labels")
+    return result.where(queries.is_held_out()).join(labels, "doc_id").collect()
 
 
 def test_toxicity_is_learnt_from_a_few_hundred_labels(spark, sample_data):
