@@ -62,7 +62,9 @@ def silver_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each valid message whether the tables can hold it, and quarantine it if not."""
     data, store = Dataset(spark, folder), new_store(spark)
-    screened = materialize(validation.screen_messages(data.messages_to_parse, data.vessels))
+    screened = QUARANTINE.conform(validation.screen_messages(data.messages_to_parse, data.vessels))
+    payload_if_refused = F.when(F.isnotnull("reject_reason"), F.col("payload"))
+    screened = materialize(screened.withColumn("payload", payload_if_refused))
     with store.transaction("screen") as change:
         change.append(QUARANTINE, validation.rejected_messages(screened))
     verdict = F.coalesce("reject_reason", F.lit("accepted")).alias("verdict")

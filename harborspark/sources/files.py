@@ -8,7 +8,8 @@ class Folder:
     """A folder named by a path or URI. Names passed to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         root = self._hadoop_path(location)
         self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._system.makeQualified(root).toString()
@@ -32,6 +33,13 @@ class Folder:
         """The bytes in a subfolder."""
         return self._system.getContentSummary(self._path(name)).getLength()
 
+    def has_rows(self, name: str) -> bool:
+        """Whether any Parquet file in a subfolder has rows, by the footers alone."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        files = self._system.globStatus(self._path(f"{name}/*.parquet"))
+        footers = (reader.readFooter(self._system.getConf(), file) for file in files)
+        return any(block.getRowCount() for footer in footers for block in footer.getBlocks())
+
     def create(self, name: str) -> None:
         """Make a subfolder, unless it exists."""
         self._system.mkdirs(self._path(name))

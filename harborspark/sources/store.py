@@ -33,8 +33,6 @@ from harborspark.tables import Table
 COMMITS = "_commits"
 MARKERS_KEPT = 20
 PARALLEL_WRITES = 8
-# A Parquet file without rows is smaller than this.
-EMPTY_FILE_BYTES = 4096
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -240,9 +238,8 @@ class Transaction:
             folders = (f"{batch}/{entry}" for entry in root.names(batch) if "=" in entry)
             sizes = {folder: root.size(folder) for folder in folders}
         else:
-            sizes = {batch: root.size(batch)}
-            if sizes[batch] < EMPTY_FILE_BYTES and self.before._scan(table, [batch]).isEmpty():
-                sizes = {}
+            is_empty = table.file_format == "parquet" and not root.has_rows(batch)
+            sizes = {} if is_empty else {batch: root.size(batch)}
         if not sizes:
             root.discard(batch)
         return sizes
