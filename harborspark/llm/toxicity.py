@@ -77,14 +77,15 @@ class Training:
 
     The sample is the labelled documents in a seeded order, up to ``max_documents`` of them and
     ``max_bytes`` of whole texts. A coordinate's rate is ``alpha / (beta + sqrt(sum of g²))``.
-    Toxic examples are the rarer ones, and count ``toxic_weight`` times.
+    Each visit hides the share ``dropout`` of a toxic example's features, so that a rare insult is
+    learnt even if it only ever appears next to a known one.
     """
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 4.0
     l2: float = 0.01
-    toxic_weight: float = 2.0
+    dropout: float = 0.5
     epochs: int = 8
     max_documents: int = 20_000
     max_bytes: int = 32 << 20
@@ -212,10 +213,11 @@ def _fit(
     for _ in range(training.epochs):
         for example in random.permutation(len(vectors)):
             places = vectors[example]
+            if targets[example]:
+                places = places[random.random(len(places)) >= training.dropout]
             values, pull, square = features.values(places), pulls[places], squares[places]
             weights = weights_of(pull, square)
             error = _sigmoid(bias + weights @ values) - targets[example]
-            error *= training.toxic_weight if targets[example] else 1.0
             gradient = error * values
             squares[places] = new_square = square + gradient**2
             rate_change = (np.sqrt(new_square) - np.sqrt(square)) / training.alpha

@@ -63,7 +63,7 @@ def test_a_skip_gram_tells_what_single_words_cannot(spark):
 
 def test_one_update_follows_the_proximal_formula(spark):
     features = Features(shapes=((0,),), stem_bytes=())
-    training = Training(alpha=0.5, beta=1.0, l1=0.1, l2=0.2, toxic_weight=1.0, epochs=1)
+    training = Training(alpha=0.5, beta=1.0, l1=0.1, l2=0.2, dropout=0.0, epochs=1)
     model = train_toxicity_model(
         documents(spark, [(1, "a a")]), labels(spark, [(1, 1)]), features, training
     )
