@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harborspark.jobs import steps
+from harborspark.jobs.compaction import tidy
 from harborspark.operators import liveness, resolutions
 from harborspark.operators.alerts import AlertChannel, send_alerts
 from harborspark.scaling.frames import without_keys_of
@@ -32,6 +33,7 @@ def sweep(store: Store, at: datetime, limits: Limits = Limits()) -> None:
         if not silent.isEmpty():
             change.upsert(SENSORS, liveness.deactivate_sensors(silent, at, limits))
             steps.raise_anomalies(change, liveness.offline_anomalies(silent, limits), limits)
+    tidy(store, change.tables)
 
 
 def resolve(store: Store, requests: DataFrame) -> None:
@@ -52,6 +54,7 @@ def resolve(store: Store, requests: DataFrame) -> None:
         change.upsert(RESOLUTIONS, resolved)
         closed = resolved.where(~F.col("anomaly.is_resolved")).groupBy("anomaly.severity")
         change.append(TOTALS, closed.agg(F.count("*").alias("resolved")))
+    tidy(store, change.tables)
 
 
 def dispatch_alerts(store: Store, channel: AlertChannel, outbox: Table = ALERT_OUTBOX) -> None:
@@ -63,3 +66,4 @@ def dispatch_alerts(store: Store, channel: AlertChannel, outbox: Table = ALERT_O
         if channel.is_configured and change.before.folders(outbox):
             change.append(DELIVERY_LOG, send_alerts(change.before.read(outbox), channel))
             change.clear(outbox)
+    tidy(store, [DELIVERY_LOG])

@@ -47,15 +47,16 @@ def merge_small_batches(store: Store, table: Table, at_least: int = FOLDERS_PER_
     rewritten only when its folder doubles, and a partition keeps a logarithmic number of folders.
     The choice is made from the commit marker alone. A merge that loses a race is dropped.
     """
-    for folders in _due_merges(store.snapshot(), table, at_least):
-        with suppress(ConcurrentChange):
-            _rewrite(store, table, folders, "merged", drop_copies=False)
+    tidy(store, [table], at_least)
 
 
 def tidy(store: Store, tables: Iterable[Table], at_least: int = FOLDERS_PER_MERGE) -> None:
     """:func:`merge_small_batches` for each of the ``tables``."""
+    snapshot = store.snapshot()
     for table in tables:
-        merge_small_batches(store, table, at_least)
+        for folders in _due_merges(snapshot, table, at_least):
+            with suppress(ConcurrentChange):
+                _rewrite(store, table, folders, "merged", drop_copies=False)
 
 
 def _due_merges(snapshot: Snapshot, table: Table, at_least: int) -> list[list[str]]:

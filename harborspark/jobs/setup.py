@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from harborspark.jobs import steps
+from harborspark.jobs.compaction import tidy
 from harborspark.operators.kpis import container_summary
 from harborspark.operators.registry import SENSOR_REGISTRY, VESSEL_REGISTRY, Registry
 from harborspark.operators.rules import as_anomaly_table
@@ -39,6 +40,7 @@ def register(store: Store, registry: Registry, lines: DataFrame, at: datetime) -
         rows = change.scratch.keep(registry.new_rows(change.before.read(registry.table), lines, at))
         if not rows.isEmpty():
             change.upsert(registry.table, rows)
+    tidy(store, change.tables)
 
 
 def init_store(

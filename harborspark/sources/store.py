@@ -180,6 +180,11 @@ class Transaction:
         self._label = label
         self._pool = pool
 
+    @property
+    def tables(self) -> set[Table]:
+        """The tables that this has written to so far."""
+        return {write.table for write in self.writes}
+
     def clear(self, table: Table, where: FolderFilter | None = None) -> None:
         """Leave the table in existence, but without its folders, or those that pass ``where``."""
         self.writes.append(

@@ -80,7 +80,9 @@ class SensorWatch:
         """Run the sweeps up to ``until``, once it is known that nothing more arrived by then."""
         with store.transaction("sweep") as change:
             done = swept_until(change.before)
-            if done is None or done < round_down(until, self.limits.sweep_period):
+            any_waiting = bool(change.before.folders(EARLY_READINGS))
+            goal = as_utc(until) if any_waiting else round_down(until, self.limits.sweep_period)
+            if done is None or done < goal:
                 offline = self._advance(change, SENSOR_READINGS.empty(store.spark), until)
                 steps.raise_anomalies(change, offline, self.limits, self.wording)
 

@@ -62,11 +62,10 @@ def commit_batches(
             else:
                 raise RuntimeError(f"the checkpoint of {name} is older than the store")
         if merges_files and merging.acquire(blocking=False):
-            written = {write.table for write in change.writes}
             if interval is None:
-                merge_files(written)
+                merge_files(change.tables)
             else:
-                threading.Thread(target=merge_files, args=[written], daemon=True).start()
+                threading.Thread(target=merge_files, args=[change.tables], daemon=True).start()
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         for _ in range(CONFLICT_RETRIES):

@@ -28,11 +28,8 @@ GROWING_TABLES = (
     *tables.MONITORING_TABLES,
     *tables.LAKE_TIERS,
     tables.QUARANTINE,
-    tables.RESOLUTIONS,
-    tables.REFUSED_REQUESTS,
     tables.TOTALS,
     tables.EARLY_READINGS,
-    tables.DELIVERY_LOG,
 )
 
 
