@@ -83,7 +83,7 @@ def _rewrite(store: Store, table: Table, folders: list[str], label: str, drop_co
     size = sum(map(store.root.size, folders))
     cores = store.spark.sparkContext.defaultParallelism
     wanted = max(math.ceil(size / LARGE_FILE_BYTES), min(cores, size // SMALL_FILE_BYTES))
-    order = [*table.sort_by, "seq" if "seq" in table.columns else table.columns[0]]
+    order = [*table.sort_by, *table.key, "seq" if "seq" in table.columns else table.columns[0]]
     with store.transaction(label) as change:
         rows = change.before.read(table, is_chosen)
         files = max(1, min(wanted, len(rows.inputFiles())))

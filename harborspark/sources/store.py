@@ -32,7 +32,9 @@ from harborspark.tables import Table
 
 COMMITS = "_commits"
 MARKERS_KEPT = 20
-PARALLEL_WRITES = 8
+PARALLEL_WRITES = 12
+# In a table of more bytes than this, a lookup of up to so many keys passes them to the scan.
+SEARCHED_TABLE_BYTES, MAX_SEARCHED_KEYS = 128 * 2**20, 2000
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -134,12 +136,19 @@ class Snapshot:
         """The rows of a keyed table whose key occurs in ``keys``.
 
         The keys are matched before upserts are merged, so a small batch shuffles only its own rows.
+        In a large table it also reads only the pages that can hold them, as files are sorted by
+        key.
         """
         folders = self.folders(table)
         if not folders:
             return table.empty(self.store.spark)
         wanted = keys.select(*table.key).distinct()
-        rows = self._scan(table, folders).join(wanted, list(table.key), "left_semi")
+        rows = self._scan(table, folders)
+        if sum(self.sizes.get(folder, 0) for folder in folders) > SEARCHED_TABLE_BYTES:
+            named = [key[0] for key in wanted.take(MAX_SEARCHED_KEYS + 1)]
+            if len(named) <= MAX_SEARCHED_KEYS:
+                rows = rows.where(F.col(table.key[0]).isin(named))
+        rows = rows.join(wanted, list(table.key), "left_semi")
         return (_newest(table, rows) if len(folders) > 1 else rows).selectExpr(*table.columns)
 
     def _amended(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -233,8 +242,8 @@ class Transaction:
         root = self.before.store.root
         partitioning = [table.partition] if table.partition else []
         rows = table.conform(rows)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*partitioning, *map(F.expr, table.sort_by))
+        if order := table.sort_by or table.key:
+            rows = rows.sortWithinPartitions(*partitioning, *map(F.expr, order))
         filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.searched_by}
         writer = rows.write.format(table.file_format).partitionBy(*partitioning)
         writer.options(**FORMAT_OPTIONS[table.file_format], **filters).save(root / batch)

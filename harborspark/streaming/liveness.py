@@ -96,7 +96,8 @@ class SensorWatch:
         is_over = self.end is not None and until >= as_utc(self.end)
         readings = self._due(change, readings, newest if is_over else until + MICROSECOND, newest)
 
-        sensors = change.before.read(SENSORS)
+        any_sweep = round_down(until, self.limits.sweep_period) > after
+        sensors = change.before.read(SENSORS) if any_sweep else SENSORS.empty(readings.sparkSession)
         states = liveness.replay_sweeps(sensors, readings, after, until, self.limits)
         states = change.scratch.keep(states)
         updates = liveness.swept_sensor_updates(states)

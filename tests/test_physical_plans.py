@@ -8,6 +8,7 @@ from harborspark.jobs import loading, setup
 from harborspark.operators import listings, views
 from harborspark.plans.index import all_plans
 from harborspark.session import configured
+from harborspark.sources import store as stores
 from harborspark.sources.catalog import publish, read_port
 from harborspark.tables import CONTAINERS, SENSOR_EVENTS, SENSORS
 from tests.support import at, frame, readings
@@ -85,3 +86,13 @@ def test_the_history_of_one_container_is_filtered_in_every_scan(spark, store, sa
     for history in (stored, all_plans()["container_history"](spark, sample_data, "C")):
         scans = re.findall("FileScan .*", explain(history))
         assert scans and all("EqualTo(container_id,C)" in scan for scan in scans)
+
+
+def test_a_few_keys_of_a_large_table_are_looked_up_in_the_scan(spark, store, explain, monkeypatch):
+    monkeypatch.setattr(stores, "SEARCHED_TABLE_BYTES", 0)
+    setup.create_tables(
+        store, sensors=frame(spark, SENSORS, {"sensor_id": "A"}, {"sensor_id": "B"})
+    )
+    found = store.snapshot().lookup(SENSORS, readings(spark, {"sensor_id": "B"}))
+    assert "EqualTo(sensor_id,B)" in explain(found)
+    assert [row.sensor_id for row in found.collect()] == ["B"]
