@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harborspark.llm.cells import CellIndex, as_rows, place_in_cells, unit_rows
-from harborspark.llm.linking import cut_into_tiles, first_of_groups, tile_tasks
-from harborspark.llm.steps import keep
+from harborspark.llm.linking import cut_into_tiles, tile_tasks, with_components
+from harborspark.llm.steps import keep, with_group_totals
 from harborspark.scaling.components import connected_components
 from harborspark.scaling.hot_keys import salted_join
 from harborspark.sources.scratch import Scratch
@@ -57,11 +57,12 @@ def embedding_groups(
         found = keep(compared.union(_cores(placed)), scratch)
 
         components = connected_components(found.selectExpr("node AS a", "leader AS b"), scratch)
-        named = first_of_groups(nodes.drop("embedding"), components, scratch)
+        grouped = with_components(nodes.drop("embedding"), keep(components, scratch))
+        named = with_group_totals(grouped, "component", "node", least=(F.min, "first"))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         counted = named.join(links, "node", "left")
         linked = salted_join(usable.drop("embedding"), counted, ["digest"]).select(
-            "vec_id", F.coalesce("links", F.lit(0)) + F.col("rows") - 1, "first"
+            "vec_id", F.coalesce("links", F.lit(0)) + F.col("rows") - 1, "least"
         )
         alone = embeddings.where(~is_usable).select("vec_id", F.lit(0).cast("long"), "vec_id")
         groups = linked.union(alone).toDF("vec_id", "n_links", "component_id")
@@ -71,10 +72,8 @@ def embedding_groups(
 def _cores(placed: DataFrame) -> DataFrame:
     """The links within each core, whose members are all tied to a node that stands for it."""
     members = placed.where("core >= 0").select("node", "rows", "core")
-    totals = members.groupBy("core").agg(F.sum("rows").alias("total"))
-    return salted_join(members, totals, ["core"]).selectExpr(
-        "node", "total - rows AS links", "-1 - core AS leader"
-    )
+    counted = with_group_totals(members, "core", "node", total=(F.sum, "rows"))
+    return counted.selectExpr("node", "total - rows AS links", "-1 - core AS leader")
 
 
 def _compare(

@@ -26,11 +26,10 @@ from harborspark.llm.arrays import offsets_of, run_sums
 from harborspark.llm.blocks import messages, pack, pack_keys, shard_slices, unpack, unpack_keys
 from harborspark.llm.count_tree import spanning_links
 from harborspark.llm.expressions import row_identity
-from harborspark.llm.linking import cut_into_tiles, first_of_groups, tile_tasks
-from harborspark.llm.steps import keep, take_copies
+from harborspark.llm.linking import cut_into_tiles, tile_tasks, with_components
+from harborspark.llm.steps import keep, take_copies, with_group_totals
 from harborspark.llm.words import Runs, Words, shingle_sets
 from harborspark.scaling.components import connected_components
-from harborspark.scaling.hot_keys import salted_join
 from harborspark.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
@@ -87,12 +86,11 @@ def near_duplicate_groups(
         components = keep(connected_components(likely, scratch), scratch)
         rest = _remaining_links(contenders, components, percent, tile_shingles, scratch)
         if not rest.isEmpty():
-            components = connected_components(likely.union(rest), scratch)
+            components = keep(connected_components(likely.union(rest), scratch), scratch)
 
         rank = F.struct(F.isnull("identity.doc_id").alias("is_null"), "identity")
-        rows = profiles.select("identity", "node", "n_shingles")
-        nodes = keep(rows.groupBy("node").agg(F.min(rank).alias("first")), scratch)
-        named = salted_join(rows, first_of_groups(nodes, components, scratch), ["node"])
+        rows = with_components(profiles.select("identity", "node", "n_shingles"), components)
+        named = with_group_totals(rows, "component", "identity", first=(F.min, rank))
         has_words = F.col("n_shingles") > 0
         first = F.when(has_words, F.col("first.identity")).otherwise(F.col("identity"))
         return keep(
@@ -193,13 +191,12 @@ def _remaining_links(
     contenders: DataFrame, components: DataFrame, percent: int, tile_shingles: int, scratch: Scratch
 ) -> DataFrame:
     """A large component gets tiles of its own, which never need to be compared with each other."""
-    known = contenders.select("node", "load", "home").join(components, "node", "left")
-    known = keep(known.withColumn("component", F.coalesce("component", "node")), scratch)
-    loads = known.groupBy("component").agg(F.sum("load").alias("component_load"))
+    known = with_components(contenders.select("node", "load", "home"), components)
+    weighed = with_group_totals(known, "component", "node", component_load=(F.sum, "load"))
     is_large = F.col("component_load") > tile_shingles / 4
     group = F.when(is_large, F.col("component")).otherwise(F.col("home")).alias("group")
-    grouped = salted_join(known, loads, ["component"]).select("node", group, "load", "component")
-    tiled = keep(cut_into_tiles(keep(grouped, scratch), tile_shingles), scratch)
+    grouped = weighed.select("node", group, "load", "component")
+    tiled = keep(cut_into_tiles(grouped, tile_shingles), scratch)
     placed = contenders.join(tiled.select("node", "component", "tile"), "node")
     return keep(_links(tile_tasks(tiled, _tile_pairs(placed, scratch)), placed, percent), scratch)
 

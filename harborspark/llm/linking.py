@@ -6,9 +6,8 @@ A *node* stands for all rows with the same content, so exact copies are compared
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harborspark.llm.steps import keep
+from harborspark.llm.steps import with_group_totals
 from harborspark.scaling.hot_keys import salted_join
-from harborspark.sources.scratch import Scratch
 
 
 def cut_into_tiles(members: DataFrame, capacity: int, min_members: int = 1) -> DataFrame:
@@ -16,14 +15,11 @@ def cut_into_tiles(members: DataFrame, capacity: int, min_members: int = 1) -> D
 
     A tile is a struct of the ``group`` and a ``part``. Groups under ``min_members`` are left out.
     """
-    parts = (
-        members.groupBy("group")
-        .agg(F.ceil(F.sum("load") / capacity).alias("parts"), F.count("*").alias("members"))
-        .where(F.col("members") >= min_members)
-    )
-    part = F.pmod(F.xxhash64("node", "group"), F.col("parts")).alias("part")
-    counted = salted_join(members, parts, ["group"])
-    return counted.select(*members.columns, F.struct("group", part).alias("tile"))
+    totals = {"group_load": (F.sum, "load"), "members": (F.sum, F.lit(1))}
+    counted = with_group_totals(members, "group", "node", **totals)
+    part = F.pmod(F.xxhash64("node", "group"), F.ceil(F.col("group_load") / capacity))
+    tile = F.struct("group", part.alias("part")).alias("tile")
+    return counted.where(F.col("members") >= min_members).select(*members.columns, tile)
 
 
 def tile_tasks(tiled: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -36,13 +32,7 @@ def tile_tasks(tiled: DataFrame, pairs: DataFrame) -> DataFrame:
     return tiled.join(sides, "tile").select("task", "node", (F.col("side") == 0).alias("is_left"))
 
 
-def first_of_groups(nodes: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each of the ``nodes``, the least value of ``first`` in its component, as ``first``.
-
-    A node that ``components`` (``node``, ``component``) does not list is alone.
-    """
-    linked = keep(nodes.select("node", "first").join(components, "node"), scratch)
-    least = linked.groupBy("component").agg(F.min("first").alias("least"))
-    named = salted_join(linked.drop("first"), least, ["component"]).drop("component")
-    joined = nodes.join(named, "node", "left")
-    return joined.withColumn("first", F.coalesce("least", "first")).drop("least")
+def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``node``. A node that is not listed is its own."""
+    joined = salted_join(rows, components, ["node"], "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))

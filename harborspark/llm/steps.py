@@ -1,6 +1,6 @@
 """DataFrame steps that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +53,26 @@ def number_by_draw(
     return numbered.drop(place, before)
 
 
+def with_group_totals(
+    rows: DataFrame, group: str, spread_by: str, **totals: tuple[Callable, Column | str]
+) -> DataFrame:
+    """Add, under each name, ``F.sum``, ``F.min`` or ``F.max`` of a value over the row's ``group``.
+
+    No group goes to one task: it is aggregated and joined in slices, by a hash of ``spread_by``.
+    """
+    part = unused_name(rows, "slice")
+    slices = shuffle_partitions(rows.sparkSession)
+    sliced = rows.withColumn(part, F.pmod(F.xxhash64(spread_by), slices))
+    whole = Window.partitionBy(group)
+    partial = sliced.groupBy(group, part).agg(
+        *(total(value).alias(name) for name, (total, value) in totals.items())
+    )
+    summed = partial.withColumns(
+        {name: total(name).over(whole) for name, (total, _) in totals.items()}
+    )
+    return sliced.join(summed, [group, part]).drop(part)
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``docs`` whose ``doc_id`` is among ``ids``, which are broadcast if they count as few."""
     ids = ids.select("doc_id")
