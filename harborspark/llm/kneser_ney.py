@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harborspark.llm import blocks
@@ -45,8 +45,8 @@ from harborspark.sources.scratch import Scratch
 # The discounts of the counts 1, 2 and 3 or more, where a text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# n1 to n4 are the numbers of n-grams with a count of 1 to 4.
 COUNTS = "shard long, keys binary, values binary"
+# n1 to n4 are the numbers of n-grams with a count of 1 to 4.
 TALLIED_COUNTS = f"{COUNTS}, n1 long, n2 long, n3 long, n4 long"
 SHARDS = f"{COUNTS}, contexts binary, backoffs binary, start_backoff double"
 WORD_TALLIES = ("precedents", "total", "kinds", "n1", "n2", "n3", "n4")
@@ -150,6 +150,8 @@ def _estimate(row: dict[str, pa.Scalar], discounts: np.ndarray, shard_count: int
 
 
 def _gather(parts: pa.Table) -> pa.Table:
+    """The one row of a shard, from its own contexts and the boosts that all shards sent it."""
+
     def merged(keys_name: str, values_name: str) -> tuple[bytes, bytes]:
         keys = [np.zeros(0, np.uint64), *map(unpack_keys, parts[keys_name].drop_null())]
         values = [unpack(packed, np.float32) for packed in parts[values_name].drop_null()]
@@ -179,35 +181,36 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _word_table(shards: DataFrame) -> WordTable:
+    """Estimate the two lower orders. At most ``WORD_CLASSES`` rows are collected."""
     schema = ", ".join(f"{name} long" for name in ("word", *WORD_TALLIES))
-    sums = [F.sum(name).alias(name) for name in WORD_TALLIES]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in WORD_TALLIES]
     precedents, total, kinds, once, twice = map(F.col, WORD_TALLIES[:5])
     with Scratch(shards.sparkSession) as scratch:
         partial = shards.select("keys").mapInArrow(_tally_words, schema)
         tallies = keep(partial.groupBy("word").agg(*sums), scratch)
-        word_tallies = [F.count_if(precedents == k) for k in (1, 2, 3, 4)]
-        overall = tallies.select(*word_tallies, F.count_if(precedents >= 3), *sums).first()
-        unigram, bigram = discounts_for(overall[:4]), discounts_for(overall[-4:])
-        discount = F.lit(unigram.tolist())[F.least(precedents, F.lit(3))]
+        overall = tallies.select(
+            *sums,
+            F.array(*(F.count_if(precedents == k) for k in (1, 2, 3, 4))).alias("word_tallies"),
+            F.count_if(precedents >= 3).alias("frequent_words"),
+        ).first()
+        unigram = discounts_for(overall.word_tallies)
+        bigram = discounts_for([overall.n1, overall.n2, overall.n3, overall.n4])
         freed = once * bigram[1] + twice * bigram[2] + (kinds - once - twice) * bigram[3]
-        seen = tallies.select(
-            F.col("word").cast("int"),
-            _single(precedents - discount, "own"),
-            _single(F.greatest(total, F.lit(1)), "total"),
-            _single(F.coalesce(F.try_divide(freed, total), F.lit(1)), "backoff"),
-        ).toArrow()
+        estimates = {
+            "own": precedents - F.lit(unigram.tolist())[F.least(precedents, F.lit(3))],
+            "total": F.greatest(total, F.lit(1)),
+            "backoff": F.coalesce(F.try_divide(freed, total), F.lit(1)),
+        }
+        floats = (value.cast("float").alias(name) for name, value in estimates.items())
+        seen = tallies.select(F.col("word").cast("int"), *floats).toArrow()
 
     def dense(name: str, default: float) -> np.ndarray:
         values = np.full(WORD_CLASSES, default, np.float32)
         values[seen["word"].to_numpy()] = seen[name].to_numpy()
         return values
 
-    pairs = overall["precedents"] or 0
-    freed_by_words = float(unigram[1:] @ (overall[0], overall[1], overall[4]))
+    pairs = overall.precedents
+    freed_by_words = float(unigram[1:] @ (*overall.word_tallies[:2], overall.frequent_words))
     freed_share = freed_by_words / pairs if pairs else 1.0
     probabilities = dense("own", 0) / max(pairs, 1) + freed_share / WORD_CLASSES
     return WordTable(probabilities, dense("total", 1), dense("backoff", 1), bigram)
-
-
-def _single(value: Column, name: str) -> Column:
-    return value.cast("float").alias(name)
