@@ -1,6 +1,6 @@
 """Tell prose from junk by how much it surprises a language model of trusted text."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harborspark.llm.kneser_ney import LanguageModel
@@ -41,14 +41,20 @@ def language_thresholds(scored: DataFrame, quantile: float) -> DataFrame:
     if not 0 < quantile <= 1:
         raise ValueError("the quantile must be above 0 and at most 1")
     step = F.floor(F.log("perplexity") * STEPS_PER_NAT).alias("step")
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    return (
+    histograms = (
         scored.where(F.col("perplexity").isNotNull())
         .groupBy("lang", step)
-        .agg(F.count("*").alias("count"), F.max("perplexity").alias("highest"))
-        .withColumn("share", share)
-        .where(F.col("share") >= quantile)
+        .agg(F.max("perplexity").alias("highest"), F.count("*").alias("count"))
         .groupBy("lang")
-        .agg(F.min("highest").alias("threshold"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("highest", "count"))).alias("steps"),
+            F.sum("count").alias("total"),
+        )
     )
+
+    def climb(below: Column, step: Column) -> Column:
+        taken = step.withField("count", below["count"] + step["count"])
+        return F.when(below["count"] / F.col("total") < quantile, taken).otherwise(below)
+
+    reached = F.aggregate("steps", F.expr("struct(0D AS highest, 0L AS count)"), climb)
+    return histograms.select("lang", reached["highest"].alias("threshold"))
