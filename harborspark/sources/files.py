@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Options for writes whose completion this library records itself, which saves a file for each.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder named by a path or URI. Names passed to its methods are relative to it."""

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harborspark.sources.files import Folder
+from harborspark.sources.files import WITHOUT_SUCCESS_FILE, Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,7 +50,7 @@ class Scratch(AbstractContextManager):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once. The result has no lineage, a known size and prunable columns."""
         location = self.new_location()
-        rows.write.parquet(location)
+        rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
     def close(self) -> None:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harborspark.scaling.frames import without_keys_of
-from harborspark.sources.files import Folder
+from harborspark.sources.files import WITHOUT_SUCCESS_FILE, Folder
 from harborspark.sources.scratch import Scratch
 from harborspark.tables import Table
 
@@ -246,7 +246,8 @@ class Transaction:
             rows = rows.sortWithinPartitions(*partitioning, *map(F.expr, order))
         filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.searched_by}
         writer = rows.write.format(table.file_format).partitionBy(*partitioning)
-        writer.options(**FORMAT_OPTIONS[table.file_format], **filters).save(root / batch)
+        options = FORMAT_OPTIONS[table.file_format] | WITHOUT_SUCCESS_FILE | filters
+        writer.options(**options).save(root / batch)
 
         if partitioning:
             folders = (f"{batch}/{entry}" for entry in root.names(batch) if "=" in entry)
