@@ -77,15 +77,17 @@ class Training:
 
     The sample is the labelled documents in a seeded order, up to ``max_documents`` of them and
     ``max_bytes`` of whole texts. A coordinate's rate is ``alpha / (beta + sqrt(sum of g²))``.
-    Each visit hides the share ``dropout`` of a toxic example's features, so that a rare insult is
-    learnt even if it only ever appears next to a known one.
+    A toxic example must clear the boundary by ``toxic_margin`` in log-odds, so that a rare insult
+    is learnt even if it only appears next to a known one. A feature that ends up adding less than
+    ``min_evidence`` is dropped, since such noise would add up in a long, clean text.
     """
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 6.0
     l2: float = 0.01
-    dropout: float = 0.5
+    toxic_margin: float = 6.0
+    min_evidence: float = 0.5
     epochs: int = 8
     max_documents: int = 20_000
     max_bytes: int = 32 << 20
@@ -132,7 +134,7 @@ def train_toxicity_model(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, targets = _sample(batches, features, training.max_bytes)
-        bias, coordinates, weights = _fit(vectors, targets, features, training)
+        bias, coordinates, weights = _fit(_suspects(vectors, targets), targets, features, training)
         columns = [np.append(coordinates, -1).astype(np.int32), np.append(weights, bias)]
         yield pa.record_batch(columns, ["coordinate", "weight"])
 
@@ -198,6 +200,18 @@ def _sample(
     return Runs(np.concatenate([part.values for part in vectors]), offsets), np.array(targets)
 
 
+def _suspects(vectors: Runs, targets: np.ndarray) -> Runs:
+    """The vectors with only the features that more toxic than clean examples have.
+
+    Ordinary words could otherwise take the blame for an example whose insults are not yet known.
+    """
+    balance = np.zeros(2**MAX_HASH_BITS, np.int32)
+    for example, is_toxic in enumerate(targets):
+        balance[vectors[example]] += 1 if is_toxic else -1
+    places = np.flatnonzero((balance > 0)[vectors.values])
+    return Runs(vectors.values[places], np.searchsorted(places, vectors.offsets))
+
+
 def _fit(
     vectors: Runs, targets: np.ndarray, features: Features, training: Training
 ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -213,11 +227,10 @@ def _fit(
     for _ in range(training.epochs):
         for example in random.permutation(len(vectors)):
             places = vectors[example]
-            if targets[example]:
-                places = places[random.random(len(places)) >= training.dropout]
             values, pull, square = features.values(places), pulls[places], squares[places]
             weights = weights_of(pull, square)
-            error = _sigmoid(bias + weights @ values) - targets[example]
+            handicap = training.toxic_margin * targets[example]
+            error = _sigmoid(bias + weights @ values - handicap) - targets[example]
             gradient = error * values
             squares[places] = new_square = square + gradient**2
             rate_change = (np.sqrt(new_square) - np.sqrt(square)) / training.alpha
@@ -226,7 +239,9 @@ def _fit(
             bias -= training.alpha * error / (training.beta + np.sqrt(bias_squares))
 
     coordinates = np.flatnonzero(-pulls > training.l1)
-    return bias, coordinates, weights_of(pulls[coordinates], squares[coordinates]).astype(float)
+    weights = weights_of(pulls[coordinates], squares[coordinates]).astype(float)
+    matters = weights * features.values(coordinates) >= training.min_evidence
+    return bias, coordinates[matters], weights[matters]
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray:

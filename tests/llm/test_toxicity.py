@@ -54,6 +54,10 @@ def test_an_insult_counts_at_the_end_of_a_long_text_and_in_an_inflected_form(spa
     ] == [1, 1]
 
 
+def test_a_long_clean_text_stays_clean(spark, model):
+    assert score_toxicity(documents(spark, [(1, prose(200_000, 0))]), model).first().score < 0.1
+
+
 def test_a_skip_gram_tells_what_single_words_cannot(spark):
     rows = [(n, f"red w{n} fox" if n % 2 else f"fox w{n} red") for n in range(240)]
     docs, known = documents(spark, rows), labels(spark, ((n, n % 2) for n in range(200)))
@@ -63,7 +67,9 @@ def test_a_skip_gram_tells_what_single_words_cannot(spark):
 
 def test_one_update_follows_the_proximal_formula(spark):
     features = Features(shapes=((0,),), stem_bytes=())
-    training = Training(alpha=0.5, beta=1.0, l1=0.1, l2=0.2, dropout=0.0, epochs=1)
+    training = Training(
+        alpha=0.5, beta=1.0, l1=0.1, l2=0.2, toxic_margin=0.0, min_evidence=0.0, epochs=1
+    )
     model = train_toxicity_model(
         documents(spark, [(1, "a a")]), labels(spark, [(1, 1)]), features, training
     )
