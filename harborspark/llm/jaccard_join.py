@@ -38,6 +38,7 @@ TILE_SHINGLES = 300_000
 # What a document weighs in a tile beside its shingles. This bounds the documents of a tile.
 DOCUMENT_LOAD = 100
 ANCHORS = 2
+ANCHOR_TILE_DOCUMENTS = 100
 
 COUNTS = "block long, shard long, keys binary, counts binary"
 TOTALS = "block long, shard long, counts binary"
@@ -49,12 +50,13 @@ CONTENDER = pa.struct(
         "prefix": pa.list_(pa.int64()),
         "short_prefix": pa.int64(),
         "home": pa.int64(),
+        "centrality": pa.int64(),
     }
 )
 PROFILES = (
     "identity struct<doc_id: long, hash: long not null>, node long, n_shingles long, "
     "contender struct<shared: binary, load: long, anchors: array<long>, prefix: array<long>, "
-    "short_prefix: long, home: long>"
+    "short_prefix: long, home: long, centrality: long>"
 )
 
 
@@ -161,6 +163,7 @@ def _contender(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> d
     of the first ``short_prefix``. Shingles that no other document has lead the prefix, and are left
     out of it. ``anchors`` are of middling frequency, so neither edits nor boilerplate choose them.
     ``home`` is the first of the frequent shingles of the prefix, which bring the most candidates.
+    ``centrality`` is highest for the unedited original of a group of near copies.
     """
     size, is_shared = len(shingles), frequencies > 1
     shared, frequencies = shingles[is_shared].view(np.int64), frequencies[is_shared]
@@ -169,20 +172,26 @@ def _contender(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> d
     needed_with_larger = math.ceil(Fraction(2 * percent * size, 100 + percent))
     prefix = rarest[: len(shared) - needed + 1]
     typical = frequencies[rarest[len(rarest) // 2]]
+    is_typical = (2 * frequencies >= typical) & (frequencies <= 2 * typical)
     return {
         "shared": shared.tobytes(),
         "load": len(shared) + DOCUMENT_LOAD,
-        "anchors": shared[(2 * frequencies >= typical) & (frequencies <= 2 * typical)][:ANCHORS],
+        "anchors": shared[is_typical][:ANCHORS],
         "prefix": shared[prefix],
         "short_prefix": len(shared) - needed_with_larger + 1,
         "home": shared[prefix[np.argmax(2 * frequencies[prefix] > frequencies[prefix[-1]])]],
+        "centrality": 2 * np.count_nonzero(is_typical) - size,
     }
 
 
 def _likely_links(contenders: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
-    """Each anchor's documents are cut into tiles differently, so that the tiles interlock."""
-    anchored = contenders.select("node", F.explode("anchors").alias("group"), "load")
-    tiled = cut_into_tiles(anchored, tile_shingles, min_members=2)
+    """Each anchor's documents are cut into small tiles differently, so that the tiles interlock.
+
+    Copies may resemble only their original, so the most central document is in every tile.
+    """
+    load = F.greatest("load", F.lit(tile_shingles // ANCHOR_TILE_DOCUMENTS)).alias("load")
+    anchored = contenders.select("node", F.explode("anchors").alias("group"), load, "centrality")
+    tiled = cut_into_tiles(anchored, tile_shingles, min_members=2, hub_by="centrality")
     tasks = tiled.select(F.col("tile").alias("task"), "node", F.lit(True).alias("is_left"))
     return _links(tasks, contenders.withColumn("component", F.col("node")), percent)
 

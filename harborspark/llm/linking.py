@@ -10,16 +10,27 @@ from harborspark.llm.steps import with_group_totals
 from harborspark.scaling.hot_keys import salted_join
 
 
-def cut_into_tiles(members: DataFrame, capacity: int, min_members: int = 1) -> DataFrame:
+def cut_into_tiles(
+    members: DataFrame, capacity: int, min_members: int = 1, hub_by: str | None = None
+) -> DataFrame:
     """Add ``tile`` to rows (``node``, ``group``, ``load``): about ``capacity`` of a group.
 
     A tile is a struct of the ``group`` and a ``part``. Groups under ``min_members`` are left out.
+    With ``hub_by``, the member that is highest in that column is in every tile of its group.
     """
     totals = {"group_load": (F.sum, "load"), "members": (F.sum, F.lit(1))}
-    counted = with_group_totals(members, "group", "node", **totals)
-    part = F.pmod(F.xxhash64("node", "group"), F.ceil(F.col("group_load") / capacity))
-    tile = F.struct("group", part.alias("part")).alias("tile")
-    return counted.where(F.col("members") >= min_members).select(*members.columns, tile)
+    count = F.ceil(F.col("group_load") / capacity)
+    parts = F.array(F.pmod(F.xxhash64("node", "group"), count))
+    if hub_by:
+        standing = F.struct(hub_by, "node")
+        totals["hub"] = F.max, standing
+        parts = F.when(standing == F.col("hub"), F.sequence(F.lit(0), count - 1)).otherwise(parts)
+    return (
+        with_group_totals(members, "group", "node", **totals)
+        .where(F.col("members") >= min_members)
+        .withColumn("part", F.explode(parts))
+        .select(*members.columns, F.struct("group", "part").alias("tile"))
+    )
 
 
 def tile_tasks(tiled: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -54,6 +54,22 @@ def test_the_prefix_step_alone_misses_no_link(spark, monkeypatch):
     assert_equals_all_pairs(spark, tangled_texts(), 75, tile_shingles=3_000)
 
 
+@pytest.mark.parametrize("edits", [1, 3], ids=["all alike", "alike only to the original"])
+def test_a_large_group_of_near_copies_is_not_compared_with_itself(spark, monkeypatch, edits):
+    def counted(placed, scratch):
+        pairs = tile_pairs(placed, scratch)
+        compared.append(pairs.count())
+        return pairs
+
+    tile_pairs, compared, original = jaccard_join._tile_pairs, [], prose(120, "original")
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", counted)
+    texts = [*(edited(original, edits, n) for n in range(3000)), original]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), tile_shingles=20_000)
+    assert {row.component_id for row in groups.collect()} == {0}
+    # The group fills about 30 tiles. Its few stragglers may meet each of them.
+    assert compared[0] <= 70
+
+
 def test_exactly_three_quarters_links_and_less_does_not(spark):
     texts = [
         "a b c d e f g", "A b c d e f g h", "s t u v w x", "s t u v w x y", "É", "é", "p q", "P\tq"
