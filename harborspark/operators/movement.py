@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from harborspark.functions.fields import has_container, stored
 from harborspark.functions.geo import haversine_m
 from harborspark.scaling.frames import stack
-from harborspark.scaling.hot_keys import join_small_table
+from harborspark.scaling.hot_keys import MAX_BROADCAST_ROWS, salted_join
 from harborspark.scaling.ordered import Ordered, previous
 from harborspark.sources.scratch import materialize
 
@@ -46,18 +46,20 @@ def with_predecessors(readings: DataFrame, is_wanted: Column) -> DataFrame:
     """The wanted readings, and enough of the others to give them their right displacement.
 
     Those are a container's readings from its first wanted position onwards, and the one before.
-    Earlier history is reduced to that one row per container before anything is shuffled.
+    Earlier history is reduced to that one row per container: in the scan if the containers are few
+    enough to broadcast, and else after a shuffle of four narrow columns.
     """
     is_placed = has_container() & F.isnotnull("latitude") & F.isnotnull("longitude")
     firsts = readings.where(is_wanted & is_placed).groupBy("container_id")
     firsts = materialize(firsts.agg(F.min("seq").alias("first_wanted")))
     others = readings.where(~is_wanted & has_container())
     others = others.select("container_id", "seq", "latitude", "longitude")
-    others = join_small_table(others, firsts, "container_id", spread_by="seq")
+    if firsts.count() <= MAX_BROADCAST_ROWS:
+        others = others.join(F.broadcast(firsts), "container_id")
+    else:
+        others = salted_join(others, firsts, ["container_id"])
     own_group = F.when(F.col("seq") > F.col("first_wanted"), F.col("seq"))
-    needed = (
-        others.where(F.isnotnull("first_wanted"))
-        .groupBy("container_id", own_group.alias("own_group"))
-        .agg(*(F.max_by(name, "seq").alias(name) for name in ("seq", "latitude", "longitude")))
+    needed = others.groupBy("container_id", own_group.alias("own_group")).agg(
+        *(F.max_by(name, "seq").alias(name) for name in ("seq", "latitude", "longitude"))
     )
     return stack([readings.where(is_wanted), needed.drop("own_group")])

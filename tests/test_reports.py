@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from harborspark.functions import bands
 from harborspark.jobs import setup, steps
-from harborspark.operators import listings, views
+from harborspark.operators import listings, movement, views
 from harborspark.operators.events import project_events
-from harborspark.operators.movement import with_predecessors
 from harborspark.operators.rules import assess_readings
 from harborspark.operators.state import upsert_sensors
 from harborspark.plans import reports
@@ -142,14 +141,16 @@ def test_a_second_session_sees_a_commit_in_all_five_views(spark, store):
     assert totals() == [1, 1, 1, 1, 1]
 
 
-def test_only_one_row_of_earlier_history_reaches_the_window(spark):
+@pytest.mark.parametrize("broadcast_rows", [movement.MAX_BROADCAST_ROWS, 0])
+def test_only_one_row_of_earlier_history_reaches_the_window(spark, monkeypatch, broadcast_rows):
     def fix(container: str, minute: int, latitude: float) -> dict:
         place = {"latitude": latitude, "longitude": -8.0}
         return {"container_id": container, "event_timestamp": at(minute), **place}
 
+    monkeypatch.setattr(movement, "MAX_BROADCAST_ROWS", broadcast_rows)
     history = [fix("C", minute, 33.0) for minute in range(5)] + [fix("GONE", 5, 33.0)]
     heard = readings(spark, *history, fix("C", 100, 33.1), fix("C", 7, 33.2), fix("C", 101, 33.2))
-    needed = with_predecessors(heard, F.col("event_timestamp") >= at(100))
+    needed = movement.with_predecessors(heard, F.col("event_timestamp") >= at(100))
     assert column(needed, "seq") == [5, 7, 8, 9]
     # The last reading is measured from the late one before it, and so has not moved.
     assessed = assess_readings(needed, CONTAINERS.empty(spark)).where(
