@@ -1,6 +1,7 @@
 """Streams survive crashes and repeated batches, and timers work when nothing arrives."""
 
 import threading
+import time
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from harborspark import tables
 from harborspark.functions.time import round_down
+from harborspark.jobs.compaction import FOLDERS_PER_MERGE
 from harborspark.operators.alerts import AlertChannel
 from harborspark.plans import streams
 from harborspark.plans.cross_checks import cross_check_sql
@@ -133,6 +135,24 @@ def test_a_replay_keeps_together_the_segments_whose_clocks_overlap(spark, store)
     assert batches == [[1], [2], [3, 4, 5], [6], [7], [8], [9], [10]]
 
 
+def test_a_running_stream_merges_its_files_beside_its_batches(spark, store):
+    inbox, count = store.root / "inbox", FOLDERS_PER_MERGE + 1
+    store.root.create("inbox")
+    feed = spark.readStream.schema(tables.SENSOR_READINGS.ddl).parquet(inbox)
+    query = start_archiving(feed, store, interval=timedelta(milliseconds=50))
+    try:
+        for seq in range(count):
+            readings(spark, {"seq": seq}).write.mode("append").parquet(inbox)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    deadline = time.monotonic() + 60
+    while len(store.snapshot().folders(tables.READING_ARCHIVE)) > 2:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+    assert column(store.read(tables.READING_ARCHIVE), "seq") == list(range(count))
+
+
 def test_a_timer_goes_on_after_a_failure(spark):
     calls, third_call = [], threading.Event()
 
