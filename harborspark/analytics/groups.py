@@ -107,12 +107,13 @@ def _neighbouring_cells(placed: DataFrame, touch_m: float, bounds: PortBounds) -
     )
     around = Grid.at_most(touch_m, bounds).cells_around(F.col("cell"), touch_m, bounds)
     summary = F.struct("node", "box", "rim")
-    pairs = cells.select(F.explode(around).alias("cell"), summary.alias("a")).join(
-        cells.select("cell", summary.alias("b")), "cell"
-    )
+    copies = cells.select(F.explode(around).alias("cell"), summary.alias("a"))
+    onward = copies.where(F.col("a.node") < _cell_number(F.col("cell")))
+    # Spark sizes the copies as if each cell had just one, and would broadcast them to every task.
+    pairs = onward.join(cells.select("cell", summary.alias("b")).hint("merge"), "cell")
     facing = nearest_in(F.col("a.box"), point("b.box.south", "b.box.west"))
     proven = F.exists("a.rim", lambda p: F.exists("b.rim", lambda q: distance_m(p, q) <= touch_m))
-    close = pairs.where("a.node < b.node").where(gap_m(facing, F.col("b.box")) <= touch_m)
+    close = pairs.where(gap_m(facing, F.col("b.box")) <= touch_m)
     return close.select("a", "b", proven.alias("proven"))
 
 

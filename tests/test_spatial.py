@@ -68,3 +68,24 @@ def test_stacks_that_touch_only_through_inner_containers(spark, tmp_path, gap_m)
     stacks = groups.container_stacks(rows).toArrow()
     assert_same_rows(stacks, all_pairs(rows, "container_stack_clusters", tmp_path))
     assert set(stacks["stack_size"].to_pylist()) == {32 if gap_m < 15 else 16}
+
+
+def test_scattered_stacks_are_found_without_broadcasting_cells(
+    spark, tmp_path, monkeypatch, capsys
+):
+    neighbouring_cells = groups._neighbouring_cells
+
+    def explained(*arguments):
+        pairs = neighbouring_cells(*arguments)
+        pairs.explain()
+        return pairs
+
+    monkeypatch.setattr(groups, "_neighbouring_cells", explained)
+    pick = random.Random(0)
+    fixes = (fix(str(number), pick.uniform(0, 250), pick.uniform(0, 250)) for number in range(250))
+    rows = readings(spark, *fixes)
+    stacks = groups.container_stacks(rows)
+    assert_same_rows(stacks, all_pairs(rows, "container_stack_clusters", tmp_path))
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
