@@ -3,6 +3,8 @@
 import logging
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from harborspark.operators.kpis import gold_document, port_totals
 from harborspark.operators.port import PortState
 from harborspark.settings import LookBacks
@@ -63,4 +65,6 @@ def _copy(source: Snapshot, target: Store, tier: Table, day: date, only_addition
         if stale := {folder for folder, label in copies.items() if label not in current}:
             change.clear(tier, stale.__contains__)
         for label in labels.keys() - current:
-            change.append(tier, source.read(tier, labels[label].__eq__), label)
+            rows = source.read(tier, labels[label].__eq__)
+            # With the day as a constant, the writer need not hold the unpacked rows to sort them.
+            change.append(tier, rows.withColumn(tier.partition, F.lit(day)), label)

@@ -1,5 +1,6 @@
 """Load messages and readings in batch: into the lake, the event table or a rebuilt store."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -30,15 +31,15 @@ from harborspark.tables import (
 
 
 def load_bronze(store: Store, messages: DataFrame) -> None:
-    """File every message that is JSON, valid or not, under the day of its arrival."""
+    """File every message that is JSON, valid or not, uncompressed under the day of its arrival."""
     json_messages = with_json(messages).where("is_json")
-    append_unseen(store, BRONZE, validation.with_ingest_date(json_messages))
+    append_unseen(store, replace(BRONZE, gzipped=False), validation.with_ingest_date(json_messages))
 
 
 def load_silver(store: Store, messages: DataFrame) -> None:
-    """File every message that fits the message schema under the day of its arrival."""
+    """File every message that fits the message schema, uncompressed under the day of its arrival."""
     valid = parse_messages(messages).where(validation.is_valid())
-    append_unseen(store, SILVER, validation.with_ingest_date(valid))
+    append_unseen(store, replace(SILVER, gzipped=False), validation.with_ingest_date(valid))
 
 
 def load_events(

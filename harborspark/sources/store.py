@@ -44,6 +44,8 @@ FORMAT_OPTIONS = {
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     },
 }
+# Tasks cannot share a gzip file, so a new file begins after about 128 MB of usual messages.
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 250_000}
 
 FolderFilter = Callable[[str], bool]
 
@@ -247,6 +249,8 @@ class Transaction:
         filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.searched_by}
         writer = rows.write.format(table.file_format).partitionBy(*partitioning)
         options = FORMAT_OPTIONS[table.file_format] | WITHOUT_SUCCESS_FILE | filters
+        if table.gzipped:
+            options |= GZIP_OPTIONS
         writer.options(**options).save(root / batch)
 
         if partitioning:

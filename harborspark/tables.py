@@ -15,7 +15,8 @@ class Table:
     a file as SQL expressions, and the ``searched_by`` columns get Parquet's Bloom filters. A table
     with a ``key`` holds one row per key and takes upserts. One with ``summed_by`` holds changes to
     counts, which may be added up per group. The rows of the keyed table ``amendments`` override
-    some columns of this one's, so that changing a few rows rewrites no file.
+    some columns of this one's, so that changing a few rows rewrites no file. A ``gzipped`` JSON
+    table compresses the files that it writes, and reads plain ones as well.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Table:
     key: tuple[str, ...] = ()
     summed_by: tuple[str, ...] = ()
     amendments: "Table | None" = None
+    gzipped: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -110,9 +112,9 @@ EVENT_EXPORT = Table(
 
 _FILED_MESSAGE = f"{RAW_MESSAGES.ddl}, ingest_date date"
 
-BRONZE = Table("bronze", _FILED_MESSAGE, "json", partition="ingest_date")
+BRONZE = Table("bronze", _FILED_MESSAGE, "json", partition="ingest_date", gzipped=True)
 
-SILVER = Table("silver", _FILED_MESSAGE, "json", partition="ingest_date")
+SILVER = Table("silver", _FILED_MESSAGE, "json", partition="ingest_date", gzipped=True)
 
 GOLD = Table(
     "gold",

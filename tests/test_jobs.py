@@ -1,6 +1,8 @@
 """Batch jobs leave the right files and rows, and running them again changes nothing."""
 
+import gzip
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -15,7 +17,7 @@ from harborspark.operators.events import with_event_month
 from harborspark.operators.registry import VESSEL_REGISTRY
 from harborspark.plans import ingest
 from harborspark.sources.catalog import read_port
-from harborspark.sources.store import Store, among
+from harborspark.sources.store import GZIP_OPTIONS, Store, among
 from tests.support import (
     assert_same_rows,
     at,
@@ -193,6 +195,32 @@ def test_a_replica_follows_a_day_that_grows_or_is_rewritten(spark, store, second
     assert copied_folders() == 1
 
 
+def test_the_lake_and_its_replica_keep_messages_as_compressed_lines(spark, store, second_store):
+    texts = [payload(event_id=uuid_of(number), note="é\n") for number in range(400)]
+    sent = messages(spark, *texts, minutes_apart=0.1)
+    with store.transaction("test") as change:
+        steps.file_in_lake(change, steps.screen(change, sent))
+    lake.replicate_day(store.snapshot(), second_store, MAY_31)
+    for holder in (store, second_store):
+        for tier in (tables.BRONZE, tables.SILVER):
+            packed = [file.read_bytes() for file in files_of(holder.read(tier))]
+            assert sum(map(len, packed)) < sum(map(len, texts)) / 2
+            lines = [line for content in packed for line in gzip.decompress(content).splitlines()]
+            assert sorted(json.loads(line)["payload"] for line in lines) == texts
+
+
+def test_bounded_compressed_files_follow_plain_ones(spark, store, second_store, monkeypatch):
+    monkeypatch.setitem(GZIP_OPTIONS, "maxRecordsPerFile", 2)
+    filed = [{"seq": seq, "payload": str(seq), "ingest_date": MAY_31} for seq in range(6)]
+    plain = replace(tables.BRONZE, gzipped=False)
+    with store.transaction("test") as change:
+        change.append(plain, frame(spark, plain, filed[0]))
+        change.append(tables.BRONZE, frame(spark, plain, *filed[1:]).coalesce(1))
+    assert sorted(file.suffix for file in files_of(store.read(plain))) == [".gz"] * 3 + [".json"]
+    lake.replicate_day(store.snapshot(), second_store, MAY_31)
+    assert column(second_store.read(tables.BRONZE), "payload") == list("012345")
+
+
 def test_one_tier_failing_to_copy_does_not_stop_the_next(spark, store, second_store):
     loading.load_bronze(store, messages(spark, payload()))
     loading.load_silver(store, messages(spark, payload()))
